@@ -1,0 +1,61 @@
+"""Folders on whatever file system the session can reach, and all-or-nothing writes to them."""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A path on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def names(self, prefix: str) -> list[str]:
+        """Sorted names of the entries that start with ``prefix``."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def rename(self, target: "Folder") -> None:
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def commit(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ) -> "WrittenFolder":
+        """Write ``rows`` as the new subfolder ``name``, which appears complete or not at all.
+
+        The files go to a hidden folder that is renamed at the end, so the file system must rename
+        atomically, as it must for the checkpoints of a stream.
+        """
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        rows.write.format(file_format).partitionBy(*partition_by).save(draft.path)
+        written = WrittenFolder(self.spark, f"{self.path}/{name}")
+        draft.rename(written)
+        return written
+
+
+class WrittenFolder(Folder):
+    """A folder that this run has written itself, and the only kind that it may remove."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)

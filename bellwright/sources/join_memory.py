@@ -1,0 +1,29 @@
+"""What a join of changelogs remembers between batches, stored as a table."""
+
+from pyspark.sql import DataFrame
+
+from bellwright.operators.changelog_join import ChangelogJoin
+from bellwright.sources.folders import Folder
+from bellwright.sources.keyed_table import KeyedTable
+
+
+class JoinMemory:
+    """One fixed-size row per key: the summary of all records so far.
+
+    As a table, rather than in a stream's state store, the memory can be filled by a batch job and
+    joined with a batch by ordinary operators, which split hot keys and stay in the JVM.
+    """
+
+    def __init__(self, folder: Folder, join: ChangelogJoin):
+        self.folder = folder
+        self.join = join
+        self._table: KeyedTable | None = None
+
+    def advance(self, batch: int, summary: DataFrame) -> DataFrame:
+        """Take in the summary of a batch, and return its keys' cells before and after it.
+
+        For a batch that is replayed, the stored answer is returned again.
+        """
+        self._table = self._table or KeyedTable(self.folder, ["name"], summary.schema)
+        earlier = self._table.read(before=batch, matching=summary.select("name"))
+        return self._table.upsert(batch, self.join.advance(earlier, summary))

@@ -1,0 +1,65 @@
+"""Declared schemas of the input tables, as column name to Spark SQL type."""
+
+from collections.abc import Mapping
+
+from bellwright.model import FLAGS
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
+
+
+def _struct(fields: Mapping[str, str]) -> str:
+    return f"STRUCT<{ddl(fields)}>"
+
+
+REGISTRATION = {
+    "class": "STRING",
+    "priority": "STRING",
+    "category": "STRING",
+    "location": "STRING",
+    "producer": "STRUCT<kind STRING>",
+    "rationale": "STRING",
+    "correctiveaction": "STRING",
+    "filterable": "BOOLEAN",
+    "latching": "BOOLEAN",
+    "maskedby": "STRING",
+    "pointofcontactusername": "STRING",
+    "screenpath": "STRING",
+}
+ACTIVATION = {"msg": "STRUCT<kind STRING>"}
+OVERRIDE = {"msg": "STRUCT<kind STRING, comments STRING, oneshot BOOLEAN>"}
+CRITERIA = {"name": "STRING", **dict.fromkeys(FLAGS, "BOOLEAN")}
+
+# `seq` orders a log by arrival, `ts` is the sender's clock, and a null `value` deletes the key.
+_RECORD = {"seq": "BIGINT", "ts": "TIMESTAMP_NTZ", "name": "STRING"}
+
+TABLES = {
+    "registered_alarms": {**_RECORD, "value": _struct(REGISTRATION)},
+    "active_alarms": {**_RECORD, "value": _struct(ACTIVATION)},
+    "overridden_alarms": {**_RECORD, "override_type": "STRING", "value": _struct(OVERRIDE)},
+    "published_states": {**_RECORD, "value": "STRUCT<type STRING>"},
+    "criteria_log": {**_RECORD, "side": "STRING", "value": _struct(CRITERIA)},
+    "alarm_notes": {**_RECORD, "topic": "STRING", "value": "STRING"},
+    "json_records": {
+        "seq": "BIGINT",
+        "ts": "TIMESTAMP_NTZ",
+        "source": "STRING",
+        "key_text": "STRING",
+        "value_text": "STRING",
+    },
+    "wire_records": {
+        "log_offset": "BIGINT",
+        "ts": "TIMESTAMP_NTZ",
+        "source": "STRING",
+        "shard": "INT",
+        "key_bytes": "BINARY",
+        "value_bytes": "BINARY",
+    },
+    "wire_schemas": {
+        "schema_id": "STRING",
+        "subject": "STRING",
+        "schema_version": "INT",
+        "definition": "STRING",
+    },
+}

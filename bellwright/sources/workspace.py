@@ -1,0 +1,51 @@
+"""Working space in the folder that the whole cluster shares, ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="bellwright-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, so that later plans know its real size."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[int]]:
+    """`stage` the rows and count, in the same job, those that meet each condition."""
+    observation = Observation()
+    counters = [F.expr(f"count_if({test}) AS n{index}") for index, test in enumerate(conditions)]
+    staged = stage(rows.observe(observation, *counters))
+    return staged, list(observation.get.values())

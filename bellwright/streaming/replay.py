@@ -1,0 +1,62 @@
+"""Running a continuous job over logs that are already stored, to backfill it or to rehearse it.
+
+A file stream takes files by age, while the ordered jobs need records by ``seq``, across logs. So a
+replay hands the records over in ranges of ``seq``, and starts the job anew for each range.
+"""
+
+from collections.abc import Callable
+from functools import partial, reduce
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bellwright.sources.inputs import Inputs, read_table, with_paths
+from bellwright.sources.outputs import Output, run_together
+from bellwright.streaming.job import StreamJob
+
+
+def replay(
+    job_class: type[StreamJob],
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None,
+    deliveries: int,
+    wanted: str = "true",
+    prepare: Callable[[StreamJob], None] | None = None,
+    **options: object,
+) -> DataFrame:
+    """Deliver the ``wanted`` records to ``<output>/inbox`` in parts, and return the job's result.
+
+    ``prepare`` is given the job before it first runs. An interrupted replay resumes when it is
+    called again.
+    """
+    folder = Output(spark, output).folder
+    inbox = {table: folder / "inbox" / table for table in job_class.followed}
+    stored = {table: read_table(spark, inputs, table).where(wanted) for table in inbox}
+    followed = with_paths(inputs, {table: inbox[table].path for table in inbox})
+    new_job = partial(job_class, spark, followed, folder.path, **options)
+    if prepare and not (folder / "inbox").exists():
+        prepare(new_job())
+
+    def deliver(table: str, name: str, condition: str) -> None:
+        if not (inbox[table] / name).exists():
+            inbox[table].commit(name, stored[table].where(condition))
+
+    for number, condition in enumerate(_ranges(list(stored.values()), deliveries)):
+        name = f"delivery-{number}"
+        run_together(spark, *(partial(deliver, table, name, condition) for table in inbox))
+        new_job().catch_up()
+    return new_job().result()
+
+
+def _ranges(logs: list[DataFrame], count: int) -> list[str]:
+    """Conditions that divide the logs' positions into ``count`` ranges of equal width."""
+    position = "seq" if "seq" in logs[0].columns else "log_offset"
+    positions = reduce(DataFrame.union, (log.select(position) for log in logs))
+    least, greatest = positions.select(F.min(position), F.max(position)).first()
+    if least is None:
+        return ["true"]
+    width = greatest - least + 1
+    bounds = [least + width * part // count for part in range(count + 1)]
+    return [f"{position} BETWEEN {low} AND {high - 1}" for low, high in pairwise(bounds)]
