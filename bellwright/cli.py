@@ -31,6 +31,7 @@ from bellwright.session import build_session
 from bellwright.sources.inputs import Inputs, with_paths
 from bellwright.sources.outputs import Output
 from bellwright.sources.schemas import TABLES
+from bellwright.sources.workspace import remove_staged
 from bellwright.streaming import archive, latches, ordered, tables, traffic, wire
 from bellwright.streaming.job import StreamJob
 
@@ -74,7 +75,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"bellwright {job}", options.pop("master"))
     inputs = with_paths(folder or {}, paths)
     if command == "run":
-        _run(JOBS[job], spark, inputs, options)
+        try:
+            _run(JOBS[job], spark, inputs, options)
+        finally:
+            remove_staged()
     else:
         every = options.pop("every")
         _follow(STREAMS[job](spark, inputs, **options), every)

@@ -33,4 +33,6 @@ def typed_field(json_object: str, path: str, sql_type: str) -> str:
     value = f"{json_object}.{field}"
     if inner:
         value = f"try_variant_get({value}, '$.{inner}')"
-    return f"if(schema_of_variant({value}) = '{sql_type}', CAST({value} AS {sql_type}), NULL)"
+    # As plain conditionals, a record's fields generate one method too long for the JVM to compile.
+    matching = f"filter(array({value}), item -> schema_of_variant(item) = '{sql_type}')"
+    return f"CAST(get({matching}, 0) AS {sql_type})"

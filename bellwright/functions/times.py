@@ -4,6 +4,8 @@
 change. Subtraction and intervals do not.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def moment(text: str) -> Column:
+def moment(time: datetime | str | None) -> Column:
     """A time such as ``2026-03-16 12:00:00`` as a literal."""
-    return F.lit(str(text)).cast("timestamp_ntz")
+    return F.lit(time and str(time)).cast("timestamp_ntz")
 
 
 def micros(ts: str) -> Column:

@@ -19,6 +19,10 @@ COMMON_LOG_SCHEMA = (
 KNOWN_TYPE = f"override_type IN {tuple(OVERRIDE_TYPES)}"
 USABLE = f"name IS NOT NULL AND (source <> 'overridden' OR {KNOWN_TYPE})"
 
+# Testing a struct for null makes the scan read all of its fields, long texts included, unless the
+# query names one of them. So this names a small one.
+DEREGISTERED = "(value IS NULL AND value.latching IS NULL)"
+
 _BAD_TYPE = f"source = 'overridden' AND (override_type IS NULL OR NOT {KNOWN_TYPE})"
 _TYPE_FAULT = "if(override_type IS NULL, 'null_type', 'unknown_type')"
 
@@ -45,7 +49,7 @@ def common_log(logs: Mapping[str, DataFrame], registration: Sequence[str] = ())
             "ts",
             "name",
             "override_type" if is_override else "CAST(NULL AS STRING) AS override_type",
-            "value IS NULL AS deleted",
+            f"{DEREGISTERED if source == 'registered' else 'value IS NULL'} AS deleted",
             f"CAST({oneshot} AS BOOLEAN) AS oneshot",
         ]
         if registration and source == "registered":

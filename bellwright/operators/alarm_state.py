@@ -14,7 +14,7 @@ from bellwright.functions.slots import (
     alarm_present,
     alarm_state,
 )
-from bellwright.operators.changelog_join import ChangelogJoin
+from bellwright.operators.changelog_join import ARRIVAL_ORDER, ChangelogJoin
 from bellwright.operators.timeline import Timeline, next_value, running_max, running_sum
 
 # The nine slots joined on the alarm's name. `overridden` outlives the alarm's last override.
@@ -48,7 +48,7 @@ def current_states(records: DataFrame, retain_cleared: bool = True) -> DataFrame
 def evaluations(
     records: DataFrame,
     join: ChangelogJoin = ALARM_JOIN,
-    order: Sequence[str] = ("seq", "slot"),
+    order: Sequence[str] = ARRIVAL_ORDER,
     start: DataFrame | None = None,
 ) -> Timeline:
     """One row per applied record, with the alarm's ``state`` and ``state_before``.

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from bellwright.operators.timeline import Timeline, last_before
 
+ARRIVAL_ORDER = ("seq", "slot")
+
 
 @dataclass(frozen=True)
 class ChangelogJoin:
@@ -83,7 +85,7 @@ class ChangelogJoin:
     def replay(
         self,
         records: DataFrame,
-        order: Sequence[str] = ("seq", "slot"),
+        order: Sequence[str] = ARRIVAL_ORDER,
         start: DataFrame | None = None,
     ) -> Timeline:
         """One row per applied record, with every cell before and after it.
@@ -101,8 +103,9 @@ class ChangelogJoin:
             )
             is_stale = f"seq <= {self._own('before_seq')}"
             timeline = timeline.lookup(earlier).where(f"({is_stale}) IS NOT TRUE")
+        by = "seq" if order == ARRIVAL_ORDER else None
         timeline = timeline.running_distinct(
-            **{f"{cell}_before": last_before(value) for cell, value in self.cells.items()}
+            **{f"{cell}_before": last_before(value, by) for cell, value in self.cells.items()}
         )
         if start is not None:
             timeline = timeline.with_columns(

@@ -58,7 +58,7 @@ def coactivations(minutes: DataFrame, min_together: int) -> DataFrame:
     """
     members = minutes.selectExpr("name", "struct(minute, screenpath) AS element")
     alarm_columns = minutes.drop("minute", "first").columns
-    alarms = minutes.groupBy(*alarm_columns).agg(F.expr("count(*) AS minutes"))
+    alarms = stage(minutes.groupBy(*alarm_columns).agg(F.expr("count(*) AS minutes")))
     pairs = overlapping_pairs(members, min_together)
     for side in "ab":
         pairs = pairs.join(

@@ -8,7 +8,8 @@ logarithmically many passes, and a node's neighbours are only ever aggregated, n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bellwright.sources.workspace import stage_counting
+from bellwright.operators.timeline import spread_lookup
+from bellwright.sources.workspace import checkpoint, stage_counting
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,12 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     changes = 1
     while changes:
         # Large star: an edge's lower end is replaced by that end's least neighbour.
-        shortened = edges.join(_least_neighbours(edges, "low"), "low", "left").selectExpr(
+        shortened = spread_lookup(edges, _least_neighbours(edges, "low"), "low", "high").selectExpr(
             "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
         )
+        shortened = checkpoint(shortened)
         # Small star: of a node's lower neighbours, the least takes over the edges to the others.
         joined = (
-            shortened.join(_least_neighbours(shortened, "high"), "high")
+            spread_lookup(shortened, _least_neighbours(shortened, "high"), "high", "low")
             .groupBy(F.expr("if(low = least, high, low) AS high"), F.expr("least AS low"))
             .agg(F.expr("any(moved OR low <> least) AS moved"))
         )

@@ -25,6 +25,11 @@ _MARKS_PER_SEGMENT = 16
 _SEED = 1
 
 
+def position_of(order: Sequence[str]) -> str:
+    """One comparable value for a row's place in an ordering by several columns."""
+    return order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+
+
 @dataclass(frozen=True)
 class Cuts:
     """For each hot key, by its hash, the sorted positions at which a new segment starts."""
@@ -36,7 +41,7 @@ class Cuts:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's segment, by a binary search that is unrolled into generated code."""
-        position = f"struct({', '.join(self.order)})"
+        position = position_of(self.order)
         searching = self._attach(rows).withColumn("_passed", F.lit(0))
         for power in reversed(range(self.most_per_key.bit_length())):
             step = 2**power
@@ -68,7 +73,9 @@ def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cuts
         settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         or settings.get("spark.sql.shuffle.partitions")
     )
-    positions = rows.select(F.xxhash64(*key).alias("_hash"), F.struct(*order).alias("position"))
+    positions = rows.selectExpr(
+        f"xxhash64({', '.join(key)}) AS _hash", f"{position_of(order)} AS position"
+    )
 
     total_rows, largest_key = _estimate_sizes(positions, min(1.0, _MARKS_PER_SEGMENT / least_rows))
     segment_rows = max(least_rows, math.ceil(2 * total_rows / MAX_CUTS))

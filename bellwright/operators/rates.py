@@ -52,11 +52,31 @@ def burst_pieces(records: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def merge_bursts(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """Give every piece the ``merged_start`` of the burst that it forms with its neighbours."""
-    in_order = "PARTITION BY name ORDER BY burst_start, burst_end"
+def merge_bursts(known: DataFrame, pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """The bursts that new pieces form, alone or with ``known`` bursts.
+
+    A known burst that now belongs to an earlier one is returned as ``superseded``. The window over
+    an alarm sees at most two rows per period, whatever the number of its records.
+    """
+    parts = known.selectExpr("*", "true AS known").unionByName(
+        pieces.selectExpr("*", "false AS known")
+    )
+    in_order = "PARTITION BY name ORDER BY burst_start"
     reached = f"max(burst_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     continues = f"burst_start <= {reached} + INTERVAL '{gap_seconds}' SECOND"
-    return pieces.selectExpr("*", f"if({continues}, NULL, burst_start) AS opens").selectExpr(
-        "* EXCEPT (opens)", f"max(opens) OVER ({in_order}) AS merged_start"
+    vacated = "if(known AND burst_start <> merged_start, burst_start, NULL)"
+    return (
+        parts.selectExpr("*", f"if({continues}, NULL, burst_start) AS opens")
+        .selectExpr("*", f"max(opens) OVER ({in_order}) AS merged_start")
+        .selectExpr("*", f"stack(2, merged_start, false, {vacated}, true) AS (target, superseded)")
+        .where("target IS NOT NULL")
+        .groupBy("name", F.expr("target AS burst_start"), "superseded")
+        .agg(
+            F.expr("max(burst_end) AS burst_end"),
+            F.expr("sum(records) AS records"),
+            F.expr("sum(tombstones) AS tombstones"),
+            F.expr("every(known) AS unchanged"),
+        )
+        .where("superseded OR NOT unchanged")
+        .drop("unchanged")
     )

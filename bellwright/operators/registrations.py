@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bellwright.operators.alarm_log import usable_records
+from bellwright.operators.alarm_log import DEREGISTERED, usable_records
 from bellwright.operators.changelog import compact
 from bellwright.operators.timeline import Timeline, last_before
 from bellwright.sources.schemas import REGISTRATION
@@ -18,9 +18,9 @@ def current_registrations(registered: DataFrame, *fields: str) -> DataFrame:
     The fields are picked before the shuffle, so the long texts travel only when asked for.
     """
     narrow = usable_records(registered).selectExpr(
-        "name", "seq", "value IS NOT NULL AS live", *(f"value.{name} AS {name}" for name in fields)
+        "name", "seq", f"{DEREGISTERED} AS deleted", *(f"value.{name}" for name in fields)
     )
-    return compact(narrow, ["name"]).where("live").select("name", *fields)
+    return compact(narrow, ["name"]).where("NOT deleted").select("name", *fields)
 
 
 def field_edits(registered: DataFrame) -> DataFrame:

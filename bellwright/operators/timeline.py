@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bellwright.operators.hot_keys import SEGMENT, Cuts, find_cuts
+from bellwright.operators.hot_keys import SEGMENT, Cuts, find_cuts, position_of
 
 
 class Running(NamedTuple):
@@ -20,8 +20,8 @@ class Running(NamedTuple):
 
     # Its result within one segment, given the window over the segment's rows.
     within: Callable[[WindowSpec], Column]
-    # The aggregate that stands for a whole segment, given the rows' position.
-    summary: Callable[[Column], Column]
+    # The aggregate that stands for a whole segment, given the expression for a row's position.
+    summary: Callable[[str], Column]
     # What a segment inherits, given the summaries and the window over the key's segments.
     across: Callable[[str, WindowSpec], Column]
     # The final result, given the one from within the segment and the inherited one.
@@ -40,12 +40,18 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def last_before(expression: str) -> Running:
-    """The last non-null value among the earlier rows."""
+def last_before(expression: str, by: str | None = None) -> Running:
+    """The last non-null value among the earlier rows.
+
+    If a single column is enough to order the rows that have a value, name it as ``by``. Segments
+    are then summarized by hashing instead of sorting.
+    """
     value = F.expr(expression)
     return Running(
         within=lambda rows: F.last(value, ignorenulls=True).over(_before(rows)),
-        summary=lambda position: F.max_by(value, F.when(F.isnotnull(value), position)),
+        summary=lambda position: F.expr(
+            f"max_by({expression}, if(({expression}) IS NULL, NULL, {by or position}))"
+        ),
         across=lambda summary, segments: F.last(summary, ignorenulls=True).over(_before(segments)),
         combine=F.coalesce,
     )
@@ -56,7 +62,7 @@ def next_value(expression: str) -> Running:
     value = F.expr(expression)
     return Running(
         within=lambda rows: F.lead(value).over(rows),
-        summary=lambda position: F.min_by(value, position),
+        summary=lambda position: F.min_by(value, F.expr(position)),
         across=lambda summary, segments: F.lead(summary).over(segments),
         combine=F.coalesce,
     )
@@ -121,7 +127,7 @@ class Timeline:
         Copies are dropped in the same pass, so the functions must not count them:
         `last_before` and `running_max` qualify.
         """
-        position = F.struct(*self.order)
+        position = F.expr(self._position)
         is_copy = F.lag(position).over(self._window).eqNullSafe(position)
         # Arranging first keeps the functions' arguments out of the shuffle and the sort.
         arranged = self.rows.repartition(*self._group).sortWithinPartitions(
@@ -145,6 +151,10 @@ class Timeline:
     def _group(self) -> list[str]:
         return [*self.key, SEGMENT] if self.cuts else list(self.key)
 
+    @property
+    def _position(self) -> str:
+        return position_of(self.order)
+
     @property
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._group).orderBy(*self.order)
@@ -157,7 +167,7 @@ class Timeline:
         """Fold what each segment inherits into the results computed within it."""
         if not self.cuts:
             return replace(self, rows=rows)
-        position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
+        position = self._position
         segments = Window.partitionBy(*self.key).orderBy(SEGMENT)
         inherited = (
             self.rows.where(f"{SEGMENT} > 0")
@@ -172,3 +182,8 @@ class Timeline:
             {name: function.combine(name, f"_{name}") for name, function in columns.items()}
         )
         return replace(self, rows=combined.drop(*(f"_{name}" for name in columns)))
+
+
+def spread_lookup(rows: DataFrame, per_key: DataFrame, key: str, along: str) -> DataFrame:
+    """Left-join a table with one row per ``key``, cutting hot keys by the column ``along``."""
+    return Timeline.of(rows, [key], [along]).lookup(per_key).rows.drop(SEGMENT)

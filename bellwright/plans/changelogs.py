@@ -39,7 +39,9 @@ def registered_table(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def active_table(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the alarms that are active now, registered or not."""
     active = usable_records(read_table(spark, inputs, "active_alarms"))
-    return live_records(active).select("name", "seq", "ts", "value.msg.kind")
+    # An alarm repeats few values, and text aggregates far faster in the key than as a result.
+    last_of_each_value = compact(active, ["name", "value"])
+    return live_records(last_of_each_value).select("name", "seq", "ts", "value.msg.kind")
 
 
 def override_table(spark: SparkSession, inputs: Inputs) -> DataFrame:

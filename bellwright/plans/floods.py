@@ -10,6 +10,7 @@ from bellwright.operators.coincidence import coactivations, flood_members, onset
 from bellwright.operators.components import connected_components
 from bellwright.operators.registrations import current_registrations
 from bellwright.operators.spans import onsets
+from bellwright.operators.timeline import spread_lookup
 from bellwright.sources.inputs import Inputs, read_table
 from bellwright.sources.workspace import checkpoint, stage
 
@@ -100,7 +101,7 @@ def coactivation_groups(
     members = connected_components(links)
     sizes = members.groupBy("least").agg(F.expr("count(*) AS group_size"))
     return (
-        members.join(sizes, "least")
+        spread_lookup(members, sizes, "least", along="name")
         .join(degrees, "name")
         .selectExpr("name", "least AS group_name", "group_size", "count AS links")
     )

@@ -18,6 +18,7 @@ from bellwright.functions.slots import (
 from bellwright.operators.alarm_log import LOG_KEYS, common_log, slot_records, usable_records
 from bellwright.operators.alarm_state import ALARM_JOIN
 from bellwright.operators.changelog import live_records
+from bellwright.operators.changelog_join import ARRIVAL_ORDER
 from bellwright.operators.percentiles import exact_percentiles
 from bellwright.operators.registrations import current_registrations
 from bellwright.operators.spans import collapse_spans, spans, switches
@@ -77,10 +78,10 @@ def spent_oneshot_shelves(spark: SparkSession, inputs: Inputs) -> DataFrame:
     listed if it is ``still_live`` or if it hid ``later_onsets``.
     """
     records = _switch_records(spark, inputs, "source = 'active' OR override_type = 'Shelved'")
-    covered = Timeline.of(records, ["name"], ["seq", "slot"]).running_distinct(
-        was_active=last_before(_WAS_ACTIVE),
-        shelve_seq=last_before(f"if(slot = {SHELVED}, seq, NULL)"),
-        shelve_setting=last_before(f"if(slot = {SHELVED}, setting, NULL)"),
+    covered = Timeline.of(records, ["name"], ARRIVAL_ORDER).running_distinct(
+        was_active=last_before(_WAS_ACTIVE, by="seq"),
+        shelve_seq=last_before(f"if(slot = {SHELVED}, seq, NULL)", by="seq"),
+        shelve_setting=last_before(f"if(slot = {SHELVED}, setting, NULL)", by="seq"),
     )
     shelves = (
         covered.rows.where(f"shelve_setting = {ONESHOT}")
@@ -104,12 +105,13 @@ def override_spans(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     The count is the difference of a running total, which spares a join of spans with onsets.
     """
-    timeline = Timeline.of(_switch_records(spark, inputs), ["name"], ["seq", "slot"])
+    timeline = Timeline.of(_switch_records(spark, inputs), ["name"], ARRIVAL_ORDER)
     deletes = {
-        f"deleted_{slot}": last_before(f"if(slot = {slot} AND NOT live, seq, NULL)")
+        f"deleted_{slot}": last_before(f"if(slot = {slot} AND NOT live, seq, NULL)", by="seq")
         for slot in OVERRIDE_SLOTS
     }
-    counted = timeline.running_distinct(was_active=last_before(_WAS_ACTIVE), **deletes).running(
+    timeline = timeline.running_distinct(was_active=last_before(_WAS_ACTIVE, by="seq"), **deletes)
+    counted = timeline.running(
         onsets_so_far=running_sum(f"if({_IS_ONSET}, 1, 0)"),
         all_onsets=key_total(f"if({_IS_ONSET}, 1, 0)"),
     )

@@ -102,8 +102,10 @@ def event_time_disagreements(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """
     both_orders = (
         slot_records(common_log(read_logs(spark, inputs)))
+        .groupBy("name", "slot", "setting")
+        .agg(F.expr("max(seq) AS seq"), F.expr("max(struct(ts, seq)) AS dated"))
         .groupBy("name")
-        .agg(*ALARM_JOIN.last_values(), *ALARM_JOIN.last_values("struct(ts, seq)", "by_time"))
+        .agg(*ALARM_JOIN.last_values(), *ALARM_JOIN.last_values("dated", "by_time"))
     )
     return both_orders.select(
         "name",

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Long-running streams checkpoint small intermediates in every batch; let Spark collect them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch generates more classes than the default cache holds, and would recompile all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

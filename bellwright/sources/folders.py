@@ -18,9 +18,18 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def last_modified(self) -> int:
+        """When the path, or the newest one that it matches as a pattern, last changed."""
+        matches = self._fs.globStatus(self._path) or []
+        return max((match.getModificationTime() for match in matches), default=0)
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 

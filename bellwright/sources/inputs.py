@@ -1,11 +1,13 @@
 """Reading the input tables, whole or as streams."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bellwright.model import LOG_TABLES, SOURCES
+from bellwright.sources.folders import Folder
 from bellwright.sources.schemas import TABLES, ddl
 
 # Where the inputs are: a folder that holds `<table>.parquet`, or a path for each table name.
@@ -39,7 +41,7 @@ def read_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     """
     path = table_path(inputs, table)
     rows = spark.read.schema(ddl(TABLES[table])).parquet(path)
-    stored = set(_field_paths(spark.read.parquet(path).schema))
+    stored = _stored_fields(spark, path, Folder(spark, path).last_modified())
     missing = [field for field in _field_paths(rows.schema) if field not in stored]
     if missing:
         raise MissingColumnError(f"{table} at {path} lacks: {', '.join(missing)}")
@@ -63,6 +65,12 @@ def stream_table(
     return reader.parquet(table_path(inputs, table))
 
 
+@lru_cache(maxsize=64)
+def _stored_fields(spark: SparkSession, path: str, last_modified: int) -> frozenset[str]:
+    """Finding a stored schema takes a job, which a stream should not repeat for every batch."""
+    return frozenset(_field_paths(spark.read.parquet(path).schema))
+
+
 def _field_paths(schema: StructType, prefix: str = "") -> Iterator[str]:
     for field in schema:
         path = prefix + field.name.lower()

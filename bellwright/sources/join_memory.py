@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from bellwright.operators.changelog_join import ChangelogJoin
 from bellwright.sources.folders import Folder
 from bellwright.sources.keyed_table import KeyedTable
+from bellwright.sources.workspace import cached
 
 
 class JoinMemory:
@@ -25,5 +26,6 @@ class JoinMemory:
         For a batch that is replayed, the stored answer is returned again.
         """
         self._table = self._table or KeyedTable(self.folder, ["name"], summary.schema)
-        earlier = self._table.read(before=batch, matching=summary.select("name"))
-        return self._table.upsert(batch, self.join.advance(earlier, summary))
+        with cached(summary):
+            earlier = self._table.find(summary.select("name"), before=batch)
+            return self._table.upsert(batch, self.join.advance(earlier, summary))

@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 from bellwright.operators.changelog import compact
 from bellwright.sources.folders import Folder, WrittenFolder
 from bellwright.sources.outputs import no_rows
+from bellwright.sources.workspace import cached
 
 # This many parts of one level are merged into one part of the next.
 MERGE_WIDTH = 8
 
-# Up to this many keys, as eight-byte hashes, are broadcast to filter the table while it is read.
-MAX_BROADCAST_KEYS = 2_000_000
+# Wanted keys are broadcast if they measure up to this much; beyond it both sides are shuffled.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_BYTES_PER_ROW = 48
 
 
 class _Part(NamedTuple):
@@ -52,23 +54,30 @@ class KeyedTable:
         last = self.last_batch()
         return last is not None and batch <= last
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a batch, so that a replay sees the same.
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a batch, so that a replay sees the same."""
+        parts = self._parts(before)
+        return self._newest(self._scan(parts), parts)
+
+    def find(self, wanted: DataFrame, before: int, condition: str = "true") -> DataFrame:
+        """The rows of `read` that match a row of ``wanted`` in the key columns that it has.
 
-        ``matching`` holds some of the key columns. Rows that match none of its rows may be left
-        out, which lets a small batch consult a large table without shuffling it.
+        ``wanted`` is read twice. If it is small, the table is filtered as it is scanned and never
+        shuffled. A further ``condition`` on both must, once it holds for a key, hold for all of
+        the key's later rows.
         """
         parts = self._parts(before)
         if not parts:
-            return no_rows(self.folder.spark, self.schema)
-        rows = self._scan(parts)
-        if matching is not None and matching.count() <= MAX_BROADCAST_KEYS:
-            key_hash = F.xxhash64(*matching.columns)
-            wanted = F.broadcast(matching.select(key_hash.alias("_wanted")))
-            rows = rows.join(wanted, key_hash == F.col("_wanted"), "left_semi")
-        if len(parts) > 1:
-            rows = compact(rows, self.key, "_batch")
-        return rows.where("NOT _deleted").selectExpr(*self.schema.names)
+            return self.read(before)
+        shared = [column for column in wanted.columns if column in self.key]
+        wanted = wanted.withColumnsRenamed({column: f"_{column}" for column in shared})
+        matches = " AND ".join([*(f"{column} <=> _{column}" for column in shared), f"({condition})"])
+        rows = self._scan(parts).join(_broadcast_if_small(wanted), F.expr(matches), "left_semi")
+        return self._newest(rows, parts)
+
+    def versions(self, before: int) -> DataFrame:
+        """The rows of `read` and some that they supersede, for finding keys without a shuffle."""
+        return self._scan(self._parts(before)).selectExpr(*self.schema.names)
 
     def upsert(self, batch: int, rows: DataFrame, delete_if: str = "false") -> DataFrame:
         """Apply rows that are unique by key; those that meet ``delete_if`` remove their key.
@@ -89,14 +98,10 @@ class KeyedTable:
 
     def add(self, batch: int, amounts: DataFrame, counter: str) -> None:
         """Add to the ``counter`` of each key in ``amounts``. A counter that reaches 0 is deleted."""
-        stored = self.read(before=batch, matching=amounts.select(*self.key))
-        totals = (
-            amounts.withColumn("_touched", F.lit(True))
-            .unionByName(stored, allowMissingColumns=True)
-            .groupBy(*self.key)
-            .agg(F.sum(counter).alias(counter), F.bool_or("_touched").alias("_touched"))
-        )
-        self.upsert(batch, totals.where("_touched").drop("_touched"), delete_if=f"{counter} = 0")
+        with cached(amounts):
+            stored = self.find(amounts.select(*self.key), before=batch)
+            totals = amounts.unionByName(stored).groupBy(*self.key).agg(F.sum(counter).alias(counter))
+            self.upsert(batch, totals, delete_if=f"{counter} = 0")
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The parts in force, oldest first: those that no merged part covers."""
@@ -109,9 +114,16 @@ class KeyedTable:
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_batch", "long").add("_deleted", "boolean")
+        if not parts:
+            return no_rows(self.folder.spark, schema)
         paths = [f"{self.folder.path}/{part.name}" for part in parts]
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
+    def _newest(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        if len(parts) > 1:
+            rows = compact(rows, self.key, "_batch")
+        return rows.where("NOT _deleted").selectExpr(*self.schema.names)
+
     def _write(self, part: _Part, rows: DataFrame) -> None:
         self._written[part] = self.folder.commit(part.name, rows)
 
@@ -129,3 +141,8 @@ class KeyedTable:
         """Remove the parts written through this object that an earlier batch has merged."""
         for part in self._written.keys() - set(self._parts()):
             self._written.pop(part).remove()
+
+
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    (size,) = rows.selectExpr(f"sum(octet_length(string(struct(*))) + {_BYTES_PER_ROW})").first()
+    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from bellwright.sources.folders import Folder, WrittenFolder
+
+_staged: list[WrittenFolder] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -14,13 +19,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="bellwright-")
-        context.setCheckpointDir(folder)
+    in_use = context.getCheckpointDir() or ""
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        if not in_use.startswith(Folder(spark, configured).uri):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="bellwright-"))
     return context.getCheckpointDir()
 
 
@@ -29,6 +35,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several actions read. Their lineage stays, so lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
     shared_folder(rows.sparkSession)
@@ -40,6 +56,7 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.partitionBy(*partition_by).parquet(path)
+    _staged.append(WrittenFolder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -49,3 +66,9 @@ def stage_counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[i
     counters = [F.expr(f"count_if({test}) AS n{index}") for index, test in enumerate(conditions)]
     staged = stage(rows.observe(observation, *counters))
     return staged, list(observation.get.values())
+
+
+def remove_staged() -> None:
+    """Remove the tables that this process has staged. DataFrames built on them stop working."""
+    while _staged:
+        _staged.pop().remove()

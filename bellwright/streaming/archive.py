@@ -1,5 +1,6 @@
 """Keeping the full history of logs that the broker compacts."""
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,17 @@ ARCHIVE_COLUMNS = {
 }
 
 
+@dataclass
 class ArchiveStream(StreamJob):
     """Write every distinct record of the three logs, whole, to ``archive`` by source and day.
 
     A copy may come at any later time, so the state store keeps the id of every record.
+    A batch adds up to ``files_per_folder`` files to a folder, by default one for every four cores,
+    because most of its records belong to the same source and day.
     """
 
+    files_per_folder: int | None = None
+
     def writer(self) -> DataStreamWriter:
         logs = [
             self.stream(table)
@@ -39,9 +45,11 @@ class ArchiveStream(StreamJob):
             .withColumnRenamed("value", source)
             for source, table in LOG_TABLES.items()
         ]
-        records = reduce(lambda all, log: all.unionByName(log, allowMissingColumns=True), logs)
+        records = reduce(lambda union, log: union.unionByName(log, allowMissingColumns=True), logs)
+        files = self.files_per_folder or max(2, self.spark.sparkContext.defaultParallelism // 4)
         return (
             records.dropDuplicates(["source", "seq"])
+            .repartition("source", "day", F.pmod(F.xxhash64("seq"), files))
             .writeStream.format("parquet")
             .partitionBy("source", "day")
             .option("path", (self.folder / "archive").path)

@@ -13,6 +13,7 @@ from bellwright.model import LOG_TABLES
 from bellwright.operators.alarm_log import common_log
 from bellwright.sources.folders import Folder
 from bellwright.sources.inputs import Inputs, stream_table
+from bellwright.sources.workspace import cached
 
 # No record is ever too late here, so state is never evicted and must not live on the heap.
 _STATE_STORE_DEFAULTS = {
@@ -99,19 +100,12 @@ class BatchwiseJob(StreamJob):
 
     def _process_cached(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
+            # The state store commits only if the batch is computed, and a store that already has
+            # a replayed batch would not ask for its rows.
+            rows.count()
             self.process(rows, batch)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions read. Their lineage stays, so lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open; a query copies them as it starts."""

@@ -2,15 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellwright.functions.times import moment
 from bellwright.operators.changelog import compact
 from bellwright.operators.spans import spans, switch_records
 from bellwright.operators.timeline import Timeline
 from bellwright.sources.inputs import Inputs
 from bellwright.sources.keyed_table import KeyedTable
-from bellwright.streaming.job import BatchwiseJob, cached
+from bellwright.sources.workspace import cached
+from bellwright.streaming.job import BatchwiseJob
 from bellwright.streaming.replay import replay
 
 
@@ -44,52 +46,52 @@ class OverdueLatchStream(BatchwiseJob):
         return self.stream("overridden_alarms")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        clock = self._tick(rows, batch)
-        remembered = self.last_latches.read(before=batch)
-        grace = f"INTERVAL '{self.grace_minutes}' MINUTE"
-        with cached(self._latches(rows, remembered)) as latches:
-            judged = (
-                latches.withColumn("clock", clock.selectExpr("struct(*)").scalar())
-                .selectExpr("*", f"started + {grace} AS deadline")
-                .selectExpr(
-                    "start_seq AS seq",
-                    "name",
-                    "deadline",
-                    "ended AS acknowledged_ts",
-                    "coalesce(ended, clock.now) > deadline AS overdue",
-                    "resumed AND clock.before > deadline AS was_overdue",
-                )
+        earlier, now = self._tick(rows, batch)
+        deadline = F.expr(f"started + INTERVAL '{self.grace_minutes}' MINUTE")
+        records = switch_records(rows.where("override_type = 'Latched'"))
+        # The alarms to look at are those with new records and those whose time has just run out.
+        due = self.last_latches.versions(before=batch).where(deadline.between(earlier, now))
+        names = due.where("end_seq IS NULL").select("name").union(records.select("name")).distinct()
+        with (
+            cached(self.last_latches.find(names, before=batch)) as remembered,
+            cached(_latches(records, remembered)) as latches,
+        ):
+            judged = latches.select(
+                F.col("start_seq").alias("seq"),
+                "name",
+                deadline.alias("deadline"),
+                F.col("ended").alias("acknowledged_ts"),
+                (F.coalesce("ended", now) > deadline).alias("overdue"),
+                (F.col("resumed") & (earlier > deadline)).alias("escalated"),
             )
-            news = judged.where("if(was_overdue, acknowledged_ts IS NOT NULL, overdue)")
+            news = judged.where("if(escalated, acknowledged_ts IS NOT NULL, overdue)")
             self.escalations.upsert(batch, news, delete_if="NOT overdue")
-            changed = latches.where("NOT resumed OR end_seq IS NOT NULL")
-            columns = self.last_latches.schema.names
-            self.last_latches.upsert(batch, compact(changed.select(columns), ["name"], "start_seq"))
+            self.last_latches.upsert(
+                batch, compact(latches.select(remembered.columns), ["name"], "start_seq")
+            )
 
     def result(self) -> DataFrame:
         return self.escalations.read()
 
-    def _tick(self, rows: DataFrame, batch: int) -> DataFrame:
-        """One row with the log's time ``before`` the batch and ``now``."""
-        earlier = self.clock.read(before=batch).selectExpr("now AS ts", "now AS before")
-        times = rows.select("ts").unionByName(earlier, allowMissingColumns=True)
-        return self.clock.upsert(
-            batch, times.selectExpr("'overridden' AS log", "max(ts) AS now", "max(before) AS before")
-        )
-
-    def _latches(self, rows: DataFrame, remembered: DataFrame) -> DataFrame:
-        """The latches that are open in this batch; those from earlier ones are ``resumed``."""
-        pending = remembered.where("end_seq IS NULL").selectExpr(
-            "name", "start_seq AS seq", "started AS ts", "true AS live"
-        )
-        records = switch_records(rows.where("override_type = 'Latched'")).unionByName(pending)
-        seen = remembered.selectExpr("name", "start_seq AS last_start", "end_seq AS last_end")
-        timeline = (
-            Timeline.of(records, ["name"], ["seq"])
-            .lookup(seen)
-            .where("(seq < last_start OR seq <= last_end) IS NOT TRUE")
-        )
-        return spans(timeline, F.expr("any(seq <=> last_start) AS resumed"))
+    def _tick(self, rows: DataFrame, batch: int) -> list[Column]:
+        """Advance the clock, and return the log's time before the batch and after it."""
+        stored = self.clock.read(before=batch).selectExpr("now AS ts", "now AS earlier")
+        times = rows.select("ts").unionByName(stored, allowMissingColumns=True)
+        clock = times.selectExpr("'overridden' AS log", "max(earlier) AS earlier", "max(ts) AS now")
+        return [moment(time) for time in self.clock.upsert(batch, clock).drop("log").first()]
+
+
+def _latches(records: DataFrame, remembered: DataFrame) -> DataFrame:
+    """The latches that new records open, and the remembered open ones, which are ``resumed``."""
+    openings = remembered.where("end_seq IS NULL").selectExpr(
+        "name", "start_seq AS seq", "started AS ts", "true AS live"
+    )
+    timeline = (
+        Timeline.of(records.unionByName(openings), ["name"], ["seq"])
+        .lookup(remembered.selectExpr("name", "start_seq AS last_start", "end_seq AS last_end"))
+        .where("(seq < last_start OR seq <= last_end) IS NOT TRUE")
+    )
+    return spans(timeline, F.expr("any(seq <=> last_start) AS resumed"))
 
 
 def overdue_latch_stream(

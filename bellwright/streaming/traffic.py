@@ -15,7 +15,8 @@ from bellwright.operators.registrations import current_registrations
 from bellwright.operators.spans import switch_records
 from bellwright.sources.inputs import Inputs, read_table
 from bellwright.sources.keyed_table import KeyedTable
-from bellwright.streaming.job import BatchwiseJob, cached
+from bellwright.sources.workspace import cached
+from bellwright.streaming.job import BatchwiseJob
 from bellwright.streaming.replay import replay
 
 
@@ -49,8 +50,7 @@ class ActivationRateStream(BatchwiseJob):
             .agg(F.expr("sum(count) AS messages"))
             .selectExpr("location", "window.start AS window_start", "messages")
         )
-        with cached(amounts):
-            self.rates.add(batch, amounts, "messages")
+        self.rates.add(batch, amounts, "messages")
 
     def result(self) -> DataFrame:
         return self.rates.read()
@@ -82,27 +82,16 @@ class ActivationBurstsStream(BatchwiseJob):
         return switch_records(self.stream("active_alarms")).dropDuplicates(["seq"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        fresh = burst_pieces(rows, self.gap_seconds).withColumn("stored", F.lit(False))
-        stored = self.bursts.read(before=batch, matching=rows.select("name"))
-        pieces = fresh.unionByName(stored.withColumn("stored", F.lit(True)))
-        # A piece adds to its merged burst. A stored one that is absorbed also vacates its own key.
-        targets = """explode(array(merged_start,
-                                   if(stored AND burst_start <> merged_start, burst_start, NULL)))"""
-        changes = (
-            merge_bursts(pieces, self.gap_seconds)
-            .selectExpr("*", f"{targets} AS target")
-            .where("target IS NOT NULL")
-            .groupBy("name", F.expr("target AS burst_start"))
-            .agg(
-                F.expr("max(burst_end) AS burst_end"),
-                F.expr("sum(records) AS records"),
-                F.expr("sum(tombstones) AS tombstones"),
-                F.expr("any(target <> merged_start) AS superseded"),
-                F.expr("every(stored) AS untouched"),
+        gap = f"INTERVAL '{self.gap_seconds}' SECOND"
+        with cached(burst_pieces(rows, self.gap_seconds)) as pieces:
+            reach = pieces.groupBy("name").agg(
+                F.expr(f"min(burst_start) - {gap} AS earliest"),
+                F.expr(f"max(burst_end) + {gap} AS latest"),
+            )
+            near = self.bursts.find(reach, batch, "burst_end >= earliest AND burst_start <= latest")
+            self.bursts.upsert(
+                batch, merge_bursts(near, pieces, self.gap_seconds), delete_if="superseded"
             )
-            .where("superseded OR NOT untouched")
-        )
-        self.bursts.upsert(batch, changes, delete_if="superseded")
 
     def result(self) -> DataFrame:
         return self.bursts.read().where(F.col("records") >= self.min_records)

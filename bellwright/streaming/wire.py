@@ -22,7 +22,8 @@ from bellwright.sources.join_memory import JoinMemory
 from bellwright.sources.outputs import AppendLog
 from bellwright.sources.registry import load_registry
 from bellwright.sources.schemas import TABLES, ddl
-from bellwright.streaming.job import BatchwiseJob, cached
+from bellwright.sources.workspace import cached
+from bellwright.streaming.job import BatchwiseJob
 from bellwright.streaming.replay import replay
 
 
