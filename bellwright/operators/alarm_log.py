@@ -20,8 +20,8 @@ KNOWN_TYPE = f"override_type IN {tuple(OVERRIDE_TYPES)}"
 USABLE = f"name IS NOT NULL AND (source <> 'overridden' OR {KNOWN_TYPE})"
 
 # Testing a struct for null makes the scan read all of its fields, long texts included, unless the
-# query names one of them. So this names a small one.
-DEREGISTERED = "(value IS NULL AND value.latching IS NULL)"
+# query needs the contents of one of them. So this looks at a small one.
+DEREGISTERED = "(value IS NULL AND value.latching IS NOT TRUE)"
 
 _BAD_TYPE = f"source = 'overridden' AND (override_type IS NULL OR NOT {KNOWN_TYPE})"
 _TYPE_FAULT = "if(override_type IS NULL, 'null_type', 'unknown_type')"
