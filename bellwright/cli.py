@@ -27,13 +27,13 @@ from bellwright.plans import (
     state_reports,
     states,
 )
+from bellwright.schemas import TABLES
 from bellwright.session import build_session
 from bellwright.sources.inputs import Inputs, with_paths
 from bellwright.sources.outputs import Output
-from bellwright.sources.schemas import TABLES
-from bellwright.sources.workspace import remove_staged
 from bellwright.streaming import archive, latches, ordered, tables, traffic, wire
 from bellwright.streaming.job import StreamJob
+from bellwright.workspace import remove_staged
 
 _JOB_MODULES = (
     *(states, incremental, changelogs, criteria, publishing, serialized, state_reports),
@@ -69,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     folder, paths = options.pop("input"), dict(options.pop("table"))
-    if not folder and not paths:
+    if not (folder or paths or options.get("kafka_servers")):
         parser.error("give the inputs with --input, --table or both")
     command, job = options.pop("command"), options.pop("job")
     spark = build_session(f"bellwright {job}", options.pop("master"))

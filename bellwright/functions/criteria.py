@@ -53,9 +53,9 @@ def resolve_state(flags: Flags = FLAG_COLUMNS, present: str = "true") -> Column:
     )
 
 
-def is_calling(state: Column) -> Column:
+def is_calling(state: str) -> Column:
     """Whether a state needs an operator; false for a null state."""
-    return state.isin(*CALLING_STATES).eqNullSafe(True)
+    return F.expr(f"({state} IN {CALLING_STATES}) IS TRUE")
 
 
 def criteria_line(name: str, flags: Flags) -> Column:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bellwright.functions.criteria import flag_columns
+from bellwright.functions.barrier import computed_once
+from bellwright.functions.criteria import flag_columns, is_calling
 from bellwright.functions.slots import (
     DELETED,
     FIRST_OVERRIDE,
@@ -30,7 +31,7 @@ REGISTERED_ALARM_JOIN = ALARM_JOIN.tracking(registration="registration")
 LIVE_OVERRIDES = " + ".join(
     f"if({slot}_now > {DELETED}, 1L, 0L)" for slot in SLOTS[FIRST_OVERRIDE:]
 )
-STATE_CHANGED = "state IS DISTINCT FROM state_before"
+_CHANGED = "state IS DISTINCT FROM state_before"
 
 
 def current_states(records: DataFrame, retain_cleared: bool = True) -> DataFrame:
@@ -60,10 +61,22 @@ def evaluations(
     )
 
 
+def transitions(history: Timeline) -> DataFrame:
+    """The `evaluations` that changed their alarm's state."""
+    states = computed_once("state", "state_before")
+    return history.rows.select(F.expr("* EXCEPT (state, state_before)"), states).where(_CHANGED)
+
+
+def calls(history: Timeline) -> DataFrame:
+    """The `evaluations` with which an alarm starts to need an operator."""
+    return transitions(history).where(is_calling("state") & ~is_calling("state_before"))
+
+
 def state_changes(advanced: DataFrame) -> DataFrame:
     """The inserts, updates and deletes of states that a `ChangelogJoin.advance` amounts to."""
     states = advanced.select(
-        "name", alarm_state("before").alias("old_state"), alarm_state().alias("new_state")
+        "name",
+        computed_once(alarm_state("before").alias("old_state"), alarm_state().alias("new_state")),
     )
     change = """CASE WHEN old_state IS NULL THEN 'insert'
                      WHEN new_state IS NULL THEN 'delete' ELSE 'update' END AS change"""
@@ -81,7 +94,7 @@ def state_periods(history: Timeline) -> DataFrame:
     rows = history.running(
         clock=running_max("ts"),
         next_ts=next_value("ts"),
-        interval_no=running_sum(f"if(state IS NOT NULL AND {STATE_CHANGED}, 1, 0)"),
+        interval_no=running_sum(f"if(state IS NOT NULL AND {_CHANGED}, 1, 0)"),
     ).rows
     return (
         rows.where("state IS NOT NULL")

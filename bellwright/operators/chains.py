@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellwright.operators.timeline import Timeline, last_before, running_max
-from bellwright.sources.workspace import stage, stage_counting
+from bellwright.workspace import stage, stage_counting
 
 _HOPS = range(4)
 _NEXT_PARENT = f"hop{_HOPS[-1]}.parent AS parent"
@@ -85,7 +85,8 @@ def find_cycles(nodes: DataFrame) -> DataFrame:
     nodes, (size,) = stage_counting(start, "true")
     for stretch in _stretches():
         candidates = ", ".join(
-            f"struct(hop{hop}.least.leader, hop{hop}.least.to_leader + {hop * stretch} AS to_leader)"
+            f"""struct(hop{hop}.least.leader,
+                       hop{hop}.least.to_leader + {hop * stretch} AS to_leader)"""
             for hop in _HOPS
         )
         longer = (
@@ -118,7 +119,9 @@ def last_flagged(nodes: DataFrame) -> DataFrame:
         .running(behind=last_before(flagged))
         .lookup(cycles)
         .rows.selectExpr("name", "place", "length", "coalesce(behind, wrapped) AS last")
-        .selectExpr("name", "length", "last.name AS found", "pmod(last.place - place, length) AS far")
+        .selectExpr(
+            "name", "length", "last.name AS found", "pmod(last.place - place, length) AS far"
+        )
     )
     opened = nodes.join(around, "name", "left").selectExpr(
         "name",

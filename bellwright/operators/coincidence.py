@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from bellwright.functions.times import MICROS_PER_SECOND, micros, period_number, period_start
 from bellwright.operators.overlaps import overlapping_pairs
-from bellwright.sources.workspace import stage
+from bellwright.workspace import stage
 
 
 def flood_members(
     onsets: DataFrame, catalogue: DataFrame, slot_seconds: int, min_onsets: int
 ) -> DataFrame:
-    """One row per alarm and flooded slot: its ``onsets``, the ``first`` one, and the flood's bounds.
+    """One row per alarm and flooded slot: its ``onsets``, the ``first`` one, and its flood.
 
     A flood is a run of adjacent slots in each of which a screen has at least ``min_onsets``.
     """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellwright.operators.timeline import spread_lookup
-from bellwright.sources.workspace import checkpoint, stage_counting
+from bellwright.workspace import checkpoint, stage_counting
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

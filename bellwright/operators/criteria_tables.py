@@ -34,7 +34,7 @@ def override_flags(overrides: DataFrame) -> DataFrame:
 
 
 def override_flag_steps(overrides: DataFrame) -> DataFrame:
-    """`override_flags` as it evolves: a record subtracts the flag it replaces, then adds its own."""
+    """`override_flags` step by step: a record subtracts the flag it replaces and adds its own."""
     steps = f"""explode(array(if(setting_before > {DELETED}, 'subtract', NULL),
                               if(setting > {DELETED}, 'add', NULL))) AS step"""
     flags = merged(

@@ -19,7 +19,7 @@ from bellwright.functions import avro
 from bellwright.functions.json_text import parsed, typed_field, whole_object
 from bellwright.model import SOURCES, STATES, RejectedRecordError
 from bellwright.operators.alarm_log import KNOWN_TYPE, LOG_KEYS, shelve_mode, slot_records
-from bellwright.sources.schemas import REGISTRATION, ddl
+from bellwright.schemas import REGISTRATION, ddl
 
 # The frame reader travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(avro)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bellwright.operators.spans import switches
 from bellwright.operators.timeline import last_before
-from bellwright.sources.workspace import stage, stage_counting
+from bellwright.workspace import stage, stage_counting
 
 # What is known of an alarm on the morning of a day. All are small whole numbers, so the training
 # set collapses to one weighted row per combination, however many alarms there are.
@@ -28,7 +28,7 @@ _FEATURES = (
     "if(weekday >= 5, 1D, 0D)",
 )
 
-# How far back the facts, and the training days, reach.
+# The model looks this many days back; older behaviour says little about tomorrow.
 _HISTORY_DAYS = 91
 
 
@@ -62,8 +62,8 @@ def _activity(active: DataFrame, cutoff: str) -> DataFrame:
 
 
 def _calendar(activity: DataFrame, active: DataFrame, cutoff: str, days: int) -> DataFrame:
-    """One row per alarm and day since the log began, with the `_FACTS` and the outcomes."""
-    start = active.selectExpr("CAST(min(ts) AS DATE)").scalar()
+    """One row per alarm and day, with the `_FACTS` and the outcomes."""
+    start = active.selectExpr(f"greatest(date(min(ts)), {cutoff} - {_HISTORY_DAYS})").scalar()
     grid = (
         activity.withColumn("start", start)
         .selectExpr("*", f"explode(sequence(start, {cutoff} + {days - 1})) AS day")
@@ -74,16 +74,15 @@ def _calendar(activity: DataFrame, active: DataFrame, cutoff: str, days: int) ->
             "CAST(array_contains(raised, day) AS INT) AS raised",
             "array_contains(onsets, day) AS activated",
             "CAST(array_contains(labels, day) AS DOUBLE) AS label",
-            f"least(datediff(day, start), {_HISTORY_DAYS}) AS days_seen",
+            "datediff(day, start) AS days_seen",
             "weekday(day) AS weekday",
         )
     )
     by_day = "OVER (PARTITION BY name ORDER BY day)"
-    return grid.selectExpr("*", f"sum(raised) {by_day} - raised AS total").selectExpr(
+    return grid.selectExpr("*", f"sum(raised) {by_day} - raised AS days_raised").selectExpr(
         "*",
-        f"total - lag(total, {_HISTORY_DAYS}, 0) {by_day} AS days_raised",
-        f"total - lag(total, 7, 0) {by_day} AS raised_this_week",
-        f"total - lag(total, 1, 0) {by_day} AS raised_yesterday",
+        f"days_raised - lag(days_raised, 7, 0) {by_day} AS raised_this_week",
+        f"lag(raised, 1, 0) {by_day} AS raised_yesterday",
     )
 
 

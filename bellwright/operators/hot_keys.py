@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bellwright.sources.workspace import checkpoint
+from bellwright.functions.barrier import computed_once
+from bellwright.workspace import checkpoint
 
 # The segment column: 0 for a key that is left whole, and 1, 2, ... along a key that is cut.
 SEGMENT = "_segment"
@@ -49,15 +50,14 @@ class Cuts:
             searching = searching.withColumn(
                 "_passed", F.expr(f"_passed + if({position} >= {cut}, {step}, 0)")
             )
-        # Behind a generator, the search is not copied into every filter on the segment.
-        segment = f"explode(array(if(_cuts IS NULL, 0, _passed + 1))) AS {SEGMENT}"
-        return searching.selectExpr(*rows.columns, segment)
+        segment = F.expr(f"if(_cuts IS NULL, 0, _passed + 1) AS {SEGMENT}")
+        return searching.select("*", computed_once(segment)).drop("_hash", "_cuts", "_passed")
 
     def replicate(self, per_key: DataFrame) -> DataFrame:
         """Repeat each row of a table with the same key once for every segment of that key."""
         segments = "if(_cuts IS NULL, array(0), sequence(1, size(_cuts) + 1))"
         return self._attach(per_key).selectExpr(
-            *per_key.columns, f"explode({segments}) AS {SEGMENT}"
+            "* EXCEPT (_hash, _cuts)", f"explode({segments}) AS {SEGMENT}"
         )
 
     def _attach(self, rows: DataFrame) -> DataFrame:
@@ -86,8 +86,10 @@ def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cuts
     stride = min(_MARKS_PER_SEGMENT, segment_rows)
     rate = stride / segment_rows
     of_key = Window.partitionBy("_hash")
-    marks = positions.sample(rate, _SEED).withColumns(
-        {"mark": F.row_number().over(of_key.orderBy("position")), "marks": F.count("*").over(of_key)}
+    marks = (
+        positions.sample(rate, _SEED)
+        .withColumn("mark", F.row_number().over(of_key.orderBy("position")))
+        .withColumn("marks", F.count("*").over(of_key))
     )
     table = (
         marks.where(f"marks >= {hot_rows * rate / 2} AND mark % {stride} = 0")

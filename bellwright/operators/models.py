@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bellwright.sources.workspace import stage_counting
+from bellwright.workspace import stage_counting
 
 # K-means is fitted to a grid with this many cells per standard deviation.
 _GRID_CELLS = 20
@@ -46,9 +46,8 @@ def cluster_rows(rows: DataFrame, features: Sequence[str], clusters: int) -> Dat
 
     The iterations run on a weighted grid, whose size does not grow with the number of rows.
     """
-    moments = rows.selectExpr(
-        *(f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in features)
-    ).first()
+    summary = "struct(avg({0}), stddev_pop({0}), min({0}) < max({0}))"
+    moments = rows.selectExpr(*map(summary.format, features)).first()
     scaled = F.array(
         *(
             (F.col(name) - mean) / deviation if varies and deviation else F.lit(0.0)

@@ -13,7 +13,7 @@ Guarantees" (SIGMOD 2018):
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bellwright.sources.workspace import stage, stage_counting
+from bellwright.workspace import stage, stage_counting
 
 # A crowd that does have to be paired is spread over tasks in tiles of this many members.
 _TILE = 256

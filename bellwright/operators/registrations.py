@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bellwright.operators.alarm_log import DEREGISTERED, usable_records
 from bellwright.operators.changelog import compact
 from bellwright.operators.timeline import Timeline, last_before
-from bellwright.sources.schemas import REGISTRATION
+from bellwright.schemas import REGISTRATION
 
 # Where each field of a registration keeps its scalar value.
 FIELD_PATHS = {name: "producer.kind" if name == "producer" else name for name in REGISTRATION}

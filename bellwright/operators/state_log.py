@@ -7,7 +7,7 @@ from bellwright.functions.slots import slot_source
 from bellwright.model import SOURCES
 from bellwright.operators.changelog import compact, live_records
 from bellwright.operators.timeline import Timeline
-from bellwright.sources.schemas import TABLES, ddl
+from bellwright.schemas import TABLES, ddl
 
 # A published record also names the input log whose record `seq` caused it.
 STATE_LOG_SCHEMA = ddl({"source": "STRING", **TABLES["published_states"]})
@@ -32,7 +32,7 @@ def flat_states(log: DataFrame) -> DataFrame:
     return log.selectExpr("source", "seq", "ts", "name", "value.type AS state")
 
 
-def visible_states(log: DataFrame, order: str = "seq") -> DataFrame:
+def visible_states(log: DataFrame, order: str = APPEND_ORDER) -> DataFrame:
     """What a consumer knows after replaying a state log: ``name`` and ``value``."""
     return live_records(log.where("name IS NOT NULL"), order=order).select("name", "value")
 
@@ -50,6 +50,7 @@ def unpublished(records: DataFrame, log: DataFrame) -> DataFrame:
     If a late input has altered the middle of a published history, the alarm's last record is
     repeated, so that consumers end on the right state.
     """
+
     def identified(rows: DataFrame) -> DataFrame:
         return rows.withColumn("_record", F.expr("struct(seq, source, value.type AS state)"))
 

@@ -14,7 +14,7 @@ from bellwright.operators.registrations import current_registrations
 from bellwright.operators.spans import edges, onsets, spans, switches
 from bellwright.operators.timeline import last_before
 from bellwright.sources.inputs import Inputs, read_logs, read_table
-from bellwright.sources.workspace import checkpoint
+from bellwright.workspace import checkpoint
 
 
 def activation_episodes(spark: SparkSession, inputs: Inputs) -> DataFrame:

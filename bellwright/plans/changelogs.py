@@ -1,5 +1,7 @@
 """Jobs on the logs themselves: reading, compacting and checking them, and the tables they hold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,6 +139,25 @@ def changelog_health(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def watermark_losses(
+    spark: SparkSession, inputs: Inputs, delays: Sequence[int] = (0, 60, 3600, 86400, 604800)
+) -> DataFrame:
+    """Count the records of each log that a watermark of so many seconds could drop.
+
+    A record is ``lost`` if it is dated further than that behind the latest time that its log had
+    already delivered. Consumers that must bound their state can choose their delay from this.
+    """
+    log = common_log(read_logs(spark, inputs)).select("source", "seq", "ts")
+    records = Timeline.of(log, ["source"], ["seq"]).running_distinct(latest=running_max("ts")).rows
+    outcomes = ", ".join(
+        f"""struct({delay} AS delay_s, count(*) AS records,
+                   count_if(latest - ts > INTERVAL '{delay}' SECOND) AS lost)"""
+        for delay in delays
+    )
+    per_source = records.groupBy("source").agg(F.expr(f"array({outcomes}) AS outcomes"))
+    return per_source.selectExpr("source", "inline(outcomes)")
+
+
 def registration_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List every edit of a live registration, one row per field, with the old and new value."""
     return field_edits(read_table(spark, inputs, "registered_alarms"))

@@ -31,7 +31,8 @@ QUALIFY row_number() OVER (PARTITION BY source, name, override_type ORDER BY seq
 REBUILD_AFTER_PURGE_SQL = f"""
 WITH {RECORDS},
 marked AS (
-    SELECT *, seq = max(seq) OVER (PARTITION BY name, slot) AND NOT deleted AS remains FROM records),
+    SELECT *, seq = max(seq) OVER (PARTITION BY name, slot) AND NOT deleted AS remains
+    FROM records),
 remaining AS (SELECT * FROM marked WHERE remains)
 SELECT name, state, count(*) FILTER (remains) AS kept, count(*) FILTER (NOT remains) AS purged
 FROM ({states_of("remaining")}) JOIN marked USING (name) GROUP BY name, state"""
@@ -56,6 +57,16 @@ SELECT source, day, sum(copies)::BIGINT AS rows_read, sum(copies - 1)::BIGINT AS
        count(*) FILTER (is_late) AS late
 FROM seen LEFT JOIN judged USING (source, seq) GROUP BY source, day"""
 
+WATERMARK_LOSSES_SQL = f"""
+WITH {LOG},
+lagging AS (
+    SELECT source,
+           epoch_us(max(ts) OVER (PARTITION BY source ORDER BY seq)) - epoch_us(ts) AS lag_us
+    FROM (SELECT DISTINCT source, seq, ts FROM log))
+SELECT source, delay_s, count(*) AS records,
+       count(*) FILTER (lag_us > delay_s::BIGINT * 1000000) AS lost
+FROM (SELECT *, unnest([0, 60, 3600, 86400, 604800]) AS delay_s FROM lagging) GROUP BY ALL"""
+
 REGISTRATION_CHANGES_SQL = """
 WITH fields AS (
     SELECT seq, ts, name, value IS NOT NULL AS live,

@@ -73,7 +73,8 @@ LOG = """log AS (
     SELECT 'active', 2, seq, ts, name, NULL, value IS NULL, NULL FROM active_alarms
     UNION ALL
     SELECT 'overridden', 3, seq, ts, name, override_type, value IS NULL,
-           if(override_type = 'Shelved' AND value.msg.kind = 'ShelvedAlarm', value.msg.oneshot, NULL)
+           if(override_type = 'Shelved' AND value.msg.kind = 'ShelvedAlarm',
+              value.msg.oneshot, NULL)
     FROM overridden_alarms)"""
 
 RECORDS = f"""{LOG},
@@ -96,6 +97,12 @@ history AS (
         FROM records WHERE was_live OR NOT deleted
         WINDOW alarm AS (PARTITION BY name ORDER BY seq, source_rank)))"""
 
+CALLS = f"""{HISTORY},
+calls AS (
+    SELECT source, seq, ts, name, state FROM history
+    QUALIFY state IN {CALLING}
+        AND (lag(state) OVER (PARTITION BY name ORDER BY step) IN {CALLING}) IS NOT TRUE)"""
+
 CATALOGUE = f"catalogue AS (SELECT name, seq, ts, value.* FROM ({live_rows('registered_alarms')}))"
 
 ONSETS = """onsets AS (

@@ -36,7 +36,8 @@ SELECT name, override_type, {FLAGS} FROM criteria WHERE source = 'overridden'"""
 
 SHELVED_CRITERIA_SQL = f"""
 WITH {RECORDS}
-SELECT seq, name, deleted, oneshot IS TRUE AS oneshot_shelved, oneshot IS FALSE AS continuous_shelved
+SELECT seq, name, deleted, oneshot IS TRUE AS oneshot_shelved,
+       oneshot IS FALSE AS continuous_shelved
 FROM records WHERE slot = 'Shelved'"""
 
 AGGREGATE_OVERRIDES_SQL = f"""

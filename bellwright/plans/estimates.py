@@ -54,7 +54,9 @@ def episode_quantiles_approx(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
-def heavy_alarms_approx(spark: SparkSession, inputs: Inputs, min_share: float = 0.0075) -> DataFrame:
+def heavy_alarms_approx(
+    spark: SparkSession, inputs: Inputs, min_share: float = 0.0075
+) -> DataFrame:
     """Spot the alarms that send about ``min_share`` or more of a day's rows on the three logs."""
     rows = common_log(read_logs(spark, inputs)).where("name IS NOT NULL")
     # Fewer than 1 / min_share names can really be that heavy; twice that allows for the error.

@@ -12,7 +12,7 @@ from bellwright.operators.registrations import current_registrations
 from bellwright.operators.spans import onsets
 from bellwright.operators.timeline import spread_lookup
 from bellwright.sources.inputs import Inputs, read_table
-from bellwright.sources.workspace import checkpoint, stage
+from bellwright.workspace import checkpoint, stage
 
 
 def alarm_floods(

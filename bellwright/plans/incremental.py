@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellwright.folders import Folder
 from bellwright.functions.times import week_of
 from bellwright.operators.alarm_log import common_log, slot_records
 from bellwright.operators.alarm_state import ALARM_JOIN, state_changes
-from bellwright.sources.folders import Folder
 from bellwright.sources.inputs import Inputs, read_logs
 from bellwright.sources.join_memory import JoinMemory
 from bellwright.sources.keyed_table import KeyedTable
 from bellwright.sources.outputs import AppendLog, Output
-from bellwright.sources.workspace import stage
+from bellwright.workspace import stage
 
 
 class StateTable:

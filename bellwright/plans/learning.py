@@ -10,7 +10,7 @@ from bellwright.operators.forecast import forecast_onsets
 from bellwright.operators.models import classify_texts, cluster_rows
 from bellwright.operators.spans import spans, switches
 from bellwright.sources.inputs import Inputs, read_table
-from bellwright.sources.workspace import stage
+from bellwright.workspace import stage
 
 
 def activation_forecast(

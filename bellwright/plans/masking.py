@@ -7,9 +7,10 @@ from bellwright.operators.chains import descendant_counts, farthest_mark, find_c
 from bellwright.operators.changelog import compact
 from bellwright.operators.coincidence import onset_minutes, precedences
 from bellwright.operators.registrations import current_registrations
-from bellwright.operators.spans import onsets, switch_records
+from bellwright.operators.spans import edges, onsets, switch_records, switches
+from bellwright.operators.timeline import Timeline, last_before
 from bellwright.sources.inputs import Inputs, read_table
-from bellwright.sources.workspace import stage
+from bellwright.workspace import stage
 
 
 def mask_hierarchy(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -55,6 +56,29 @@ def mask_reach(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def mask_effectiveness(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Check each registered mask against the log: how many onsets came while the mask was active.
+
+    A link that has ``covered`` few of its alarm's onsets hides little and deserves a review.
+    """
+    links = stage(_links(spark, inputs).where("parent IS NOT NULL"))
+    changes = edges(switches(read_table(spark, inputs, "active_alarms"))).lookup(links).rows
+    # An as-of join as one timeline per mask: its own onsets and clears, and its children's onsets.
+    events = changes.selectExpr(
+        "seq",
+        """stack(2, name, NULL, live,
+                    if(live, parent, NULL), name, NULL) AS (mask, child, is_on)""",
+    )
+    timeline = Timeline.of(stage(events.where("mask IS NOT NULL")), ["mask"], ["seq", "is_on"])
+    counts = (
+        timeline.running(was_on=last_before("is_on", by="seq"))
+        .rows.where("child IS NOT NULL")
+        .groupBy(F.expr("child AS name"))
+        .agg(F.expr("count(*) AS onsets"), F.expr("count_if(was_on) AS covered"))
+    )
+    return links.join(counts, "name", "left").fillna(0).withColumnRenamed("parent", "maskedby")
+
+
 def mask_suggestions(
     spark: SparkSession,
     inputs: Inputs,

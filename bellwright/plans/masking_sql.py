@@ -1,6 +1,6 @@
 """The results of `masking` in plain SQL, which walks every chain link by link."""
 
-from bellwright.plans.common_sql import CATALOGUE, live_rows
+from bellwright.plans.common_sql import CATALOGUE, ONSETS, live_rows
 
 _WALKS = f"""{CATALOGUE},
 active AS (SELECT name FROM ({live_rows("active_alarms")})),
@@ -31,3 +31,10 @@ WITH RECURSIVE {_WALKS}
 SELECT walks.name, count(*) FILTER (distance = 1) AS children, count(*) AS descendants,
        count(active.name) AS active_descendants, max(distance) AS max_distance
 FROM walks LEFT JOIN active ON active.name = origin WHERE distance > 0 GROUP BY walks.name"""
+
+MASK_EFFECTIVENESS_SQL = f"""
+WITH {CATALOGUE}, {ONSETS}
+SELECT c.name, maskedby, count(o.seq) AS onsets, count(m.value) AS covered
+FROM catalogue c LEFT JOIN onsets o ON o.name = c.name
+ASOF LEFT JOIN active_alarms m ON m.name = c.maskedby AND o.seq > m.seq
+WHERE maskedby IS NOT NULL GROUP BY ALL"""

@@ -24,7 +24,7 @@ from bellwright.operators.registrations import current_registrations
 from bellwright.operators.spans import collapse_spans, spans, switches
 from bellwright.operators.timeline import Timeline, key_total, last_before, running_sum
 from bellwright.sources.inputs import Inputs, read_logs, read_table
-from bellwright.sources.workspace import stage
+from bellwright.workspace import stage
 
 _WAS_ACTIVE = f"if(slot = {ACTIVE}, live, NULL)"
 _IS_ONSET = f"slot = {ACTIVE} AND live AND was_active IS NOT TRUE"

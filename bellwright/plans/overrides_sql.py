@@ -32,7 +32,8 @@ checked AS (
                if(override_type = 'Latched' AND latching IS FALSE, 'not_latching', NULL),
                if(override_type = 'Masked' AND catalogue.name IS NOT NULL AND maskedby IS NULL,
                   'no_mask_parent', NULL),
-               if(value.msg.kind IS DISTINCT FROM override_type || 'Alarm', 'payload_mismatch', NULL)
+               if(value.msg.kind IS DISTINCT FROM override_type || 'Alarm',
+                  'payload_mismatch', NULL)
            ]) AS violation,
            overrides.seq
     FROM overrides LEFT JOIN catalogue ON overrides.name = catalogue.name)

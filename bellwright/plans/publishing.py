@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bellwright.operators.alarm_log import common_log, slot_records
 from bellwright.operators.alarm_state import current_states, evaluations
 from bellwright.operators.changelog import outer_join
-from bellwright.operators.decoding import STATE_SCHEMA_ID, encode_states, unencodable
+from bellwright.operators.decoding import STATE_SCHEMA_ID, decode_states, encode_states, unencodable
 from bellwright.operators.state_log import (
     APPEND_ORDER,
     STATE_LOG_SCHEMA,
@@ -16,9 +16,10 @@ from bellwright.operators.state_log import (
     unpublished,
     visible_states,
 )
-from bellwright.sources.inputs import Inputs, read_logs, read_table
+from bellwright.sources import kafka
+from bellwright.sources.inputs import Inputs, read_logs, read_state_log, read_table
 from bellwright.sources.outputs import AppendLog, Output
-from bellwright.sources.workspace import stage
+from bellwright.workspace import stage
 
 
 def state_sink(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -54,11 +55,24 @@ def state_sink(spark: SparkSession, inputs: Inputs, output: str | None = None) -
     )
 
 
-def list_states(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
-    """Replay the published log and write each alarm's state as a ``name=value`` text line."""
-    listing = state_lines(visible_states(read_table(spark, inputs, "published_states")))
+def list_states(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    kafka_servers: str | None = None,
+    state_schema_id: str = STATE_SCHEMA_ID,
+) -> DataFrame:
+    """Replay the published log and write each alarm's state as a ``name=value`` text line.
+
+    With ``kafka_servers``, the log is the broker's state topic.
+    """
+    if kafka_servers:
+        log = decode_states(kafka.read_state_topic(spark, kafka_servers), state_schema_id)
+        states = visible_states(log, order="seq")
+    else:
+        states = visible_states(read_state_log(spark, inputs))
     folder = Output(spark, output)
-    stored = folder.replace("states", listing)
+    stored = folder.replace("states", state_lines(states))
     folder.replace("lines", stored.selectExpr("line AS value"), file_format="text")
     return stored
 
@@ -71,7 +85,7 @@ def reconcile_published_states(
     A finding is ``missing``, ``obsolete`` or ``differs``. Its repair is a record with the computed
     state, or a tombstone, numbered after the end of the published log.
     """
-    published = read_table(spark, inputs, "published_states")
+    published = read_state_log(spark, inputs)
     computed = current_states(slot_records(common_log(read_logs(spark, inputs))))
     sides = outer_join(
         published=visible_states(published), computed=computed.selectExpr("name", "state AS value")
@@ -101,7 +115,7 @@ def encode_records(
     spark: SparkSession,
     inputs: Inputs,
     output: str | None = None,
-    schema_id: str = STATE_SCHEMA_ID,
+    state_schema_id: str = STATE_SCHEMA_ID,
 ) -> DataFrame:
     """Serialize the published log into binary ``records``, and return them in hexadecimal.
 
@@ -109,6 +123,7 @@ def encode_records(
     """
     log = read_table(spark, inputs, "published_states")
     stored = Output(spark, output).replace_all(
-        records=encode_states(log, schema_id).distinct(), quarantine=unencodable(log).distinct()
+        records=encode_states(log, state_schema_id).distinct(),
+        quarantine=unencodable(log).distinct(),
     )
     return stored["records"].selectExpr("seq", "hex(key) AS key_hex", "hex(value) AS value_hex")

@@ -5,7 +5,8 @@ from bellwright.plans.common_sql import HISTORY, STATES, live_rows
 STATE_SINK_SQL = f"""
 WITH {HISTORY},
 written AS (
-    SELECT DISTINCT name, 'old' AS origin, seq AS place, value IS NULL AS deleted, value.type AS state
+    SELECT DISTINCT name, 'old' AS origin, seq AS place, value IS NULL AS deleted,
+           value.type AS state
     FROM published_states WHERE name IS NOT NULL
     UNION ALL
     SELECT name, 'new', step, state IS NULL, state FROM history)

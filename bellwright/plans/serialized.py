@@ -19,7 +19,7 @@ from bellwright.operators.timeline import Timeline, running_max, running_sum
 from bellwright.sources.inputs import Inputs, read_table
 from bellwright.sources.outputs import Output
 from bellwright.sources.registry import load_registry
-from bellwright.sources.workspace import stage
+from bellwright.workspace import stage
 
 
 def decode_records(spark: SparkSession, inputs: Inputs) -> DataFrame:

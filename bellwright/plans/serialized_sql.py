@@ -36,7 +36,8 @@ judged AS (
     FROM keyed),
 decoded AS (
     SELECT source, seq, status, name, override_type,
-           coalesce({_text("message", "msg.kind")}, {_text("registration", "producer.kind")}) AS kind,
+           coalesce({_text("message", "msg.kind")},
+                    {_text("registration", "producer.kind")}) AS kind,
            {_text("override", "msg.comments")} AS comments,
            {_flag("override", "msg.oneshot")} AS oneshot,
            {_text("registration", "class")} AS class,
@@ -67,7 +68,8 @@ FROM ({states_of("accepted")}) JOIN decoded USING (name) GROUP BY ALL"""
 SCHEMA_VERSION_USAGE_SQL = """
 WITH marked AS (
     SELECT *, substr(hex(value_bytes), 3, 8) AS schema_id,
-           row_number() OVER (PARTITION BY source, key_bytes ORDER BY log_offset DESC, shard DESC) = 1
+           row_number() OVER (PARTITION BY source, key_bytes
+                              ORDER BY log_offset DESC, shard DESC) = 1
                AND key_bytes IS NOT NULL AS survives
     FROM (SELECT DISTINCT * FROM wire_records))
 SELECT source, schema_id, subject, schema_version, count(*) AS records,

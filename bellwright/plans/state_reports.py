@@ -6,23 +6,24 @@ from pyspark.sql import functions as F
 from bellwright.functions.criteria import flag_columns, is_calling
 from bellwright.functions.names import folded_name
 from bellwright.functions.slots import alarm_flags, alarm_state
-from bellwright.functions.times import MICROS_PER_SECOND, day_of, elapsed_micros
+from bellwright.functions.times import MICROS_PER_SECOND, day_of, elapsed_micros, period_number
 from bellwright.model import STATES
 from bellwright.operators.alarm_log import common_log, slot_records
 from bellwright.operators.alarm_state import (
     ALARM_JOIN,
     LIVE_OVERRIDES,
-    STATE_CHANGED,
+    calls,
     current_states,
     evaluations,
     state_periods,
+    transitions,
 )
 from bellwright.operators.changelog import compact
 from bellwright.operators.registrations import current_registrations
 from bellwright.operators.timeline import Timeline, running_max, running_sum
 from bellwright.sources.inputs import Inputs, read_logs
 from bellwright.sources.outputs import Output
-from bellwright.sources.workspace import stage
+from bellwright.workspace import stage
 
 
 def state_intervals(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -41,24 +42,30 @@ def time_in_state(spark: SparkSession, inputs: Inputs) -> DataFrame:
     periods = state_periods(evaluations(slot_records(log))).withColumn(
         "valid_to", F.coalesce("valid_to", log.selectExpr("max(ts)").scalar())
     )
-    length = elapsed_micros(
-        "greatest(valid_from, CAST(day AS TIMESTAMP_NTZ))",
-        "least(valid_to, CAST(day + 1 AS TIMESTAMP_NTZ))",
+    # A period is its first day, its last day, and a block of whole days in between. Blocks are
+    # spread over their days only after they have been added up across alarms.
+    blocks = """stack(3, first, first, first + 1, last - 1, greatest(last, first + 1), last)
+                AS (from_day, to_day)"""
+    per_day = elapsed_micros(
+        "greatest(valid_from, CAST(from_day AS TIMESTAMP_NTZ))",
+        "least(valid_to, CAST(from_day + 1 AS TIMESTAMP_NTZ))",
     )
-    days = "sequence(0, datediff(CAST(valid_to AS DATE), CAST(valid_from AS DATE)))"
     per_alarm = (
-        periods.selectExpr("*", f"explode({days}) AS nights")
-        .selectExpr("*", "CAST(valid_from AS DATE) + nights AS day")
-        .groupBy("name", "day", "state")
-        .agg(F.sum(length).alias("micros"))
+        periods.selectExpr("*", "date(valid_from) AS first", "date(valid_to) AS last")
+        .selectExpr("*", blocks)
+        .where("from_day <= to_day")
+        .groupBy("name", "state", "from_day", "to_day")
+        .agg(F.sum(per_day).alias("micros"))
         .where("micros > 0")
     )
     return (
         per_alarm.join(current_registrations(logs["registered"], "location"), "name", "left")
-        .groupBy("day", "location", "state")
+        .groupBy("location", "state", "from_day", "to_day")
+        .agg(F.expr("sum(CAST(micros AS DOUBLE)) AS micros"), F.expr("count(*) AS alarms"))
+        .selectExpr("*", "explode(sequence(0, datediff(to_day, from_day))) AS nights")
+        .groupBy(F.expr("from_day + nights AS day"), "location", "state")
         .agg(
-            F.expr(f"sum(CAST(micros AS DOUBLE)) / {MICROS_PER_SECOND} AS seconds"),
-            F.expr("count(*) AS alarms"),
+            F.expr(f"sum(micros) / {MICROS_PER_SECOND} AS seconds"), F.expr("sum(alarms) AS alarms")
         )
     )
 
@@ -69,7 +76,7 @@ def state_transition_matrix(spark: SparkSession, inputs: Inputs) -> DataFrame:
     An alarm that is not present is in the state ``Absent``.
     """
     history = evaluations(slot_records(common_log(read_logs(spark, inputs))))
-    moves = history.rows.where(STATE_CHANGED).groupBy(
+    moves = transitions(history).groupBy(
         F.expr("coalesce(state_before, 'Absent') AS from_state"),
         F.expr("coalesce(state, 'Absent') AS to_state"),
     )
@@ -152,11 +159,12 @@ def operator_alarm_list(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """
     logs = read_logs(spark, inputs)
     history = evaluations(slot_records(common_log(logs))).running(since=running_max("ts"))
-    changes = history.rows.where(STATE_CHANGED).select("name", "seq", "slot", "state", "since")
-    calling = compact(changes, ["name"], "struct(seq, slot)").where(is_calling(F.col("state")))
+    changes = transitions(history).select("name", "seq", "slot", "state", "since")
+    calling = compact(changes, ["name"], "struct(seq, slot)").where(is_calling("state"))
 
     details = ["location", "priority", "correctiveaction", "pointofcontactusername"]
-    listed = stage(calling.join(current_registrations(logs["registered"], *details), "name", "left"))
+    catalogue = current_registrations(logs["registered"], *details)
+    listed = stage(calling.join(catalogue, "name", "left"))
     queues = Timeline.of(
         listed.selectExpr("*", "struct(location) AS queue", "priority IS NULL AS unrated"),
         key=["queue"],
@@ -166,6 +174,32 @@ def operator_alarm_list(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return ranked.select("name", "state", "since", *details, "position")
 
 
+def operator_load(
+    spark: SparkSession, inputs: Inputs, slot_minutes: int = 10, manageable: int = 10
+) -> DataFrame:
+    """Measure how often alarms called for an operator, per current location and day.
+
+    Unlike a count of onsets, this leaves out what overrides hid. ``peak`` is the most calls in
+    one slot of time, and a slot with more than ``manageable`` calls is overloaded.
+    """
+    logs = read_logs(spark, inputs)
+    slot = period_number("ts", slot_minutes * 60).alias("period")
+    return (
+        calls(evaluations(slot_records(common_log(logs))))
+        .groupBy("name", day_of(), slot)
+        .count()
+        .join(current_registrations(logs["registered"], "location"), "name", "left")
+        .groupBy("location", "day", "period")
+        .agg(F.expr("sum(count) AS load"))
+        .groupBy("location", "day")
+        .agg(
+            F.expr("sum(load) AS calls"),
+            F.expr("max(load) AS peak"),
+            F.expr(f"count_if(load > {manageable}) AS overloaded_slots"),
+        )
+    )
+
+
 def orphan_alarms(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the alarms that are active or overridden without being registered.
 

@@ -1,6 +1,14 @@
 """The results of `state_reports` in plain SQL."""
 
-from bellwright.plans.common_sql import CALLING, CATALOGUE, HISTORY, RECORDS, STATES, states_of
+from bellwright.plans.common_sql import (
+    CALLING,
+    CALLS,
+    CATALOGUE,
+    HISTORY,
+    RECORDS,
+    STATES,
+    states_of,
+)
 
 _INTERVALS = f"""{HISTORY},
 timed AS (
@@ -37,7 +45,8 @@ FROM pieces LEFT JOIN catalogue USING (name) WHERE micros > 0 GROUP BY ALL"""
 STATE_TRANSITION_MATRIX_SQL = f"""
 WITH {HISTORY},
 moves AS (
-    SELECT name, coalesce(lag(state) OVER (PARTITION BY name ORDER BY step), 'Absent') AS from_state,
+    SELECT name,
+           coalesce(lag(state) OVER (PARTITION BY name ORDER BY step), 'Absent') AS from_state,
            coalesce(state, 'Absent') AS to_state
     FROM history)
 SELECT from_state, to_state, count(*) AS transitions, count(DISTINCT name) AS alarms,
@@ -70,6 +79,15 @@ SELECT name, state, valid_from AS since, location, priority, correctiveaction,
            AS position
 FROM intervals LEFT JOIN catalogue USING (name) WHERE valid_to IS NULL AND state IN {CALLING}"""
 
+OPERATOR_LOAD_SQL = f"""
+WITH {CALLS}, {CATALOGUE},
+slots AS (
+    SELECT location, time_bucket(INTERVAL 10 MINUTE, calls.ts) AS slot, count(*) AS n
+    FROM calls LEFT JOIN catalogue USING (name) GROUP BY ALL)
+SELECT location, slot::DATE AS day, sum(n)::BIGINT AS calls, max(n) AS peak,
+       count(*) FILTER (n > 10) AS overloaded_slots
+FROM slots GROUP BY ALL"""
+
 ORPHAN_ALARMS_SQL = f"""
 WITH {RECORDS}, {CATALOGUE},
 live AS (

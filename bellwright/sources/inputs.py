@@ -6,9 +6,9 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bellwright.folders import Folder
 from bellwright.model import LOG_TABLES, SOURCES
-from bellwright.sources.folders import Folder
-from bellwright.sources.schemas import TABLES, ddl
+from bellwright.schemas import TABLES, ddl
 
 # Where the inputs are: a folder that holds `<table>.parquet`, or a path for each table name.
 Inputs = str | Mapping[str, str]
@@ -33,19 +33,18 @@ def with_paths(inputs: Inputs, paths: Mapping[str, str]) -> Inputs:
     return {**inputs, **paths}
 
 
-def read_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
-    """Read a table with its declared schema.
-
-    Parquet fills absent columns with nulls, which would turn a log without ``value`` into a log
-    of deletes. The stored schema is therefore checked first.
-    """
+def read_table(spark: SparkSession, inputs: Inputs, table: str, **optional: str) -> DataFrame:
+    """Read a table with its declared schema, plus ``optional`` columns that are null if absent."""
+    columns = {**TABLES[table], **optional}
     path = table_path(inputs, table)
-    rows = spark.read.schema(ddl(TABLES[table])).parquet(path)
-    stored = _stored_fields(spark, path, Folder(spark, path).last_modified())
-    missing = [field for field in _field_paths(rows.schema) if field not in stored]
-    if missing:
-        raise MissingColumnError(f"{table} at {path} lacks: {', '.join(missing)}")
-    return rows
+    rows = spark.read.schema(ddl(columns)).parquet(path)
+    _require_columns(spark, table, path, Folder(spark, path).last_modified())
+    return rows.selectExpr(*columns)
+
+
+def read_state_log(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Read ``published_states``, which may be a log that a job of this library appends to."""
+    return read_table(spark, inputs, "published_states", source="STRING", batch="BIGINT")
 
 
 def read_logs(
@@ -59,16 +58,26 @@ def stream_table(
     spark: SparkSession, inputs: Inputs, table: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """Follow a table's folder, subfolders included, from its earliest file."""
+    path = table_path(inputs, table)
+    if example := Folder(spark, path).first_file():
+        _require_columns(spark, table, example.path, example.last_modified())
     reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(table_path(inputs, table))
+    return reader.parquet(path)
 
 
 @lru_cache(maxsize=64)
-def _stored_fields(spark: SparkSession, path: str, last_modified: int) -> frozenset[str]:
-    """Finding a stored schema takes a job, which a stream should not repeat for every batch."""
-    return frozenset(_field_paths(spark.read.parquet(path).schema))
+def _require_columns(spark: SparkSession, table: str, path: str, last_modified: int) -> None:
+    """Fail if the stored schema lacks a declared column.
+
+    Parquet would fill it with nulls, and so turn a log without ``value`` into a log of deletes.
+    The check takes a job, so it is not repeated while the path stays unchanged.
+    """
+    stored = set(_field_paths(spark.read.parquet(path).schema))
+    declared = _field_paths(StructType.fromDDL(ddl(TABLES[table])))
+    if missing := [field for field in declared if field not in stored]:
+        raise MissingColumnError(f"{table} at {path} lacks: {', '.join(missing)}")
 
 
 def _field_paths(schema: StructType, prefix: str = "") -> Iterator[str]:

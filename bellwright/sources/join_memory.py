@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from bellwright.folders import Folder
 from bellwright.operators.changelog_join import ChangelogJoin
-from bellwright.sources.folders import Folder
 from bellwright.sources.keyed_table import KeyedTable
-from bellwright.sources.workspace import cached
+from bellwright.workspace import cached
 
 
 class JoinMemory:

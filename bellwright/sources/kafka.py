@@ -41,6 +41,13 @@ def as_wire_records(messages: DataFrame, topics: Mapping[str, str] = INPUT_TOPIC
     )
 
 
+def read_state_topic(spark: SparkSession, servers: str, topic: str = STATE_TOPIC) -> DataFrame:
+    """All that a topic holds now: binary ``key`` and ``value``, and the offset as ``seq``."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+    messages = spark.read.format("kafka").options(**options).load()
+    return messages.select(F.col("offset").alias("seq"), "key", "value")
+
+
 def publish(records: DataFrame, servers: str, topic: str = STATE_TOPIC) -> None:
     """Send records with binary ``key`` and ``value`` columns to a topic, at least once."""
     writer = records.select("key", "value").write.format("kafka")

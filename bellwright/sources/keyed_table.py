@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bellwright.folders import Folder, WrittenFolder
 from bellwright.operators.changelog import compact
-from bellwright.sources.folders import Folder, WrittenFolder
 from bellwright.sources.outputs import no_rows
-from bellwright.sources.workspace import cached
+from bellwright.workspace import cached
 
 # This many parts of one level are merged into one part of the next.
 MERGE_WIDTH = 8
@@ -71,8 +71,9 @@ class KeyedTable:
             return self.read(before)
         shared = [column for column in wanted.columns if column in self.key]
         wanted = wanted.withColumnsRenamed({column: f"_{column}" for column in shared})
-        matches = " AND ".join([*(f"{column} <=> _{column}" for column in shared), f"({condition})"])
-        rows = self._scan(parts).join(_broadcast_if_small(wanted), F.expr(matches), "left_semi")
+        same_key = " AND ".join(f"{column} <=> _{column}" for column in shared)
+        matches = F.expr(f"{same_key} AND ({condition})")
+        rows = self._scan(parts).join(_broadcast_if_small(wanted), matches, "left_semi")
         return self._newest(rows, parts)
 
     def versions(self, before: int) -> DataFrame:
@@ -97,10 +98,11 @@ class KeyedTable:
         return self.folder.spark.read.schema(rows.schema).parquet(f"{self.folder.path}/{part.name}")
 
     def add(self, batch: int, amounts: DataFrame, counter: str) -> None:
-        """Add to the ``counter`` of each key in ``amounts``. A counter that reaches 0 is deleted."""
+        """Add to the ``counter`` of each key in ``amounts``. A key that reaches 0 is deleted."""
         with cached(amounts):
             stored = self.find(amounts.select(*self.key), before=batch)
-            totals = amounts.unionByName(stored).groupBy(*self.key).agg(F.sum(counter).alias(counter))
+            both = amounts.unionByName(stored)
+            totals = both.groupBy(*self.key).agg(F.sum(counter).alias(counter))
             self.upsert(batch, totals, delete_if=f"{counter} = 0")
 
     def _parts(self, before: int | None = None) -> list[_Part]:

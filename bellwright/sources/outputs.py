@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bellwright.sources.folders import Folder
-from bellwright.sources.workspace import new_folder
+from bellwright.folders import Folder
+from bellwright.workspace import new_folder
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -21,7 +21,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

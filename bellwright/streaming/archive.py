@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bellwright.functions.times import day_of
 from bellwright.model import LOG_TABLES
+from bellwright.schemas import TABLES, ddl
 from bellwright.sources.inputs import Inputs
-from bellwright.sources.schemas import TABLES, ddl
-from bellwright.streaming.job import StreamJob
+from bellwright.streaming.job import StreamJob, without_copies
 from bellwright.streaming.replay import replay
 
 # A record's payload is in the column named after its source.
@@ -31,24 +31,26 @@ ARCHIVE_COLUMNS = {
 class ArchiveStream(StreamJob):
     """Write every distinct record of the three logs, whole, to ``archive`` by source and day.
 
-    A copy may come at any later time, so the state store keeps the id of every record.
     A batch adds up to ``files_per_folder`` files to a folder, by default one for every four cores,
-    because most of its records belong to the same source and day.
+    because most of its records belong to the same source and day. For ``forget_after``, see
+    `without_copies`.
     """
 
     files_per_folder: int | None = None
+    forget_after: str | None = None
 
     def writer(self) -> DataStreamWriter:
         logs = [
             self.stream(table)
-            .select("*", F.expr("value IS NULL AS deleted"), F.lit(source).alias("source"), day_of())
+            .selectExpr("*", "value IS NULL AS deleted", f"'{source}' AS source")
+            .select("*", day_of())
             .withColumnRenamed("value", source)
             for source, table in LOG_TABLES.items()
         ]
         records = reduce(lambda union, log: union.unionByName(log, allowMissingColumns=True), logs)
         files = self.files_per_folder or max(2, self.spark.sparkContext.defaultParallelism // 4)
         return (
-            records.dropDuplicates(["source", "seq"])
+            without_copies(records, ["source", "seq"], self.forget_after)
             .repartition("source", "day", F.pmod(F.xxhash64("seq"), files))
             .writeStream.format("parquet")
             .partitionBy("source", "day")

@@ -9,18 +9,20 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bellwright.folders import Folder
 from bellwright.model import LOG_TABLES
 from bellwright.operators.alarm_log import common_log
-from bellwright.sources.folders import Folder
 from bellwright.sources.inputs import Inputs, stream_table
-from bellwright.sources.workspace import cached
+from bellwright.workspace import cached
 
-# No record is ever too late here, so state is never evicted and must not live on the heap.
+# No record is ever too late here, so state is large and must not live on the heap. Counting its
+# rows would add a read to every write.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -106,6 +108,18 @@ class BatchwiseJob(StreamJob):
             self.process(rows, batch)
 
 
+def without_copies(stream: DataFrame, identity: list[str], forget_after: str | None) -> DataFrame:
+    """Drop the records whose ``identity`` has come before.
+
+    To catch a copy however late it comes, the state store must keep every identity. Where copies
+    are known to follow within, say, ``forget_after="7 days"`` of arrival, it keeps only those.
+    """
+    if forget_after is None:
+        return stream.dropDuplicates(identity)
+    arrivals = stream.selectExpr("*", "now() AS _arrived").withWatermark("_arrived", forget_after)
+    return arrivals.dropDuplicatesWithinWatermark(identity).drop("_arrived")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open; a query copies them as it starts."""

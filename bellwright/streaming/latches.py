@@ -11,9 +11,9 @@ from bellwright.operators.spans import spans, switch_records
 from bellwright.operators.timeline import Timeline
 from bellwright.sources.inputs import Inputs
 from bellwright.sources.keyed_table import KeyedTable
-from bellwright.sources.workspace import cached
 from bellwright.streaming.job import BatchwiseJob
 from bellwright.streaming.replay import replay
+from bellwright.workspace import cached
 
 
 @dataclass

@@ -13,7 +13,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellwright.functions.criteria import is_calling
 from bellwright.functions.slots import slot_source
 from bellwright.functions.times import moment
 from bellwright.operators.alarm_log import (
@@ -23,7 +22,7 @@ from bellwright.operators.alarm_log import (
     require_known_types,
     slot_records,
 )
-from bellwright.operators.alarm_state import ALARM_JOIN, REGISTERED_ALARM_JOIN, evaluations
+from bellwright.operators.alarm_state import ALARM_JOIN, REGISTERED_ALARM_JOIN, calls, evaluations
 from bellwright.operators.notes import NOTE_JOIN, joined_notes, note_records
 from bellwright.operators.state_log import STATE_LOG_SCHEMA, flat_states, state_records
 from bellwright.sources.inputs import Inputs, read_logs
@@ -95,9 +94,7 @@ class AnnunciationStream(BatchwiseJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         start = self.memory.advance(batch, REGISTERED_ALARM_JOIN.summarize(rows))
-        history = evaluations(rows, REGISTERED_ALARM_JOIN, start=start).rows
-        calls = history.where(is_calling(F.col("state")) & ~is_calling(F.col("state_before")))
-        addressed = calls.select(
+        addressed = calls(evaluations(rows, REGISTERED_ALARM_JOIN, start=start)).select(
             slot_source(),
             "seq",
             "ts",

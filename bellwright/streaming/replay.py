@@ -39,14 +39,19 @@ def replay(
     if prepare and not (folder / "inbox").exists():
         prepare(new_job())
 
-    def deliver(table: str, name: str, condition: str) -> None:
-        if not (inbox[table] / name).exists():
-            inbox[table].commit(name, stored[table].where(condition))
-
     for number, condition in enumerate(_ranges(list(stored.values()), deliveries)):
         name = f"delivery-{number}"
-        run_together(spark, *(partial(deliver, table, name, condition) for table in inbox))
+        writes = [
+            partial(inbox[table].commit, name, stored[table].where(condition))
+            for table in inbox
+            if not (inbox[table] / name).exists()
+        ]
+        copies = run_together(spark, *writes)
         new_job().catch_up()
+        # The copy has served. An empty folder stays as the sign that it was delivered.
+        for copy in copies:
+            copy.remove()
+            copy.create()
     return new_job().result()
 
 

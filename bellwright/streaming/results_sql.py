@@ -1,6 +1,6 @@
 """What the continuous jobs have stored once they have seen all records, in plain SQL."""
 
-from bellwright.plans.common_sql import CALLING, CATALOGUE, HISTORY, LOG, SPANS, STATES
+from bellwright.plans.common_sql import CALLS, CATALOGUE, HISTORY, LOG, SPANS, STATES
 from bellwright.plans.criteria_sql import AGGREGATE_OVERRIDES_SQL
 from bellwright.plans.states_sql import STATE_HISTORY_SQL
 
@@ -12,11 +12,7 @@ SELECT source, seq, ts, name, state FROM history
 WHERE seq >= (SELECT min(seq) FROM records WHERE ts >= TIMESTAMP '2026-03-23 00:00:00')"""
 
 ANNUNCIATION_STREAM_SQL = f"""
-WITH {HISTORY},
-calls AS (
-    SELECT source, seq, ts, name, state FROM history
-    QUALIFY state IN {CALLING}
-        AND (lag(state) OVER (PARTITION BY name ORDER BY step) IN {CALLING}) IS NOT TRUE)
+WITH {CALLS}
 SELECT c.*, r.value.priority, r.value.pointofcontactusername
 FROM calls c ASOF LEFT JOIN registered_alarms r ON c.name = r.name AND c.seq >= r.seq"""
 

@@ -10,10 +10,10 @@ from bellwright.model import OVERRIDE_FLAGS
 from bellwright.operators.alarm_log import slot_records
 from bellwright.operators.alarm_state import ALARM_JOIN, REGISTERED_ALARM_JOIN
 from bellwright.operators.criteria_tables import override_flags
+from bellwright.schemas import ddl
 from bellwright.sources.inputs import Inputs
 from bellwright.sources.join_memory import JoinMemory
 from bellwright.sources.keyed_table import KeyedTable
-from bellwright.sources.schemas import ddl
 from bellwright.streaming.job import BatchwiseJob
 from bellwright.streaming.replay import replay
 

@@ -1,7 +1,8 @@
 """Continuous measures of activation traffic.
 
 Senders' clocks can be weeks behind and every record must count, so there is no watermark. Results
-live in tables that a late record corrects, and the state store only recognizes copies.
+live in tables that a late record corrects, and the state store only recognizes copies; see
+`without_copies` for how ``forget_after`` bounds it.
 """
 
 from dataclasses import dataclass
@@ -15,9 +16,9 @@ from bellwright.operators.registrations import current_registrations
 from bellwright.operators.spans import switch_records
 from bellwright.sources.inputs import Inputs, read_table
 from bellwright.sources.keyed_table import KeyedTable
-from bellwright.sources.workspace import cached
-from bellwright.streaming.job import BatchwiseJob
+from bellwright.streaming.job import BatchwiseJob, without_copies
 from bellwright.streaming.replay import replay
+from bellwright.workspace import cached
 
 
 @dataclass
@@ -29,6 +30,7 @@ class ActivationRateStream(BatchwiseJob):
 
     window: str = "60 minutes"
     slide: str = "15 minutes"
+    forget_after: str | None = None
 
     followed = ("active_alarms",)
 
@@ -38,7 +40,8 @@ class ActivationRateStream(BatchwiseJob):
         return KeyedTable(self.folder / "rates", ["location", "window_start"], schema)
 
     def source(self) -> DataFrame:
-        return switch_records(self.stream("active_alarms")).where("live").dropDuplicates(["seq"])
+        messages = switch_records(self.stream("active_alarms")).where("live")
+        return without_copies(messages, ["seq"], self.forget_after)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         registered = read_table(self.spark, self.inputs, "registered_alarms")
@@ -66,6 +69,7 @@ class ActivationBurstsStream(BatchwiseJob):
 
     gap_seconds: int = 60
     min_records: int = 6
+    forget_after: str | None = None
 
     followed = ("active_alarms",)
 
@@ -79,7 +83,8 @@ class ActivationBurstsStream(BatchwiseJob):
         )
 
     def source(self) -> DataFrame:
-        return switch_records(self.stream("active_alarms")).dropDuplicates(["seq"])
+        records = switch_records(self.stream("active_alarms"))
+        return without_copies(records, ["seq"], self.forget_after)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         gap = f"INTERVAL '{self.gap_seconds}' SECOND"

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bellwright.operators.alarm_state import ALARM_JOIN, state_changes
 from bellwright.operators.changelog import live_records
@@ -16,15 +17,15 @@ from bellwright.operators.decoding import (
     undecodable,
 )
 from bellwright.operators.state_log import state_value
+from bellwright.schemas import TABLES, ddl
 from bellwright.sources import kafka
 from bellwright.sources.inputs import Inputs, read_table
 from bellwright.sources.join_memory import JoinMemory
 from bellwright.sources.outputs import AppendLog
 from bellwright.sources.registry import load_registry
-from bellwright.sources.schemas import TABLES, ddl
-from bellwright.sources.workspace import cached
 from bellwright.streaming.job import BatchwiseJob
 from bellwright.streaming.replay import replay
+from bellwright.workspace import cached
 
 
 @dataclass
@@ -73,7 +74,7 @@ class WireStateStream(BatchwiseJob):
     def result(self) -> DataFrame:
         """What a consumer of the log ends up with."""
         last = live_records(self.log.read(), ["key"], "batch")
-        decoded = decode_states(last.selectExpr("*", "hex(value) AS value_hex"), self.state_schema_id)
+        decoded = decode_states(last.withColumn("value_hex", F.hex("value")), self.state_schema_id)
         return decoded.selectExpr("name", "value.type AS state", "value_hex")
 
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bellwright.sources.folders import Folder, WrittenFolder
+from bellwright.folders import Folder, WrittenFolder
 
 _staged: list[WrittenFolder] = []
 

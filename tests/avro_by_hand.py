@@ -20,7 +20,8 @@ def enum(name: str, symbols: list[str]) -> dict:
 
 def _override(**shelve_fields) -> dict:
     fields = {"Shelved": shelve_fields, "Disabled": {"comments": _TEXT}}
-    return record("Override", msg=["null", *(record(f"{t}Alarm", **fields.get(t, {})) for t in TYPES)])
+    kinds = [record(f"{name}Alarm", **fields.get(name, {})) for name in TYPES]
+    return record("Override", msg=["null", *kinds])
 
 
 _TEXT = ["null", "string"]
@@ -48,8 +49,8 @@ REGISTRY = {
 
 def registry_rows(registry: dict = REGISTRY) -> list[dict]:
     return [
-        {"schema_id": key, "subject": subject, "schema_version": n, "definition": json.dumps(schema)}
-        for n, (key, (subject, schema)) in enumerate(registry.items(), 1)
+        {"schema_id": key, "subject": subject, "schema_version": n, "definition": json.dumps(avro)}
+        for n, (key, (subject, avro)) in enumerate(registry.items(), 1)
     ]
 
 

@@ -70,7 +70,8 @@ def _alarm_logs(rng) -> dict[str, list[dict]]:
             delay = rng.choices([0, 0.000001, 61, 5 * 86400], [85, 5, 6, 4])[0]
             record = {"seq": seq, "ts": clock - timedelta(seconds=delay), "name": _name(rng)}
             if rng.random() < 0.15:
-                logs["registered_alarms"].append({**record, "value": _maybe(rng, _registration(rng))})
+                value = _maybe(rng, _registration(rng))
+                logs["registered_alarms"].append({**record, "value": value})
             if rng.random() < 0.8:
                 value = {"msg": _maybe(rng, {"kind": _maybe(rng, "SimpleAlarming")})}
                 logs["active_alarms"].append({**record, "value": _maybe(rng, value, 0.45)})
@@ -83,13 +84,14 @@ def _alarm_logs(rng) -> dict[str, list[dict]]:
 def _add_storm(logs: dict[str, list[dict]], seq: int) -> None:
     """A row of alarms, each of which keeps going off together with its neighbours."""
     for link in range(9):
+        name = f"link{link * 4 % 9}"
         records = [("registered_alarms", 0, {"screenpath": "/storm", "category": "Power"})]
         for minute in range(6 * link, 6 * link + 12):
             records += [("active_alarms", minute, {"msg": None}), ("active_alarms", minute, None)]
         for table, minute, value in records:
             seq += 1
             ts = BUSY_TIMES[-1] + timedelta(minutes=minute)
-            logs[table].append({"seq": seq, "ts": ts, "name": f"link{link * 4 % 9}", "value": value})
+            logs[table].append({"seq": seq, "ts": ts, "name": name, "value": value})
 
 
 def _registration(rng) -> dict:
@@ -113,7 +115,8 @@ def _registration(rng) -> dict:
 def _override(rng) -> dict:
     override_type = rng.choice([*TYPES, *["Latched", "Shelved"] * 3, None, "latched", "Snoozed"])
     kind = f"{override_type}Alarm" if rng.random() < 0.8 else rng.choice([None, "ShelvedAlarm"])
-    msg = {"kind": kind, "comments": _maybe(rng, "noisy"), "oneshot": _maybe(rng, rng.random() < 0.6)}
+    comments, oneshot = _maybe(rng, "noisy"), _maybe(rng, rng.random() < 0.6)
+    msg = {"kind": kind, "comments": comments, "oneshot": oneshot}
     null_share = 0.4 if override_type in ("Latched", "Shelved") else 0.75
     value = _maybe(rng, {"msg": _maybe(rng, msg, 0.1)}, null_share)
     return {"override_type": override_type, "value": value}
@@ -178,8 +181,8 @@ def _wire_records(rng) -> list[dict]:
         source, name = rng.choice(["registered", "active", "overridden"]), _name(rng) or ""
         key = name.encode()
         if source == "registered":
-            registration = {**_registration(rng), "producer": _maybe(rng, {"kind": "SimpleProducer"})}
-            value = frame(rng.choice(["00000001", "000001FF"]), registration)
+            fields = {**_registration(rng), "producer": _maybe(rng, {"kind": "SimpleProducer"})}
+            value = frame(rng.choice(["00000001", "000001FF"]), fields)
         elif source == "active":
             value = frame("00000002", {"msg": _maybe(rng, {"kind": "SimpleAlarming"})})
         else:
@@ -187,7 +190,7 @@ def _wire_records(rng) -> list[dict]:
             version = "F0000003" if override_type == "Snoozed" or position % 2 else "00000003"
             key = frame(version, {"name": name, "type": override_type})
             msg = {
-                "kind": rng.choice(["ShelvedAlarm", "ShelvedAlarm", "DisabledAlarm", "MaskedAlarm"]),
+                "kind": rng.choice(["Shelved", "Shelved", "Disabled", "Masked"]) + "Alarm",
                 "comments": _maybe(rng, "\u00fcber" * rng.choice([1, 40])),
                 "oneshot": rng.random() < 0.5,
                 "ticket": _maybe(rng, -(2**63)),

@@ -84,7 +84,8 @@ def scripted_logs(scripts: dict[str, str], first_seq: int = 1) -> dict[str, list
             table, value = "active_alarms", {"msg": {"kind": "SimpleAlarming"}}
         else:
             kind = "LatchedAlarm" if mode == "other" else f"{target}Alarm"
-            table, value = "overridden_alarms", {"msg": {"kind": kind, "oneshot": mode == "oneshot"}}
+            table = "overridden_alarms"
+            value = {"msg": {"kind": kind, "oneshot": mode == "oneshot"}}
             record["override_type"] = target
         logs[table].append({**record, "value": value if step[0] == "+" else None})
     return logs
@@ -112,7 +113,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in exact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
-    got, wanted = (Counter(zip(*table.select(exact).to_pydict().values())) for table in (actual, expected))
+    got, wanted = (
+        Counter(zip(*table.select(exact).to_pydict().values())) for table in (actual, expected)
+    )
     assert not (got - wanted or wanted - got), (
         f"unexpected {list(got - wanted)[:5]}, missing {list(wanted - got)[:5]}"
     )

@@ -10,7 +10,7 @@ from bellwright.operators import overlaps
 from bellwright.operators.chains import descendant_counts, farthest_mark, find_cycles, last_flagged
 from bellwright.operators.components import connected_components
 from bellwright.operators.overlaps import overlapping_pairs
-from bellwright.sources.workspace import stage
+from bellwright.workspace import stage
 from tests.support import bag
 
 
@@ -21,7 +21,8 @@ def parents() -> dict[str, str | None]:
     names = [f"n{number}" for number in range(1000)]
     rng.shuffle(names)
     links = {}
-    for length, closed in [(1, False), (270, False), *((n, True) for n in (1, 2, 3, 4, 16, 17, 70))]:
+    cycles = [(length, True) for length in (1, 2, 3, 4, 16, 17, 70)]
+    for length, closed in [(1, False), (270, False), *cycles]:
         chain = [names.pop() for _ in range(length)]
         links |= dict(pairwise([*chain, chain[0] if closed else None]))
     tail = [names.pop() for _ in range(80)]

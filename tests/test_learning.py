@@ -36,7 +36,8 @@ def test_the_forecast_has_the_true_outcomes_and_does_not_peek(spark, awkward_sit
     outcomes = run_sql(
         awkward_site,
         f"""WITH {ONSETS},
-        known AS (SELECT name, list(ts::DATE) AS days, DATE '2026-03-23' + unnest(range(7))::INT AS day
+        known AS (SELECT name, list(ts::DATE) AS days,
+                         DATE '2026-03-23' + unnest(range(7))::INT AS day
                   FROM onsets GROUP BY name HAVING min(ts) < DATE '2026-03-23')
         SELECT name, day, list_contains(days, day) AS activated FROM known""",
     )
@@ -63,8 +64,9 @@ def test_priorities_are_learned_from_the_train_split_only(spark, tmp_path):
     assert bag(suggestions) == Counter(
         [("1", "train", "P2", "P2"), ("5", "test", "P1", "P2"), ("6", "unlabelled", None, "P2")]
     )
-    untrained = priority_suggestions(spark, write_tables(tmp_path / "b", registered_alarms=rows[1:]))
-    assert [row.suggested for row in untrained.collect()] == [None, None]
+    untrained = write_tables(tmp_path / "b", registered_alarms=rows[1:])
+    suggestions = priority_suggestions(spark, untrained)
+    assert [row.suggested for row in suggestions.collect()] == [None, None]
 
 
 def test_behaviour_clusters_are_tight(spark, site):
@@ -130,7 +132,8 @@ def test_suggestions_agree_with_hidden_masks_far_beyond_chance(spark, site, tmp_
     alarms = run_sql(
         site,
         f"""WITH {CATALOGUE}
-        SELECT name, maskedby, count(*) OVER (PARTITION BY screenpath) AS neighbours FROM catalogue""",
+        SELECT name, maskedby, count(*) OVER (PARTITION BY screenpath) AS neighbours
+        FROM catalogue""",
     ).to_pydict()
     truth = dict(zip(alarms["name"], alarms["maskedby"]))
     neighbours = dict(zip(alarms["name"], alarms["neighbours"]))

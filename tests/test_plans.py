@@ -11,7 +11,7 @@ from bellwright.operators import chains
 from bellwright.operators.alarm_log import common_log, slot_records
 from bellwright.operators.alarm_state import current_states, evaluations, state_periods
 from bellwright.sources.inputs import read_logs
-from bellwright.sources.workspace import stage
+from bellwright.workspace import stage
 from tests.support import settings
 
 

@@ -25,7 +25,7 @@ def published(*records):
 def test_publishing_twice_appends_nothing(spark, awkward_site, tmp_path):
     first = bag(state_sink(spark, awkward_site, str(tmp_path)))
     assert bag(state_sink(spark, awkward_site, str(tmp_path))) == first
-    assert sorted(path.name for path in (tmp_path / "state_log").iterdir()) == ["batch=0", "batch=1"]
+    assert {path.name for path in (tmp_path / "state_log").iterdir()} == {"batch=0", "batch=1"}
 
 
 def test_a_late_record_does_not_leave_consumers_on_an_old_state(spark, tmp_path):

@@ -9,8 +9,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from bellwright.sources import keyed_table, workspace
-from bellwright.sources.folders import Folder
+from bellwright import workspace
+from bellwright.folders import Folder
+from bellwright.sources import keyed_table
 from bellwright.sources.keyed_table import KeyedTable
 from bellwright.sources.outputs import AppendLog, Output
 from tests.support import bag, settings
@@ -73,7 +74,7 @@ def test_a_log_takes_each_batch_once_and_is_plain_parquet(spark, tmp_path):
 def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     output.replace("numbers", spark.range(3))
-    failing = spark.range(100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('no')) AS id")
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('no')) AS id")
     with pytest.raises(PySparkException):
         output.replace("numbers", failing)
     assert output.read("numbers").count() == 3

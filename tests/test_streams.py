@@ -10,14 +10,21 @@ from pyspark.errors import StreamingQueryException
 
 from bellwright.cli import STREAMS
 from bellwright.operators.alarm_log import common_log, slot_records
-from bellwright.sources.inputs import read_logs, read_table, with_paths
+from bellwright.plans.publishing import list_states
+from bellwright.sources.inputs import MissingColumnError, read_logs, read_table, with_paths
 from bellwright.streaming import results_sql
 from bellwright.streaming.archive import ArchiveStream
 from bellwright.streaming.latches import OverdueLatchStream
 from bellwright.streaming.ordered import JoinedNotesStream, StateStream, state_stream
+from bellwright.streaming.traffic import ActivationBurstsStream
 from tests.support import START, assert_same_table, bag, run_sql, scripted_logs, write_tables
 
-IN_ORDER = ["state_stream", "annunciation_stream", "outer_join_chain_stream", "overdue_latch_stream"]
+IN_ORDER = [
+    "state_stream",
+    "annunciation_stream",
+    "outer_join_chain_stream",
+    "overdue_latch_stream",
+]
 IN_ANY_ORDER = [name for name in STREAMS if name not in (*IN_ORDER, "wire_state_stream")]
 
 
@@ -46,7 +53,8 @@ def test_redeliveries_restarts_and_replays_change_nothing(spark, awkward_site, t
                 deliveries[number][table].append(row)
 
     inbox, output = tmp_path / "inbox", tmp_path / "out"
-    inputs = with_paths(awkward_site, {table: f"{inbox}/{table}.parquet" for table in deliveries[0]})
+    followed = {table: f"{inbox}/{table}.parquet" for table in job_class.followed}
+    inputs = with_paths(awkward_site, followed)
     for number, tables in enumerate(deliveries):
         write_tables(inbox, **tables)
         job = job_class(spark, inputs, str(output))
@@ -105,7 +113,8 @@ def test_four_notes_are_joined_one_by_one(spark, tmp_path):
     site = write_tables(tmp_path / "in", alarm_notes=notes)
     job = JoinedNotesStream(spark, site, str(tmp_path / "out"))
     job.catch_up()
-    assert [row.joined for row in job.result().orderBy("seq").collect()] == ["A", "AB", "ABC", "ABCD"]
+    joined = [row.joined for row in job.result().orderBy("seq").collect()]
+    assert joined == ["A", "AB", "ABC", "ABCD"]
 
 
 def test_escalations_appear_by_the_clock_and_are_settled_by_the_tombstone(spark, tmp_path):
@@ -140,3 +149,30 @@ def test_the_archive_restores_each_log_whole(spark, awkward_site, tmp_path):
     for source in ("registered", "active", "overridden"):
         log = read_table(spark, awkward_site, f"{source}_alarms")
         assert bag(job.restored(source)) == bag(log.distinct())
+
+
+def test_copies_are_still_caught_when_the_memory_is_bounded(spark, tmp_path):
+    logs = scripted_logs({"pump": "+A -A"})
+    site = write_tables(tmp_path / "in", **logs)
+    job = ActivationBurstsStream(spark, site, str(tmp_path), min_records=1, forget_after="1 hour")
+    job.catch_up()
+    write_tables(site, **logs)
+    job.catch_up()
+    assert bag(job.result().select("records", "tombstones")) == Counter([(2, 1)])
+
+
+def test_a_finished_replay_keeps_no_copy_and_can_be_repeated_and_listed(spark, tmp_path):
+    logs = scripted_logs({"one": "+R +Disabled", "two": "+R", "three": "+R -R"})
+    site, output = write_tables(tmp_path / "in", **logs), tmp_path / "out"
+    first = bag(state_stream(spark, site, str(output), deliveries=3))
+    assert not list((output / "inbox").rglob("*.parquet"))
+    assert bag(state_stream(spark, site, str(output), deliveries=3)) == first
+    listing = list_states(spark, {"published_states": str(output / "state_log")})
+    assert dict(listing.drop("line").collect()) == {"one": "NormalDisabled", "two": "Normal"}
+
+
+def test_a_stream_refuses_files_without_a_value_column(spark, awkward_site, tmp_path):
+    notes = read_table(spark, awkward_site, "alarm_notes")
+    notes.drop("value").write.parquet(str(tmp_path / "in" / "monday"))
+    with pytest.raises(MissingColumnError, match="lacks: value"):
+        JoinedNotesStream(spark, {"alarm_notes": str(tmp_path / "in")}, str(tmp_path)).start()

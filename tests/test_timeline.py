@@ -23,7 +23,7 @@ BEFORE = f"{SO_FAR[:-1]} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 @pytest.fixture
 def rows(spark):
-    """Two hot keys and many small ones. Most rows tie on ``major``, and ``sparse`` is rarely set."""
+    """Two hot keys and many small ones. Most rows tie on ``major``; ``sparse`` is rarely set."""
     return spark.range(3000, numPartitions=4).selectExpr(
         "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 3 = 0 THEN '' ELSE string(id % 101) END AS k",
         "CASE WHEN id < 300 THEN NULL WHEN id < 2500 THEN 1 ELSE id END AS major",

@@ -14,15 +14,18 @@ from pyspark.errors import StreamingQueryException
 from bellwright.functions.avro import decode_frames
 from bellwright.model import STATES
 from bellwright.operators.decoding import PAYLOAD, decode_states, encode_states
+from bellwright.plans.publishing import list_states
 from bellwright.plans.serialized import decode_records, wire_state_history
+from bellwright.schemas import TABLES
+from bellwright.sources import kafka
+from bellwright.sources.inputs import stream_table
 from bellwright.sources.kafka import as_wire_records
-from bellwright.sources.schemas import TABLES
 from bellwright.streaming.wire import WireStateStream, wire_state_stream
 from tests.avro_by_hand import REGISTRY, TYPES, encode, enum, frame, record, registry_rows, unframe
 from tests.one_by_one import Plant
 from tests.support import START, bag, run_sql, write_tables
 
-RESULT = pa.struct([("priority", pa.string()), ("rationale", pa.string()), ("latching", pa.bool_())])
+RESULT = pa.struct({"priority": pa.string(), "rationale": pa.string(), "latching": pa.bool_()})
 
 
 def read_all(frames, subject="registered-value", registry=REGISTRY):
@@ -134,7 +137,8 @@ def history_by_hand(site: str) -> list[tuple]:
         oneshot = row["oneshot"] if row["kind"] == "ShelvedAlarm" else None
         if plant.apply(name, row["override_type"] or source, row["status"] != "ok", oneshot):
             steps[name] += 1
-            history.append((name, steps[name], source, row["log_offset"], row["at"], plant.state(name)))
+            cause = (source, row["log_offset"], row["at"])
+            history.append((name, steps[name], *cause, plant.state(name)))
     return history
 
 
@@ -216,3 +220,23 @@ def test_kafka_messages_map_to_wire_records(spark):
     assert {name: kind.upper() for name, kind in records.dtypes} == TABLES["wire_records"]
     sent = datetime(2026, 3, 8, 2, 30, 0, 250_000)
     assert bag(records) == Counter((9, sent, source, 3, b"p", None) for source in ("active", None))
+
+
+def test_states_go_to_the_broker_and_are_listed_from_it(spark, tmp_path, monkeypatch):
+    """The connector is replaced by a folder and a list; the server name is made up."""
+    site = write_tables(
+        tmp_path / "in",
+        wire_schemas=registry_rows(),
+        wire_records=[wire_record(1, frame("00000002", {"msg": None}))],
+    )
+    incoming, topic = stream_table(spark, site, "wire_records"), []
+    monkeypatch.setattr(kafka, "stream_topics", lambda *_: incoming)
+    monkeypatch.setattr(kafka, "publish", lambda records, _: topic.extend(records.collect()))
+    inputs = {"wire_schemas": f"{site}/wire_schemas.parquet"}
+    WireStateStream(spark, inputs, str(tmp_path / "out"), kafka_servers="broker:9092").catch_up()
+
+    messages = [(offset, *message) for offset, message in enumerate(topic)]
+    stored = spark.createDataFrame(messages, "seq BIGINT, key BINARY, value BINARY")
+    monkeypatch.setattr(kafka, "read_state_topic", lambda *_: stored)
+    (listed,) = list_states(spark, {}, kafka_servers="broker:9092").collect()
+    assert listed.line == 'pump={"type": "Active"}'
