@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellwright.functions.barrier import computed_once
-from bellwright.workspace import checkpoint
+from bellwright.workspace import cached, checkpoint
 
 # The segment column: 0 for a key that is left whole, and 1, 2, ... along a key that is cut.
 SEGMENT = "_segment"
@@ -22,8 +22,9 @@ DEFAULT_SEGMENT_ROWS = 50_000
 
 # Beyond this many cuts the segments grow instead, which bounds the broadcast at any data size.
 MAX_CUTS = 100_000
+
+# Sampled positions, or marks, per segment. More of them make the segments more even.
 _MARKS_PER_SEGMENT = 16
-_SEED = 1
 
 
 def position_of(order: Sequence[str]) -> str:
@@ -76,33 +77,27 @@ def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cuts
     positions = rows.selectExpr(
         f"xxhash64({', '.join(key)}) AS _hash", f"{position_of(order)} AS position"
     )
-
-    total_rows, largest_key = _estimate_sizes(positions, min(1.0, _MARKS_PER_SEGMENT / least_rows))
-    segment_rows = max(least_rows, math.ceil(2 * total_rows / MAX_CUTS))
-    hot_rows = max(2 * segment_rows, total_rows / (2 * partitions))
-    if largest_key < hot_rows:
-        return None
-
-    stride = min(_MARKS_PER_SEGMENT, segment_rows)
-    rate = stride / segment_rows
+    stride = min(_MARKS_PER_SEGMENT, least_rows)
+    with cached(positions.sample(stride / least_rows, seed=1)) as marks:
+        sizes = marks.groupBy("_hash").count()
+        total, largest = sizes.selectExpr("sum(count)", "max(count)").fillna(0).first()
+        thinning = max(1.0, 2 * total / (stride * MAX_CUTS))
+        hot = max(2 * stride * thinning, total / (2 * partitions))
+        if largest < hot:
+            return None
+        table = _cut_table(marks.sample(1 / thinning, seed=2), stride, hot / thinning / 2)
+        most_per_key = math.ceil(2 * largest / (stride * thinning))
+        return Cuts(checkpoint(table), tuple(key), tuple(order), most_per_key)
+
+
+def _cut_table(marks: DataFrame, stride: int, min_marks: float) -> DataFrame:
+    """Cut at every ``stride``-th mark of the keys that have enough. There are few marks in all."""
     of_key = Window.partitionBy("_hash")
-    marks = (
-        positions.sample(rate, _SEED)
-        .withColumn("mark", F.row_number().over(of_key.orderBy("position")))
+    return (
+        marks.withColumn("mark", F.row_number().over(of_key.orderBy("position")))
         .withColumn("marks", F.count("*").over(of_key))
-    )
-    table = (
-        marks.where(f"marks >= {hot_rows * rate / 2} AND mark % {stride} = 0")
+        .where(f"marks >= {min_marks} AND mark % {stride} = 0")
         .limit(MAX_CUTS)
         .groupBy("_hash")
         .agg(F.sort_array(F.collect_set("position")).alias("_cuts"))
     )
-    most_per_key = math.ceil(2 * largest_key / segment_rows)
-    return Cuts(checkpoint(table), tuple(key), tuple(order), most_per_key)
-
-
-def _estimate_sizes(positions: DataFrame, rate: float) -> tuple[float, float]:
-    """Roughly how many rows there are, in all and in the largest key."""
-    sizes = positions.sample(rate, _SEED).groupBy("_hash").count()
-    ((total, largest),) = sizes.selectExpr("sum(count)", "max(count)").collect()
-    return (total or 0) / rate, (largest or 0) / rate

@@ -1,5 +1,6 @@
 """What all continuous jobs share: their locations, how they start, and how they resume."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -24,6 +25,7 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @dataclass
@@ -64,7 +66,7 @@ class StreamJob(ABC):
         restart.create()
         started.create()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(self.spark, _STATE_STORE_DEFAULTS):
+        with _starting, _defaults(self.spark, _STATE_STORE_DEFAULTS):
             return self.writer().trigger(**trigger).start(checkpointLocation=restart.path)
 
     def catch_up(self) -> None:

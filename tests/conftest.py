@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from bellwright.cli import JOBS
 from bellwright.operators.hot_keys import SEGMENT_ROWS_SETTING
 from bellwright.session import build_session
 from tests.awkward_site import write_awkward_site
@@ -48,3 +50,25 @@ def tiny_segments(spark):
     """Make the busier keys of even a tiny log count as hot."""
     with settings(spark, {SEGMENT_ROWS_SETTING: "5"}):
         yield
+
+
+@pytest.fixture(scope="module")
+def start_jobs(spark, request):
+    """Start the jobs that a test is parametrized with, and give the future of each one's rows.
+
+    On small tables a job mostly waits for planning, so running several at once saves much time.
+    """
+
+    def run(job: str, site: str, job_settings: dict[str, str]):
+        session = spark.newSession()
+        with settings(session, job_settings):
+            return JOBS[job](session, site).toArrow()
+
+    def start(test, site: str, job_settings: dict[str, str] | None = None):
+        selected = [item for item in request.session.items if item.function is test]
+        jobs = [item.callspec.params["job"] for item in selected]
+        return {job: pool.submit(run, job, site, job_settings or {}) for job in jobs}
+
+    pool = ThreadPoolExecutor(4)
+    yield start
+    pool.shutdown(cancel_futures=True)

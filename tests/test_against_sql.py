@@ -6,7 +6,7 @@ import pkgutil
 import pytest
 
 import bellwright
-from bellwright.cli import JOBS
+from bellwright.operators.hot_keys import SEGMENT_ROWS_SETTING
 from tests.support import assert_same_table, run_sql
 
 STATEMENTS = {
@@ -18,14 +18,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def awkward_results(start_jobs, awkward_site):
+    return start_jobs(test_awkward_site_with_keys_cut, awkward_site, {SEGMENT_ROWS_SETTING: "5"})
+
+
+@pytest.fixture(scope="module")
+def sample_results(start_jobs, sample_site):
+    return start_jobs(test_sample_site, sample_site)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_awkward_site_with_hot_keys_cut(spark, awkward_site, tiny_segments, job):
+def test_awkward_site_with_keys_cut(awkward_site, awkward_results, job):
     expected = run_sql(awkward_site, STATEMENTS[job])
     assert expected.num_rows > 0
-    assert_same_table(JOBS[job](spark, awkward_site).toArrow(), expected)
+    assert_same_table(awkward_results[job].result(), expected)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_sample_site(spark, sample_site, job):
-    expected = run_sql(sample_site, STATEMENTS[job])
-    assert_same_table(JOBS[job](spark, sample_site).toArrow(), expected)
+def test_sample_site(sample_site, sample_results, job):
+    assert_same_table(sample_results[job].result(), run_sql(sample_site, STATEMENTS[job]))

@@ -7,10 +7,11 @@ from tests.support import SCHEMAS, write_tables
 
 
 @pytest.fixture(scope="module")
-def empty_site(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+def results(start_jobs, tmp_path_factory):
+    site = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+    return start_jobs(test_no_records_give_no_rows, site)
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_no_records_give_no_rows(spark, empty_site, job):
-    assert JOBS[job](spark, empty_site).collect() == []
+def test_no_records_give_no_rows(results, job):
+    assert results[job].result().num_rows == 0
