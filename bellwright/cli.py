@@ -32,7 +32,7 @@ from bellwright.session import build_session
 from bellwright.sources.inputs import Inputs, with_paths
 from bellwright.sources.outputs import Output
 from bellwright.streaming import archive, latches, ordered, tables, traffic, wire
-from bellwright.streaming.job import StreamJob
+from bellwright.streaming.job import StreamJob, stop_between_batches
 from bellwright.workspace import remove_staged
 
 _JOB_MODULES = (
@@ -93,7 +93,7 @@ def _run(job: Callable, spark: SparkSession, inputs: Inputs, options: dict) -> N
         result = job(spark, inputs, **options)
         if output:
             result = Output(spark, output).replace(job.__name__, result)
-    result.show()
+    result.show(truncate=60)
 
 
 def _follow(job: StreamJob, every: str | None) -> None:
@@ -107,7 +107,7 @@ def _follow(job: StreamJob, every: str | None) -> None:
         query = job.start(every)
         while not query.awaitTermination(1):
             if requests:
-                query.stop()
+                stop_between_batches(query)
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)

@@ -37,9 +37,7 @@ def state_sink(spark: SparkSession, inputs: Inputs, output: str | None = None) -
     if last_batch == 0:
         log.append(1, records)
     else:
-        missing = stage(unpublished(stage(records), log.read()))
-        if not missing.isEmpty():
-            log.append(last_batch + 1, missing)
+        log.append_any(last_batch + 1, stage(unpublished(stage(records), log.read())))
 
     replayed = (
         log.read()

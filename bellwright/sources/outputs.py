@@ -84,6 +84,11 @@ class AppendLog:
         if not (self.folder / f"batch={batch}").exists():
             self.folder.commit(f"batch={batch}", rows)
 
+    def append_any(self, batch: int, rows: DataFrame) -> None:
+        """Append unless there are no rows, for a log that most batches have nothing for."""
+        if not rows.isEmpty():
+            self.append(batch, rows)
+
     def batches(self) -> list[int]:
         return sorted(int(name.removeprefix("batch=")) for name in self.folder.names("batch="))
 

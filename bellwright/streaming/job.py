@@ -14,16 +14,18 @@ from bellwright.folders import Folder
 from bellwright.model import LOG_TABLES
 from bellwright.operators.alarm_log import common_log
 from bellwright.sources.inputs import Inputs, stream_table
-from bellwright.workspace import cached
+from bellwright.workspace import cached, is_single_machine
 
-# No record is ever too late here, so state is large and must not live on the heap. Counting its
-# rows would add a read to every write.
-_STATE_STORE_DEFAULTS = {
+_STREAM_DEFAULTS = {
+    # No record is ever too late here, so state is large and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would add a read to every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Lets a small batch that is cached shrink to few tasks and files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _starting = threading.Lock()
 
@@ -66,7 +68,7 @@ class StreamJob(ABC):
         restart.create()
         started.create()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _starting, _defaults(self.spark, _STATE_STORE_DEFAULTS):
+        with _starting, _stream_defaults(self.spark):
             return self.writer().trigger(**trigger).start(checkpointLocation=restart.path)
 
     def catch_up(self) -> None:
@@ -110,6 +112,19 @@ class BatchwiseJob(StreamJob):
             self.process(rows, batch)
 
 
+def stop_between_batches(query: StreamingQuery) -> None:
+    """Let the batch in progress finish, so that a restart need not repeat it, and then stop."""
+    finished = _last_batch(query)
+    while query.isActive and query.status["isTriggerActive"] and _last_batch(query) == finished:
+        query.awaitTermination(0.05)
+    query.stop()
+
+
+def _last_batch(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return progress and progress.timestamp
+
+
 def without_copies(stream: DataFrame, identity: list[str], forget_after: str | None) -> DataFrame:
     """Drop the records whose ``identity`` has come before.
 
@@ -123,8 +138,12 @@ def without_copies(stream: DataFrame, identity: list[str], forget_after: str | N
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open; a query copies them as it starts."""
+    settings = dict(_STREAM_DEFAULTS)
+    if is_single_machine(spark):
+        # Each partition opens a state store of its own, and they are never coalesced.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

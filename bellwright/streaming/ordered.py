@@ -63,7 +63,7 @@ class StateStream(BatchwiseJob):
         run_together(
             self.spark,
             lambda: self._publish(slot_records(rows), batch),
-            lambda: self.quarantine.append(batch, rejected_records(rows)),
+            lambda: self.quarantine.append_any(batch, rejected_records(rows)),
         )
 
     def result(self) -> DataFrame:

@@ -62,7 +62,7 @@ class WireStateStream(BatchwiseJob):
         with cached(decode_wire(rows, registry, payload=["kind", "oneshot"])) as decoded:
             if self.strict:
                 require_decodable(decoded)
-            self.quarantine.append(batch, undecodable(decoded).distinct())
+            self.quarantine.append_any(batch, undecodable(decoded).distinct())
             records = decoded_slot_records(decoded, "struct(log_offset, shard) AS seq")
             alarms = self.memory.advance(batch, ALARM_JOIN.summarize(records))
         changes = state_changes(alarms).select("name", state_value("new_state"))

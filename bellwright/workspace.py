@@ -13,6 +13,10 @@ from bellwright.folders import Folder, WrittenFolder
 _staged: list[WrittenFolder] = []
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -24,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not in_use.startswith(Folder(spark, configured).uri):
             context.setCheckpointDir(configured)
     elif not in_use:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="bellwright-"))
     return context.getCheckpointDir()

@@ -14,6 +14,7 @@ from bellwright.plans.publishing import list_states
 from bellwright.sources.inputs import MissingColumnError, read_logs, read_table, with_paths
 from bellwright.streaming import results_sql
 from bellwright.streaming.archive import ArchiveStream
+from bellwright.streaming.job import stop_between_batches
 from bellwright.streaming.latches import OverdueLatchStream
 from bellwright.streaming.ordered import JoinedNotesStream, StateStream, state_stream
 from bellwright.streaming.traffic import ActivationBurstsStream
@@ -75,7 +76,7 @@ def test_a_running_stream_answers_each_delivery(spark, tmp_path):
         write_tables(site, **scripted_logs({"pump": "+Latched +Snoozed"}, first_seq=10))
         query.processAllAvailable()
     finally:
-        query.stop()
+        stop_between_batches(query)
     states = [row.state for row in job.result().orderBy("seq").collect()]
     assert states == ["Normal", "Active", "Latched"]
     assert bag(job.quarantine.read().select("seq", "reason")) == Counter(
