@@ -11,9 +11,9 @@ from bellwright.model import OVERRIDE_TYPES, RejectedRecordError
 # The columns that identify a row of the table that each log describes.
 LOG_KEYS = {"registered": ("name",), "active": ("name",), "overridden": ("name", "override_type")}
 
-COMMON_LOG_SCHEMA = (
+QUARANTINE_SCHEMA = (
     "source STRING, seq BIGINT, ts TIMESTAMP_NTZ, name STRING, override_type STRING, "
-    "deleted BOOLEAN, oneshot BOOLEAN"
+    "deleted BOOLEAN, payload STRING, reason STRING"
 )
 
 KNOWN_TYPE = f"override_type IN {tuple(OVERRIDE_TYPES)}"
@@ -24,6 +24,7 @@ USABLE = f"name IS NOT NULL AND (source <> 'overridden' OR {KNOWN_TYPE})"
 DEREGISTERED = "(value IS NULL AND value.latching IS NOT TRUE)"
 
 _BAD_TYPE = f"source = 'overridden' AND (override_type IS NULL OR NOT {KNOWN_TYPE})"
+_REJECTED = f"name IS NULL OR ({_BAD_TYPE})"
 _TYPE_FAULT = "if(override_type IS NULL, 'null_type', 'unknown_type')"
 
 
@@ -32,30 +33,32 @@ def shelve_mode(kind: str, oneshot: str) -> str:
     return f"if(override_type = 'Shelved' AND {kind} = 'ShelvedAlarm', {oneshot}, NULL)"
 
 
-def common_log(logs: Mapping[str, DataFrame], registration: Sequence[str] = ()) -> DataFrame:
+def common_log(
+    logs: Mapping[str, DataFrame], registration: Sequence[str] = (), for_quarantine: bool = False
+) -> DataFrame:
     """The union of typed logs, given by source, with nothing dropped. Works on streams too.
 
-    The columns are those of `COMMON_LOG_SCHEMA`. If ``registration`` names payload fields, records
-    of that log carry them and their ``seq`` in a struct of that name, whose fields are all null
-    for a tombstone.
+    The columns are ``source, seq, ts, name, override_type, deleted, oneshot``. If ``registration``
+    names payload fields, records of that log carry them and their ``seq`` in a struct of that name,
+    whose fields are all null for a tombstone. ``for_quarantine`` adds the whole ``payload`` of the
+    unusable records, as JSON.
     """
     parts = []
     for source, log in logs.items():
-        is_override = source == "overridden"
-        oneshot = shelve_mode("value.msg.kind", "value.msg.oneshot") if is_override else "NULL"
-        columns = [
-            f"'{source}' AS source",
-            "seq",
-            "ts",
-            "name",
-            "override_type" if is_override else "CAST(NULL AS STRING) AS override_type",
-            f"{DEREGISTERED if source == 'registered' else 'value IS NULL'} AS deleted",
-            f"CAST({oneshot} AS BOOLEAN) AS oneshot",
-        ]
+        log = log.selectExpr("*", f"'{source}' AS source")
+        if source == "overridden":
+            oneshot = shelve_mode("value.msg.kind", "value.msg.oneshot")
+        else:
+            oneshot = "CAST(NULL AS BOOLEAN)"
+            log = log.selectExpr("*", "CAST(NULL AS STRING) AS override_type")
+        deleted = DEREGISTERED if source == "registered" else "value IS NULL"
+        derived = [f"{deleted} AS deleted", f"{oneshot} AS oneshot"]
         if registration and source == "registered":
             fields = ", ".join(f"value.{name} AS {name}" for name in registration)
-            columns.append(f"struct(if(value IS NULL, NULL, seq) AS seq, {fields}) AS registration")
-        parts.append(log.selectExpr(*columns))
+            derived.append(f"struct(if(value IS NULL, NULL, seq) AS seq, {fields}) AS registration")
+        if for_quarantine:
+            derived.append(f"if({_REJECTED}, to_json(value), NULL) AS payload")
+        parts.append(log.selectExpr("source", "seq", "ts", "name", "override_type", *derived))
     return reduce(lambda log, part: log.unionByName(part, allowMissingColumns=True), parts)
 
 
@@ -70,14 +73,15 @@ def slot_records(log: DataFrame) -> DataFrame:
     return (
         log.where(USABLE)
         .select("*", slot_number(), slot_setting())
-        .drop("source", "override_type", "deleted", "oneshot")
+        .drop("source", "override_type", "deleted", "oneshot", "payload")
     )
 
 
 def rejected_records(log: DataFrame) -> DataFrame:
     """The records of a common log that `slot_records` leaves out, each once, with a ``reason``."""
     return (
-        log.where(f"name IS NULL OR ({_BAD_TYPE})")
+        log.where(_REJECTED)
+        .drop("oneshot")
         .selectExpr("*", f"if(name IS NULL, 'null_name', {_TYPE_FAULT}) AS reason")
         .distinct()
     )
@@ -85,7 +89,7 @@ def rejected_records(log: DataFrame) -> DataFrame:
 
 def mistyped_overrides(log: DataFrame) -> DataFrame:
     """The override records of a common log whose type is null or unknown, with a ``reason``."""
-    return log.where(_BAD_TYPE).selectExpr("*", f"{_TYPE_FAULT} AS reason")
+    return log.where(_BAD_TYPE).drop("oneshot").selectExpr("*", f"{_TYPE_FAULT} AS reason")
 
 
 def require_known_types(log: DataFrame) -> None:

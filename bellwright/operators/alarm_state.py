@@ -61,6 +61,23 @@ def evaluations(
     )
 
 
+def interleave(records: DataFrame) -> DataFrame:
+    """Give the records of logs without a common ``seq`` an ``effective_ts`` to be merged by.
+
+    It is the latest time seen so far for the record's key, which follows the senders' clocks as far
+    as possible without ever reordering the records of one key.
+    """
+    by_key = Timeline.of(records, ["name", "slot"], ["seq"])
+    timed = by_key.running_distinct(effective_ts=running_max("ts")).rows
+    return timed.select("name", "setting", "effective_ts", "slot", "seq")
+
+
+def interleaved_evaluations(timed: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """The `evaluations` of records from `interleave`, numbered per alarm by ``step``."""
+    history = evaluations(timed, order=["effective_ts", "slot", "seq"], start=start)
+    return history.running(step=running_sum("1")).rows
+
+
 def transitions(history: Timeline) -> DataFrame:
     """The `evaluations` that changed their alarm's state."""
     states = computed_once("state", "state_before")

@@ -34,6 +34,9 @@ _JSON_PATHS = {
     "overridden": {"kind": "msg.kind", "comments": "msg.comments", "oneshot": "msg.oneshot"},
 }
 
+# The payload columns on which an alarm's state depends.
+STATE_PAYLOAD = ("kind", "oneshot")
+
 ACCEPTED = "status IN ('ok', 'tombstone')"
 
 # The id under which consumers know the schema of a state record.
@@ -105,7 +108,7 @@ def decode_json(records: DataFrame) -> DataFrame:
 
 
 def _classify(decoded: DataFrame, kept: list[str], plain_key: str, raw_value: str) -> DataFrame:
-    """Judge records by the structs ``_key`` and ``_value``, which are null if undecodable."""
+    """Derive the status from the structs ``_key`` and ``_value``, each null if undecodable."""
     named = decoded.selectExpr(
         "*",
         f"""CASE WHEN source = 'overridden' THEN _key.name
@@ -150,6 +153,11 @@ def decoded_slot_records(decoded: DataFrame, *position: str) -> DataFrame:
     return slot_records(log)
 
 
+def wire_slot_records(decoded: DataFrame) -> DataFrame:
+    """Decoded binary records in slot form. Within a key they go by offset and then by shard."""
+    return decoded_slot_records(decoded, "struct(log_offset, shard) AS seq", "ts")
+
+
 def typed_logs(decoded: DataFrame) -> dict[str, DataFrame]:
     """The accepted records, which must have ``seq`` and ``ts``, as the three typed logs."""
     registration = ", ".join(

@@ -96,8 +96,8 @@ def validate_override_types(
     spark: SparkSession, inputs: Inputs, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Write the overrides of a null or unknown type to ``quarantine``; if ``strict``, then fail."""
-    offenders = mistyped_overrides(common_log(read_logs(spark, inputs, ["overridden"])))
-    stored = Output(spark, output).replace("quarantine", offenders.distinct())
+    log = common_log(read_logs(spark, inputs, ["overridden"]), for_quarantine=True)
+    stored = Output(spark, output).replace("quarantine", mistyped_overrides(log).distinct())
     if strict:
         require_known_types(stored)
     return stored.select("seq", "name", "override_type", "deleted", "reason")

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from bellwright.functions.slots import slot_source
 from bellwright.model import LOG_TABLES
-from bellwright.operators.alarm_state import current_states, evaluations
+from bellwright.operators.alarm_state import current_states, interleave, interleaved_evaluations
 from bellwright.operators.changelog import compact
 from bellwright.operators.decoding import (
+    STATE_PAYLOAD,
     decode_json,
     decode_wire,
     decoded_slot_records,
     require_decodable,
     typed_logs,
     undecodable,
+    wire_slot_records,
 )
-from bellwright.operators.timeline import Timeline, running_max, running_sum
 from bellwright.sources.inputs import Inputs, read_table
 from bellwright.sources.outputs import Output
 from bellwright.sources.registry import load_registry
@@ -63,18 +64,13 @@ def json_state_load(
 def wire_state_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rebuild each alarm's numbered states from binary logs whose offsets cannot be compared.
 
-    The logs are interleaved by ``effective_ts``, the latest time seen so far for a record's key.
-    That follows the clocks as far as possible without ever reordering the records of one key.
+    The logs are merged by ``effective_ts``, the latest time seen so far for a record's key.
     """
     registry = load_registry(read_table(spark, inputs, "wire_schemas"))
-    decoded = decode_wire(read_table(spark, inputs, "wire_records"), registry, ["kind", "oneshot"])
-    records = stage(decoded_slot_records(decoded, "log_offset", "shard", "ts"))
-    by_key = Timeline.of(records, ["name", "slot"], ["log_offset", "shard"])
-    timed = by_key.running_distinct(effective_ts=running_max("ts")).rows
-    order = ["effective_ts", "slot", "log_offset", "shard"]
-    history = evaluations(stage(timed.select("name", "setting", *order)), order=order)
-    return history.running(step=running_sum("1")).rows.select(
-        "name", "step", slot_source(), "log_offset", "effective_ts", "state"
+    decoded = decode_wire(read_table(spark, inputs, "wire_records"), registry, STATE_PAYLOAD)
+    timed = stage(interleave(stage(wire_slot_records(decoded))))
+    return interleaved_evaluations(timed).select(
+        "name", "step", slot_source(), "seq.log_offset", "effective_ts", "state"
     )
 
 

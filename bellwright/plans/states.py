@@ -37,7 +37,7 @@ def effective_state(
     Records without a name or of an unknown override type go to ``quarantine``. With ``strict``,
     an unknown type fails the run before anything is written.
     """
-    log = common_log(read_logs(spark, inputs))
+    log = common_log(read_logs(spark, inputs), for_quarantine=True)
     if strict:
         require_known_types(log)
     stored = Output(spark, output).replace_all(
@@ -54,7 +54,7 @@ def state_history(
     Every value counts, even if the state stays the same; a tombstone counts if its key was live.
     An alarm that stops being present gets a tombstone. Unusable records go to ``quarantine``.
     """
-    log = common_log(read_logs(spark, inputs))
+    log = common_log(read_logs(spark, inputs), for_quarantine=True)
     if strict:
         require_known_types(log)
     stored = Output(spark, output).replace_all(

@@ -49,6 +49,10 @@ def read_state_topic(spark: SparkSession, servers: str, topic: str = STATE_TOPIC
 
 
 def publish(records: DataFrame, servers: str, topic: str = STATE_TOPIC) -> None:
-    """Send records with binary ``key`` and ``value`` columns to a topic, at least once."""
-    writer = records.select("key", "value").write.format("kafka")
+    """Send records with binary ``key`` and ``value`` columns to a topic, at least once.
+
+    A broker keeps a key's records in the order of ``step`` only if one producer sends them all.
+    """
+    in_order = records.repartition("key").sortWithinPartitions("step")
+    writer = in_order.select("key", "value").write.format("kafka")
     writer.options(**{"kafka.bootstrap.servers": servers, "topic": topic}).save()

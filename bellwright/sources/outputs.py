@@ -98,3 +98,8 @@ class AppendLog:
         if not self.folder.exists():
             return no_rows(spark, StructType.fromDDL(self.schema))
         return spark.read.schema(self.schema).parquet(self.folder.path)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """One batch, without listing the others."""
+        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(f"{self.folder.path}/batch={batch}")

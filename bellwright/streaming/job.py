@@ -2,7 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bellwright.folders import Folder
 from bellwright.model import LOG_TABLES
-from bellwright.operators.alarm_log import common_log
 from bellwright.sources.inputs import Inputs, stream_table
 from bellwright.workspace import cached, is_single_machine
 
@@ -36,6 +35,7 @@ class StreamJob(ABC):
 
     Its position is kept in ``restart``, by default a folder of that name under ``output``. A job
     made with the same locations goes on where the last one stopped or failed.
+    ``max_batch_bytes`` limits how much of each input one micro-batch takes.
     """
 
     spark: SparkSession
@@ -46,6 +46,8 @@ class StreamJob(ABC):
 
     # The input tables that are read as streams.
     followed: ClassVar[tuple[str, ...]] = tuple(LOG_TABLES.values())
+    # Whether the job relies on its records arriving in order.
+    needs_order: ClassVar[bool] = False
 
     @property
     def folder(self) -> Folder:
@@ -61,6 +63,8 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = "0 seconds") -> StreamingQuery:
         """Run a batch at the given interval, or with None until the input at hand is used up."""
+        if self.needs_order and self.max_batch_bytes:
+            raise ValueError("a size limit would reorder this job's input; deliver less at a time")
         restart = Folder(self.spark, self.restart) if self.restart else self.folder / "restart"
         started = self.folder / "_started"
         if started.exists() and not restart.exists():
@@ -78,12 +82,10 @@ class StreamJob(ABC):
     def stream(self, table: str) -> DataFrame:
         return stream_table(self.spark, self.inputs, table, self.max_batch_bytes)
 
-    def stream_log(self, registration: Sequence[str] = ()) -> DataFrame:
-        """The followed alarm logs as one common log."""
+    def stream_logs(self) -> dict[str, DataFrame]:
+        """The followed alarm logs by source."""
         followed = {source: table for source, table in LOG_TABLES.items() if table in self.followed}
-        return common_log(
-            {source: self.stream(table) for source, table in followed.items()}, registration
-        )
+        return {source: self.stream(table) for source, table in followed.items()}
 
 
 class BatchwiseJob(StreamJob):
@@ -114,13 +116,13 @@ class BatchwiseJob(StreamJob):
 
 def stop_between_batches(query: StreamingQuery) -> None:
     """Let the batch in progress finish, so that a restart need not repeat it, and then stop."""
-    finished = _last_batch(query)
-    while query.isActive and query.status["isTriggerActive"] and _last_batch(query) == finished:
+    reported = _last_report(query)
+    while query.isActive and query.status["isTriggerActive"] and _last_report(query) == reported:
         query.awaitTermination(0.05)
     query.stop()
 
 
-def _last_batch(query: StreamingQuery) -> str | None:
+def _last_report(query: StreamingQuery) -> str | None:
     progress = query.lastProgress
     return progress and progress.timestamp
 

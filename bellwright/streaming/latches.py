@@ -28,6 +28,7 @@ class OverdueLatchStream(BatchwiseJob):
     grace_minutes: int = 30
 
     followed = ("overridden_alarms",)
+    needs_order = True
 
     def __post_init__(self) -> None:
         self.clock = KeyedTable(self.folder / "clock", ["log"], "log STRING, now TIMESTAMP_NTZ")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bellwright.functions.slots import slot_source
 from bellwright.functions.times import moment
 from bellwright.operators.alarm_log import (
-    COMMON_LOG_SCHEMA,
+    QUARANTINE_SCHEMA,
     common_log,
     rejected_records,
     require_known_types,
@@ -43,19 +43,19 @@ class StateStream(BatchwiseJob):
 
     strict: bool = False
 
+    needs_order = True
+
     def __post_init__(self) -> None:
         self.memory = JoinMemory(self.folder / "memory", ALARM_JOIN)
         self.log = AppendLog(self.folder / "state_log", STATE_LOG_SCHEMA)
-        self.quarantine = AppendLog(
-            self.folder / "quarantine", f"{COMMON_LOG_SCHEMA}, reason STRING"
-        )
+        self.quarantine = AppendLog(self.folder / "quarantine", QUARANTINE_SCHEMA)
 
     def load_snapshot(self, records: DataFrame) -> None:
         """Before the first start, take in old records in slot form without publishing them."""
         self.memory.advance(_SNAPSHOT_BATCH, ALARM_JOIN.summarize(records))
 
     def source(self) -> DataFrame:
-        return self.stream_log()
+        return common_log(self.stream_logs(), for_quarantine=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.strict:
@@ -77,6 +77,8 @@ class StateStream(BatchwiseJob):
 class AnnunciationStream(BatchwiseJob):
     """Append to ``notifications`` whenever an alarm starts to need an operator."""
 
+    needs_order = True
+
     @cached_property
     def memory(self) -> JoinMemory:
         return JoinMemory(self.folder / "memory", REGISTERED_ALARM_JOIN)
@@ -90,7 +92,8 @@ class AnnunciationStream(BatchwiseJob):
         )
 
     def source(self) -> DataFrame:
-        return slot_records(self.stream_log(registration=["priority", "pointofcontactusername"]))
+        address = ["priority", "pointofcontactusername"]
+        return slot_records(common_log(self.stream_logs(), registration=address))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         start = self.memory.advance(batch, REGISTERED_ALARM_JOIN.summarize(rows))
@@ -113,6 +116,7 @@ class JoinedNotesStream(BatchwiseJob):
     """Append an alarm's concatenated notes to ``joined_notes`` after each change to any of them."""
 
     followed = ("alarm_notes",)
+    needs_order = True
 
     @cached_property
     def memory(self) -> JoinMemory:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bellwright.functions.slots import alarm_state
 from bellwright.model import OVERRIDE_FLAGS
-from bellwright.operators.alarm_log import slot_records
+from bellwright.operators.alarm_log import common_log, slot_records
 from bellwright.operators.alarm_state import ALARM_JOIN, REGISTERED_ALARM_JOIN
 from bellwright.operators.criteria_tables import override_flags
 from bellwright.schemas import ddl
@@ -32,7 +32,7 @@ class StateTableStream(BatchwiseJob):
 
     def source(self) -> DataFrame:
         return (
-            slot_records(self.stream_log())
+            slot_records(common_log(self.stream_logs()))
             .groupBy("name")
             .agg(*ALARM_JOIN.last_values(), F.expr("max(seq) AS last_seq"))
             .select("name", alarm_state().alias("state"), "last_seq")
@@ -56,7 +56,8 @@ class OverrideFlagsStream(BatchwiseJob):
         return KeyedTable(self.folder / "flags", ["name"], schema)
 
     def source(self) -> DataFrame:
-        return override_flags(slot_records(self.stream_log())).select("name", *OVERRIDE_FLAGS)
+        overrides = slot_records(common_log(self.stream_logs()))
+        return override_flags(overrides).select("name", *OVERRIDE_FLAGS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self.flags.upsert(batch, rows)
@@ -81,7 +82,7 @@ class StateCountsStream(BatchwiseJob):
         return KeyedTable(self.folder / "board", ["location", "state"], schema)
 
     def source(self) -> DataFrame:
-        return slot_records(self.stream_log(registration=["location"])).drop("ts")
+        return slot_records(common_log(self.stream_logs(), registration=["location"])).drop("ts")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         alarms = self.memory.advance(batch, REGISTERED_ALARM_JOIN.summarize(rows))

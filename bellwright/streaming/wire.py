@@ -5,16 +5,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellwright.operators.alarm_state import ALARM_JOIN, state_changes
+from bellwright.operators.alarm_state import (
+    ALARM_JOIN,
+    interleave,
+    interleaved_evaluations,
+    state_changes,
+)
 from bellwright.operators.changelog import live_records
 from bellwright.operators.decoding import (
+    STATE_PAYLOAD,
     STATE_SCHEMA_ID,
     decode_states,
     decode_wire,
-    decoded_slot_records,
     encode_states,
     require_decodable,
     undecodable,
+    wire_slot_records,
 )
 from bellwright.operators.state_log import state_value
 from bellwright.schemas import TABLES, ddl
@@ -32,13 +38,16 @@ from bellwright.workspace import cached
 class WireStateStream(BatchwiseJob):
     """Append a binary record to ``state_log`` for each alarm whose state a micro-batch changes.
 
-    Records may arrive in any order; within a key the highest offset wins. Undecodable ones go to
-    ``quarantine``, or stop a ``strict`` job. The schemas are read anew for every batch, so that a
-    new version needs no restart. With ``kafka_servers``, the input comes from the broker, and the
-    output is sent there as well.
+    Records may arrive in any order; within a key the highest offset wins. With ``every_record``,
+    each applied record is answered instead, and ``step`` orders an alarm's answers in a batch.
+
+    Undecodable records go to ``quarantine``, or stop a ``strict`` job. The schemas are read anew
+    for every batch, so that a new version needs no restart. With ``kafka_servers``, the input comes
+    from the broker, and the output is sent there as well.
     """
 
     strict: bool = False
+    every_record: bool = False
     state_schema_id: str = STATE_SCHEMA_ID
     kafka_servers: str | None = None
 
@@ -46,7 +55,7 @@ class WireStateStream(BatchwiseJob):
 
     def __post_init__(self) -> None:
         self.memory = JoinMemory(self.folder / "memory", ALARM_JOIN)
-        self.log = AppendLog(self.folder / "state_log", "key BINARY, value BINARY")
+        self.log = AppendLog(self.folder / "state_log", "step BIGINT, key BINARY, value BINARY")
         self.quarantine = AppendLog(
             self.folder / "quarantine",
             f"{ddl(TABLES['wire_records'])}, reason STRING, name STRING, override_type STRING",
@@ -59,24 +68,31 @@ class WireStateStream(BatchwiseJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         registry = load_registry(read_table(self.spark, self.inputs, "wire_schemas"))
-        with cached(decode_wire(rows, registry, payload=["kind", "oneshot"])) as decoded:
+        with cached(decode_wire(rows, registry, STATE_PAYLOAD)) as decoded:
             if self.strict:
                 require_decodable(decoded)
             self.quarantine.append_any(batch, undecodable(decoded).distinct())
-            records = decoded_slot_records(decoded, "struct(log_offset, shard) AS seq")
+            records = wire_slot_records(decoded)
             alarms = self.memory.advance(batch, ALARM_JOIN.summarize(records))
-        changes = state_changes(alarms).select("name", state_value("new_state"))
-        encoded = encode_states(changes, self.state_schema_id)
-        self.log.append(batch, encoded)
-        if self.kafka_servers:
-            kafka.publish(encoded, self.kafka_servers)
+            if self.every_record:
+                with cached(interleave(records)) as timed:
+                    self._publish(interleaved_evaluations(timed, start=alarms), batch)
+            else:
+                changes = state_changes(alarms).selectExpr("*", "new_state AS state", "1L AS step")
+                self._publish(changes, batch)
 
     def result(self) -> DataFrame:
         """What a consumer of the log ends up with."""
-        last = live_records(self.log.read(), ["key"], "batch")
+        last = live_records(self.log.read(), ["key"], "struct(batch, step)")
         decoded = decode_states(last.withColumn("value_hex", F.hex("value")), self.state_schema_id)
         return decoded.selectExpr("name", "value.type AS state", "value_hex")
 
+    def _publish(self, states: DataFrame, batch: int) -> None:
+        records = states.select("step", "name", state_value())
+        self.log.append(batch, encode_states(records, self.state_schema_id))
+        if self.kafka_servers:
+            kafka.publish(self.log.read_batch(batch), self.kafka_servers)
+
 
 def wire_state_stream(
     spark: SparkSession,

@@ -23,7 +23,7 @@ def plan_of(rows, mode: str = "simple") -> str:
 
 @pytest.fixture
 def records(spark, awkward_site):
-    return slot_records(common_log(read_logs(spark, awkward_site)))
+    return slot_records(common_log(read_logs(spark, awkward_site), for_quarantine=True))
 
 
 def test_current_states_take_one_pre_aggregated_shuffle(records):

@@ -98,8 +98,11 @@ def test_a_rerun_replaces_the_output_and_its_quarantine(spark, tmp_path, job, ta
     for _ in range(2):
         job(spark, site, output.folder.path)
     assert output.read(table).count() == 1
-    assert bag(output.read("quarantine").select("seq", "reason")) == Counter(
-        [(2, "unknown_type"), (3, "null_name")]
+    assert bag(output.read("quarantine").select("seq", "reason", "payload")) == Counter(
+        [
+            (2, "unknown_type", '{"msg":{"kind":"SnoozedAlarm","oneshot":false}}'),
+            (3, "null_name", '{"msg":{"kind":"SimpleAlarming"}}'),
+        ]
     )
 
 

@@ -20,6 +20,7 @@ from bellwright.schemas import TABLES
 from bellwright.sources import kafka
 from bellwright.sources.inputs import stream_table
 from bellwright.sources.kafka import as_wire_records
+from bellwright.streaming.replay import replay
 from bellwright.streaming.wire import WireStateStream, wire_state_stream
 from tests.avro_by_hand import REGISTRY, TYPES, encode, enum, frame, record, registry_rows, unframe
 from tests.one_by_one import Plant
@@ -168,6 +169,19 @@ def test_stream_ends_on_the_last_state_of_the_history(spark, site):
     assert bag(wire_state_stream(spark, site)) == expected
 
 
+def test_a_stream_can_answer_every_record(spark, awkward_site, tmp_path, tiny_segments):
+    history = history_by_hand(awkward_site)
+    at_once = WireStateStream(spark, awkward_site, str(tmp_path / "a"), every_record=True)
+    at_once.catch_up()
+    answers = decode_states(at_once.log.read()).select("name", "step", "value.type")
+    assert bag(answers) == Counter((name, step, state) for name, step, *_, state in history)
+
+    # Batches may interleave the logs differently, but apply the same records to the same end.
+    in_parts = replay(WireStateStream, spark, awkward_site, str(tmp_path), 2, every_record=True)
+    assert bag(in_parts) == bag(at_once.result())
+    assert spark.read.parquet(str(tmp_path / "state_log")).count() == len(history)
+
+
 def wire_record(offset: int, value: bytes | None, name: bytes = b"pump") -> dict:
     position = {"log_offset": offset, "shard": 0, "ts": START}
     return {**position, "source": "active", "key_bytes": name, "value_bytes": value}
@@ -188,7 +202,7 @@ def test_stream_publishes_changes_and_quarantines_damage(spark, tmp_path):
         write_tables(site, **tables)
         job.catch_up()
     active = bytes.fromhex("000000000F00")
-    assert bag(job.log.read()) == Counter(
+    assert bag(job.log.read().drop("step")) == Counter(
         [(b"pump", active, 0), (b"pump", None, 2), (b"pump", active, 3)]
     )
     quarantined = job.quarantine.read().select("log_offset", "value_bytes", "reason")
@@ -235,7 +249,7 @@ def test_states_go_to_the_broker_and_are_listed_from_it(spark, tmp_path, monkeyp
     inputs = {"wire_schemas": f"{site}/wire_schemas.parquet"}
     WireStateStream(spark, inputs, str(tmp_path / "out"), kafka_servers="broker:9092").catch_up()
 
-    messages = [(offset, *message) for offset, message in enumerate(topic)]
+    messages = [(offset, message.key, message.value) for offset, message in enumerate(topic)]
     stored = spark.createDataFrame(messages, "seq BIGINT, key BINARY, value BINARY")
     monkeypatch.setattr(kafka, "read_state_topic", lambda *_: stored)
     (listed,) = list_states(spark, {}, kafka_servers="broker:9092").collect()
