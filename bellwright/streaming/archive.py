@@ -39,6 +39,9 @@ class ArchiveStream(StreamJob):
     files_per_folder: int | None = None
     forget_after: str | None = None
 
+    def open(self) -> None:
+        self.archive = self.folder / "archive"
+
     def writer(self) -> DataStreamWriter:
         logs = [
             self.stream(table)
@@ -54,11 +57,11 @@ class ArchiveStream(StreamJob):
             .repartition("source", "day", F.pmod(F.xxhash64("seq"), files))
             .writeStream.format("parquet")
             .partitionBy("source", "day")
-            .option("path", (self.folder / "archive").path)
+            .option("path", self.archive.path)
         )
 
     def records(self) -> DataFrame:
-        return self.spark.read.schema(ddl(ARCHIVE_COLUMNS)).parquet((self.folder / "archive").path)
+        return self.spark.read.schema(ddl(ARCHIVE_COLUMNS)).parquet(self.archive.path)
 
     def restored(self, source: str) -> DataFrame:
         """One log as it came, without its copies."""

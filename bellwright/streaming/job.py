@@ -49,9 +49,13 @@ class StreamJob(ABC):
     # Whether the job relies on its records arriving in order.
     needs_order: ClassVar[bool] = False
 
-    @property
-    def folder(self) -> Folder:
-        return Folder(self.spark, self.output)
+    def __post_init__(self) -> None:
+        self.folder = Folder(self.spark, self.output)
+        self.open()
+
+    @abstractmethod
+    def open(self) -> None:
+        """Set up the job's stores under ``self.folder``."""
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:

@@ -30,7 +30,7 @@ class OverdueLatchStream(BatchwiseJob):
     followed = ("overridden_alarms",)
     needs_order = True
 
-    def __post_init__(self) -> None:
+    def open(self) -> None:
         self.clock = KeyedTable(self.folder / "clock", ["log"], "log STRING, now TIMESTAMP_NTZ")
         self.last_latches = KeyedTable(
             self.folder / "last_latches",

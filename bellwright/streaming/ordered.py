@@ -8,7 +8,6 @@ Python would gather all of a chattering alarm's records in one task.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +44,7 @@ class StateStream(BatchwiseJob):
 
     needs_order = True
 
-    def __post_init__(self) -> None:
+    def open(self) -> None:
         self.memory = JoinMemory(self.folder / "memory", ALARM_JOIN)
         self.log = AppendLog(self.folder / "state_log", STATE_LOG_SCHEMA)
         self.quarantine = AppendLog(self.folder / "quarantine", QUARANTINE_SCHEMA)
@@ -79,13 +78,9 @@ class AnnunciationStream(BatchwiseJob):
 
     needs_order = True
 
-    @cached_property
-    def memory(self) -> JoinMemory:
-        return JoinMemory(self.folder / "memory", REGISTERED_ALARM_JOIN)
-
-    @cached_property
-    def notifications(self) -> AppendLog:
-        return AppendLog(
+    def open(self) -> None:
+        self.memory = JoinMemory(self.folder / "memory", REGISTERED_ALARM_JOIN)
+        self.notifications = AppendLog(
             self.folder / "notifications",
             "source STRING, seq BIGINT, ts TIMESTAMP_NTZ, name STRING, state STRING, "
             "priority STRING, pointofcontactusername STRING",
@@ -118,13 +113,9 @@ class JoinedNotesStream(BatchwiseJob):
     followed = ("alarm_notes",)
     needs_order = True
 
-    @cached_property
-    def memory(self) -> JoinMemory:
-        return JoinMemory(self.folder / "memory", NOTE_JOIN)
-
-    @cached_property
-    def log(self) -> AppendLog:
-        return AppendLog(self.folder / "joined_notes", "seq BIGINT, name STRING, joined STRING")
+    def open(self) -> None:
+        self.memory = JoinMemory(self.folder / "memory", NOTE_JOIN)
+        self.log = AppendLog(self.folder / "joined_notes", "seq BIGINT, name STRING, joined STRING")
 
     def source(self) -> DataFrame:
         return note_records(self.stream("alarm_notes"))

@@ -1,7 +1,5 @@
 """Continuous jobs that keep a table of the present. Records may arrive in any order, or twice."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +23,9 @@ class StateTableStream(BatchwiseJob):
     holds one row per alarm, and a micro-batch touches only the alarms that it has records for.
     """
 
-    @cached_property
-    def states(self) -> KeyedTable:
+    def open(self) -> None:
         schema = "name STRING, state STRING, last_seq BIGINT"
-        return KeyedTable(self.folder / "states", ["name"], schema)
+        self.states = KeyedTable(self.folder / "states", ["name"], schema)
 
     def source(self) -> DataFrame:
         return (
@@ -50,10 +47,9 @@ class OverrideFlagsStream(BatchwiseJob):
 
     followed = ("overridden_alarms",)
 
-    @cached_property
-    def flags(self) -> KeyedTable:
+    def open(self) -> None:
         schema = ddl({"name": "STRING", **dict.fromkeys(OVERRIDE_FLAGS, "BOOLEAN")})
-        return KeyedTable(self.folder / "flags", ["name"], schema)
+        self.flags = KeyedTable(self.folder / "flags", ["name"], schema)
 
     def source(self) -> DataFrame:
         overrides = slot_records(common_log(self.stream_logs()))
@@ -72,14 +68,10 @@ class StateCountsStream(BatchwiseJob):
     Each alarm that a batch touches leaves the count that it was in and enters the one it is in now.
     """
 
-    @cached_property
-    def memory(self) -> JoinMemory:
-        return JoinMemory(self.folder / "memory", REGISTERED_ALARM_JOIN)
-
-    @cached_property
-    def board(self) -> KeyedTable:
+    def open(self) -> None:
+        self.memory = JoinMemory(self.folder / "memory", REGISTERED_ALARM_JOIN)
         schema = "location STRING, state STRING, alarms BIGINT"
-        return KeyedTable(self.folder / "board", ["location", "state"], schema)
+        self.board = KeyedTable(self.folder / "board", ["location", "state"], schema)
 
     def source(self) -> DataFrame:
         return slot_records(common_log(self.stream_logs(), registration=["location"])).drop("ts")

@@ -6,7 +6,7 @@ live in tables that a late record corrects, and the state store only recognizes
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,21 +34,21 @@ class ActivationRateStream(BatchwiseJob):
 
     followed = ("active_alarms",)
 
-    @cached_property
-    def rates(self) -> KeyedTable:
+    def open(self) -> None:
         schema = "location STRING, window_start TIMESTAMP_NTZ, messages BIGINT"
-        return KeyedTable(self.folder / "rates", ["location", "window_start"], schema)
+        self.rates = KeyedTable(self.folder / "rates", ["location", "window_start"], schema)
+        self._catalogue: DataFrame | None = None
+        self._catalogue_files: set[str] | None = None
 
     def source(self) -> DataFrame:
         messages = switch_records(self.stream("active_alarms")).where("live")
         return without_copies(messages, ["seq"], self.forget_after)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        registered = read_table(self.spark, self.inputs, "registered_alarms")
         amounts = (
             rows.groupBy("name", F.window("ts", self.slide).start.alias("step"))
             .count()
-            .join(current_registrations(registered, "location"), "name", "left")
+            .join(self._locations(), "name", "left")
             .groupBy("location", F.window("step", self.window, self.slide))
             .agg(F.expr("sum(count) AS messages"))
             .selectExpr("location", "window.start AS window_start", "messages")
@@ -58,6 +58,15 @@ class ActivationRateStream(BatchwiseJob):
     def result(self) -> DataFrame:
         return self.rates.read()
 
+    def _locations(self) -> DataFrame:
+        """Each alarm's location, worked out again only when the registration log has new files."""
+        registered = read_table(self.spark, self.inputs, "registered_alarms")
+        files = set(registered.inputFiles())
+        if files != self._catalogue_files:
+            self._catalogue = checkpoint(current_registrations(registered, "location"))
+            self._catalogue_files = files
+        return self._catalogue
+
 
 @dataclass
 class ActivationBurstsStream(BatchwiseJob):
@@ -73,13 +82,12 @@ class ActivationBurstsStream(BatchwiseJob):
 
     followed = ("active_alarms",)
 
-    @cached_property
-    def bursts(self) -> KeyedTable:
-        return KeyedTable(
+    def open(self) -> None:
+        self.bursts = KeyedTable(
             self.folder / "bursts",
             ["name", "burst_start"],
             "name STRING, burst_start TIMESTAMP_NTZ, burst_end TIMESTAMP_NTZ, "
-            "records BIGINT, tombstones BIGINT",
+            "records BIGINT, tombstones BIGINT, last_day DATE",
         )
 
     def source(self) -> DataFrame:
@@ -93,13 +101,17 @@ class ActivationBurstsStream(BatchwiseJob):
                 F.expr(f"min(burst_start) - {gap} AS earliest"),
                 F.expr(f"max(burst_end) + {gap} AS latest"),
             )
-            near = self.bursts.find(reach, batch, "burst_end >= earliest AND burst_start <= latest")
-            self.bursts.upsert(
-                batch, merge_bursts(near, pieces, self.gap_seconds), delete_if="superseded"
-            )
+            # Given as a date, the batch's reach lets the scan skip the table's older files.
+            (first_day,) = reach.selectExpr("date(min(earliest))").first()
+            in_reach = f"""last_day >= DATE '{first_day or date.max}'
+                           AND burst_end >= earliest AND burst_start <= latest"""
+            known = self.bursts.find(reach, batch, in_reach)
+            merged = merge_bursts(known, pieces, self.gap_seconds)
+            dated = merged.selectExpr("*", "date(burst_end) AS last_day")
+            self.bursts.upsert(batch, dated, delete_if="superseded")
 
     def result(self) -> DataFrame:
-        return self.bursts.read().where(F.col("records") >= self.min_records)
+        return self.bursts.read().where(F.col("records") >= self.min_records).drop("last_day")
 
 
 def activation_rate_stream(

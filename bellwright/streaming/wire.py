@@ -53,7 +53,7 @@ class WireStateStream(BatchwiseJob):
 
     followed = ("wire_records",)
 
-    def __post_init__(self) -> None:
+    def open(self) -> None:
         self.memory = JoinMemory(self.folder / "memory", ALARM_JOIN)
         self.log = AppendLog(self.folder / "state_log", "step BIGINT, key BINARY, value BINARY")
         self.quarantine = AppendLog(
