@@ -18,7 +18,7 @@ from bellwright.sources.inputs import Inputs, read_table
 from bellwright.sources.keyed_table import KeyedTable
 from bellwright.streaming.job import BatchwiseJob, without_copies
 from bellwright.streaming.replay import replay
-from bellwright.workspace import cached
+from bellwright.workspace import cached, checkpoint
 
 
 @dataclass
@@ -105,7 +105,7 @@ class ActivationBurstsStream(BatchwiseJob):
             (first_day,) = reach.selectExpr("date(min(earliest))").first()
             in_reach = f"""last_day >= DATE '{first_day or date.max}'
                            AND burst_end >= earliest AND burst_start <= latest"""
-            known = self.bursts.find(reach, batch, in_reach)
+            known = self.bursts.find(reach, batch, in_reach).drop("last_day")
             merged = merge_bursts(known, pieces, self.gap_seconds)
             dated = merged.selectExpr("*", "date(burst_end) AS last_day")
             self.bursts.upsert(batch, dated, delete_if="superseded")

@@ -17,7 +17,7 @@ from bellwright.streaming.archive import ArchiveStream
 from bellwright.streaming.job import stop_between_batches
 from bellwright.streaming.latches import OverdueLatchStream
 from bellwright.streaming.ordered import JoinedNotesStream, StateStream, state_stream
-from bellwright.streaming.traffic import ActivationBurstsStream
+from bellwright.streaming.traffic import ActivationBurstsStream, ActivationRateStream
 from tests.support import START, assert_same_table, bag, run_sql, scripted_logs, write_tables
 
 IN_ORDER = [
@@ -177,3 +177,23 @@ def test_a_stream_refuses_files_without_a_value_column(spark, awkward_site, tmp_
     notes.drop("value").write.parquet(str(tmp_path / "in" / "monday"))
     with pytest.raises(MissingColumnError, match="lacks: value"):
         JoinedNotesStream(spark, {"alarm_notes": str(tmp_path / "in")}, str(tmp_path)).start()
+
+
+def test_rates_follow_an_alarm_that_moves(spark, tmp_path):
+    site = write_tables(tmp_path / "in", **scripted_logs({"pump": "+R:Hall +A"}))
+    job = ActivationRateStream(spark, site, str(tmp_path), window="1 hour", slide="1 hour")
+    job.catch_up()
+    write_tables(site, **scripted_logs({"pump": "+R:Yard +A +A"}, first_seq=5))
+    job.catch_up()
+    assert bag(job.result()) == Counter([("Hall", START, 1), ("Yard", START, 2)])
+
+
+def test_only_jobs_that_take_any_order_accept_a_size_limit(spark, tmp_path):
+    for seq, step in enumerate(["+A", "-A", "+A"]):
+        site = write_tables(tmp_path / "in", **scripted_logs({"pump": step}, first_seq=seq))
+    job = ActivationBurstsStream(spark, site, str(tmp_path), max_batch_bytes=1, min_records=1)
+    job.catch_up()
+    assert job.bursts.last_batch() == 2
+    assert job.result().first().records == 3
+    with pytest.raises(ValueError, match="reorder"):
+        StateStream(spark, site, str(tmp_path / "other"), max_batch_bytes=1).start()
