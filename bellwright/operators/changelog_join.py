@@ -64,17 +64,21 @@ class ChangelogJoin:
         ]
         return records.groupBy("name", *by).agg(*self.last_values(), *positions)
 
-    def advance(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
-        """Merge two summaries, for the keys in ``fresh``. The higher ``seq`` wins each cell.
+    def merge(self, one: DataFrame, other: DataFrame) -> DataFrame:
+        """The summary of the records behind two summaries. Missing columns count as empty cells."""
+        both = one.unionByName(other, allowMissingColumns=True)
+        return both.groupBy("name").agg(
+            *(F.expr(f"max_by({cell}_now, {cell}_seq) AS {cell}_now") for cell in self.cells),
+            *(F.expr(f"max({cell}_seq) AS {cell}_seq") for cell in self.cells),
+        )
 
-        The earlier summary stays available as ``<cell>_before`` and ``<cell>_before_seq``.
-        """
+    def advance(self, earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Like `merge`, but only for the keys in ``fresh``, and with the values ``before`` it."""
         columns = []
         for cell in self.cells:
             is_newer = f"new.{cell}_seq > old.{cell}_seq OR old.{cell}_seq IS NULL"
             columns += [
                 f"old.{cell}_now AS {cell}_before",
-                f"old.{cell}_seq AS {cell}_before_seq",
                 f"if({is_newer}, new.{cell}_now, old.{cell}_now) AS {cell}_now",
                 f"if({is_newer}, new.{cell}_seq, old.{cell}_seq) AS {cell}_seq",
             ]
@@ -91,18 +95,12 @@ class ChangelogJoin:
         """One row per applied record, with every cell before and after it.
 
         Copies and deletes of an absent row are not applied. ``setting_before`` is what the record
-        replaces. To continue an earlier replay, pass as ``start`` what `advance` returns for these
-        records; those that the earlier summary already covers are then ignored.
+        replaces. The replay can continue from a summary, ``start``, and then ignores the records
+        that the summary already covers.
         """
         timeline = Timeline.of(records, ["name"], order)
         if start is not None:
-            earlier = start.selectExpr(
-                "name",
-                *(f"{cell}_before AS {cell}_start" for cell in self.cells),
-                *(f"{side}_before_seq" for side in self.sides),
-            )
-            is_stale = f"seq <= {self._own('before_seq')}"
-            timeline = timeline.lookup(earlier).where(f"({is_stale}) IS NOT TRUE")
+            timeline = timeline.lookup(start).where(f"(seq <= {self._own('seq')}) IS NOT TRUE")
         by = "seq" if order == ARRIVAL_ORDER else None
         timeline = timeline.running_distinct(
             **{f"{cell}_before": last_before(value, by) for cell, value in self.cells.items()}
@@ -110,7 +108,7 @@ class ChangelogJoin:
         if start is not None:
             timeline = timeline.with_columns(
                 **{
-                    f"{cell}_before": F.expr(f"coalesce({cell}_before, {cell}_start)")
+                    f"{cell}_before": F.expr(f"coalesce({cell}_before, {cell}_now)")
                     for cell in self.cells
                 }
             )

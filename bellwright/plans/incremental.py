@@ -8,7 +8,6 @@ from bellwright.functions.times import week_of
 from bellwright.operators.alarm_log import common_log, slot_records
 from bellwright.operators.alarm_state import ALARM_JOIN, state_changes
 from bellwright.sources.inputs import Inputs, read_logs
-from bellwright.sources.join_memory import JoinMemory
 from bellwright.sources.keyed_table import KeyedTable
 from bellwright.sources.outputs import AppendLog, Output
 from bellwright.workspace import stage
@@ -23,7 +22,7 @@ class StateTable:
     """
 
     def __init__(self, folder: Folder):
-        self.memory = JoinMemory(folder / "memory", ALARM_JOIN)
+        self.folder = folder
         self.states = KeyedTable(folder / "states", ["name"], "name STRING, state STRING")
         self.changes = AppendLog(
             folder / "changes", "name STRING, change STRING, old_state STRING, new_state STRING"
@@ -33,7 +32,9 @@ class StateTable:
         """Merge one batch, given as the `ALARM_JOIN` summary of its records, unless it is in."""
         if self.states.has_batch(batch):
             return
-        changes = state_changes(self.memory.advance(batch, summary))
+        memory = KeyedTable(self.folder / "memory", ["name"], summary.schema)
+        earlier = memory.find(summary.select("name"), before=batch)
+        changes = state_changes(memory.upsert(batch, ALARM_JOIN.advance(earlier, summary)))
         self.changes.append(batch, changes)
         states = changes.selectExpr("name", "new_state AS state")
         self.states.upsert(batch, states, delete_if="state IS NULL")

@@ -2,8 +2,6 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -12,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bellwright.folders import Folder
 from bellwright.model import LOG_TABLES
+from bellwright.session import changed_settings
 from bellwright.sources.inputs import Inputs, stream_table
 from bellwright.workspace import cached, is_single_machine
 
@@ -26,6 +25,7 @@ _STREAM_DEFAULTS = {
     # Lets a small batch that is cached shrink to few tasks and files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _starting = threading.Lock()
 
 
@@ -76,7 +76,7 @@ class StreamJob(ABC):
         restart.create()
         started.create()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _starting, _stream_defaults(self.spark):
+        with _starting, changed_settings(self.spark, _stream_defaults(self.spark)):
             return self.writer().trigger(**trigger).start(checkpointLocation=restart.path)
 
     def catch_up(self) -> None:
@@ -99,6 +99,9 @@ class BatchwiseJob(StreamJob):
     number only once, so the effect is exactly once.
     """
 
+    # A batch in which no row meets this condition is not processed.
+    is_news: ClassVar[str] = "true"
+
     @abstractmethod
     def source(self) -> DataFrame:
         """The stream whose micro-batches are processed."""
@@ -112,10 +115,13 @@ class BatchwiseJob(StreamJob):
 
     def _process_cached(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            # The state store commits only if the batch is computed, and a store that already has
-            # a replayed batch would not ask for its rows.
-            rows.count()
-            self.process(rows, batch)
+            # Counting computes the whole batch, without which the state store would not commit. A
+            # store that already has a replayed batch does not ask for its rows.
+            if not rows.where(self.is_news).count():
+                return
+            # Spark turns adaptive execution off for stateful streams, but the rest is batch work.
+            with changed_settings(rows.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
+                self.process(rows, batch)
 
 
 def stop_between_batches(query: StreamingQuery) -> None:
@@ -143,18 +149,10 @@ def without_copies(stream: DataFrame, identity: list[str], forget_after: str | N
     return arrivals.dropDuplicatesWithinWatermark(identity).drop("_arrived")
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open; a query copies them as it starts."""
-    settings = dict(_STREAM_DEFAULTS)
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Values for the settings that the session leaves open; a query copies them as it starts."""
+    defaults = dict(_STREAM_DEFAULTS)
     if is_single_machine(spark):
         # Each partition opens a state store of its own, and they are never coalesced.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -2,9 +2,6 @@
 
 They expect the logs to be delivered together in ``seq`` order. Records that come again are
 ignored. If one log does lag, its records apply when they arrive, and the final states are right.
-
-Each micro-batch is replayed by the batch operators on top of a stored memory. Grouped state in
-Python would gather all of a chattering alarm's records in one task.
 """
 
 from dataclasses import dataclass
@@ -25,16 +22,15 @@ from bellwright.operators.alarm_state import ALARM_JOIN, REGISTERED_ALARM_JOIN,
 from bellwright.operators.notes import NOTE_JOIN, joined_notes, note_records
 from bellwright.operators.state_log import STATE_LOG_SCHEMA, flat_states, state_records
 from bellwright.sources.inputs import Inputs, read_logs
-from bellwright.sources.join_memory import JoinMemory
 from bellwright.sources.outputs import AppendLog, run_together
-from bellwright.streaming.job import BatchwiseJob
+from bellwright.streaming.remembering import RememberingJob
 from bellwright.streaming.replay import replay
 
 _SNAPSHOT_BATCH = -1
 
 
 @dataclass
-class StateStream(BatchwiseJob):
+class StateStream(RememberingJob):
     """Append one record per applied change to ``state_log``; unusable ones go to ``quarantine``.
 
     With ``strict``, an unknown override type stops the job before its batch has any effect.
@@ -42,57 +38,57 @@ class StateStream(BatchwiseJob):
 
     strict: bool = False
 
+    join = ALARM_JOIN
     needs_order = True
 
     def open(self) -> None:
-        self.memory = JoinMemory(self.folder / "memory", ALARM_JOIN)
         self.log = AppendLog(self.folder / "state_log", STATE_LOG_SCHEMA)
         self.quarantine = AppendLog(self.folder / "quarantine", QUARANTINE_SCHEMA)
 
     def load_snapshot(self, records: DataFrame) -> None:
         """Before the first start, take in old records in slot form without publishing them."""
-        self.memory.advance(_SNAPSHOT_BATCH, ALARM_JOIN.summarize(records))
+        self.remember(records, _SNAPSHOT_BATCH)
 
-    def source(self) -> DataFrame:
+    def arrivals(self) -> DataFrame:
         return common_log(self.stream_logs(), for_quarantine=True)
 
-    def process(self, rows: DataFrame, batch: int) -> None:
+    def records(self, arrivals: DataFrame) -> DataFrame:
+        return slot_records(arrivals)
+
+    def answer(self, arrivals: DataFrame, earlier: DataFrame, batch: int) -> None:
         if self.strict:
-            require_known_types(rows)
+            require_known_types(arrivals)
+        records = self.records(arrivals)
         run_together(
             self.spark,
-            lambda: self._publish(slot_records(rows), batch),
-            lambda: self.quarantine.append_any(batch, rejected_records(rows)),
+            lambda: self.log.append(batch, state_records(evaluations(records, start=earlier))),
+            lambda: self.quarantine.append_any(batch, rejected_records(arrivals)),
+            lambda: self.remember(records, batch),
         )
 
     def result(self) -> DataFrame:
         return flat_states(self.log.read())
 
-    def _publish(self, records: DataFrame, batch: int) -> None:
-        start = self.memory.advance(batch, ALARM_JOIN.summarize(records))
-        self.log.append(batch, state_records(evaluations(records, start=start)))
-
 
-class AnnunciationStream(BatchwiseJob):
+class AnnunciationStream(RememberingJob):
     """Append to ``notifications`` whenever an alarm starts to need an operator."""
 
+    join = REGISTERED_ALARM_JOIN
     needs_order = True
 
     def open(self) -> None:
-        self.memory = JoinMemory(self.folder / "memory", REGISTERED_ALARM_JOIN)
         self.notifications = AppendLog(
             self.folder / "notifications",
             "source STRING, seq BIGINT, ts TIMESTAMP_NTZ, name STRING, state STRING, "
             "priority STRING, pointofcontactusername STRING",
         )
 
-    def source(self) -> DataFrame:
+    def arrivals(self) -> DataFrame:
         address = ["priority", "pointofcontactusername"]
         return slot_records(common_log(self.stream_logs(), registration=address))
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        start = self.memory.advance(batch, REGISTERED_ALARM_JOIN.summarize(rows))
-        addressed = calls(evaluations(rows, REGISTERED_ALARM_JOIN, start=start)).select(
+    def answer(self, arrivals: DataFrame, earlier: DataFrame, batch: int) -> None:
+        addressed = calls(evaluations(arrivals, self.join, start=earlier)).select(
             slot_source(),
             "seq",
             "ts",
@@ -102,28 +98,29 @@ class AnnunciationStream(BatchwiseJob):
             "registration_now.pointofcontactusername",
         )
         self.notifications.append(batch, addressed)
+        self.remember(arrivals, batch)
 
     def result(self) -> DataFrame:
         return self.notifications.read().drop("batch")
 
 
-class JoinedNotesStream(BatchwiseJob):
+class JoinedNotesStream(RememberingJob):
     """Append an alarm's concatenated notes to ``joined_notes`` after each change to any of them."""
 
     followed = ("alarm_notes",)
+    join = NOTE_JOIN
     needs_order = True
 
     def open(self) -> None:
-        self.memory = JoinMemory(self.folder / "memory", NOTE_JOIN)
         self.log = AppendLog(self.folder / "joined_notes", "seq BIGINT, name STRING, joined STRING")
 
-    def source(self) -> DataFrame:
+    def arrivals(self) -> DataFrame:
         return note_records(self.stream("alarm_notes"))
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        start = self.memory.advance(batch, NOTE_JOIN.summarize(rows))
-        changes = NOTE_JOIN.replay(rows, order=["seq"], start=start).rows
+    def answer(self, arrivals: DataFrame, earlier: DataFrame, batch: int) -> None:
+        changes = self.join.replay(arrivals, order=["seq"], start=earlier).rows
         self.log.append(batch, changes.select("seq", "name", joined_notes()))
+        self.remember(arrivals, batch)
 
     def result(self) -> DataFrame:
         return self.log.read().drop("batch")

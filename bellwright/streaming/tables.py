@@ -10,9 +10,9 @@ from bellwright.operators.alarm_state import ALARM_JOIN, REGISTERED_ALARM_JOIN
 from bellwright.operators.criteria_tables import override_flags
 from bellwright.schemas import ddl
 from bellwright.sources.inputs import Inputs
-from bellwright.sources.join_memory import JoinMemory
 from bellwright.sources.keyed_table import KeyedTable
 from bellwright.streaming.job import BatchwiseJob
+from bellwright.streaming.remembering import RememberingJob
 from bellwright.streaming.replay import replay
 
 
@@ -62,22 +62,23 @@ class OverrideFlagsStream(BatchwiseJob):
         return self.flags.read()
 
 
-class StateCountsStream(BatchwiseJob):
+class StateCountsStream(RememberingJob):
     """Keep ``board``, the number of alarms per location and state.
 
     Each alarm that a batch touches leaves the count that it was in and enters the one it is in now.
     """
 
+    join = REGISTERED_ALARM_JOIN
+
     def open(self) -> None:
-        self.memory = JoinMemory(self.folder / "memory", REGISTERED_ALARM_JOIN)
         schema = "location STRING, state STRING, alarms BIGINT"
         self.board = KeyedTable(self.folder / "board", ["location", "state"], schema)
 
-    def source(self) -> DataFrame:
+    def arrivals(self) -> DataFrame:
         return slot_records(common_log(self.stream_logs(), registration=["location"])).drop("ts")
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        alarms = self.memory.advance(batch, REGISTERED_ALARM_JOIN.summarize(rows))
+    def answer(self, arrivals: DataFrame, earlier: DataFrame, batch: int) -> None:
+        alarms = self.join.advance(earlier, self.remember(arrivals, batch))
         moves = [
             F.struct(
                 F.col(f"registration_{moment}.location"),

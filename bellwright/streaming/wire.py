@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellwright.functions.avro import Registry
 from bellwright.operators.alarm_state import (
     ALARM_JOIN,
     interleave,
@@ -26,24 +27,23 @@ from bellwright.operators.state_log import state_value
 from bellwright.schemas import TABLES, ddl
 from bellwright.sources import kafka
 from bellwright.sources.inputs import Inputs, read_table
-from bellwright.sources.join_memory import JoinMemory
 from bellwright.sources.outputs import AppendLog
 from bellwright.sources.registry import load_registry
-from bellwright.streaming.job import BatchwiseJob
+from bellwright.streaming.remembering import RememberingJob
 from bellwright.streaming.replay import replay
 from bellwright.workspace import cached
 
 
 @dataclass
-class WireStateStream(BatchwiseJob):
+class WireStateStream(RememberingJob):
     """Append a binary record to ``state_log`` for each alarm whose state a micro-batch changes.
 
     Records may arrive in any order; within a key the highest offset wins. With ``every_record``,
     each applied record is answered instead, and ``step`` orders an alarm's answers in a batch.
 
-    Undecodable records go to ``quarantine``, or stop a ``strict`` job. The schemas are read anew
-    for every batch, so that a new version needs no restart. With ``kafka_servers``, the input comes
-    from the broker, and the output is sent there as well.
+    Undecodable records go to ``quarantine``, or stop a ``strict`` job. New value schemas are picked
+    up with the next batch; a new key schema stops the job, which then only needs a restart. With
+    ``kafka_servers``, the input comes from the broker, and the output is sent there as well.
     """
 
     strict: bool = False
@@ -52,34 +52,43 @@ class WireStateStream(BatchwiseJob):
     kafka_servers: str | None = None
 
     followed = ("wire_records",)
+    join = ALARM_JOIN
 
     def open(self) -> None:
-        self.memory = JoinMemory(self.folder / "memory", ALARM_JOIN)
         self.log = AppendLog(self.folder / "state_log", "step BIGINT, key BINARY, value BINARY")
         self.quarantine = AppendLog(
             self.folder / "quarantine",
             f"{ddl(TABLES['wire_records'])}, reason STRING, name STRING, override_type STRING",
         )
 
-    def source(self) -> DataFrame:
+    def arrivals(self) -> DataFrame:
         if self.kafka_servers:
             return kafka.stream_topics(self.spark, self.kafka_servers)
         return self.stream("wire_records")
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        registry = load_registry(read_table(self.spark, self.inputs, "wire_schemas"))
-        with cached(decode_wire(rows, registry, STATE_PAYLOAD)) as decoded:
+    def records(self, arrivals: DataFrame) -> DataFrame:
+        """Only the keys are decoded within the stream, to ask for their alarms' state."""
+        self._registry_at_start = self._load_registry()
+        keys = arrivals.withColumn("value_bytes", F.lit(None).cast("binary"))
+        return wire_slot_records(decode_wire(keys, self._registry_at_start, STATE_PAYLOAD))
+
+    def answer(self, arrivals: DataFrame, earlier: DataFrame, batch: int) -> None:
+        registry = self._load_registry()
+        for schema_id, (subject, _) in registry.items():
+            if subject.endswith("-key") and schema_id not in self._registry_at_start:
+                raise RuntimeError(f"restart the job to take in the new key schema {schema_id}")
+        with cached(decode_wire(arrivals, registry, STATE_PAYLOAD)) as decoded:
             if self.strict:
                 require_decodable(decoded)
             self.quarantine.append_any(batch, undecodable(decoded).distinct())
             records = wire_slot_records(decoded)
-            alarms = self.memory.advance(batch, ALARM_JOIN.summarize(records))
+            fresh = self.remember(records, batch)
             if self.every_record:
                 with cached(interleave(records)) as timed:
-                    self._publish(interleaved_evaluations(timed, start=alarms), batch)
+                    self._publish(interleaved_evaluations(timed, start=earlier), batch)
             else:
-                changes = state_changes(alarms).selectExpr("*", "new_state AS state", "1L AS step")
-                self._publish(changes, batch)
+                changes = state_changes(self.join.advance(earlier, fresh))
+                self._publish(changes.selectExpr("*", "new_state AS state", "1L AS step"), batch)
 
     def result(self) -> DataFrame:
         """What a consumer of the log ends up with."""
@@ -87,6 +96,9 @@ class WireStateStream(BatchwiseJob):
         decoded = decode_states(last.withColumn("value_hex", F.hex("value")), self.state_schema_id)
         return decoded.selectExpr("name", "value.type AS state", "value_hex")
 
+    def _load_registry(self) -> Registry:
+        return load_registry(read_table(self.spark, self.inputs, "wire_schemas"))
+
     def _publish(self, states: DataFrame, batch: int) -> None:
         records = states.select("step", "name", state_value())
         self.log.append(batch, encode_states(records, self.state_schema_id))

@@ -6,9 +6,8 @@ import pytest
 
 from bellwright.cli import JOBS
 from bellwright.operators.hot_keys import SEGMENT_ROWS_SETTING
-from bellwright.session import build_session
+from bellwright.session import build_session, changed_settings
 from tests.awkward_site import write_awkward_site
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -48,7 +47,7 @@ def awkward_site(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_segments(spark):
     """Make the busier keys of even a tiny log count as hot."""
-    with settings(spark, {SEGMENT_ROWS_SETTING: "5"}):
+    with changed_settings(spark, {SEGMENT_ROWS_SETTING: "5"}):
         yield
 
 
@@ -61,7 +60,7 @@ def start_jobs(spark, request):
 
     def run(job: str, site: str, job_settings: dict[str, str]):
         session = spark.newSession()
-        with settings(session, job_settings):
+        with changed_settings(session, job_settings):
             return JOBS[job](session, site).toArrow()
 
     def start(test, site: str, job_settings: dict[str, str] | None = None):

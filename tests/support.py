@@ -1,7 +1,6 @@
 """Writing small input tables, and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -64,7 +63,10 @@ def write_tables(folder, **tables: list[dict]) -> str:
         target = Path(folder, f"{table}.parquet")
         target.mkdir(parents=True, exist_ok=True)
         file = target / f"part-{len(list(target.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[table])), file)
+        # A running stream must not see the file until it is complete.
+        draft = file.with_name(f"_{file.name}")
+        pq.write_table(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[table])), draft)
+        draft.rename(file)
     return str(folder)
 
 
@@ -121,18 +123,3 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     )
     for name in set(actual.column_names) - set(exact):
         assert actual[name].to_pylist() == pytest.approx(expected[name].to_pylist(), rel=1e-9)
-
-
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

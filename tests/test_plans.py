@@ -10,9 +10,9 @@ from bellwright.cli import JOBS
 from bellwright.operators import chains
 from bellwright.operators.alarm_log import common_log, slot_records
 from bellwright.operators.alarm_state import current_states, evaluations, state_periods
+from bellwright.session import changed_settings
 from bellwright.sources.inputs import read_logs
 from bellwright.workspace import stage
-from tests.support import settings
 
 
 def plan_of(rows, mode: str = "simple") -> str:
@@ -80,7 +80,7 @@ def test_a_parent_with_many_children_is_split_when_it_cannot_be_broadcast(spark)
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
-    with settings(spark, as_if_large):
+    with changed_settings(spark, as_if_large):
         hops = chains._look_ahead(stage(links))
         hops.toArrow()
         assert plan_of(hops).count("skew=true") == 3

@@ -11,10 +11,11 @@ from pyspark.errors import PySparkException
 
 from bellwright import workspace
 from bellwright.folders import Folder
+from bellwright.session import changed_settings
 from bellwright.sources import keyed_table
 from bellwright.sources.keyed_table import KeyedTable
 from bellwright.sources.outputs import AppendLog, Output
-from tests.support import bag, settings
+from tests.support import bag
 
 
 def rows_of(spark, values: dict):
@@ -82,8 +83,8 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
 
 def test_working_space_follows_the_setting_and_can_be_given_back(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "_staged", [])
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with changed_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             file = Path(urlparse(workspace.stage(spark.range(3)).inputFiles()[0]).path)
     assert file.is_relative_to(tmp_path) and file.exists()
     workspace.remove_staged()

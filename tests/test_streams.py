@@ -75,10 +75,15 @@ def test_a_running_stream_answers_each_delivery(spark, tmp_path):
         assert job.result().count() == 2
         write_tables(site, **scripted_logs({"pump": "+Latched +Snoozed"}, first_seq=10))
         query.processAllAvailable()
+        write_tables(site, **scripted_logs({"pump": "-A"}, first_seq=20))
+        query.processAllAvailable()
     finally:
         stop_between_batches(query)
+    assert len(list((tmp_path / "out" / "handover").iterdir())) <= 1
+    write_tables(site, **scripted_logs({"pump": "-R -Latched"}, first_seq=30))
+    job.catch_up()
     states = [row.state for row in job.result().orderBy("seq").collect()]
-    assert states == ["Normal", "Active", "Latched"]
+    assert states == ["Normal", "Active", "Latched", "NormalLatched", "NormalLatched", "Normal"]
     assert bag(job.quarantine.read().select("seq", "reason")) == Counter(
         [(3, "null_name"), (11, "unknown_type")]
     )
@@ -86,6 +91,37 @@ def test_a_running_stream_answers_each_delivery(spark, tmp_path):
         StateStream(spark, site, job.output).start()
 
 
+def test_a_crash_before_the_handover_loses_no_state(spark, tmp_path, monkeypatch):
+    def outage(*_):
+        raise OSError("made-up outage")
+
+    site = write_tables(tmp_path / "in", **scripted_logs({"pump": "+Latched"}))
+    job = StateStream(spark, site, str(tmp_path / "out"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+        patch.setattr(StateStream, "remember", outage)
+        job.catch_up()
+    write_tables(site, **scripted_logs({"pump": "+A"}, first_seq=2))
+    job.catch_up()
+    assert bag(job.log.read().select("batch", "value.type")) == Counter(
+        [(0, "NormalLatched"), (1, "Latched")]
+    )
+
+
+def test_a_batch_is_told_only_of_the_keys_in_play(spark, tmp_path, monkeypatch):
+    told, answer = [], StateStream.answer
+
+    def listening(job, arrivals, earlier, batch):
+        told.append({row.name for row in earlier.collect()})
+        answer(job, arrivals, earlier, batch)
+
+    monkeypatch.setattr(StateStream, "answer", listening)
+    for number, names in enumerate(["abcdef", "a", "b"]):
+        logs = scripted_logs(dict.fromkeys(names, "+A"), first_seq=10 * number)
+        site = write_tables(tmp_path / "in", **logs)
+        StateStream(spark, site, str(tmp_path / "out")).catch_up()
+    assert told[-1] == {"a", "b"}
+
+
 def test_a_strict_stream_stops_before_publishing(spark, tmp_path):
     site = write_tables(tmp_path / "in", **scripted_logs({"pump": "+R +Snoozed"}))
     with pytest.raises(StreamingQueryException, match="Snoozed"):

@@ -15,7 +15,8 @@ from bellwright.operators.timeline import (
     running_sum,
     spread_lookup,
 )
-from tests.support import bag, settings
+from bellwright.session import changed_settings
+from tests.support import bag
 
 SO_FAR = "OVER (PARTITION BY k ORDER BY major, minor)"
 BEFORE = f"{SO_FAR[:-1]} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -35,7 +36,7 @@ def rows(spark):
 
 @pytest.mark.parametrize("segment_rows", [1, 40, 100_000])
 def test_running_values_equal_plain_windows(spark, rows, segment_rows):
-    with settings(spark, {SEGMENT_ROWS_SETTING: str(segment_rows)}):
+    with changed_settings(spark, {SEGMENT_ROWS_SETTING: str(segment_rows)}):
         timeline = Timeline.of(rows.union(rows.where("n > 30")), ["k"], ["major", "minor"])
     assert (timeline.cuts is None) == (segment_rows == 100_000)
     actual = (

@@ -209,6 +209,21 @@ def test_stream_publishes_changes_and_quarantines_damage(spark, tmp_path):
     assert bag(quarantined) == Counter([(7, b"", "bad_value")])
 
 
+def test_a_new_key_schema_asks_for_a_restart_and_loses_nothing(spark, tmp_path):
+    older = {key: entry for key, entry in REGISTRY.items() if key != "F0000003"}
+    site = write_tables(tmp_path / "in", wire_schemas=registry_rows(older), wire_records=[])
+    job = WireStateStream(spark, site, str(tmp_path / "out"))
+    query = job.start()
+    key = frame("F0000003", {"name": "pump", "type": "Latched"})
+    latch = {**wire_record(1, frame("00000004", {"msg": None}), key), "source": "overridden"}
+    newer = registry_rows({"F0000003": REGISTRY["F0000003"]})
+    write_tables(site, wire_schemas=newer, wire_records=[latch])
+    with pytest.raises(StreamingQueryException, match="new key schema F0000003"):
+        query.awaitTermination(300)
+    job.catch_up()
+    assert job.result().first().state == "NormalLatched"
+
+
 def test_strict_stream_stops_on_damage(spark, awkward_site):
     with pytest.raises(StreamingQueryException, match="undecodable record"):
         wire_state_stream(spark, awkward_site, strict=True)
