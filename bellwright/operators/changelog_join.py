@@ -106,6 +106,7 @@ class ChangelogJoin:
             **{f"{cell}_before": last_before(value, by) for cell, value in self.cells.items()}
         )
         if start is not None:
+            # Until a record writes to a cell, it has the value that the summary brought along.
             timeline = timeline.with_columns(
                 **{
                     f"{cell}_before": F.expr(f"coalesce({cell}_before, {cell}_now)")

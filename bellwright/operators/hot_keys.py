@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from bellwright.functions.barrier import computed_once
@@ -20,8 +20,9 @@ SEGMENT = "_segment"
 SEGMENT_ROWS_SETTING = "spark.bellwright.segmentRows"
 DEFAULT_SEGMENT_ROWS = 50_000
 
-# Beyond this many cuts the segments grow instead, which bounds the broadcast at any data size.
+# Beyond these limits the segments grow instead, which bounds the broadcast at any data size.
 MAX_CUTS = 100_000
+MAX_CUT_BYTES = 32 * 1024 * 1024
 
 # Sampled positions, or marks, per segment. More of them make the segments more even.
 _MARKS_PER_SEGMENT = 16
@@ -79,25 +80,33 @@ def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cuts
     )
     stride = min(_MARKS_PER_SEGMENT, least_rows)
     with cached(positions.sample(stride / least_rows, seed=1)) as marks:
-        sizes = marks.groupBy("_hash").count()
-        total, largest = sizes.selectExpr("sum(count)", "max(count)").fillna(0).first()
-        thinning = max(1.0, 2 * total / (stride * MAX_CUTS))
+        total, largest, widest = _measure(marks)
+        max_cuts = max(1, min(MAX_CUTS, MAX_CUT_BYTES // (widest + 1)))
+        thinning = max(1.0, 2 * total / (stride * max_cuts))
         hot = max(2 * stride * thinning, total / (2 * partitions))
         if largest < hot:
             return None
-        table = _cut_table(marks.sample(1 / thinning, seed=2), stride, hot / thinning / 2)
+        table = _cut_table(marks.sample(1 / thinning, seed=2), stride, hot / thinning / 2, max_cuts)
         most_per_key = math.ceil(2 * largest / (stride * thinning))
         return Cuts(checkpoint(table), tuple(key), tuple(order), most_per_key)
 
 
-def _cut_table(marks: DataFrame, stride: int, min_marks: float) -> DataFrame:
+def _measure(marks: DataFrame) -> Row:
+    """The number of marks, in all and of the largest key, and the bytes of the widest one."""
+    per_key = marks.groupBy("_hash").agg(
+        F.expr("count(*) AS marks"), F.expr("max(octet_length(string(position))) AS width")
+    )
+    return per_key.selectExpr("sum(marks)", "max(marks)", "max(width)").fillna(0).first()
+
+
+def _cut_table(marks: DataFrame, stride: int, min_marks: float, max_cuts: int) -> DataFrame:
     """Cut at every ``stride``-th mark of the keys that have enough. There are few marks in all."""
     of_key = Window.partitionBy("_hash")
     return (
         marks.withColumn("mark", F.row_number().over(of_key.orderBy("position")))
         .withColumn("marks", F.count("*").over(of_key))
         .where(f"marks >= {min_marks} AND mark % {stride} = 0")
-        .limit(MAX_CUTS)
+        .limit(max_cuts)
         .groupBy("_hash")
         .agg(F.sort_array(F.collect_set("position")).alias("_cuts"))
     )

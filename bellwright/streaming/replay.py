@@ -4,17 +4,20 @@ A file stream takes files by age, while the ordered jobs need records by ``seq``
 replay hands the records over in ranges of ``seq``, and starts the job anew for each range.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellwright.folders import Folder, WrittenFolder
+from bellwright.schemas import TABLES
 from bellwright.sources.inputs import Inputs, read_table, with_paths
 from bellwright.sources.outputs import Output, run_together
 from bellwright.streaming.job import StreamJob
 
+_BEFORE_ALL_POSITIONS = -(2**63)
+
 
 def replay(
     job_class: type[StreamJob],
@@ -28,8 +31,8 @@ def replay(
 ) -> DataFrame:
     """Deliver the ``wanted`` records to ``<output>/inbox`` in parts, and return the job's result.
 
-    ``prepare`` is given the job before it first runs. An interrupted replay resumes when it is
-    called again.
+    ``prepare`` is given the job before it first runs. Called again with the same output, a replay
+    goes on after the last position that it delivered.
     """
     folder = Output(spark, output).folder
     inbox = {table: folder / "inbox" / table for table in job_class.followed}
@@ -39,29 +42,33 @@ def replay(
     if prepare and not (folder / "inbox").exists():
         prepare(new_job())
 
-    for number, condition in enumerate(_ranges(list(stored.values()), deliveries)):
-        name = f"delivery-{number}"
-        writes = [
-            partial(inbox[table].commit, name, stored[table].where(condition))
-            for table in inbox
-            if not (inbox[table] / name).exists()
-        ]
+    position = "seq" if "seq" in TABLES[job_class.followed[0]] else "log_offset"
+    for end in _range_ends(stored.values(), position, deliveries):
+        writes = [partial(_deliver, stored[table], inbox[table], position, end) for table in inbox]
         copies = run_together(spark, *writes)
         new_job().catch_up()
         # The copy has served. An empty folder stays as the sign that it was delivered.
-        for copy in copies:
+        for copy in filter(None, copies):
             copy.remove()
             copy.create()
     return new_job().result()
 
 
-def _ranges(logs: list[DataFrame], count: int) -> list[str]:
-    """Conditions that divide the logs' positions into ``count`` ranges of equal width."""
-    position = "seq" if "seq" in logs[0].columns else "log_offset"
+def _range_ends(logs: Iterable[DataFrame], position: str, count: int) -> list[int]:
+    """The last positions of ``count`` equally wide ranges that cover the logs."""
+    if count < 1:
+        raise ValueError("a replay needs at least one delivery")
     positions = reduce(DataFrame.union, (log.select(position) for log in logs))
     least, greatest = positions.select(F.min(position), F.max(position)).first()
     if least is None:
-        return ["true"]
-    width = greatest - least + 1
-    bounds = [least + width * part // count for part in range(count + 1)]
-    return [f"{position} BETWEEN {low} AND {high - 1}" for low, high in pairwise(bounds)]
+        return [_BEFORE_ALL_POSITIONS]
+    return [least + (greatest - least) * part // count for part in range(1, count + 1)]
+
+
+def _deliver(log: DataFrame, inbox: Folder, position: str, end: int) -> WrittenFolder | None:
+    """Copy the records up to ``end`` that the inbox has not had yet."""
+    if delivered := [int(name.removeprefix("up_to_")) for name in inbox.names("up_to_")]:
+        if max(delivered) >= end:
+            return None
+        log = log.where(F.col(position) > max(delivered))
+    return inbox.commit(f"up_to_{end}", log.where(F.col(position) <= end))

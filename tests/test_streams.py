@@ -198,14 +198,16 @@ def test_copies_are_still_caught_when_the_memory_is_bounded(spark, tmp_path):
     assert bag(job.result().select("records", "tombstones")) == Counter([(2, 1)])
 
 
-def test_a_finished_replay_keeps_no_copy_and_can_be_repeated_and_listed(spark, tmp_path):
+def test_a_finished_replay_keeps_no_copy_and_can_be_continued_and_listed(spark, tmp_path):
     logs = scripted_logs({"one": "+R +Disabled", "two": "+R", "three": "+R -R"})
     site, output = write_tables(tmp_path / "in", **logs), tmp_path / "out"
     first = bag(state_stream(spark, site, str(output), deliveries=3))
     assert not list((output / "inbox").rglob("*.parquet"))
-    assert bag(state_stream(spark, site, str(output), deliveries=3)) == first
+    write_tables(site, **scripted_logs({"two": "+A"}, first_seq=9))
+    added = ("active", 9, START + timedelta(seconds=9), "two", "Active")
+    assert bag(state_stream(spark, site, str(output))) == first + Counter([added])
     listing = list_states(spark, {"published_states": str(output / "state_log")})
-    assert dict(listing.drop("line").collect()) == {"one": "NormalDisabled", "two": "Normal"}
+    assert dict(listing.drop("line").collect()) == {"one": "NormalDisabled", "two": "Active"}
 
 
 def test_a_stream_refuses_files_without_a_value_column(spark, awkward_site, tmp_path):

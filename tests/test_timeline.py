@@ -70,8 +70,9 @@ def test_only_hot_keys_are_cut_and_into_even_pieces(spark):
     assert max(row["count"] for row in sizes) < 2.5 * hot_keys.DEFAULT_SEGMENT_ROWS
 
 
-def test_the_broadcast_cuts_are_bounded(rows, tiny_segments, monkeypatch):
-    monkeypatch.setattr(hot_keys, "MAX_CUTS", 20)
+@pytest.mark.parametrize("limit, value", [("MAX_CUTS", 20), ("MAX_CUT_BYTES", 400)])
+def test_the_broadcast_cuts_are_bounded(rows, tiny_segments, monkeypatch, limit, value):
+    monkeypatch.setattr(hot_keys, limit, value)
     cuts = Timeline.of(rows, ["k"], ["minor"]).cuts
     assert 0 < cuts.table.select(F.sum(F.size("_cuts"))).first()[0] <= 20
 
