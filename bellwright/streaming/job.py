@@ -24,6 +24,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Lets a small batch that is cached shrink to few tasks and files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # With a class loader of its own, each start would compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _starting = threading.Lock()
