@@ -4,21 +4,24 @@ By itself ``from_json`` ignores whatever follows the first value and turns numbe
 Either would let a damaged record pass for a good one.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def parsed(text: str, fields: list[str]) -> Column:
-    """Parse ``text`` for `whole_object`. Select it as a column, so that it is parsed only once.
+def parsed(text: str, paths: Iterable[str]) -> Column:
+    """Parse the dotted ``paths`` out of ``text``. Select this as a column for `whole_object`.
 
     The text is read as the first item of an array whose second item is a checksum. The checksum
     arrives in that place only if the text is exactly one well-formed value.
     """
-    schema = ", ".join(f"{name} VARIANT" for name in [*fields, "_checksum"])
+    schema = _variants_at([*paths, "_checksum"])
     wrapped = f"""concat('[', {text}, ',{{"_checksum":', xxhash64({text}), '}}]')"""
-    return F.expr(f"from_json({wrapped}, 'ARRAY<STRUCT<{schema}>>', {_STRICT})")
+    return F.expr(f"from_json({wrapped}, 'ARRAY<{schema}>', {_STRICT})")
 
 
 def whole_object(text: str, items: str) -> Column:
@@ -29,10 +32,19 @@ def whole_object(text: str, items: str) -> Column:
 
 def typed_field(json_object: str, path: str, sql_type: str) -> str:
     """The STRING or BOOLEAN at a dotted path of a `whole_object`; null for any other JSON type."""
-    field, _, inner = path.partition(".")
-    value = f"{json_object}.{field}"
-    if inner:
-        value = f"try_variant_get({value}, '$.{inner}')"
+    value = f"{json_object}.{path}"
     # As plain conditionals, a record's fields generate one method too long for the JVM to compile.
     matching = f"filter(array({value}), item -> schema_of_variant(item) = '{sql_type}')"
     return f"CAST(get({matching}, 0) AS {sql_type})"
+
+
+def _variants_at(paths: list[str]) -> str:
+    """Nested structs that end in variants, which keep the JSON type of their value."""
+    if not any(paths):
+        return "VARIANT"
+    below = defaultdict(list)
+    for path in paths:
+        field, _, rest = path.partition(".")
+        below[field].append(rest)
+    fields = ", ".join(f"{field} {_variants_at(rest)}" for field, rest in below.items())
+    return f"STRUCT<{fields}>"

@@ -90,10 +90,11 @@ def decode_json(records: DataFrame) -> DataFrame:
         )
         payload.append(f"CASE source {by_source} END AS {name}")
     key = [f"{typed_field('_key', name, 'STRING')} AS {name}" for name in ("name", "type")]
+    value_paths = [path for paths in _JSON_PATHS.values() for path in paths.values()]
 
     items = {
         "_key": parsed("if(source = 'overridden', key_text, NULL)", ["name", "type"]),
-        "_value": parsed("value_text", ["msg", *REGISTRATION]),
+        "_value": parsed("value_text", value_paths),
     }
     objects = {
         "_key": whole_object("key_text", "_key"),

@@ -82,6 +82,7 @@ def _count_meetings(members: DataFrame) -> DataFrame:
     hosts = members.selectExpr(
         "element", "name AS host", "deferred", f"pmod(xxhash64(name), {tiles}) AS tile"
     )
+    # A broadcast would leave all of a crowd's tiles to the task that happened to read them.
     return (
         visitors.join(hosts.hint("shuffle_merge"), ["element", "tile"])
         .where("deferred OR visitor < host")
