@@ -1,7 +1,7 @@
 """Strict reading of JSON objects with built-in functions.
 
-By itself ``from_json`` ignores whatever follows the first value and turns numbers into strings.
-Either would let a damaged record pass for a good one.
+By itself ``from_json`` ignores whatever follows the first value, forgives syntax errors within a
+field, and turns numbers into strings. Each would let a damaged record pass for a good one.
 """
 
 from collections import defaultdict
@@ -13,21 +13,10 @@ from pyspark.sql import functions as F
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def parsed(text: str, paths: Iterable[str]) -> Column:
-    """Parse the dotted ``paths`` out of ``text``. Select this as a column for `whole_object`.
-
-    The text is read as the first item of an array whose second item is a checksum. The checksum
-    arrives in that place only if the text is exactly one well-formed value.
-    """
-    schema = _variants_at([*paths, "_checksum"])
-    wrapped = f"""concat('[', {text}, ',{{"_checksum":', xxhash64({text}), '}}]')"""
-    return F.expr(f"from_json({wrapped}, 'ARRAY<{schema}>', {_STRICT})")
-
-
-def whole_object(text: str, items: str) -> Column:
-    """From the `parsed` items, a struct of variants; null unless ``text`` is one JSON object."""
-    intact = f"size({items}) = 2 AND try_cast({items}[1]._checksum AS BIGINT) = xxhash64({text})"
-    return F.expr(f"if({intact}, {items}[0], NULL)")
+def whole_object(text: str, paths: Iterable[str]) -> Column:
+    """A struct with a variant at each dotted path; null unless ``text`` is one JSON object."""
+    schema = _variants_at(list(paths))
+    return F.expr(f"if({_is_one_object(text)}, from_json({text}, '{schema}'), NULL)")
 
 
 def typed_field(json_object: str, path: str, sql_type: str) -> str:
@@ -38,6 +27,18 @@ def typed_field(json_object: str, path: str, sql_type: str) -> str:
     return f"CAST(get({matching}, 0) AS {sql_type})"
 
 
+def _is_one_object(text: str) -> str:
+    """Read the text as the first item of an array whose second item is a checksum.
+
+    The checksum arrives in that place only if the text is exactly one well-formed value. None of
+    the text's fields are asked for, so the parser has no errors that it could forgive.
+    """
+    wrapped = f"""concat('[', {text}, ',{{"_checksum":', xxhash64({text}), '}}]')"""
+    items = f"from_json({wrapped}, 'ARRAY<STRUCT<_checksum STRING>>', {_STRICT})"
+    intact = f"slice({items}._checksum, 2, 2) = array(string(xxhash64({text})))"
+    return rf"{text} RLIKE '^\\s*[{{]' AND {intact}"
+
+
 def _variants_at(paths: list[str]) -> str:
     """Nested structs that end in variants, which keep the JSON type of their value."""
     if not any(paths):

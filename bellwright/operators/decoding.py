@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from bellwright.functions import avro
-from bellwright.functions.json_text import parsed, typed_field, whole_object
+from bellwright.functions.json_text import typed_field, whole_object
 from bellwright.model import SOURCES, STATES, RejectedRecordError
 from bellwright.operators.alarm_log import KNOWN_TYPE, LOG_KEYS, shelve_mode, slot_records
 from bellwright.schemas import REGISTRATION, ddl
@@ -92,19 +92,15 @@ def decode_json(records: DataFrame) -> DataFrame:
     key = [f"{typed_field('_key', name, 'STRING')} AS {name}" for name in ("name", "type")]
     value_paths = [path for paths in _JSON_PATHS.values() for path in paths.values()]
 
-    items = {
-        "_key": parsed("if(source = 'overridden', key_text, NULL)", ["name", "type"]),
-        "_value": parsed("value_text", value_paths),
-    }
     objects = {
-        "_key": whole_object("key_text", "_key"),
-        "_value": whole_object("value_text", "_value"),
+        "_key": whole_object("if(source = 'overridden', key_text, NULL)", ["name", "type"]),
+        "_value": whole_object("value_text", value_paths),
     }
     typed = {
         "_key": F.expr(f"struct({', '.join(key)})"),
         "_value": F.expr(f"if(_value IS NULL, NULL, struct({', '.join(payload)}))"),
     }
-    decoded = records.withColumns(items).withColumns(objects).withColumns(typed)
+    decoded = records.withColumns(objects).withColumns(typed)
     return _classify(decoded, records.columns, "key_text", "value_text")
 
 

@@ -1,5 +1,7 @@
 """JSON records case by case. The texts are made up, and many are deliberately damaged."""
 
+import json
+
 import pytest
 
 from bellwright.operators.decoding import decode_json
@@ -44,3 +46,24 @@ def decoded(spark):
 def test_case(decoded, texts):
     row = decoded[texts]
     assert (row.status, row.kind, row.oneshot) == CASES[texts]
+
+
+def is_one_object(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def test_any_one_damaged_character_is_treated_as_by_a_strict_parser(spark):
+    whole = '{"msg": {"kind": "a\\nb", "oneshot": true, "z": [1]}, "class": null, "z": {"y": 2}}'
+    texts = {
+        whole[:at] + insert + whole[at + removed :]
+        for at in range(len(whole) + 1)
+        for insert in ["", *"{}[],:\"'\\x0 \n"]
+        for removed in (0, 1, len(whole))
+    }
+    rows = [("overridden", KEY, text) for text in texts]
+    records = spark.createDataFrame(rows, "source STRING, key_text STRING, value_text STRING")
+    accepted = {row.value_text for row in decode_json(records).collect() if row.status == "ok"}
+    assert sorted(accepted ^ set(filter(is_one_object, texts))) == []
