@@ -165,3 +165,26 @@ def test_mask_suggestions_close_no_cycle_and_ignore_chatter(spark, tmp_path):
     assert bag(proposals.select("name", "maskedby", "leads", "mean_lag_s")) == Counter(
         [("b", "a", 6, 2.0), ("c", "b", 5, 2.0)]
     )
+
+
+def test_all_mask_suggestions_can_be_applied_together(spark, sample_site):
+    links = run_sql(sample_site, f"WITH {CATALOGUE} SELECT name, maskedby FROM catalogue")
+    masks = dict(zip(*links.to_pydict().values()))
+    proposals = dict(mask_suggestions(spark, sample_site).select("name", "maskedby").collect())
+    assert proposals and all(masks[name] is None for name in proposals)
+    masks |= proposals
+    for name in proposals:
+        above = [masks[name]]
+        while masks.get(above[-1]) not in (None, *above):
+            above.append(masks[above[-1]])
+        assert name not in above
+
+
+def test_blank_priorities_and_foreign_words_are_learned_like_others(spark, tmp_path):
+    examples = [("", "Überdruck"), (" ", "火災"), (None, "überdruck!"), (None, "火災\n")]
+    rows = [
+        {"seq": seq, "ts": START, "name": str(seq), "value": {"priority": label, "rationale": text}}
+        for seq, (label, text) in enumerate(examples, 1)
+    ]
+    suggestions = priority_suggestions(spark, write_tables(tmp_path, registered_alarms=rows))
+    assert [row.suggested for row in suggestions.orderBy("name").collect()] == ["", " ", "", " "]
