@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. They know nothing of where data is stored."""
+"""DataFrame-to-DataFrame building blocks. They know nothing of a job's inputs and outputs."""

@@ -28,13 +28,14 @@ def _stretches() -> Iterator[int]:
 def _look_ahead(nodes: DataFrame) -> DataFrame:
     """Each node's row as the struct ``hop0``, its parent's as ``hop1``, and so on.
 
-    Hops beyond the end of a chain are null.
+    Hops beyond the end of a chain are null. Nodes whose chains have already ended skip the joins.
     """
     table = nodes.selectExpr("name AS _at", "struct(*) AS _found")
-    rows = nodes.selectExpr("name", "struct(*) AS hop0")
+    starts = nodes.selectExpr("name", "struct(*) AS hop0")
+    rows = starts.where("hop0.parent IS NOT NULL")
     for hop in _HOPS[1:]:
         parent = f"hop{hop - 1}.parent"
-        # A finished chain looks itself up, because null keys would all meet in one partition.
+        # A chain that ends on the way looks itself up, or its null key would be a hot one.
         rows = (
             rows.selectExpr("*", f"coalesce({parent}, name) AS _at")
             .join(table, "_at", "left")
@@ -42,7 +43,7 @@ def _look_ahead(nodes: DataFrame) -> DataFrame:
                 "* EXCEPT (_at, _found)", f"if({parent} IS NULL, NULL, _found) AS hop{hop}"
             )
         )
-    return rows
+    return rows.unionByName(starts.where("hop0.parent IS NULL"), allowMissingColumns=True)
 
 
 def farthest_mark(nodes: DataFrame) -> DataFrame:
