@@ -55,13 +55,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> WrittenFolder:
+    """Write a working table, which stays until it or all staged tables are removed."""
+    folder = WrittenFolder(rows.sparkSession, new_folder(rows.sparkSession, "stage"))
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
+    _staged.append(folder)
+    return folder
+
+
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, so that later plans know its real size."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    _staged.append(WrittenFolder(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = write_staged(rows, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def stage_counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[int]]:
