@@ -95,11 +95,9 @@ def scripted_logs(scripts: dict[str, str], first_seq: int = 1) -> dict[str, list
 
 def run_sql(site: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(site, f"{table}.parquet")
-            if path.exists():
-                files = f"{path}/*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        for path in Path(site).glob("*.parquet"):
+            files = f"{path}/*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(statement))
 
 
