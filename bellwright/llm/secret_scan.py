@@ -137,7 +137,7 @@ def redact_secrets(
     if length_column:
         length = F.when(rows.text != rows.row["text"], F.length("text"))
         changed = changed.withField(length_column, F.coalesce(length, rows.row[length_column]))
-    return rows.select(F.inline(F.array(changed)))
+    return rows.select(changed.alias("row")).select("row.*")
 
 
 def labelled_samples(docs: DataFrame, sample_documents: int = 1000) -> DataFrame:
