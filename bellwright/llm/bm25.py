@@ -20,8 +20,8 @@ def term_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         terms = hashed_terms(chunk["text"])
         hashes = (terms.hashes >> (64 - TERM_BITS)).view(np.int64)
         entries, counts = counted(terms.owners() << TERM_BITS | hashes)
-        rows = first_row + (entries >> TERM_BITS)
-        yield rows.astype(np.int32), (entries & (TERMS - 1)).astype(np.int32), counts.astype(np.int32)
+        columns = first_row + (entries >> TERM_BITS), entries & (TERMS - 1), counts
+        yield tuple(column.astype(np.int32) for column in columns)
         first_row += len(chunk)
 
 

@@ -65,7 +65,9 @@ def find_contamination(
             F.expr("bigint(size(array_distinct(flatten(collect_set(positions))))) AS n_hit"),
             F.expr("sort_array(collect_set(item_id)) AS item_ids"),
         )
-        .selectExpr("*", f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words AS contaminated")
+        .selectExpr(
+            "*", f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words AS contaminated"
+        )
     )
 
 

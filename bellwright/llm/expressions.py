@@ -9,7 +9,7 @@ _BLOCK = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often, or in whichever loop, it is used."""
+    """``body(value)``, with the value computed only once, even if a loop uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -22,7 +22,8 @@ FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter"
-    " notice pagination popup promo related share sidebar social sponsor sponsored subscribe".split()
+    " notice pagination popup promo related share sidebar social sponsor sponsored"
+    " subscribe".split()
 )
 
 # Elements whose end tag may be left out, by the start tags that end them.

@@ -18,7 +18,9 @@ class SparseMatrix(NamedTuple):
         return np.bincount(self.rows, self.values * weights[self.columns], self.height)
 
     def entries(self, chosen: np.ndarray) -> "SparseMatrix":
-        return SparseMatrix(self.rows[chosen], self.columns[chosen], self.values[chosen], self.height)
+        return SparseMatrix(
+            self.rows[chosen], self.columns[chosen], self.values[chosen], self.height
+        )
 
 
 def sigmoid(scores: np.ndarray) -> np.ndarray:

@@ -53,7 +53,9 @@ def near_duplicate_groups(
         linked = Staged.of(verified.withColumnRenamed("doc_id", "representative"))
     return (
         linked.joined_to(classes.rows, "representative", "left", spread_by="doc_id")
-        .selectExpr("doc_id", "n_shingles", "coalesce(component_id, representative) AS component_id")
+        .selectExpr(
+            "doc_id", "n_shingles", "coalesce(component_id, representative) AS component_id"
+        )
         .selectExpr("*", "doc_id = component_id AS kept")
     )
 
@@ -135,7 +137,9 @@ def _families(
         .select("members")
         .mapInArrow(lambda buckets: plausible_links(similarity, buckets), LINKS)
     )
-    crowded = members.where(f"size > {block_documents} AND doc_id <> first").select("doc_id", "first")
+    crowded = members.where(
+        f"size > {block_documents} AND doc_id <> first"
+    ).select("doc_id", "first")
     links = scratch.stage(screened.union(crowded).distinct())
     return components(links).withColumnRenamed("component_id", "family")
 
@@ -207,7 +211,9 @@ def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
     numerator, denominator = similarity.fraction
     return (
         members.select("doc_id", "n_shingles", "text")
-        .mapInArrow(shingle_rows, "doc_id BIGINT, n_shingles BIGINT, shingle BIGINT, holders BIGINT")
+        .mapInArrow(
+            shingle_rows, "doc_id BIGINT, n_shingles BIGINT, shingle BIGINT, holders BIGINT"
+        )
         .groupBy("shingle")
         .agg(
             F.sum("holders").alias("holders"),

@@ -56,7 +56,9 @@ def pack_documents(
         docs.select(
             F.expr("bigint(doc_id) AS doc_id"),
             F.expr("coalesce(string(text), '') AS text"),
-            F.pmod(F.xxhash64(F.lit(0) if topic is None else topic), F.lit(_TOPIC_BINS)).alias("bin"),
+            F.pmod(
+                F.xxhash64(F.lit(0) if topic is None else topic), F.lit(_TOPIC_BINS)
+            ).alias("bin"),
         )
     )
     counts = _corpus_counts(texts)
@@ -153,8 +155,12 @@ def _corpus_counts(texts: DataFrame) -> dict[str, np.ndarray]:
         yield from _as_batches(sums)
 
     schema = "name STRING, first BIGINT, counts BINARY"
-    weighed = texts.selectExpr("text", "bin", f"{_BYTES_PER_DOCUMENT}L + octet_length(text) AS bytes")
-    parts = weighed.mapInArrow(count, schema).repartition("name", "first").mapInArrow(add_up, schema)
+    weighed = texts.selectExpr(
+        "text", "bin", f"{_BYTES_PER_DOCUMENT}L + octet_length(text) AS bytes"
+    )
+    parts = weighed.mapInArrow(count, schema).repartition(
+        "name", "first"
+    ).mapInArrow(add_up, schema)
     totals = {name: np.zeros(size, np.int64) for name, size in sizes.items()}
     for name, first, values in parts.collect():
         totals[name][first : first + _COUNTS_PER_ROW] = np.frombuffer(values, np.int64)

@@ -90,7 +90,13 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     tokenization = Tokenization.from_file(path, END_OF_DOCUMENT, word_by_word=True)
     language = F.col("lang") if "lang" in docs.columns else None
     return pack_documents(docs, tokenization, topic=language).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellwright.functions.barrier import computed_once
 from bellwright.llm.arrays import chunks, run_bounds, winnow
 from bellwright.llm.corpus import identified_texts
 from bellwright.llm.expressions import between_spans, let
@@ -44,7 +45,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 400, bucket_pieces: int = 20
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_pieces: int = 2000) -> DataFrame:
-    """Per document: ``doc_id``, ``n_bytes``, the removed ``spans`` of bytes, and the bytes ``kept``.
+    """Per document: ``doc_id``, ``n_bytes``, the removed ``spans``, and the bytes ``kept``.
 
     A byte of a text's UTF-8 form goes if it lies in a string of ``min_bytes`` that also starts
     anywhere else, in any document and even overlapping itself. All occurrences go, and a cut may
@@ -57,7 +58,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_pieces: int = 2
     texts = identified_texts(docs)
     with Scratch() as scratch:
         found = _Search(min_bytes, bucket_pieces, _cover, scratch).repeats_in_documents(texts)
-        spans = Staged.of(merged_spans(found.selectExpr("doc_id", "start", "start + length AS end")))
+        spans = Staged.of(
+            merged_spans(found.selectExpr("doc_id", "start", "start + length AS end"))
+        )
     parts = let(F.col("text").cast("binary"), lambda data: between_spans(data, F.col("spans")))
     return with_spans(texts, spans).select(
         "doc_id",
@@ -100,27 +103,30 @@ class _Search:
         else:
             found = _scan(pieces, self.min_bytes, self.report)
         found = stage(found.withColumnsRenamed({"id": "piece", "start": "offset"}))
+        starts = f"sequence(start + offset, last + offset, size - {self.min_bytes - 1})"
         return found.joined_to(places, "piece", spread_by="id").selectExpr(
-            "id",
-            f"explode(sequence(start + offset, last + offset, size - {self.min_bytes - 1})) AS start",
-            "length",
-            "repeat",
+            "id", f"explode({starts}) AS start", "length", "repeat"
         )
 
     def _distinct_pieces(self, places: DataFrame, strings: DataFrame) -> DataFrame:
         """Each piece once, with its bytes taken from the first place that has it."""
+        piece = ["piece", "bucket", "anchor", "size"]
         wanted = self.scratch.stage(
-            places.groupBy("piece", "bucket", "anchor", "size")
+            places.groupBy(*piece)
             .agg(F.sum("copies").alias("copies"), F.expr("min(struct(id, start)) AS first"))
             .groupBy("first.id")
-            .agg(F.expr("collect_list(struct(piece, bucket, anchor, size, copies, first.start)) all"))
+            .agg(F.collect_list(F.struct(*piece, "copies", "first.start")).alias("pieces"))
         )
         return (
             wanted.joined_to(strings.drop("copies"), "id")
-            .select(F.expr("inline(array(struct(data, all)))"))
-            .selectExpr("data", "inline(all)")
+            .select(computed_once("data", "pieces"))
+            .selectExpr("data", "inline(pieces)")
             .selectExpr(
-                "piece AS id", "bucket", "anchor", "copies", "substring(data, start + 1, size) AS data"
+                "piece AS id",
+                "bucket",
+                "anchor",
+                "copies",
+                "substring(data, start + 1, size) AS data",
             )
         )
 
@@ -134,7 +140,9 @@ def _places(strings: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
             for row, data in enumerate(chunk["data"].to_pylist()):
                 found = winnow(np.frombuffer(data, np.uint8), min_bytes, anchor_bytes)
                 ends = found.start + found.windows + min_bytes - 1
-                numbers.append((np.full(len(ends), row), found.start, ends, found.anchor, found.key))
+                numbers.append(
+                    (np.full(len(ends), row), found.start, ends, found.anchor, found.key)
+                )
                 for start, end in zip(found.start.tolist(), ends.tolist()):
                     digests.append(xxhash.xxh3_128_digest(data[start:end]))
             numbers, digests = np.concatenate(numbers, axis=1), np.array(digests, object)

@@ -22,6 +22,8 @@ from bellwright.llm.arrays import chunks
 from bellwright.llm.html_layout import PROSE, Block, Element, Layout
 from bellwright.llm.staging import Scratch, Staged
 
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]+)"
+
 # A branch's importance is this share, to the power of its number of styles, that of its parts.
 _ATTENUATION = 0.9
 
@@ -57,7 +59,7 @@ def extract_main_text(
     html gives an empty text. Pages without a host are judged each by itself, and a site whose
     pages are all copies keeps its text. Other columns are ignored.
     """
-    host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]+)", 1)
+    host = F.regexp_extract(F.lower("url"), _HOST, 1)
     pages = pages.select(
         "page_id",
         "url",
@@ -77,7 +79,9 @@ def extract_main_text(
                     known[site] = {node.pop("node"): Node(**node) for node in nodes}
                 blocks = _main_blocks(Layout(html, site), known[site], min_importance)
                 texts.append("\n".join(block.text for block in blocks))
-            yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            yield chunk.select(["page_id", "url"]).append_column(
+                "text", pa.array(texts, pa.string())
+            )
 
     schema = pages.select("page_id", "url").schema.add("text", "string")
     return trees.joined_to(pages, "site", "left", spread_by="page_id").mapInArrow(extract, schema)
@@ -127,7 +131,12 @@ def _page_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for node, style in styles.items():
                 rows.append((site, node, xxhash.xxh3_64_intdigest(" ".join(style), 1) >> 1, 0))
             rows += {
-                (site, block.element.node, xxhash.xxh3_64_intdigest(block.text) >> 1, len(block.text))
+                (
+                    site,
+                    block.element.node,
+                    xxhash.xxh3_64_intdigest(block.text) >> 1,
+                    len(block.text),
+                )
                 for block in layout.blocks
             }
         columns = list(np.array(rows, np.int64).T)
@@ -164,7 +173,8 @@ def _declared(elements: list[Element]) -> tuple[set[Element], set[Element]]:
     """The elements within declared furniture, and the unnamed ones within a declared article."""
     wrappers = set()
     for element in reversed(elements):
-        if element in wrappers or element.tag == "main" or element.tag == "h1" and element.in_article:
+        is_headline = element.tag == "h1" and element.in_article
+        if element in wrappers or element.tag == "main" or is_headline:
             wrappers.add(element.parent)
     furniture, running_text = set(), set()
     for element in elements:
@@ -178,7 +188,9 @@ def _declared(elements: list[Element]) -> tuple[set[Element], set[Element]]:
     return furniture, running_text
 
 
-def _main_branch(elements: list[Element], blocks: list[Block], tree: dict[int, Node]) -> list[Block]:
+def _main_branch(
+    elements: list[Element], blocks: list[Block], tree: dict[int, Node]
+) -> list[Block]:
     """Descend while one child holds most importance, until prose begins. Headlines stay anyway."""
     weights = _weights(elements, blocks, tree)
     children = defaultdict(list)

@@ -92,7 +92,7 @@ def _digests(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[by
 
 
 def _stretches(texts: DataFrame, window_words: int) -> DataFrame:
-    """The windows that begin from ``start`` to before ``end``, and the digest of all their words."""
+    """The windows that begin from ``start`` to before ``end``, and a digest of their words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):

@@ -50,7 +50,9 @@ def maximal_repeats(pieces: Sequence[tuple[bytes, int]], min_length: int) -> Ite
     leftwards = [data[:anchor][::-1] for data, anchor in pieces]
     shallowest = min_length - max(map(len, leftwards))
     for right, interval in lcp_intervals(suffixes, range(len(pieces)), shallowest):
-        long_enough = [member for member in interval if len(leftwards[member]) + right >= min_length]
+        long_enough = [
+            member for member in interval if len(leftwards[member]) + right >= min_length
+        ]
         # Each node over the bytes read leftwards is a group whose left extensions are diverse.
         for left, members in lcp_intervals(leftwards, long_enough, min_length - right):
             following = {suffixes[member][right : right + 1] for member in members}

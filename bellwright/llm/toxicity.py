@@ -110,7 +110,7 @@ class ClassifierChain:
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain, reject: Sequence[str]) -> DataFrame:
-    """``doc_id``, ``<category>_probability`` for each category, and whether the row is ``rejected``.
+    """``doc_id``, ``<category>_probability`` for each category, and ``rejected``.
 
     A row is rejected if one of the categories in ``reject`` is flagged. Every row is scored on
     its whole text, also if its id is null or repeated. A null text counts as empty, and gets the
@@ -119,7 +119,10 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, reject: Sequence[str
     scored = docs.select("doc_id", chain.probabilities(F.col("text")).alias("scores"))
     return scored.select(
         "doc_id",
-        *(scored.scores[link.category].alias(f"{link.category}_probability") for link in chain.links),
+        *(
+            scored.scores[link.category].alias(f"{link.category}_probability")
+            for link in chain.links
+        ),
         chain.flags(scored.scores, reject).alias("rejected"),
     )
 
@@ -171,7 +174,8 @@ def _examples(
         )
         features = scratch.stage(
             chosen.joined_to(texts, "doc_id", "left_semi").mapInArrow(
-                _feature_rows, "doc_id BIGINT, entries BIGINT, columns ARRAY<INT>, values ARRAY<FLOAT>"
+                _feature_rows,
+                "doc_id BIGINT, entries BIGINT, columns ARRAY<INT>, values ARRAY<FLOAT>",
             )
         )
         examples = chosen.joined_to(features.rows, "doc_id")

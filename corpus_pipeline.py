@@ -46,7 +46,7 @@ def with_secrets_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Every row stays, and one without secrets, such as one with a null text, stays as it is.
     """
     model = SecretModel.train(labelled_samples(docs))
-    return redact_secrets(docs, model, length_column="n_chars" if "n_chars" in docs.columns else None)
+    return redact_secrets(docs, model, "n_chars" if "n_chars" in docs.columns else None)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,7 +53,9 @@ def test_turns_and_masked_texts_come_back(spark, either_plan, template):
     parts = format_conversations(table(spark, rows, SCHEMA), template, turns_per_part=16)
     read_back = template.turns_of(parts.text), template.texts_under(parts.text, parts.loss_spans)
     turns = defaultdict(list)
-    for conv_id, part, found, masked in sorted(parts.select("conv_id", "part", *read_back).collect()):
+    for conv_id, part, found, masked in sorted(
+        parts.select("conv_id", "part", *read_back).collect()
+    ):
         assert len(turns[conv_id]) == 16 * part and len(found) <= 16
         assert masked == [text for role, text in found if role == "assistant"]
         turns[conv_id] += found

@@ -31,13 +31,17 @@ def test_hits_equal_brute_force(spark, either_plan):
     generator = random.Random(1)
     sources = [words(generator, size) for size in (2, 4, 5, 6, 12, 13, 14, 30, 60)]
     items = [(item_id, " ".join(source)) for item_id, source in enumerate(sources)]
-    items += [(20, "Solitary"), (21, "no " * 20), (22, None), (23, "?!"), items[7], (24, items[8][1])]
+    items += [
+        (20, "Solitary"), (21, "no " * 20), (22, None), (23, "?!"), items[7], (24, items[8][1])
+    ]
     items += [(None, "an item without an id"), (20, "a second text")]
     texts = ["no " * 12, "No, " * 14, "É an item without an id; a second text", "ÉSOLITARY"]
     texts += ["solitary" + " x" * 19, "solitary" + " x" * 20]
     for _ in range(200):
         source = generator.choice([*sources, sources[-1], sources[-1]])
-        quoted = edited(generator, source, generator.randint(0, 1))[generator.choice([0, 0, 1, 9]) :]
+        quoted = edited(
+            generator, source, generator.randint(0, 1)
+        )[generator.choice([0, 0, 1, 9]) :]
         around = [words(generator, generator.choice([0, 3, 200])) for _ in range(2)]
         texts.append(generator.choice([" ", ",\n", "_"]).join(around[0] + quoted + around[1]))
     texts.append(" ".join(words(generator, 100_000) + sources[5]))

@@ -41,7 +41,9 @@ def corpus(spark, tmp_path_factory) -> str:
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     expected, types = {row.doc_id: row for row in docs.collect()}, docs.dtypes
-    for (name, function), dropped in zip(corpus_pipeline.STAGES, [TOXIC, {*COPIES, None}, CONTAMINATED, ()]):
+    for (name, function), dropped in zip(
+        corpus_pipeline.STAGES, [TOXIC, {*COPIES, None}, CONTAMINATED, ()]
+    ):
         docs = stage(function(spark, docs, corpus))
         expected = {doc_id: row for doc_id, row in expected.items() if doc_id not in dropped}
         if name == "secrets":

@@ -18,7 +18,9 @@ from tests.support import assert_same_table, run_sql
 
 
 def stored(site: str, table: str, key: str, value: str) -> dict:
-    return dict(zip(*pq.read_table(f"{site}/{table}.parquet", columns=[key, value]).to_pydict().values()))
+    return dict(
+        zip(*pq.read_table(f"{site}/{table}.parquet", columns=[key, value]).to_pydict().values())
+    )
 
 
 @pytest.mark.parametrize(
@@ -49,7 +51,9 @@ def test_page_texts(spark, sample_site):
     expected = {}
     for page_id, page in stored(sample_site, "pages", "page_id", "html").items():
         article = page[page.index("<article>") : page.index("</article>")]
-        blocks = (html.unescape(re.sub("<[^>]*>", "", part)).split() for part in article.split("<p>"))
+        blocks = (
+            html.unescape(re.sub("<[^>]*>", "", part)).split() for part in article.split("<p>")
+        )
         expected[page_id] = "\n".join(" ".join(block) for block in blocks if block)
     rows = queries.page_texts(spark, sample_site).collect()
     assert {row.page_id: row.text for row in rows} == expected
@@ -58,7 +62,9 @@ def test_page_texts(spark, sample_site):
 
 def test_packed_sequences(spark, sample_site):
     texts = stored(sample_site, "documents", "doc_id", "text")
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    tokenizer = Tokenizer.from_file(
+        os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+    )
     encoded = tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False)
     ids = {doc_id: np.array([*one.ids, 2], "<u4") for doc_id, one in zip(texts, encoded)}
     pieces = queries.packed_sequences(spark, sample_site).collect()
@@ -77,12 +83,17 @@ def test_nearest_embeddings(spark, sample_site):
         for query in ids[ids % 20 == 0]
         for other in ids[np.argsort(np.where(ids == query, np.inf, -matrix @ vectors[query]))[:20]]
     }
-    found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, sample_site).collect()}
+    found = {
+        (row.query_id, row.vec_id)
+        for row in queries.nearest_embeddings(spark, sample_site).collect()
+    }
     assert len(found) == len(expected) and len(found & expected) >= 0.99 * len(expected)
 
 
 def test_repeated_bytes(spark, sample_site):
-    texts = {n: text.encode() for n, text in stored(sample_site, "documents", "doc_id", "text").items()}
+    texts = {
+        n: text.encode() for n, text in stored(sample_site, "documents", "doc_id", "text").items()
+    }
     windows = {
         doc_id: np.array([hash(data[n : n + 400]) for n in range(len(data) - 399)], np.int64)
         for doc_id, data in texts.items()
@@ -94,7 +105,9 @@ def test_repeated_bytes(spark, sample_site):
         for start in np.flatnonzero(counts[np.searchsorted(distinct, windows[row.doc_id])] > 1):
             removed[start : start + 400] = True
         runs = len(re.findall(b"\x01+", removed.tobytes()))
-        assert row[1:] == (len(data), removed.sum(), runs, hashlib.sha256(data[~removed]).hexdigest())
+        assert row[1:] == (
+            len(data), removed.sum(), runs, hashlib.sha256(data[~removed]).hexdigest()
+        )
     assert not texts
 
 

@@ -25,7 +25,9 @@ def repetitive_texts() -> list[str]:
 
 
 def masks_by_brute_force(texts: dict[int, bytes], width: int) -> dict[int, bytearray]:
-    seen = Counter(data[n : n + width] for data in texts.values() for n in range(len(data) - width + 1))
+    seen = Counter(
+        data[n : n + width] for data in texts.values() for n in range(len(data) - width + 1)
+    )
     masks = {doc_id: bytearray(len(data)) for doc_id, data in texts.items()}
     for doc_id, data in texts.items():
         for start in range(len(data) - width + 1):
@@ -51,7 +53,9 @@ def test_removal_equals_brute_force(spark, either_plan):
 
 def test_groups_list_all_occurrences_and_cover_all_repeats(spark):
     texts = dict(enumerate(text.encode() for text in repetitive_texts()))
-    groups, masks = defaultdict(list), {doc_id: bytearray(len(data)) for doc_id, data in texts.items()}
+    groups, masks = defaultdict(list), {
+        doc_id: bytearray(len(data)) for doc_id, data in texts.items()
+    }
     docs = documents(spark, list(enumerate(repetitive_texts())))
     for repeat, length, doc_id, start in repeat_groups(docs, min_bytes=40).collect():
         groups[repeat, texts[doc_id][start : start + length]].append((doc_id, start))
@@ -61,11 +65,13 @@ def test_groups_list_all_occurrences_and_cover_all_repeats(spark):
     for (_, repeated), places in groups.items():
         ahead = re.compile(b"(?=%s)" % re.escape(repeated))
         holders = [(doc_id, data) for doc_id, data in texts.items() if repeated in data]
-        assert sorted(places) == [(n, m.start()) for n, data in holders for m in ahead.finditer(data)]
+        assert sorted(places) == [
+            (n, m.start()) for n, data in holders for m in ahead.finditer(data)
+        ]
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.text("ab", max_size=4), st.text("ab", max_size=4)), min_size=1, max_size=7))
+@given(st.lists(st.tuples(*[st.text("ab", max_size=4)] * 2), min_size=1, max_size=7))
 def test_the_scan_finds_exactly_the_repeats_that_cannot_be_extended(halves):
     def groups(left: int, right: int) -> set[frozenset[int]]:
         holders = defaultdict(set)
@@ -80,8 +86,12 @@ def test_the_scan_finds_exactly_the_repeats_that_cannot_be_extended(halves):
         for members in groups(left, right) - groups(left + 1, right) - groups(left, right + 1)
         if left + right >= 3
     ]
-    found = maximal_repeats([((before + after).encode(), len(before)) for before, after in halves], 3)
-    assert Counter((left, right, frozenset(members)) for left, right, members in found) == Counter(expected)
+    found = maximal_repeats(
+        [((before + after).encode(), len(before)) for before, after in halves], 3
+    )
+    assert Counter(
+        (left, right, frozenset(members)) for left, right, members in found
+    ) == Counter(expected)
 
 
 def test_an_empty_table(spark):

@@ -15,12 +15,18 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 
 @pytest.fixture(scope="module")
 def model(spark, sample_site):
-    return SecretModel.train(labelled_samples(read_corpus_table(spark, sample_site, "documents"), 200))
+    return SecretModel.train(
+        labelled_samples(read_corpus_table(spark, sample_site, "documents"), 200)
+    )
 
 
 def by_rules(text: str) -> list[tuple]:
     found = [
-        *((m.start(2), 0, m.end(2)) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if m[2][7:]),
+        *(
+            (m.start(2), 0, m.end(2))
+            for m in re.finditer(ASSIGNMENT, text, re.I | re.A)
+            if m[2][7:]
+        ),
         *((m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if m[0][15:]),
         *((m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if m[0][31:]),
     ]
@@ -42,12 +48,21 @@ def test_rules_equal_plain_regular_expressions(spark, model):
 def test_models_tell_unseen_keys_from_unseen_identifiers(spark, model, data_dir):
     generator = random.Random(2)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits]
-    keys = ["".join(generator.choices(letters, k=28)) for letters in [*alphabets, "0123456789abcdef"] * 100]
+    keys = [
+        "".join(generator.choices(letters, k=28))
+        for letters in [*alphabets, "0123456789abcdef"] * 100
+    ]
     prose = read_corpus_table(spark, str(data_dir / "sf0.1"), "documents").where("doc_id > 9950")
-    plain = [word for (text,) in prose.select("text").collect() for word in re.findall(" ([a-z]+) ", text)]
+    plain = [
+        word
+        for (text,) in prose.select("text").collect()
+        for word in re.findall(" ([a-z]+) ", text)
+    ]
     names = [glue.join(generator.choices(plain, k=5)) for glue in ["_", "-", "/", ""] * 100]
     rows = list(enumerate(f"é {token}." for token in keys + names))
-    flagged = {row.doc_id for row in find_secrets(documents(spark, rows), model).collect() if row.secrets}
+    flagged = {
+        row.doc_id for row in find_secrets(documents(spark, rows), model).collect() if row.secrets
+    }
     assert len(flagged & set(range(len(keys)))) >= 0.97 * len(keys)
     assert len(flagged - set(range(len(keys)))) <= 0.01 * len(names)
 

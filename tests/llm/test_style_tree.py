@@ -54,7 +54,10 @@ def test_templates_go_and_articles_stay(spark, either_plan):
     [
         ("<P>a &amp;lt; <b>b</b>c&#x1F600;<br>d\n e<p> <p>f", ["a &lt; bc😀 d e", "f"]),
         ("<title>t</title><script>x='</p>'</script>a<!-- <p>b -->c<style>p{}", ["ac"]),
-        ("<div title='a>b'>1 < 2<div>in</div>out</div></div></p>end", ["1 < 2", "in", "out", "end"]),
+        (
+            "<div title='a>b'>1 < 2<div>in</div>out</div></div></p>end",
+            ["1 < 2", "in", "out", "end"],
+        ),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><a href='", list("abcde")),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],

@@ -27,7 +27,9 @@ def test_removal_equals_brute_force(spark, either_plan):
     origin, passage = words(generator, 300), words(generator, 70)
     texts = [edited(generator, origin, generator.randint(0, 5)) for _ in range(30)]
     for length in [49, 50, 51, 70] * 15:
-        texts.append(words(generator, generator.randrange(40)) + passage[:length] + words(generator, 3))
+        texts.append(
+            words(generator, generator.randrange(40)) + passage[:length] + words(generator, 3)
+        )
     texts += [words(generator, 60) * 3, ["la"] * 200, ["la"] * 50, ["la"] * 49, ["La la"] * 60]
     texts += [words(generator, 70_000) + origin, origin + words(generator, 70_000)]
     generator.shuffle(texts)

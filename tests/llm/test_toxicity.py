@@ -27,7 +27,7 @@ def made_up(count: int, seed: int) -> tuple[list[tuple], list[tuple]]:
 
 @pytest.fixture(scope="module")
 def chain(spark):
-    """The last category has too few labels to learn its words from, so it needs the earlier ones."""
+    """The last category has too few labels to learn its words, so it needs the earlier ones."""
     texts, labels = made_up(1500, seed=1)
     labels = [(*row[:3], row[3] if row[0] < 60 else None) for row in labels]
     labels += [labels[0], (None, 1, 1, 1), (10**6, 1, 1, 1), (-1, 0, 0, 0)]
@@ -46,13 +46,17 @@ def test_a_link_that_only_memorizes_is_not_trusted(spark):
     generator = random.Random(3)
     texts = [(doc_id, " ".join(words(generator, 400))) for doc_id in range(500)]
     labels = [(doc_id, *[int(generator.random() < 0.1)] * 3) for doc_id in range(500)]
-    chain = ClassifierChain.train(documents(spark, texts), table(spark, labels, LABELS), CATEGORIES[:2])
+    chain = ClassifierChain.train(
+        documents(spark, texts), table(spark, labels, LABELS), CATEGORIES[:2]
+    )
     assert len(chain.links[0].features) > 50
     assert chain.links[1].chain_weights[1] < 1
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
-    docs, labels = (read_corpus_table(spark, str(data_dir / "sf0.1"), t) for t in ("documents", "labels"))
+    docs, labels = (
+        read_corpus_table(spark, str(data_dir / "sf0.1"), t) for t in ("documents", "labels")
+    )
     chain = ClassifierChain.train(docs, labels.where("doc_id % 4 > 0"), ["quality", "toxic"])
     scored = score_toxicity(docs, chain, ["toxic"]).join(labels.where("doc_id % 4 = 0"), "doc_id")
     rejected, toxic = np.array(scored.select("rejected", "toxic").collect(), bool).T
