@@ -8,7 +8,7 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 1, 2)), i -> array_to_string(words[i:i + 2], ' ')
+        range(1, greatest(len(words) - 1, 2)), lambda i: array_to_string(words[i:i + 2], ' ')
     )) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
@@ -40,12 +40,12 @@ WITH worded AS (
     )
 ), windows AS (
     SELECT id AS item_id, least(len(words), 13) AS width, unnest(list_transform(
-        range(1, greatest(len(words) - 11, 2)), i -> array_to_string(words[i:i + 12], ' ')
+        range(1, greatest(len(words) - 11, 2)), lambda i: array_to_string(words[i:i + 12], ' ')
     )) AS passage
     FROM worded WHERE is_item AND len(words) > 0
 ), passages AS (
     SELECT id, unnest(range(1, len(words) - width + 2)) AS start, unnest(list_transform(
-        range(1, len(words) - width + 2), i -> array_to_string(words[i:i + width - 1], ' ')
+        range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' ')
     )) AS passage
     FROM worded, (SELECT DISTINCT width FROM windows) WHERE NOT is_item
 ), hits AS (
