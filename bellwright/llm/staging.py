@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from bellwright.folders import WrittenFolder
-from bellwright.operators.hot_keys import SEGMENT, find_cuts
+from bellwright.llm.grouping import spread_join
 from bellwright.workspace import write_staged
 
 BROADCAST_BYTES_SETTING = "spark.bellwright.broadcastBytes"
@@ -48,13 +48,18 @@ class Staged:
         """
         if self._fits(*self.column_bytes):
             return rows.join(F.broadcast(self.rows), key, how)
-        if how == "inner" and self._fits(key):
-            rows = rows.join(F.broadcast(self.rows.select(key)), key, "left_semi")
-        if spread_by and (cuts := find_cuts(rows, [key], [spread_by])):
-            joined = cuts.assign(rows).join(cuts.replicate(self.rows), [key, SEGMENT], how)
-            return joined.drop(SEGMENT)
+        if how == "inner":
+            rows = self.narrowing(rows, key)
+        if spread_by:
+            return spread_join(rows, self.rows, key, spread_by, how)
         return rows.join(self.rows.hint("merge"), key, how)
 
+    def narrowing(self, rows: DataFrame, key: str) -> DataFrame:
+        """Spare a shuffle the ``rows`` that match nothing here, if the keys can be broadcast."""
+        if not self._fits(key):
+            return rows
+        return rows.join(F.broadcast(self.rows.select(key)), key, "left_semi")
+
     def without(self, rows: DataFrame, key: str) -> DataFrame:
         """The ``rows`` whose key is not in this table, with their columns as they were."""
         packed = rows.select(key, F.struct("*").alias("row"))
