@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bellwright.operators.hot_keys import SEGMENT, Cuts, find_cuts, position_of
+from bellwright.workspace import stage
 
 
 class Running(NamedTuple):
@@ -110,6 +111,7 @@ class Timeline:
     key: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts | None
+    has_windows: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
@@ -119,7 +121,8 @@ class Timeline:
 
     def running(self, **columns: Running) -> "Timeline":
         """Add one column per window function."""
-        return self._continued(self.rows.withColumns(self._within(columns)), columns)
+        settled = self._settled()
+        return settled._continued(settled.rows.withColumns(self._within(columns)), columns)
 
     def running_distinct(self, **columns: Running) -> "Timeline":
         """Like `running`, but keep only one of the rows that share a key and a position.
@@ -129,12 +132,13 @@ class Timeline:
         """
         position = F.expr(self._position)
         is_copy = F.lag(position).over(self._window).eqNullSafe(position)
+        settled = self._settled()
         # Arranging first keeps the functions' arguments out of the shuffle and the sort.
-        arranged = self.rows.repartition(*self._group).sortWithinPartitions(
+        arranged = settled.rows.repartition(*self._group).sortWithinPartitions(
             *self._group, *self.order
         )
         rows = arranged.withColumns({**self._within(columns), "_copy": is_copy})
-        return self._continued(rows.where("NOT _copy").drop("_copy"), columns)
+        return settled._continued(rows.where("NOT _copy").drop("_copy"), columns)
 
     def lookup(self, per_key: DataFrame) -> "Timeline":
         """Left-join a table with one row per key, without gathering a hot key in one task."""
@@ -159,6 +163,10 @@ class Timeline:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._group).orderBy(*self.order)
 
+    def _settled(self) -> "Timeline":
+        """Cut keys make a step read its rows twice, so the result of an earlier one is staged."""
+        return replace(self, rows=stage(self.rows), has_windows=False) if self.has_windows else self
+
     def _within(self, columns: dict[str, Running]) -> dict[str, Column]:
         window = self._window
         return {name: function.within(window) for name, function in columns.items()}
@@ -181,7 +189,8 @@ class Timeline:
         combined = rows.join(inherited, self._group, "left").withColumns(
             {name: function.combine(name, f"_{name}") for name, function in columns.items()}
         )
-        return replace(self, rows=combined.drop(*(f"_{name}" for name in columns)))
+        rows = combined.drop(*(f"_{name}" for name in columns))
+        return replace(self, rows=rows, has_windows=True)
 
 
 def spread_lookup(rows: DataFrame, per_key: DataFrame, key: str, along: str) -> DataFrame:

@@ -10,12 +10,12 @@ from bellwright.functions.criteria import (
     named_after_key,
     resolve_state,
 )
-from bellwright.functions.slots import DELETED, record_flags
-from bellwright.model import FLAGS, OVERRIDE_FLAGS
+from bellwright.functions.slots import DELETED, alarm_flags, alarm_present, record_flags
+from bellwright.model import FLAGS, OVERRIDE_FLAGS, SOURCES
 from bellwright.operators.alarm_log import common_log, slot_records
+from bellwright.operators.alarm_state import ALARM_JOIN, current_states
 from bellwright.operators.changelog import live_records
 from bellwright.operators.criteria_tables import (
-    as_values,
     live_criteria,
     merge_tables,
     override_flag_steps,
@@ -61,17 +61,17 @@ def retract_overrides(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def join_registered_active(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Join the criteria of registrations and activations, keeping alarms that have only one."""
-    registered = as_values(registered_criteria(spark, inputs))
-    active = as_values(active_criteria(spark, inputs))
-    return merge_tables(registered, active).select("name", *FLAGS)
+    return current_states(_records(spark, inputs, "registered", "active")).select("name", *FLAGS)
 
 
 def join_overrides(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Add the override flags to `join_registered_active`; ``sides`` tells where an alarm occurs."""
-    base = as_values(join_registered_active(spark, inputs))
-    overrides = as_values(override_flags(_records(spark, inputs, "overridden")))
-    sides = "CASE WHEN NOT in_right THEN 'base' WHEN NOT in_left THEN 'override' ELSE 'both' END"
-    return merge_tables(base, overrides).selectExpr("name", f"{sides} AS sides", *FLAGS)
+    flags = alarm_flags()
+    sides = f"""CASE WHEN overridden_now IS NULL THEN 'base'
+                     WHEN {flags["registered"]} OR {flags["active"]} THEN 'both'
+                     ELSE 'override' END AS sides"""
+    joined = ALARM_JOIN.summarize(_records(spark, inputs, *SOURCES)).where(alarm_present())
+    return joined.select("name", F.expr(sides), *flag_columns(flags))
 
 
 def compute_state(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -106,8 +106,8 @@ def subtract_criteria(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return subtract_tables(*_sides(spark, inputs))
 
 
-def _records(spark: SparkSession, inputs: Inputs, source: str) -> DataFrame:
-    return slot_records(common_log(read_logs(spark, inputs, [source])))
+def _records(spark: SparkSession, inputs: Inputs, *sources: str) -> DataFrame:
+    return slot_records(common_log(read_logs(spark, inputs, sources)))
 
 
 def _sides(spark: SparkSession, inputs: Inputs) -> list[DataFrame]:

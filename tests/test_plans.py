@@ -84,3 +84,23 @@ def test_a_parent_with_many_children_is_split_when_it_cannot_be_broadcast(spark)
         hops = chains._look_ahead(stage(links))
         hops.toArrow()
         assert plan_of(hops).count("skew=true") == 3
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["state_intervals", "time_in_state", "operator_alarm_list", "override_spans", "delay_tuning"],
+)
+def test_stacked_windows_on_cut_keys_scan_no_log_more_than_twice(
+    spark, awkward_site, tiny_segments, monkeypatch, job
+):
+    plans, frame = [], type(spark.range(0))
+    write = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(rows) or write(rows)))
+    for rows in [JOBS[job](spark, awkward_site), *plans]:
+        scans = re.findall(r"Location: .*/(\w+_alarms)", plan_of(rows, "formatted"))
+        assert max(map(scans.count, scans), default=0) <= 2
+
+
+@pytest.mark.parametrize("job", ["join_registered_active", "join_overrides"])
+def test_joins_of_the_logs_take_one_shuffle(spark, awkward_site, job):
+    assert plan_of(JOBS[job](spark, awkward_site)).count("Exchange") == 1
