@@ -28,14 +28,14 @@ _FEATURES = (
     "if(weekday >= 5, 1D, 0D)",
 )
 
-# The model looks this many days back; older behaviour says little about tomorrow.
-_HISTORY_DAYS = 91
 
+def forecast_onsets(active: DataFrame, first_day: str, days: int, training_days: int) -> DataFrame:
+    """``name, day, activated, probability`` for every alarm with an onset before ``first_day``.
 
-def forecast_onsets(active: DataFrame, first_day: str, days: int) -> DataFrame:
-    """``name, day, activated, probability`` for every alarm with an onset before ``first_day``."""
+    The model is fitted on the last ``training_days`` before it; features count all history.
+    """
     cutoff = f"DATE '{date.fromisoformat(str(first_day))}'"
-    calendar = _calendar(_activity(active, cutoff), active, cutoff, days)
+    calendar = _calendar(_activity(active, cutoff), active, cutoff, days, training_days)
     examples = calendar.where(f"day < {cutoff} AND days_seen > 0").groupBy(*_FACTS, "label").count()
     return calendar.where(f"day >= {cutoff} AND known").select(
         "name", "day", "activated", _fit(examples).alias("probability")
@@ -61,29 +61,27 @@ def _activity(active: DataFrame, cutoff: str) -> DataFrame:
     )
 
 
-def _calendar(activity: DataFrame, active: DataFrame, cutoff: str, days: int) -> DataFrame:
-    """One row per alarm and day, with the `_FACTS` and the outcomes."""
-    start = active.selectExpr(f"greatest(date(min(ts)), {cutoff} - {_HISTORY_DAYS})").scalar()
-    grid = (
-        activity.withColumn("start", start)
-        .selectExpr("*", f"explode(sequence(start, {cutoff} + {days - 1})) AS day")
+def _calendar(
+    activity: DataFrame, active: DataFrame, cutoff: str, days: int, training_days: int
+) -> DataFrame:
+    """One row per alarm and day of training or scoring, with the `_FACTS` and the outcomes."""
+    first = f"greatest(start, {cutoff} - {training_days})"
+    return (
+        activity.withColumn("start", active.selectExpr("date(min(ts))").scalar())
+        .selectExpr("*", f"explode(sequence({first}, {cutoff} + {days - 1})) AS day")
         .selectExpr(
             "name",
             "day",
             f"array_min(onsets) < {cutoff} AS known",
-            "CAST(array_contains(raised, day) AS INT) AS raised",
             "array_contains(onsets, day) AS activated",
             "CAST(array_contains(labels, day) AS DOUBLE) AS label",
             "datediff(day, start) AS days_seen",
+            "size(filter(raised, past -> past < day)) AS days_raised",
+            "size(filter(raised, past -> past < day AND past >= day - 7)) AS raised_this_week",
+            "CAST(array_contains(raised, day - 1) AS INT) AS raised_yesterday",
             "weekday(day) AS weekday",
         )
     )
-    by_day = "OVER (PARTITION BY name ORDER BY day)"
-    return grid.selectExpr("*", f"sum(raised) {by_day} - raised AS days_raised").selectExpr(
-        "*",
-        f"days_raised - lag(days_raised, 7, 0) {by_day} AS raised_this_week",
-        f"lag(raised, 1, 0) {by_day} AS raised_yesterday",
-    )
 
 
 def _fit(examples: DataFrame) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,9 @@ def classify_texts(rows: DataFrame) -> DataFrame:
 
     The model learns from the rows whose ``label`` is not null; without any, the result is null.
     A word counts once per text, so that a long, repetitive text cannot outvote the others.
+    Words are hashed, so all of them count and no vocabulary has to be gathered.
     """
-    # The empty word, which every text has, keeps the vocabulary from being empty.
-    words = r"array_union(array(''), regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+', 0))"
+    words = r"array_distinct(regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+', 0))"
     tokenized = rows.selectExpr("*", f"{words} AS _words")
     examples = tokenized.where("label IS NOT NULL")
     if examples.isEmpty():
@@ -32,7 +32,7 @@ def classify_texts(rows: DataFrame) -> DataFrame:
     indexer = StringIndexer(inputCol="label", outputCol="_label").fit(examples)
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="_words", outputCol="_features"),
+            HashingTF(inputCol="_words", outputCol="_features"),
             NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_predicted"),
             IndexToString(inputCol="_predicted", outputCol="predicted", labels=indexer.labels),
         ]

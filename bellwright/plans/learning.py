@@ -14,13 +14,19 @@ from bellwright.workspace import stage
 
 
 def activation_forecast(
-    spark: SparkSession, inputs: Inputs, first_day: str = "2026-03-23", days: int = 7
+    spark: SparkSession,
+    inputs: Inputs,
+    first_day: str = "2026-03-23",
+    days: int = 7,
+    training_days: int = 91,
 ) -> DataFrame:
     """Learn up to ``first_day`` how likely an alarm is to activate on a day, then score ``days``.
 
-    ``activated`` is what really happened, so the result is also the model's backtest.
+    ``activated`` is what really happened, so the result is also the model's backtest. The last
+    ``training_days`` supply the training rows, whose features count the whole history.
     """
-    return forecast_onsets(read_table(spark, inputs, "active_alarms"), first_day, days)
+    active = read_table(spark, inputs, "active_alarms")
+    return forecast_onsets(active, first_day, days, training_days)
 
 
 def priority_suggestions(spark: SparkSession, inputs: Inputs) -> DataFrame:
