@@ -8,8 +8,10 @@ so a chattering alarm weighs no more in a join than the number of periods.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bellwright.functions.times import MICROS_PER_SECOND, micros, period_number, period_start
-from bellwright.operators.overlaps import overlapping_pairs
+from bellwright.functions.times import micros, period_number, period_start
+from bellwright.operators.components import connected_components
+from bellwright.operators.overlaps import meetings, overlapping_pairs
+from bellwright.operators.timeline import spread_lookup
 from bellwright.workspace import stage
 
 
@@ -43,12 +45,9 @@ def flood_members(
 
 
 def onset_minutes(onsets: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The minutes in which each alarm on a screen has an onset, with the ``first`` one's time."""
-    return stage(
-        onsets.groupBy("name", period_number("ts", 60).alias("minute"))
-        .agg(F.min(micros("ts")).alias("first"))
-        .join(catalogue.where("screenpath IS NOT NULL"), "name")
-    )
+    """The minutes in which each alarm on a screen has an onset."""
+    minutes = onsets.select("name", period_number("ts", 60).alias("minute")).distinct()
+    return stage(minutes.join(catalogue.where("screenpath IS NOT NULL"), "name"))
 
 
 def coactivations(minutes: DataFrame, min_together: int) -> DataFrame:
@@ -57,55 +56,134 @@ def coactivations(minutes: DataFrame, min_together: int) -> DataFrame:
     The structs ``a`` and ``b`` hold each alarm's catalogue fields and its number of ``minutes``.
     """
     members = minutes.selectExpr("name", "struct(minute, screenpath) AS element")
-    alarm_columns = minutes.drop("minute", "first").columns
+    alarm_columns = minutes.drop("minute").columns
     alarms = stage(minutes.groupBy(*alarm_columns).agg(F.expr("count(*) AS minutes")))
-    pairs = overlapping_pairs(members, min_together)
-    for side in "ab":
-        pairs = pairs.join(
-            alarms.selectExpr(f"name AS name_{side}", f"struct(*) AS {side}"), f"name_{side}"
-        )
-    return pairs
+    return _with_both(overlapping_pairs(members, min_together), alarms)
 
 
-def precedences(minutes: DataFrame, min_leads: int) -> DataFrame:
-    """Each alarm's ``forerunner`` alarms: those that came first in ``min_leads`` shared minutes.
+def similar_groups(minutes: DataFrame, min_together: int, min_similarity: float) -> DataFrame:
+    """Each linked alarm's ``group_name``, ``group_size`` and number of ``links``.
 
-    ``confidence`` is the share of the alarm's minutes that the forerunner ``leads``. ``lift`` is
-    how many times more often the two are ``together`` than independent alarms would be.
+    Alarms are linked if they are `coactivations` whose minutes have a Jaccard index of
+    ``min_similarity``. Twins, which have the very same minutes, are compared as one alarm with a
+    weight, so a screen that always trips as a whole makes no pairs at all.
     """
-    # The shared minutes are found from the side of the rarer alarm, which has fewer to try.
-    pairs = coactivations(minutes, min_leads).selectExpr(
-        "if(a.minutes <= b.minutes, a, b) AS rare", "if(a.minutes <= b.minutes, b, a) AS common"
+    alarms = stage(
+        minutes.groupBy("name", "screenpath")
+        .agg(F.sort_array(F.collect_list("minute")).alias("times"))
+        .where(F.size("times") >= min_together)
+        .selectExpr("*", "unhex(sha2(concat(string(times), screenpath), 256)) AS likeness")
+    )
+    twins = stage(
+        alarms.groupBy("likeness").agg(
+            F.expr("min(name) AS name"),
+            F.expr("count(*) AS weight"),
+            F.expr("first(screenpath) AS screenpath"),
+            F.expr("first(times) AS times"),
+        )
+    )
+    members = twins.selectExpr("*", "explode(times) AS minute").selectExpr(
+        "name",
+        "struct(minute, screenpath) AS element",
+        f"floor(size(times) * {min_similarity}) AS needs",
     )
-    of_rare = minutes.selectExpr("name AS rare_name", "minute", "first AS rare_first")
-    of_common = minutes.selectExpr("name AS common_name", "minute", "first AS common_first")
-    meetings = (
-        pairs.selectExpr("*", "rare.name AS rare_name", "common.name AS common_name")
-        .join(of_rare, "rare_name")
-        .join(of_common, ["common_name", "minute"])
+    sized = twins.selectExpr("likeness", "name", "weight", "size(times) AS minutes")
+    links = stage(
+        _with_both(overlapping_pairs(members, min_together), sized.drop("likeness"))
+        .where(F.expr("together / (a.minutes + b.minutes - together)") >= min_similarity)
+        .selectExpr("name_a", "name_b", "a.weight AS weight_a", "b.weight AS weight_b")
+    )
+    beyond = (
+        links.selectExpr("stack(2, name_a, weight_b, name_b, weight_a) AS (name, weight)")
+        .groupBy("name")
+        .agg(F.expr("sum(weight) AS beyond"))
+    )
+    placed = stage(
+        sized.join(beyond, "name", "left")
+        .join(connected_components(links), "name", "left")
         .selectExpr(
-            """stack(2, rare, common, rare_first - common_first,
-                        common, rare, common_first - rare_first) AS (alarm, other, lag)"""
+            "likeness",
+            "weight",
+            "coalesce(least, name) AS group_name",
+            f"coalesce(beyond, 0) + if({min_similarity} <= 1, weight - 1, 0) AS links",
         )
+        .where("links > 0")
     )
-    span = minutes.selectExpr("CAST(max(minute) - min(minute) + 1 AS DOUBLE)").scalar()
+    sizes = placed.groupBy("group_name").agg(F.expr("sum(weight) AS group_size"))
+    placed = spread_lookup(placed, sizes, "group_name", along="likeness")
     return (
-        meetings.groupBy("alarm", "other")
+        spread_lookup(alarms.select("name", "likeness"), placed, "likeness", along="name")
+        .where("links IS NOT NULL")
+        .select("name", "group_name", "group_size", "links")
+    )
+
+
+def precedences(
+    onsets: DataFrame, catalogue: DataFrame, max_lag_seconds: int, min_leads: int
+) -> DataFrame:
+    """For each alarm without a mask, the ``forerunner`` alarms that lead ``min_leads`` onsets.
+
+    Another alarm of the screen ``leads`` an onset if it has one up to ``max_lag_seconds`` before,
+    and is ``together`` with it if it has one that near on either side. Times count to the
+    millisecond. ``confidence`` is the share of the alarm's onsets that are led, and ``lift`` how
+    many times more often the two are together than independent alarms would be.
+    """
+    lag = 1000 * max_lag_seconds
+    slots = stage(
+        onsets.select("name", micros("ts").alias("time"))
+        .groupBy("name", F.expr(f"time div {1000 * lag} AS slot"))
+        .agg(F.expr("collect_set(time div 1000) AS times"))
+        .join(catalogue.where("screenpath IS NOT NULL"), "name")
+        .selectExpr("*", "sum(size(times)) OVER (PARTITION BY name) AS onsets")
+    )
+    span = slots.selectExpr("double(max(slot) - min(slot) + 1)").scalar()
+    slots = slots.where(F.col("onsets") >= min_leads)
+    # Slots are as long as the greatest lag, so an onset need only meet those of three slots.
+    hosts = stage(
+        slots.selectExpr("*", "explode(sequence(slot - 1, slot + 1)) AS near")
+        .groupBy(
+            F.expr("struct(screenpath, near AS slot) AS element"),
+            F.expr("struct(name, onsets) AS host"),
+        )
+        .agg(F.expr("flatten(collect_list(times)) AS others"))
+    )
+    crowds = stage(hosts.groupBy("element").agg(F.count("*").alias("crowd")).where("crowd > 1"))
+    visitors = slots.where("maskedby IS NULL").selectExpr(
+        "*", "struct(screenpath, slot) AS element"
+    )
+    gaps = "transform(times, time -> time - array_max(filter(others, other -> other < time)))"
+    return (
+        meetings(visitors.join(crowds, "element"), hosts.join(crowds, "element"))
+        .where("name <> host.name")
+        .selectExpr(
+            "*",
+            f"filter({gaps}, gap -> gap <= {lag}) AS lags",
+            f"filter(times, time -> exists(others, other -> abs(other - time) <= {lag})) AS met",
+        )
+        .groupBy("name", "screenpath", "onsets", "host")
         .agg(
-            F.expr("count(*) AS together"),
-            F.expr("count_if(lag > 0) AS leads"),
-            F.expr(f"avg(if(lag > 0, lag, NULL)) / {MICROS_PER_SECOND} AS mean_lag_s"),
+            F.expr("sum(size(met)) AS together"),
+            F.expr("sum(size(lags)) AS leads"),
+            F.expr("sum(aggregate(lags, 0L, (total, gap) -> total + gap)) AS lagged"),
         )
-        .where(F.col("leads") >= min_leads)
+        .where(F.col("leads") >= max(min_leads, 1))
         .withColumn("span", span)
         .selectExpr(
-            "alarm.name",
-            "other.name AS forerunner",
-            "alarm.screenpath",
+            "name",
+            "host.name AS forerunner",
+            "screenpath",
             "together",
             "leads",
-            "leads / alarm.minutes AS confidence",
-            "together * span / alarm.minutes / other.minutes AS lift",
-            "mean_lag_s",
+            "leads / onsets AS confidence",
+            "together * span / 2 / onsets / host.onsets AS lift",
+            "lagged / leads / 1000 AS mean_lag_s",
         )
     )
+
+
+def _with_both(pairs: DataFrame, alarms: DataFrame) -> DataFrame:
+    """Add the rows of a pair's two alarms as the structs ``a`` and ``b``."""
+    for side in "ab":
+        rows = alarms.selectExpr(f"name AS name_{side}", f"struct(*) AS {side}")
+        pairs = pairs.join(rows, f"name_{side}")
+    return pairs

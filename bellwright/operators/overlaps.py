@@ -22,11 +22,13 @@ _TILE = 256
 def overlapping_pairs(members: DataFrame, min_shared: int, small_crowd: int = 64) -> DataFrame:
     """Pairs ``name_a < name_b`` with the number of elements they have ``together``.
 
-    ``members`` has distinct rows of ``name`` and ``element`` and is read several times.
+    ``members`` has distinct rows of ``name`` and ``element`` and is read several times. If it
+    also says how many shared elements each set ``needs``, pairs with fewer may be left out.
     ``small_crowd`` only chooses between the routes and has no effect on the result.
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
+    needs = f"greatest({min_shared}, max(needs))" if "needs" in members.columns else min_shared
     members, large_crowds = _with_crowds(members, small_crowd)
     if not large_crowds:
         members = members.withColumn("deferred", F.lit(False))
@@ -42,10 +44,13 @@ def overlapping_pairs(members: DataFrame, min_shared: int, small_crowd: int = 64
     deferred = stage(
         members.where("deferred")
         .groupBy("name")
-        .agg(F.expr("sort_array(collect_list(struct(place, element))).element AS elements"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(place, element))).element AS elements"),
+            F.expr(f"int({needs}) AS needs"),
+        )
     )
     signatures = (
-        deferred.selectExpr("name", f"slice(elements, {min_shared - 1}, size(elements)) AS prefix")
+        deferred.selectExpr("name", "slice(elements, needs - 1, size(elements)) AS prefix")
         .selectExpr("name", "prefix", "posexplode(prefix) AS (at, first)")
         .selectExpr("name", "first", "explode(slice(prefix, 1, at)) AS second")
         .selectExpr("name", "xxhash64(first, second) AS element", "false AS deferred")
@@ -73,18 +78,20 @@ def _with_crowds(members: DataFrame, small_crowd: int) -> tuple[DataFrame, int]:
     return members.join(crowds, "element"), large
 
 
-def _count_meetings(members: DataFrame) -> DataFrame:
-    """Per pair, the shared elements that at least one of the two has not deferred."""
+def meetings(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Join on ``element``. Both sides have its ``crowd``, by which it is spread over tasks."""
     tiles = f"ceil(crowd / {_TILE})"
-    visitors = members.where("NOT deferred").selectExpr(
-        "element", "name AS visitor", f"explode(sequence(0, {tiles} - 1)) AS tile"
-    )
-    hosts = members.selectExpr(
-        "element", "name AS host", "deferred", f"pmod(xxhash64(name), {tiles}) AS tile"
-    )
+    visitors = visitors.selectExpr("* EXCEPT (crowd)", f"explode(sequence(0, {tiles} - 1)) AS tile")
+    hosts = hosts.selectExpr("* EXCEPT (crowd)", f"pmod(xxhash64(host), {tiles}) AS tile")
     # A broadcast would leave all of a crowd's tiles to the task that happened to read them.
+    return visitors.join(hosts.hint("shuffle_merge"), ["element", "tile"])
+
+
+def _count_meetings(members: DataFrame) -> DataFrame:
+    """Per pair, the shared elements that at least one of the two has not deferred."""
+    visitors = members.where("NOT deferred").selectExpr("element", "crowd", "name AS visitor")
     return (
-        visitors.join(hosts.hint("shuffle_merge"), ["element", "tile"])
+        meetings(visitors, members.selectExpr("element", "crowd", "name AS host", "deferred"))
         .where("deferred OR visitor < host")
         .groupBy(
             F.expr("least(visitor, host) AS name_a"), F.expr("greatest(visitor, host) AS name_b")

@@ -6,13 +6,16 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellwright.operators.coincidence import coactivations, flood_members, onset_minutes
-from bellwright.operators.components import connected_components
+from bellwright.operators.coincidence import (
+    coactivations,
+    flood_members,
+    onset_minutes,
+    similar_groups,
+)
 from bellwright.operators.registrations import current_registrations
 from bellwright.operators.spans import onsets
-from bellwright.operators.timeline import spread_lookup
 from bellwright.sources.inputs import Inputs, read_table
-from bellwright.workspace import checkpoint, stage
+from bellwright.workspace import checkpoint
 
 
 def alarm_floods(
@@ -95,16 +98,9 @@ def coactivation_groups(
     spark: SparkSession, inputs: Inputs, min_together: int = 3, min_similarity: float = 0.25
 ) -> DataFrame:
     """Group the alarms that similar `coactivation_pairs` connect, to be reviewed as one."""
-    pairs = coactivation_pairs(spark, inputs, min_together)
-    links = stage(pairs.where(F.col("similarity") >= min_similarity).select("name_a", "name_b"))
-    degrees = links.selectExpr("explode(array(name_a, name_b)) AS name").groupBy("name").count()
-    members = connected_components(links)
-    sizes = members.groupBy("least").agg(F.expr("count(*) AS group_size"))
-    return (
-        spread_lookup(members, sizes, "least", along="name")
-        .join(degrees, "name")
-        .selectExpr("name", "least AS group_name", "group_size", "count AS links")
-    )
+    catalogue = current_registrations(read_table(spark, inputs, "registered_alarms"), "screenpath")
+    minutes = onset_minutes(onsets(read_table(spark, inputs, "active_alarms")), catalogue)
+    return similar_groups(minutes, min_together, min_similarity)
 
 
 def _flood_members(

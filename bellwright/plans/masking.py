@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bellwright.operators.chains import descendant_counts, farthest_mark, find_cycles, last_flagged
 from bellwright.operators.changelog import compact
-from bellwright.operators.coincidence import onset_minutes, precedences
+from bellwright.operators.coincidence import precedences
 from bellwright.operators.registrations import current_registrations
 from bellwright.operators.spans import edges, onsets, switch_records, switches
 from bellwright.operators.timeline import Timeline, last_before
@@ -85,14 +85,16 @@ def mask_suggestions(
     min_leads: int = 3,
     min_lead_share: float = 0.8,
     min_lift: float = 10.0,
+    max_lag_seconds: int = 30,
 ) -> DataFrame:
     """Propose a mask for alarms that have none: the alarm that keeps coming on just before them.
 
-    A candidate is on the same screen and came first in at least ``min_leads`` shared minutes and
-    in ``min_lead_share`` of them. The two must also meet ``min_lift`` times as often as chance
-    would have it, or a chattering alarm would mask everything. The candidate with the most
-    ``leads`` wins, and then the one with the shortest lag, which prefers the direct cause to the
-    cause's own. ``confidence`` is the share of the alarm's onset minutes that the mask explains.
+    A candidate is on the same screen and came up to ``max_lag_seconds`` before at least
+    ``min_leads`` of the alarm's onsets, and before ``min_lead_share`` of those that it was near.
+    The two must also meet ``min_lift`` times as often as chance would have it, or a chattering
+    alarm would mask everything. The candidate with the most ``leads`` wins, and then the one with
+    the shortest lag, which prefers the direct cause to the cause's own. ``confidence`` is the
+    share of the alarm's onsets that the mask explains.
 
     All proposals can be applied together: where they would close a cycle, among themselves or
     with existing links, the weakest one on it is withheld.
@@ -102,11 +104,9 @@ def mask_suggestions(
             read_table(spark, inputs, "registered_alarms"), "screenpath", "maskedby"
         )
     )
-    minutes = onset_minutes(onsets(read_table(spark, inputs, "active_alarms")), catalogue)
-    candidates = (
-        precedences(minutes, min_leads)
-        .where(f"leads >= {min_lead_share} * together AND lift >= {min_lift}")
-        .join(catalogue.where("maskedby IS NULL"), "name", "left_semi")
+    started = onsets(read_table(spark, inputs, "active_alarms"))
+    candidates = precedences(started, catalogue, max_lag_seconds, min_leads).where(
+        f"leads >= {min_lead_share} * together AND lift >= {min_lift}"
     )
     proposals = stage(compact(candidates, ["name"], "struct(leads, -mean_lag_s, forerunner)"))
 

@@ -8,6 +8,7 @@ import pytest
 
 from bellwright.operators import overlaps
 from bellwright.operators.chains import descendant_counts, farthest_mark, find_cycles, last_flagged
+from bellwright.operators.coincidence import similar_groups
 from bellwright.operators.components import connected_components
 from bellwright.operators.overlaps import overlapping_pairs
 from bellwright.workspace import stage
@@ -131,3 +132,15 @@ def test_two_plant_wide_trips_pair_nobody(spark, monkeypatch):
     sets = {f"s{number:04d}": {-1, -2, max(number, 1)} for number in range(3000)}
     assert bag(overlapping_pairs(members_of(spark, sets), 3)) == Counter([("s0000", "s0001", 3)])
     assert sum(tried) == 1
+
+
+def test_a_screen_that_trips_as_a_whole_is_one_group_without_any_pairs(spark):
+    """Others trip along, but have so many minutes of their own that they are like nobody."""
+    own_minutes = "if(id < 100000, array(), sequence(20 * id, 20 * id + 19))"
+    minutes = spark.range(110_000).selectExpr(
+        "string(id) AS name",
+        "'/' AS screenpath",
+        f"explode(array(1L, 2L, 3L) || {own_minutes}) AS minute",
+    )
+    groups = similar_groups(minutes, 3, 0.25).groupBy("group_name", "group_size", "links").count()
+    assert groups.collect() == [("0", 100_000, 99_999, 100_000)]

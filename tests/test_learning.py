@@ -127,6 +127,27 @@ def test_a_hidden_tree_of_causes_is_found_again(spark, tmp_path):
     assert sum(right) >= 0.9 * sum(map(bool, causes.values()))
 
 
+@pytest.mark.parametrize("second", [10, 29, 59])
+def test_a_short_lead_is_found_at_any_second_of_the_minute(spark, tmp_path, second):
+    starts = [START + timedelta(hours=hour, seconds=second) for hour in range(20)]
+    onsets = [
+        (ts + timedelta(seconds=lag), name) for ts in starts for lag, name in ((0, "a"), (2, "b"))
+    ]
+    proposals = mask_suggestions(spark, site_with_onsets(tmp_path, {"a": None, "b": None}, onsets))
+    assert proposals.select(
+        "name", "maskedby", "leads", "mean_lag_s"
+    ).collect() == [("b", "a", 20, 2)]
+
+
+def test_activity_before_the_training_days_still_counts(spark, tmp_path):
+    days = {f"every {step}": range(0, 200, step) for step in (1, 2, 3, 5, 20)}
+    days |= {"was busy": [*range(90), 150], "was quiet": [0, 150]}
+    onsets = [(START + timedelta(days=day - 179), name) for name in days for day in days[name]]
+    forecast = activation_forecast(spark, site_with_onsets(tmp_path, {}, onsets), days=1)
+    chances = dict(forecast.select("name", "probability").collect())
+    assert chances["was busy"] > 2 * chances["was quiet"]
+
+
 def test_suggestions_agree_with_hidden_masks_far_beyond_chance(spark, site, tmp_path):
     """In the sample, several alarms lead a masked one equally well, so only so much is knowable."""
     alarms = run_sql(
