@@ -31,8 +31,10 @@ _ATTENUATION = 0.9
 # at a hundred times its mean page, and leaves rarer nodes to count as fully important.
 _MIN_PAGE_SHARE = 0.01
 
-# The share of a branch's importance that makes one of its children the way to the article.
+# The share of a branch's importance that makes one of its children the way to the article,
+# and the share that is enough for a child with the headline.
 _MAIN_SHARE = 2 / 3
+_HEADLINE_SHARE = 1 / 4
 
 
 class Node(NamedTuple):
@@ -51,9 +53,9 @@ def extract_main_text(
 
     A page loses the nodes whose content importance is under ``min_importance``, and the minor
     branches beside the one that holds most importance. Elements that call themselves menus,
-    adverts, comments and the like have none, since they may well vary. A node is judged only if
-    ``min_pages`` pages have it. Blocks are joined by a line feed, with references decoded and
-    white space collapsed.
+    adverts, comments and the like have none, since they may well vary, and nor have lists of
+    links. A node is judged only if ``min_pages`` pages have it. Blocks are joined by a line feed,
+    with references decoded and white space collapsed.
 
     Every row gets a result from its whole page, also if its id is null or repeated. Null or empty
     html gives an empty text. Pages without a host are judged each by itself, and a site whose
@@ -145,7 +147,12 @@ def _page_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _main_blocks(layout: Layout, tree: dict[int, Node], min_importance: float) -> list[Block]:
     furniture, running_text = _declared(layout.elements)
-    blocks = [block for block in layout.blocks if block.element not in furniture]
+    blocks = [
+        block
+        for block in layout.blocks
+        if block.element not in furniture
+        and (not block.is_link or block.element in running_text or block.element.tag in ("h1", "p"))
+    ]
     varying = [
         block
         for block in blocks
@@ -196,15 +203,25 @@ def _main_branch(
     children = defaultdict(list)
     for element in weights:
         children[element.parent].append(element)
+    has_story = set()
+    for element in reversed(elements):
+        is_headline = element.tag == "h1" and element in weights
+        if element in has_story or (is_headline and len(children[element.parent]) > 1):
+            has_story.add(element.parent)
     main = elements[0]
     while main.tag != "article" and (parts := children[main]):
-        heaviest = max(parts, key=weights.get)
-        if (
-            any(part.tag in PROSE and not children[part] for part in parts)
-            or weights[heaviest] < _MAIN_SHARE * max(weights[main], sum(map(weights.get, parts)))
-        ):
+        total = max(weights[main], sum(map(weights.get, parts)))
+        ways = [
+            part for part in parts if part in has_story and weights[part] >= _HEADLINE_SHARE * total
+        ]
+        if len(ways) != 1:
+            has_prose = any(part.tag in PROSE and not children[part] for part in parts)
+            ways = [
+                part for part in parts if weights[part] >= _MAIN_SHARE * total and not has_prose
+            ]
+        if not ways:
             break
-        main = heaviest
+        main = ways[0]
     inside = {main}
     for element in elements:
         if element.parent in inside:

@@ -9,12 +9,14 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bellwright.llm import queries, queries_sql
 from bellwright.llm.corpus import read_corpus_table
+from bellwright.llm.style_tree import extract_main_text
 from tests.llm.test_secret_scan import by_rules
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, bag, run_sql
 
 
 def stored(site: str, table: str, key: str, value: str) -> dict:
@@ -60,6 +62,15 @@ def test_page_texts(spark, sample_site):
     assert all(row.n_chars == len(row.text) for row in rows)
 
 
+def test_the_style_tree_alone_finds_the_articles(spark, data_dir):
+    pages = read_corpus_table(spark, str(data_dir / "sf0.1"), "pages")
+    nameless = F.regexp_replace("html", '<(/?)(nav|article|footer|div class="ad")>', "<$1div>")
+    nameless = F.regexp_replace(F.regexp_replace(nameless, "h1>", "p>"), "<a href", "<b title")
+    assert bag(
+        extract_main_text(pages.withColumn("html", nameless))
+    ) == bag(extract_main_text(pages))
+
+
 def test_packed_sequences(spark, sample_site):
     texts = stored(sample_site, "documents", "doc_id", "text")
     tokenizer = Tokenizer.from_file(
@@ -115,3 +126,9 @@ def test_formatting_takes_one_shuffle_and_no_python(spark, sample_site, capsys):
     queries.conversation_digests(read_corpus_table(spark, sample_site, "conversations")).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
+
+
+@pytest.mark.parametrize("query", [queries.secret_spans, queries.benchmark_overlaps])
+def test_scans_for_secrets_and_benchmarks_need_no_python(spark, sample_site, monkeypatch, query):
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-interpreter")
+    assert len(query(spark, sample_site).collect()) > 0

@@ -16,6 +16,10 @@ UNLABELLED = (
     "<div class=b><div class=c><h1>{title}</h1>{paragraphs}<div class=d>Tell a friend</div></div>"
     "<div class=e>{advert}</div></div><div class=f>" + "All rights reserved. " * 100 + "</div>"
 )
+DISCUSSED = (
+    "<ul><li><a href=/>{advert}</a></ul><p>{advert}</p>"
+    "<div><h1>{title}</h1>{paragraphs}</div><div><div>{paragraphs}</div></div>"
+)
 LABELLED = (
     "<form><div class='page has-sidebar'><header><h1>{advert}</h1></header><nav>{advert}</nav>"
     "<article><header><h1>{title}</h1></header>{paragraphs}<div class='ad-slot'>{advert}</div>"
@@ -37,6 +41,7 @@ def test_templates_go_and_articles_stay(spark, either_plan):
     sites = {
         "hot.example": [page(generator, UNLABELLED) for _ in range(60)],
         "small.example": [page(generator, UNLABELLED) for _ in range(4)],
+        "forum.example": [page(generator, DISCUSSED) for _ in range(6)],
         "labelled.example": [page(generator, LABELLED) for _ in range(5)],
         "single.example": [page(generator, LABELLED)],
         "copies.example": [page(generator, LABELLED)] * 5,
