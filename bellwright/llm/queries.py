@@ -81,7 +81,7 @@ def toxicity_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 4096 tokens, and list the pieces with their checksums.
+    """Pack documents into sequences of 4096 tokens, and give each piece a checksum.
 
     Languages share shards, if the documents name theirs. The vocabulary file is taken from
     ``tokenizer_dir`` or else from the folder that the variable ``TOKENIZER_DIR`` names.
@@ -89,22 +89,17 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenization = Tokenization.from_file(path, END_OF_DOCUMENT, word_by_word=True)
     language = F.col("lang") if "lang" in docs.columns else None
-    return pack_documents(docs, tokenization, topic=language).selectExpr(
-        "doc_id",
-        "start",
-        "length",
-        "crc32(ids) AS ids_crc32",
-        "doc_tokens",
-        "sequence_id",
-        "offset",
+    pieces = pack_documents(docs, tokenization, topic=language)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
 def packed_sequences(
     spark: SparkSession, inputs: Inputs, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """`packed_pieces` of all documents."""
-    return packed_pieces(read_corpus_table(spark, inputs, "documents"), tokenizer_dir)
+    """`packed_pieces` of all documents, without the ids themselves."""
+    return packed_pieces(read_corpus_table(spark, inputs, "documents"), tokenizer_dir).drop("ids")
 
 
 def conversation_digests(turns: DataFrame, **options: int) -> DataFrame:
