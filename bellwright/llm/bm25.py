@@ -6,17 +6,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from bellwright.llm.arrays import bounds_of, chunks, counted, ranges
+from bellwright.llm.arrays import chunks, counted, ranges
 from bellwright.llm.words import hashed_terms
 
 TERM_BITS = 20
 TERMS = 1 << TERM_BITS
 
 
-def term_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def term_counts(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, ...]]:
     """In portions: the row, the term and the count of each distinct term of each text."""
     first_row = 0
-    for chunk in chunks([pa.record_batch({"text": texts})]):
+    for chunk in chunks(pa.table({"text": texts}).to_batches()):
         terms = hashed_terms(chunk["text"])
         hashes = (terms.hashes >> (64 - TERM_BITS)).view(np.int64)
         entries, counts = counted(terms.owners() << TERM_BITS | hashes)
@@ -40,24 +40,29 @@ class Weighting:
         idf = np.log1p((documents - holders + 0.5) / (holders + 0.5))
         return cls(idf.astype(np.float32), max(terms, 1) / max(documents, 1))
 
+    def weights(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What `term_counts` of whole texts are worth, after saturation and for their length."""
+        lengths = np.bincount(rows, counts)[rows] / self.mean_length
+        damping = self.k1 * (1 - self.b + self.b * lengths)
+        return (counts * (self.k1 + 1) / (counts + damping)).astype(np.float32)
+
 
 class ShardIndex:
     """The inverted index of some texts, which are known by their row numbers."""
 
-    def __init__(self, texts: pa.Array, weighting: Weighting):
-        rows, self._terms, counts = map(np.concatenate, zip(*term_counts(texts)))
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, weighting: Weighting):
+        entries = (
+            (rows, terms, weighting.weights(rows, n)) for rows, terms, n in term_counts(texts)
+        )
+        self._rows, self._terms, self._weights = map(np.concatenate, zip(*entries))
         self._idf = weighting.idf
-        self._row_bounds = np.searchsorted(rows, np.arange(len(texts) + 1, dtype=np.int32))
-        lengths = np.diff(bounds_of(counts)[self._row_bounds]) / weighting.mean_length
-        damping = (weighting.k1 * (1 - weighting.b + weighting.b * lengths)).astype(np.float32)
-        counts = counts.astype(np.float32)
-        self._weights = counts * (weighting.k1 + 1) / (counts + damping[rows])
-        self._holders = np.bincount(self._terms, minlength=TERMS)
-        self._term_starts = bounds_of(self._holders)
-        order = self._terms.astype(np.int64) << 32
-        order |= np.arange(len(order))
-        order.sort()
-        self._rows, self._postings = rows, order.astype(np.int32)
+        self._row_bounds = np.searchsorted(self._rows, np.arange(len(texts) + 1, dtype=np.int32))
+        self._holders = np.bincount(self._terms, minlength=TERMS).astype(np.int32)
+        self._term_starts = np.cumsum(self._holders, dtype=np.int32) - self._holders
+        # Sorting pairs of entry and term as single numbers is much faster than a stable argsort.
+        pairs = np.column_stack([np.arange(len(self._terms), dtype="<i4"), self._terms])
+        pairs.view("<i8").ravel().sort()
+        self._postings = pairs[:, 0].copy()
 
     def scores(self, row: int, query_terms: int) -> np.ndarray:
         """Every text's score for a query of one text's most telling terms that others have too."""

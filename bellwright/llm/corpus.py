@@ -3,10 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellwright.llm.arrays import CHUNK_BYTES
 from bellwright.sources.inputs import Inputs, table_path
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark hand texts to Python in small batches.
+
+    A batch is copied several times outside the JVM's heap, and that memory is not given back.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(CHUNK_BYTES * 9 // 10))
+
 
 def read_corpus_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(inputs, table))
 
 

@@ -17,10 +17,10 @@ class SparseMatrix(NamedTuple):
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.height)
 
-    def entries(self, chosen: np.ndarray) -> "SparseMatrix":
-        return SparseMatrix(
-            self.rows[chosen], self.columns[chosen], self.values[chosen], self.height
-        )
+    def in_columns(self, wanted: np.ndarray) -> "SparseMatrix":
+        """The entries of the columns for which ``wanted`` is true."""
+        chosen = np.flatnonzero(wanted[self.columns])
+        return SparseMatrix(*(part[chosen] for part in self[:3]), self.height)
 
 
 def sigmoid(scores: np.ndarray) -> np.ndarray:

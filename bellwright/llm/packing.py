@@ -8,14 +8,14 @@ fit and its rest seeds the next sequence, so only a shard's last sequence has an
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellwright.llm.arrays import bounds_of
+from bellwright.llm.arrays import bounds_of, chunks, run_bounds
 from bellwright.llm.bm25 import TERMS, ShardIndex, Weighting, term_counts
 from bellwright.llm.corpus import one_row_per_id
 from bellwright.llm.tokens import Tokenization
@@ -65,13 +65,20 @@ def pack_documents(
     # Tasks carry the weighting, which has a fixed size: one number for each of the hashed terms.
     weighting = Weighting.of(counts["holders"], *counts["totals"])
 
-    def pack_shard(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        shard = pa.concat_batches(batches).sort_by("doc_id")
-        doc_ids, first_sequence = shard["doc_id"].to_pylist(), key[0].as_py() << 32
-        encode, index = tokenization.encoder(shard["text"]), ShardIndex(shard["text"], weighting)
-        pieces = _fill(len(shard), encode, lambda row: index.scores(row, query_terms), window)
+    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            chunk.slice(start, end - start)
+            for chunk in chunks(batches)
+            for start, end in pairwise(run_bounds(chunk["shard"].to_numpy()))
+        )
+        for number, shard in groupby(parts, key=lambda part: part["shard"][0].as_py()):
+            yield from pack_shard(pa.Table.from_batches(shard), first_sequence=number << 32)
+
+    def pack_shard(shard: pa.Table, first_sequence: int) -> Iterator[pa.RecordBatch]:
+        doc_ids, encode = shard["doc_id"].to_pylist(), tokenization.encoder(shard["text"])
+        pa.default_memory_pool().release_unused()
+        index = ShardIndex(shard["text"], weighting)
+        pieces = _fill(len(doc_ids), encode, lambda row: index.scores(row, query_terms), window)
         for some in batched(pieces, 500):
             rows, starts, totals, places, ids = zip(*some)
             yield pa.record_batch(
@@ -87,7 +94,8 @@ def pack_documents(
             )
 
     sharded = texts.select("doc_id", "text", _shard(counts["bytes"], shard_bytes).alias("shard"))
-    return sharded.groupBy("shard").applyInArrow(pack_shard, PIECES)
+    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "doc_id")
+    return in_order.mapInArrow(pack_shards, PIECES)
 
 
 def _fill(

@@ -10,7 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from bellwright.llm.arrays import bounds_of, ranges
-from bellwright.llm.words import split_words
+from bellwright.llm.words import split_words, with_one_vocabulary
 
 _WORDS_PER_CALL = 500
 
@@ -32,7 +32,7 @@ class Tokenization:
         """Read the definition here, so that executors need not have the file."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id, word_by_word)
 
-    def encoder(self, texts: pa.Array) -> Callable[[int], np.ndarray]:
+    def encoder(self, texts: pa.ChunkedArray) -> Callable[[int], np.ndarray]:
         """A function from a row number to that text's ids. Special tokens' names are plain text."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
@@ -43,7 +43,7 @@ class Tokenization:
         return lambda row: np.append(encode(row), np.uint32(self.end_id))
 
 
-def _by_texts(tokenizer: Tokenizer, texts: pa.Array) -> Callable[[int], np.ndarray]:
+def _by_texts(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> Callable[[int], np.ndarray]:
     def encode(row: int) -> np.ndarray:
         (encoded,) = tokenizer.encode_batch_fast([texts[row].as_py()], add_special_tokens=False)
         return np.array(encoded.ids, np.uint32)
@@ -51,8 +51,8 @@ def _by_texts(tokenizer: Tokenizer, texts: pa.Array) -> Callable[[int], np.ndarr
     return encode
 
 
-def _by_words(tokenizer: Tokenizer, texts: pa.Array) -> Callable[[int], np.ndarray]:
-    vocabulary, codes, bounds = split_words(texts)
+def _by_words(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> Callable[[int], np.ndarray]:
+    vocabulary, codes, bounds = with_one_vocabulary(map(split_words, texts.chunks))
     ids, lengths = [], []
     for first in range(0, len(vocabulary), _WORDS_PER_CALL):
         words = vocabulary.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()

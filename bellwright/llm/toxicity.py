@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellwright.llm.arrays import chunks, counted, run_bounds
+from bellwright.llm.arrays import bounds_of, chunks, counted, run_bounds
 from bellwright.llm.corpus import identified_texts
 from bellwright.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from bellwright.llm.staging import Scratch
@@ -22,6 +22,7 @@ from bellwright.llm.words import hashed_terms, without_wide_punctuation
 
 _FEATURE_BITS = 21
 _STEM_BYTES = 5
+_ENTRY = np.dtype([("column", "<i4"), ("value", "<f4")])
 
 # A link keeps this many features at most, of those whose chi-squared statistic is significant.
 _FEATURES_PER_LINK = 4096
@@ -41,7 +42,7 @@ class Link:
     def probabilities(self, texts: SparseMatrix, earlier: np.ndarray) -> np.ndarray:
         weights = np.zeros(1 << _FEATURE_BITS, np.float32)
         weights[self.features] = self.weights
-        known = texts.entries((weights != 0)[texts.columns])
+        known = texts.in_columns(weights != 0)
         return sigmoid(known.times(weights) + earlier @ self.chain_weights)
 
 
@@ -147,13 +148,11 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for chunk in chunks(batches):
         matrix = _features(chunk["text"])
         bounds = np.searchsorted(matrix.rows, np.arange(len(chunk) + 1))
+        entries = np.empty(len(matrix.rows), _ENTRY)
+        entries["column"], entries["value"] = matrix.columns, matrix.values
+        packed = [some.tobytes() for some in np.split(entries, bounds[1:-1])]
         yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "entries": np.diff(bounds),
-                "columns": pa.ListArray.from_arrays(bounds, matrix.columns.astype(np.int32)),
-                "values": pa.ListArray.from_arrays(bounds, matrix.values.astype(np.float32)),
-            }
+            {"doc_id": chunk["doc_id"], "entries": np.diff(bounds), "packed": packed}
         )
 
 
@@ -174,22 +173,23 @@ def _examples(
         )
         features = scratch.stage(
             chosen.joined_to(texts, "doc_id", "left_semi").mapInArrow(
-                _feature_rows,
-                "doc_id BIGINT, entries BIGINT, columns ARRAY<INT>, values ARRAY<FLOAT>",
+                _feature_rows, "doc_id BIGINT, entries BIGINT, packed BINARY"
             )
         )
         examples = chosen.joined_to(features.rows, "doc_id")
         listed = sorted(examples.select("turn", "entries", "labels").collect())
         listed = listed[: np.searchsorted(np.cumsum([row.entries for row in listed]), max_entries)]
-        turns = np.array([row.turn for row in listed], np.int64)
-        parts = [(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.float32))]
+        sizes = [row.entries for row in listed]
+        starts = dict(zip((row.turn for row in listed), bounds_of(sizes)))
+        entries = np.empty(sum(sizes), _ENTRY)
         if listed:
-            for batch in examples.where(F.col("turn") <= listed[-1].turn).toArrow().to_batches():
-                rows = np.searchsorted(turns, batch["turn"].to_numpy()).astype(np.int32)
-                entries = (batch[name].flatten().to_numpy() for name in ("columns", "values"))
-                parts.append((np.repeat(rows, batch["entries"].to_numpy()), *entries))
+            wanted = examples.where(F.col("turn") <= listed[-1].turn).select("turn", "packed")
+            for turn, packed in wanted.toLocalIterator():
+                some = np.frombuffer(packed, _ENTRY)
+                entries[starts[turn] :][: len(some)] = some
+    rows = np.repeat(np.arange(len(listed), dtype=np.int32), sizes)
     known = np.array([row.labels for row in listed], float).reshape(-1, len(categories))
-    return SparseMatrix(*map(np.concatenate, zip(*parts)), len(listed)), known.T
+    return SparseMatrix(rows, entries["column"], entries["value"], len(listed)), known.T
 
 
 def _fit_link(
@@ -204,7 +204,7 @@ def _fit_link(
     features, strengths = _telling_features(texts, used & positive, used & ~positive)
     is_kept = np.zeros(1 << _FEATURE_BITS, bool)
     is_kept[features] = True
-    kept = texts.entries(is_kept[texts.columns])
+    kept = texts.in_columns(is_kept)
     columns = np.searchsorted(features, kept.columns)
     scaled = kept._replace(columns=columns, values=kept.values * strengths[columns])
     penalties = np.full(len(features) + earlier.shape[1], penalty)

@@ -1,5 +1,6 @@
 """Splitting Arrow arrays of texts, which must not be null, into words or hashed terms."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,18 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, codes, bounds)
 
 
+def with_one_vocabulary(parts: Iterable[Words]) -> Words:
+    """The words of several arrays of texts, as if those had been one."""
+    vocabularies, codes, bounds = zip(*parts)
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    recodings = np.split(merged.indices.to_numpy(), np.cumsum(list(map(len, vocabularies))))
+    return Words(
+        merged.dictionary,
+        np.concatenate([recoding[some] for recoding, some in zip(recodings, codes)]),
+        bounds_of(np.concatenate(list(map(np.diff, bounds)))),
+    )
+
+
 class Terms(NamedTuple):
     """The terms of text ``i`` are those from ``bounds[i]`` to ``bounds[i + 1]``."""
 
