@@ -21,6 +21,7 @@ from bellwright.functions.barrier import computed_once
 from bellwright.llm.arrays import chunks, run_bounds, winnow
 from bellwright.llm.corpus import identified_texts
 from bellwright.llm.expressions import between_spans, let
+from bellwright.llm.grouping import of_key, spread_join, with_key_facts
 from bellwright.llm.spans import merged_spans, with_spans
 from bellwright.llm.staging import Scratch, Staged
 from bellwright.llm.suffix_array import Repeat, maximal_repeats
@@ -86,9 +87,8 @@ class _Search:
         stage = self.scratch.stage
         with Scratch() as brief:
             places = brief.stage(_places(strings, self.min_bytes, self.min_bytes - slack)).rows
-            shared = places.groupBy("bucket").agg(F.sum("copies").alias("copies"))
-            shared = brief.stage(shared.where("copies > 1").select("bucket"))
-            places = stage(shared.joined_to(places, "bucket", spread_by="id")).rows
+            places = with_key_facts(places, "bucket", "id", total=of_key(F.sum, "copies"))
+            places = stage(places.where("total > 1").drop("total")).rows
         pieces = stage(self._distinct_pieces(places, strings)).rows
         sizes = pieces.groupBy("bucket").count()
         crowded = stage(sizes.where(f"count > {self.bucket_pieces}").select("bucket"))
@@ -102,9 +102,9 @@ class _Search:
             )
         else:
             found = _scan(pieces, self.min_bytes, self.report)
-        found = stage(found.withColumnsRenamed({"id": "piece", "start": "offset"}))
+        found = found.withColumnsRenamed({"id": "piece", "start": "offset"})
         starts = f"sequence(start + offset, last + offset, size - {self.min_bytes - 1})"
-        return found.joined_to(places, "piece", spread_by="id").selectExpr(
+        return spread_join(places, found, "piece", along="id").selectExpr(
             "id", f"explode({starts}) AS start", "length", "repeat"
         )
 
@@ -118,7 +118,8 @@ class _Search:
             .agg(F.collect_list(F.struct(*piece, "copies", "first.start")).alias("pieces"))
         )
         return (
-            wanted.joined_to(strings.drop("copies"), "id")
+            wanted.narrowing(strings.drop("copies"), "id")
+            .join(wanted.rows.hint("merge"), "id")
             .select(computed_once("data", "pieces"))
             .selectExpr("data", "inline(pieces)")
             .selectExpr(

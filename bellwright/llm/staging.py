@@ -8,11 +8,15 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from bellwright.folders import WrittenFolder
 from bellwright.llm.grouping import spread_join
+from bellwright.session import changed_settings
 from bellwright.workspace import write_staged
 
 BROADCAST_BYTES_SETTING = "spark.bellwright.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Once a table is written, nothing reads the shuffles that led to it.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -33,7 +37,8 @@ class Staged:
             F.expr(f"coalesce(sum({_width(f'`{field.name}`', field.dataType)}), 0) AS n{index}")
             for index, field in enumerate(rows.schema)
         ]
-        folder = write_staged(rows.observe(observation, F.count("*").alias("rows"), *sizes))
+        with changed_settings(rows.sparkSession, _DROP_SHUFFLES):
+            folder = write_staged(rows.observe(observation, F.count("*").alias("rows"), *sizes))
         count, *column_bytes = observation.get.values()
         stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
         return cls(stored, count, dict(zip(rows.columns, column_bytes)), folder)
