@@ -54,15 +54,15 @@ class ShardIndex:
         entries = (
             (rows, terms, weighting.weights(rows, n)) for rows, terms, n in term_counts(texts)
         )
-        self._rows, self._terms, self._weights = map(np.concatenate, zip(*entries))
+        rows, self._terms, self._weights = map(np.concatenate, zip(*entries))
         self._idf = weighting.idf
-        self._row_bounds = np.searchsorted(self._rows, np.arange(len(texts) + 1, dtype=np.int32))
+        self._row_bounds = np.searchsorted(rows, np.arange(len(texts) + 1, dtype=np.int32))
         self._holders = np.bincount(self._terms, minlength=TERMS).astype(np.int32)
         self._term_starts = np.cumsum(self._holders, dtype=np.int32) - self._holders
         # Sorting pairs of entry and term as single numbers is much faster than a stable argsort.
         pairs = np.column_stack([np.arange(len(self._terms), dtype="<i4"), self._terms])
         pairs.view("<i8").ravel().sort()
-        self._postings = pairs[:, 0].copy()
+        self._posted_rows, self._posted_weights = rows[pairs[:, 0]], self._weights[pairs[:, 0]]
 
     def scores(self, row: int, query_terms: int) -> np.ndarray:
         """Every text's score for a query of one text's most telling terms that others have too."""
@@ -72,6 +72,6 @@ class ShardIndex:
             telling = self._idf[terms] * self._weights[entries] * (self._holders[terms] > 1)
             terms = terms[np.argpartition(telling, -query_terms)[-query_terms:]]
         holders = self._holders[terms]
-        found = self._postings[ranges(self._term_starts[terms], holders)]
-        gains = self._weights[found] * np.repeat(self._idf[terms], holders)
-        return np.bincount(self._rows[found], gains, len(self._row_bounds) - 1)
+        found = ranges(self._term_starts[terms], holders)
+        gains = self._posted_weights[found] * np.repeat(self._idf[terms], holders)
+        return np.bincount(self._posted_rows[found], gains, len(self._row_bounds) - 1)

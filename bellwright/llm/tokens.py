@@ -1,12 +1,14 @@
 """Token ids of many texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from bellwright.llm.arrays import bounds_of, ranges
@@ -19,8 +21,9 @@ _WORDS_PER_CALL = 500
 class Tokenization:
     """A tokenizer's definition, and the id that ends each document.
 
-    Set ``word_by_word`` for a tokenizer that drops white space and never looks across it. Each
-    distinct word is then encoded only once, which gives the same ids several times faster.
+    Set ``word_by_word`` for a tokenizer that drops white space and never looks across it, ignores
+    case, and splits ASCII punctuation from the letters before it. Each distinct word is then
+    encoded only once, which gives the same ids many times faster.
     """
 
     definition: str
@@ -33,37 +36,77 @@ class Tokenization:
         return cls(Path(path).read_text(encoding="utf-8"), end_id, word_by_word)
 
     def encoder(self, texts: pa.ChunkedArray) -> Callable[[int], np.ndarray]:
-        """A function from a row number to that text's ids. Special tokens' names are plain text."""
+        """A function from a row number to that text's ids."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
         encode = (_by_words if self.word_by_word else _by_texts)(tokenizer, texts)
         return lambda row: np.append(encode(row), np.uint32(self.end_id))
 
 
 def _by_texts(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> Callable[[int], np.ndarray]:
-    def encode(row: int) -> np.ndarray:
-        (encoded,) = tokenizer.encode_batch_fast([texts[row].as_py()], add_special_tokens=False)
-        return np.array(encoded.ids, np.uint32)
-
-    return encode
+    return lambda row: _ids(tokenizer, texts[row].as_py())
 
 
 def _by_words(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> Callable[[int], np.ndarray]:
     vocabulary, codes, bounds = with_one_vocabulary(map(split_words, texts.chunks))
-    ids, lengths = [], []
-    for first in range(0, len(vocabulary), _WORDS_PER_CALL):
-        words = vocabulary.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-        encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.uint32))
-        lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
-    ids, lengths = np.concatenate(ids), np.concatenate(lengths)
-    starts = bounds_of(lengths)
+    parts = _stems_and_marks(vocabulary).dictionary_encode()
+    order, ids, counts = map(np.concatenate, zip(*_encoded_words(tokenizer, parts.dictionary)))
+    of_words = np.argsort(order, kind="stable")[parts.indices.to_numpy()]
+    ids = ids[ranges(bounds_of(counts)[of_words], counts[of_words])]
+    ids = ids.astype(np.min_scalar_type(tokenizer.get_vocab_size()))
+    edges = bounds_of(counts[of_words])[::2].astype(np.int32)
 
     def encode(row: int) -> np.ndarray:
         words = codes[bounds[row] : bounds[row + 1]]
-        return ids[ranges(starts[words], lengths[words])]
+        starts = edges.take(words)
+        return ids.take(ranges(starts, edges[1:].take(words) - starts))
 
     return encode
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two strings per word: its letters in lower case, and the punctuation after them.
+
+    A word of any other form stays as it is, followed by an empty string.
+    """
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    is_plain = pc.utf8_is_alpha(stems)
+    words = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    sizes = pc.binary_length(words).to_numpy()
+    cuts = np.where(is_plain, pc.binary_length(stems), sizes)
+    bounds = bounds_of(np.column_stack([cuts, sizes - cuts]).ravel())
+    return pa.LargeStringArray.from_buffers(
+        2 * len(words), pa.py_buffer(bounds), words.buffers()[2]
+    )
+
+
+def _encoded_words(tokenizer: Tokenizer, vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """In portions: the indexes of some words, all their ids, and the number of ids of each.
+
+    Having the tokenizer track words is slow. If its tokens mark the ends of words, then those
+    made only of letters, which have one end each, are encoded as running text instead.
+    """
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix:
+        tokens = tokenizer.get_vocab().items()
+        ends_word[[number for token, number in tokens if token.endswith(suffix)]] = True
+    is_plain = np.asarray(pc.utf8_is_alpha(vocabulary)) & bool(suffix)
+    order = np.argsort(~is_plain, kind="stable")
+    for first in range(0, len(order), _WORDS_PER_CALL):
+        some = order[first : first + _WORDS_PER_CALL]
+        words = vocabulary.take(some).to_numpy(zero_copy_only=False).tolist()
+        if is_plain[some].all():
+            ids = _ids(tokenizer, " ".join(words))
+            if len(ends := np.flatnonzero(ends_word[ids])) == len(words):
+                yield some, ids, np.diff(ends, prepend=-1)
+                continue
+        encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        yield some, np.array(encoded.ids, np.uint32), counts
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)

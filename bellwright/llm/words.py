@@ -75,7 +75,8 @@ def hashed_terms(texts: pa.Array) -> Terms:
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
     joined = b" ".join([b"", *lowered, bytes(8)]).translate(_TERM_BYTES)
     inside = np.frombuffer(joined, np.uint8) != 0
-    starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T
+    changes = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = changes[::2] + 1, changes[1::2] + 1
     eight_bytes = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
     lengths = ends - starts
     taken = np.minimum(lengths, 8)

@@ -25,7 +25,8 @@ def test_pieces_rebuild_every_document_and_fill_their_sequences(spark, name):
     generator = random.Random(1)
     texts = [" ".join(words(generator, generator.randint(1, 90))) for _ in range(150)]
     texts += [texts[0]] * 20 + [" ".join(words(generator, 20_000))]
-    texts += ["It 's ΟΔΟΣ ́é x \x0b\x1c 12,5 <|endoftext|> İ\x00  "]
+    texts += ["It 's ΟΔΟΣ. \u0301e\u0301 x\xa0\x0b\x1c 12,5 <|endoftext|> İ\x00 \u2003"]
+    texts += ["Ends. ends, ENDS.. ends!. . , J\u030c. É, it's. 3. <|ENDOFTEXT|>"]
     docs, expected = with_odd_rows(spark, texts)
     tokens = tokenization(name)
     topic = F.when(F.col("doc_id") % 3 > 0, "hot")
@@ -40,7 +41,6 @@ def test_pieces_rebuild_every_document_and_fill_their_sequences(spark, name):
         assert piece.doc_tokens == len(ids[piece.doc_id])
         filled[piece.sequence_id] += piece.length
     plain = Tokenizer.from_str(tokens.definition)
-    plain.encode_special_tokens = True
     assert ids == {
         doc_id: [*plain.encode(text, add_special_tokens=False).ids, 2]
         for doc_id, text in expected.items()
