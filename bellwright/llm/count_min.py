@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bellwright.llm.arrays import counted, run_bounds
-from bellwright.llm.staging import Scratch, Staged
+from bellwright.llm.grouping import spread_join
+from bellwright.llm.staging import Staged
 
 _SHARD_COUNTERS = 1 << 22
 
@@ -30,12 +31,10 @@ class CountMin:
     key: str
     blocks: int
     depth: int
-    full: Staged
+    full: DataFrame
 
     @classmethod
-    def of(
-        cls, table: Staged, key: str, scratch: Scratch, counters_per_key: float, depth: int = 3
-    ) -> "CountMin":
+    def of(cls, table: Staged, key: str, counters_per_key: float, depth: int = 3) -> "CountMin":
         blocks = max(1, math.ceil(table.count * counters_per_key / 64))
         counters = ", ".join(f"{_block(key, blocks)} * 64 + {at}" for at in _places(key, depth))
         row_masks = [((1 << 64 // depth) - 1) << row * (64 // depth) for row in range(depth)]
@@ -48,13 +47,13 @@ class CountMin:
         # In a block with a row that has no full counter, no key can be estimated at two.
         for mask in np.array(row_masks, np.uint64).view(np.int64):
             merged = merged.where(f"(full & {mask}L) <> 0")
-        return cls(key, blocks, depth, scratch.stage(merged))
+        return cls(key, blocks, depth, merged)
 
     def repeated(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The rows whose key is estimated at two or more. No key that does repeat is missed."""
         mask = " | ".join(f"shiftleft(1L, {at})" for at in _places(self.key, self.depth))
         placed = rows.selectExpr("*", f"{_block(self.key, self.blocks)} AS block")
-        looked_up = self.full.joined_to(placed, "block", spread_by=spread_by)
+        looked_up = spread_join(placed, self.full, "block", spread_by)
         return looked_up.where(f"(~full & ({mask})) = 0").drop("block", "full")
 
 

@@ -49,7 +49,7 @@ def test_removal_equals_brute_force(spark, either_plan):
 def test_the_sketch_misses_no_repeat_whatever_its_size(spark, counters_per_key, most_passing):
     rows = spark.range(301_000, numPartitions=5).selectExpr("id", "id % 300000 AS word")
     with Scratch() as scratch:
-        sketch = CountMin.of(scratch.stage(rows), "word", scratch, counters_per_key)
+        sketch = CountMin.of(scratch.stage(rows), "word", counters_per_key)
         passing = sketch.repeated(rows, spread_by="id")
         repeats, total = passing.selectExpr("count_if(word < 1000)", "count(*)").first()
     assert repeats == 2000 and total <= most_passing * 301_000
