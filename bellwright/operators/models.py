@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from bellwright.workspace import stage_counting
 
+# Every hash bucket is smoothed, used or not, so a whole count each would drown a small class.
+_SMOOTHING = 0.001
+
 # K-means is fitted to a grid with this many cells per standard deviation.
 _GRID_CELLS = 20
 _SEED = 1
@@ -33,7 +36,12 @@ def classify_texts(rows: DataFrame) -> DataFrame:
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="_words", outputCol="_features"),
-            NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_predicted"),
+            NaiveBayes(
+                featuresCol="_features",
+                labelCol="_label",
+                predictionCol="_predicted",
+                smoothing=_SMOOTHING,
+            ),
             IndexToString(inputCol="_predicted", outputCol="predicted", labels=indexer.labels),
         ]
     )
