@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from bellwright.functions.times import micros, period_number, period_start
 from bellwright.operators.components import connected_components
-from bellwright.operators.overlaps import meetings, overlapping_pairs
-from bellwright.operators.timeline import spread_lookup
+from bellwright.operators.hot_keys import SEGMENT
+from bellwright.operators.overlaps import in_crowds, meetings, overlapping_pairs
+from bellwright.operators.timeline import Timeline, spread_lookup
 from bellwright.workspace import stage
 
 
@@ -41,7 +42,8 @@ def flood_members(
             period_start(f"max(slot) {in_run} + 1", slot_seconds).alias("flood_end"),
         )
     )
-    return per_alarm.join(flooded, ["screenpath", "slot"])
+    members = Timeline.of(per_alarm, ["screenpath", "slot"], ["name"]).lookup(flooded).rows
+    return members.where("flood_start IS NOT NULL").drop(SEGMENT)
 
 
 def onset_minutes(onsets: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -153,7 +155,7 @@ def precedences(
     )
     gaps = "transform(times, time -> time - array_max(filter(others, other -> other < time)))"
     return (
-        meetings(visitors.join(crowds, "element"), hosts.join(crowds, "element"))
+        meetings(in_crowds(visitors, crowds, "name"), in_crowds(hosts, crowds, "host"))
         .where("name <> host.name")
         .selectExpr(
             "*",

@@ -13,6 +13,7 @@ Guarantees" (SIGMOD 2018):
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bellwright.operators.timeline import spread_lookup
 from bellwright.workspace import stage, stage_counting
 
 # A crowd that does have to be paired is spread over tasks in tiles of this many members.
@@ -75,7 +76,12 @@ def _with_crowds(members: DataFrame, small_crowd: int) -> tuple[DataFrame, int]:
     """The memberships of shared elements with their ``crowd``, and the number of large crowds."""
     crowds = members.groupBy("element").agg(F.count("*").alias("crowd")).where("crowd > 1")
     crowds, (large,) = stage_counting(crowds, f"crowd > {small_crowd}")
-    return members.join(crowds, "element"), large
+    return in_crowds(members, crowds, "name"), large
+
+
+def in_crowds(members: DataFrame, crowds: DataFrame, member: str) -> DataFrame:
+    """The members whose element has a ``crowd``, with it. A huge one is cut by ``member``."""
+    return spread_lookup(members, crowds, "element", along=member).where("crowd IS NOT NULL")
 
 
 def meetings(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
