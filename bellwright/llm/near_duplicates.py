@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from bellwright.llm.arrays import bounds_of, chunks
 from bellwright.llm.components import LINKS, components
 from bellwright.llm.corpus import identified_texts, one_row_per_id
+from bellwright.llm.grouping import of_key, with_key_facts
 from bellwright.llm.linking import confirmed_links, plausible_links
 from bellwright.llm.minhash import CirculantMinHash, Similarity, band_keys
 from bellwright.llm.staging import Scratch, Staged
@@ -112,22 +113,20 @@ def _families(
 ) -> DataFrame:
     """``doc_id`` and ``family`` of the documents that may have a link."""
     entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = scratch.stage(
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-        .where("size > 1")
+    sized = with_key_facts(
+        entries, "bucket", "doc_id", size=of_key(F.sum, "1"), first=of_key(F.min, "doc_id")
     )
     # Linked documents share several buckets, so they still meet in the smallest of those after
     # each has left its largest ones. That empties the buckets that a common passage has filled.
     spare = similarity.min_equal_bands - 1
     chosen = scratch.stage(
-        shared.joined_to(entries, "bucket", spread_by="doc_id")
+        sized.where("size > 1")
         .groupBy("doc_id")
         .agg(F.expr("sort_array(collect_list(struct(size, bucket, first))) AS buckets"))
         .where(f"size(buckets) > {spare}")
         .selectExpr("doc_id", f"slice(buckets, 1, size(buckets) - {spare}) AS buckets")
     )
-    members = chosen.joined_to(signed.select("doc_id", "sketch"), "doc_id")
+    members = chosen.rows.join(signed.select("doc_id", "sketch"), "doc_id")
     members = members.selectExpr("doc_id", "sketch", "inline(buckets)")
     screened = (
         members.where(f"size <= {block_documents}")
