@@ -30,6 +30,11 @@ class Folder:
         matches = self._fs.globStatus(self._path) or []
         return max((match.getModificationTime() for match in matches), default=0)
 
+    def size(self) -> int:
+        """The bytes at or below the path, or all that it matches as a pattern."""
+        matches = self._fs.globStatus(self._path) or []
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -40,15 +45,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
-    def first_file(self) -> "Folder | None":
-        """Some data file at or below this path, if there is any."""
-        for entry in self._fs.listStatus(self._path) if self.exists() else []:
-            if not entry.getPath().getName().startswith(("_", ".")):
-                child = Folder(self.spark, entry.getPath().toString())
-                if found := child if entry.isFile() else child.first_file():
-                    return found
-        return None
-
     def rename(self, target: "Folder") -> None:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")

@@ -75,6 +75,9 @@ STATES = (
     "OneShotShelved",
 )
 
+# The subject under which a schema registry keeps the schemas of published states.
+STATE_SUBJECT = "state-value"
+
 # The states in which an alarm needs an operator.
 CALLING_STATES = ("Active", "Latched", "NormalLatched", "OffDelayed")
 

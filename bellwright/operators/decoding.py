@@ -1,4 +1,4 @@
-"""Serialized records, as Avro frames or JSON text, to typed columns and back.
+"""Serialized records, as Avro frames or JSON text, to typed columns.
 
 Both decoders add ``status``, ``name``, ``override_type`` and the `PAYLOAD` columns. The status is
 the first that applies of ``bad_key``, ``bad_type``, ``tombstone``, ``bad_value`` and ``ok``. Only
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from bellwright.functions import avro
 from bellwright.functions.json_text import typed_field, whole_object
-from bellwright.model import SOURCES, STATES, RejectedRecordError
+from bellwright.model import SOURCES, RejectedRecordError
 from bellwright.operators.alarm_log import KNOWN_TYPE, LOG_KEYS, shelve_mode, slot_records
 from bellwright.schemas import REGISTRATION, ddl
 
@@ -39,9 +39,6 @@ STATE_PAYLOAD = ("kind", "oneshot")
 
 ACCEPTED = "status IN ('ok', 'tombstone')"
 
-# The id under which consumers know the schema of a state record.
-STATE_SCHEMA_ID = "0000000F"
-
 
 def decode_wire(
     records: DataFrame, registry: avro.Registry, payload: Collection[str] = tuple(PAYLOAD)
@@ -171,40 +168,3 @@ def typed_logs(decoded: DataFrame) -> dict[str, DataFrame]:
         )
         for source, value in values.items()
     }
-
-
-def encode_states(log: DataFrame, schema_id: str = STATE_SCHEMA_ID) -> DataFrame:
-    """Replace ``name`` and ``value`` of a state log by binary ``key`` and ``value`` columns.
-
-    Records that `unencodable` lists are left out.
-    """
-    frames = " ".join(f"WHEN '{state}' THEN {frame}" for state, frame in _state_frames(schema_id))
-    others = [column for column in log.columns if column not in ("name", "value")]
-    return log.where(f"name IS NOT NULL AND (value IS NULL OR value.type IN {STATES})").selectExpr(
-        *others, "CAST(name AS BINARY) AS key", f"CASE value.type {frames} END AS value"
-    )
-
-
-def decode_states(records: DataFrame, schema_id: str = STATE_SCHEMA_ID) -> DataFrame:
-    """The inverse of `encode_states`. A value that is no known state has a null ``type``."""
-    states = " ".join(f"WHEN {frame} THEN '{state}'" for state, frame in _state_frames(schema_id))
-    others = [column for column in records.columns if column not in ("key", "value")]
-    return records.selectExpr(
-        *others,
-        "try_validate_utf8(CAST(key AS STRING)) AS name",
-        f"if(value IS NULL, NULL, struct(CASE value {states} END AS type)) AS value",
-    )
-
-
-def _state_frames(schema_id: str) -> list[tuple[str, str]]:
-    """Each state with its frame as a literal. Avro writes a small enum index as twice its value."""
-    header = bytes.fromhex(f"00{schema_id}").hex()
-    return [(state, f"X'{header}{2 * index:02x}'") for index, state in enumerate(STATES)]
-
-
-def unencodable(log: DataFrame) -> DataFrame:
-    """The records of a state log that have no binary form, with a ``reason``."""
-    reason = f"""CASE WHEN name IS NULL THEN 'null_name'
-                      WHEN value IS NOT NULL AND value.type IS NULL THEN 'null_state'
-                      WHEN value.type NOT IN {STATES} THEN 'unknown_state' END AS reason"""
-    return log.selectExpr("*", reason).where("reason IS NOT NULL")

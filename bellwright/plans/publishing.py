@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bellwright.operators.alarm_log import common_log, slot_records
 from bellwright.operators.alarm_state import current_states, evaluations
 from bellwright.operators.changelog import outer_join
-from bellwright.operators.decoding import STATE_SCHEMA_ID, decode_states, encode_states, unencodable
+from bellwright.operators.state_codec import StateSchema, decode_states, encode_states, unencodable
 from bellwright.operators.state_log import (
     APPEND_ORDER,
     STATE_LOG_SCHEMA,
@@ -58,14 +58,15 @@ def list_states(
     inputs: Inputs,
     output: str | None = None,
     kafka_servers: str | None = None,
-    state_schema_id: str = STATE_SCHEMA_ID,
+    state_schema_id: str = StateSchema.schema_id,
 ) -> DataFrame:
     """Replay the published log and write each alarm's state as a ``name=value`` text line.
 
-    With ``kafka_servers``, the log is the broker's state topic.
+    With ``kafka_servers``, the log is the broker's state topic, less its undecodable records.
     """
     if kafka_servers:
-        log = decode_states(kafka.read_state_topic(spark, kafka_servers), state_schema_id)
+        registry = StateSchema(state_schema_id).as_registry()
+        log, _ = decode_states(kafka.read_state_topic(spark, kafka_servers), registry)
         states = visible_states(log, order="seq")
     else:
         states = visible_states(read_state_log(spark, inputs))
@@ -113,7 +114,7 @@ def encode_records(
     spark: SparkSession,
     inputs: Inputs,
     output: str | None = None,
-    state_schema_id: str = STATE_SCHEMA_ID,
+    state_schema_id: str = StateSchema.schema_id,
 ) -> DataFrame:
     """Serialize the published log into binary ``records``, and return them in hexadecimal.
 
@@ -121,7 +122,7 @@ def encode_records(
     """
     log = read_table(spark, inputs, "published_states")
     stored = Output(spark, output).replace_all(
-        records=encode_states(log, state_schema_id).distinct(),
+        records=encode_states(log, StateSchema(state_schema_id)).distinct(),
         quarantine=unencodable(log).distinct(),
     )
     return stored["records"].selectExpr("seq", "hex(key) AS key_hex", "hex(value) AS value_hex")

@@ -1,21 +1,20 @@
 """Reading the input tables, whole or as streams."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from bellwright.folders import Folder
 from bellwright.model import LOG_TABLES, SOURCES
 from bellwright.schemas import TABLES, ddl
+from bellwright.sources.footers import require_columns
 
 # Where the inputs are: a folder that holds `<table>.parquet`, or a path for each table name.
 Inputs = str | Mapping[str, str]
 
-
-class MissingColumnError(ValueError):
-    """An input table lacks a column of its declared schema."""
+# By default a stream skips files that are a week older than its newest, such as restored ones.
+FOLLOWING = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 def table_path(inputs: Inputs, table: str) -> str:
@@ -38,7 +37,7 @@ def read_table(spark: SparkSession, inputs: Inputs, table: str, **optional: str)
     columns = {**TABLES[table], **optional}
     path = table_path(inputs, table)
     rows = spark.read.schema(ddl(columns)).parquet(path)
-    _require_columns(spark, table, path, Folder(spark, path).last_modified())
+    _check_once(spark, table, tuple(sorted(rows.inputFiles())), Folder(spark, path).last_modified())
     return rows.selectExpr(*columns)
 
 
@@ -54,35 +53,55 @@ def read_logs(
     return {source: read_table(spark, inputs, LOG_TABLES[source]) for source in sources}
 
 
+def read_binary_state_log(spark: SparkSession, path: str) -> DataFrame:
+    """A serialized state log as ``log_offset``, ``step``, and binary ``key`` and ``value``.
+
+    The first two order a key's records. The offset may also be stored as ``seq`` or, in a log
+    that a stream has appended to, as ``batch``. Steps may be absent.
+    """
+    log = spark.read.parquet(path)
+    offset = next((name for name in ("seq", "batch") if name in log.columns), "log_offset")
+    step = "step" if "step" in log.columns else "0L"
+    stored = {"step" if offset == "batch" else offset: "BIGINT", "key": "BINARY", "value": "BINARY"}
+    require_columns(spark, "the state log", stored, log.inputFiles())
+    return log.selectExpr(f"bigint({offset}) AS log_offset", f"{step} AS step", "key", "value")
+
+
 def stream_table(
     spark: SparkSession, inputs: Inputs, table: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """Follow a table's folder, subfolders included, from its earliest file."""
-    path = table_path(inputs, table)
-    if example := Folder(spark, path).first_file():
-        _require_columns(spark, table, example.path, example.last_modified())
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
+    """Follow a table in place, subfolders included, from its earliest file."""
+    reader = spark.readStream.schema(ddl(TABLES[table])).options(**FOLLOWING)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
+    return reader.parquet(table_path(inputs, table))
 
 
-@lru_cache(maxsize=64)
-def _require_columns(spark: SparkSession, table: str, path: str, last_modified: int) -> None:
-    """Fail if the stored schema lacks a declared column.
+class FollowedFiles:
+    """Keeps an eye on the files of a table that a stream follows."""
 
-    Parquet would fill it with nulls, and so turn a log without ``value`` into a log of deletes.
-    The check takes a job, so it is not repeated while the path stays unchanged.
-    """
-    stored = set(_field_paths(spark.read.parquet(path).schema))
-    declared = _field_paths(StructType.fromDDL(ddl(TABLES[table])))
-    if missing := [field for field in declared if field not in stored]:
-        raise MissingColumnError(f"{table} at {path} lacks: {', '.join(missing)}")
-
-
-def _field_paths(schema: StructType, prefix: str = "") -> Iterator[str]:
-    for field in schema:
-        path = prefix + field.name.lower()
-        yield path
-        if isinstance(field.dataType, StructType):
-            yield from _field_paths(field.dataType, f"{path}.")
+    def __init__(self, spark: SparkSession, inputs: Inputs, table: str):
+        self.table, self.folder = table, Folder(spark, table_path(inputs, table))
+        self._checked: set[str] = set()
+        self._size = 0
+
+    def check(self) -> None:
+        """Fail if a file that has come since the last call lacks a column."""
+        spark, columns = self.folder.spark, TABLES[self.table]
+        reader = spark.read.schema(ddl(columns)).options(**FOLLOWING)
+        files = set(reader.parquet(self.folder.path).inputFiles())
+        require_columns(spark, self.table, columns, sorted(files - self._checked))
+        self._checked = files
+
+    def growth(self) -> int:
+        """The bytes by which the table has grown since the last call."""
+        earlier, self._size = self._size, self.folder.size()
+        return max(0, self._size - earlier)
+
+
+@lru_cache(maxsize=64)
+def _check_once(
+    spark: SparkSession, table: str, files: tuple[str, ...], last_modified: int
+) -> None:
+    """The check takes a job, so it is not repeated while the table stays unchanged."""
+    require_columns(spark, table, TABLES[table], files)

@@ -13,9 +13,15 @@ INPUT_TOPICS = {
 }
 STATE_TOPIC = "alarm-state"
 
+# The connector limits batches by messages, so a limit in bytes takes each to be this large.
+_MESSAGE_BYTES = 128
+
 
 def stream_topics(
-    spark: SparkSession, servers: str, topics: Mapping[str, str] = INPUT_TOPICS
+    spark: SparkSession,
+    servers: str,
+    max_batch_bytes: int | None = None,
+    topics: Mapping[str, str] = INPUT_TOPICS,
 ) -> DataFrame:
     """Follow the input topics from their earliest records, as a stream of ``wire_records``."""
     options = {
@@ -23,6 +29,8 @@ def stream_topics(
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
     }
+    if max_batch_bytes:
+        options["maxOffsetsPerTrigger"] = str(max(1, max_batch_bytes // _MESSAGE_BYTES))
     return as_wire_records(spark.readStream.format("kafka").options(**options).load(), topics)
 
 

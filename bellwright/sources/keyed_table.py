@@ -19,6 +19,9 @@ MERGE_WIDTH = 8
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ROW = 48
 
+# Up to this many wanted keys are handed to the scan, which then skips the pages that lack them.
+_MAX_PUSHED_KEYS = 200
+
 
 class _Part(NamedTuple):
     """A folder with the changes of the batches ``first`` to ``last``, merged ``level`` times."""
@@ -62,23 +65,23 @@ class KeyedTable:
     def find(self, wanted: DataFrame, before: int, condition: str = "true") -> DataFrame:
         """The rows of `read` that match a row of ``wanted`` in the key columns that it has.
 
-        ``wanted`` is read twice. If it is small, the table is filtered as it is scanned and never
-        shuffled. A further ``condition`` on both must, once it holds for a key, hold for all of
-        the key's later rows.
+        ``wanted`` must have the first key column, and is read several times. If it is small, the
+        table is never shuffled, and if it is tiny, little of the table is read. A further
+        ``condition`` on both must, once it holds for a key, hold for all of the key's later rows.
         """
         parts = self._parts(before)
         if not parts:
             return self.read(before)
+        rows, leading = self._scan(parts), F.col(self.key[0])
+        values = [value for (value,) in wanted.select(leading).take(_MAX_PUSHED_KEYS + 1)]
+        if is_tiny := len(values) <= _MAX_PUSHED_KEYS:
+            rows = rows.where(leading.isin(set(values) - {None}) | leading.isNull())
         shared = [column for column in wanted.columns if column in self.key]
         wanted = wanted.withColumnsRenamed({column: f"_{column}" for column in shared})
         same_key = " AND ".join(f"{column} <=> _{column}" for column in shared)
         matches = F.expr(f"{same_key} AND ({condition})")
-        rows = self._scan(parts).join(_broadcast_if_small(wanted), matches, "left_semi")
-        return self._newest(rows, parts)
-
-    def versions(self, before: int) -> DataFrame:
-        """The rows of `read` and some that they supersede, for finding keys without a shuffle."""
-        return self._scan(self._parts(before)).selectExpr(*self.schema.names)
+        wanted = F.broadcast(wanted) if is_tiny else _broadcast_if_small(wanted)
+        return self._newest(rows.join(wanted, matches, "left_semi"), parts)
 
     def upsert(self, batch: int, rows: DataFrame, delete_if: str = "false") -> DataFrame:
         """Apply rows that are unique by key; those that meet ``delete_if`` remove their key.
@@ -127,7 +130,7 @@ class KeyedTable:
         return rows.where("NOT _deleted").selectExpr(*self.schema.names)
 
     def _write(self, part: _Part, rows: DataFrame) -> None:
-        self._written[part] = self.folder.commit(part.name, rows)
+        self._written[part] = self.folder.commit(part.name, rows.sortWithinPartitions(self.key[0]))
 
     def _merge(self, before: int) -> None:
         while len(parts := self._parts(before)) >= MERGE_WIDTH:

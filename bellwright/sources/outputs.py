@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bellwright.folders import Folder
+from bellwright.folders import Folder, WrittenFolder
 from bellwright.workspace import new_folder
 
 
@@ -56,6 +56,9 @@ class Output:
         writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, *writes)))
 
+    def has(self, table: str) -> bool:
+        return bool(self._versions(table))
+
     def path(self, table: str) -> str:
         """The folder that holds the table's current version."""
         versions = self._versions(table)
@@ -80,9 +83,22 @@ class AppendLog:
         self.folder = folder
         self.schema = f"{schema}, batch BIGINT"
 
-    def append(self, batch: int, rows: DataFrame) -> None:
+    def append(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         if not (self.folder / f"batch={batch}").exists():
-            self.folder.commit(f"batch={batch}", rows)
+            self.folder.commit(f"batch={batch}", rows, partition_by)
+
+    def append_new(self, batch: int, rows: DataFrame, position: str, *scope: str) -> None:
+        """Append the rows that the log lacks, going by their ``position`` within a ``scope``."""
+        least, greatest = rows.select(F.min(position), F.max(position)).first()
+        if least is None:
+            return
+        if self.folder.exists():
+            known = self.read().where(F.col(position).between(least, greatest))
+            self.append_any(
+                batch, rows.join(known, [position, *scope], "left_anti").select(rows.columns)
+            )
+        else:
+            self.append(batch, rows)
 
     def append_any(self, batch: int, rows: DataFrame) -> None:
         """Append unless there are no rows, for a log that most batches have nothing for."""
@@ -103,3 +119,23 @@ class AppendLog:
         """One batch, without listing the others."""
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(f"{self.folder.path}/batch={batch}")
+
+
+class Snapshots:
+    """A small table that each batch of a stream writes anew, for the next one to read."""
+
+    def __init__(self, folder: Folder, schema: str):
+        self._log = AppendLog(folder, schema)
+        self._written: list[WrittenFolder] = []
+
+    def before(self, batch: int) -> DataFrame:
+        earlier = [number for number in self._log.batches() if number < batch]
+        rows = self._log.read_batch(earlier[-1]) if earlier else self._log.read().where("false")
+        return rows.drop("batch")
+
+    def write(self, batch: int, rows: DataFrame) -> None:
+        if batch not in self._log.batches():
+            self._written.append(self._log.folder.commit(f"batch={batch}", rows))
+        # The one before the newest is read again if this batch is replayed.
+        while len(self._written) > 2:
+            self._written.pop(0).remove()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellwright.functions.avro import Registry
-from bellwright.model import SOURCES
+from bellwright.model import SOURCES, STATE_SUBJECT
 
 # Every task gets a copy of the schemas. They grow with releases and not with data, so a table
 # with more versions than this is taken for a mistake.
@@ -14,9 +14,10 @@ MAX_SCHEMAS = 10_000
 
 
 def load_registry(schemas: DataFrame) -> Registry:
-    """All versions of the key and value schemas of the three logs."""
+    """All versions, oldest first, of the schemas of the three logs and of the state log."""
     subjects = [f"{source}-{part}" for source in SOURCES for part in ("key", "value")]
-    rows = schemas.where(F.col("subject").isin(subjects)).take(MAX_SCHEMAS + 1)
+    rows = schemas.where(F.col("subject").isin(*subjects, STATE_SUBJECT)).take(MAX_SCHEMAS + 1)
     if len(rows) > MAX_SCHEMAS:
         raise ValueError(f"the registry holds more than {MAX_SCHEMAS} schemas for the alarm logs")
+    rows.sort(key=lambda row: (row.schema_version, row.schema_id))
     return {row.schema_id: (row.subject, json.loads(row.definition)) for row in rows}

@@ -5,14 +5,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from bellwright.functions.times import day_of
 from bellwright.model import LOG_TABLES
 from bellwright.schemas import TABLES, ddl
 from bellwright.sources.inputs import Inputs
-from bellwright.streaming.job import StreamJob, without_copies
-from bellwright.streaming.replay import replay
+from bellwright.sources.outputs import AppendLog
+from bellwright.streaming.job import MAX_BATCH_BYTES, StreamJob, without_copies
 
 # A record's payload is in the column named after its source.
 ARCHIVE_COLUMNS = {
@@ -31,18 +30,15 @@ ARCHIVE_COLUMNS = {
 class ArchiveStream(StreamJob):
     """Write every distinct record of the three logs, whole, to ``archive`` by source and day.
 
-    A batch adds up to ``files_per_folder`` files to a folder, by default one for every four cores,
-    because most of its records belong to the same source and day. For ``forget_after``, see
-    `without_copies`.
+    For ``forget_after``, see `without_copies`.
     """
 
-    files_per_folder: int | None = None
     forget_after: str | None = None
 
     def open(self) -> None:
-        self.archive = self.folder / "archive"
+        self.archive = AppendLog(self.folder / "archive", ddl(ARCHIVE_COLUMNS))
 
-    def writer(self) -> DataStreamWriter:
+    def source(self) -> DataFrame:
         logs = [
             self.stream(table)
             .selectExpr("*", "value IS NULL AS deleted", f"'{source}' AS source")
@@ -51,17 +47,14 @@ class ArchiveStream(StreamJob):
             for source, table in LOG_TABLES.items()
         ]
         records = reduce(lambda union, log: union.unionByName(log, allowMissingColumns=True), logs)
-        files = self.files_per_folder or max(2, self.spark.sparkContext.defaultParallelism // 4)
-        return (
-            without_copies(records, ["source", "seq"], self.forget_after)
-            .repartition("source", "day", F.pmod(F.xxhash64("seq"), files))
-            .writeStream.format("parquet")
-            .partitionBy("source", "day")
-            .option("path", self.archive.path)
-        )
+        return without_copies(records, ["source", "seq"], self.forget_after)
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        # Rebalancing gives each folder few files, yet splits one that holds most of the batch.
+        self.archive.append(batch, rows.hint("rebalance", "source", "day"), ["source", "day"])
 
     def records(self) -> DataFrame:
-        return self.spark.read.schema(ddl(ARCHIVE_COLUMNS)).parquet(self.archive.path)
+        return self.archive.read().drop("batch")
 
     def restored(self, source: str) -> DataFrame:
         """One log as it came, without its copies."""
@@ -83,7 +76,10 @@ class ArchiveStream(StreamJob):
 
 
 def changelog_archive_stream(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Replay the three logs through `ArchiveStream`, and return an inventory of the archive."""
-    return replay(ArchiveStream, spark, inputs, output, deliveries)
+    """Let `ArchiveStream` catch up on the three logs, and return an inventory of the archive."""
+    return ArchiveStream.run(spark, inputs, output, max_batch_bytes=max_batch_bytes)

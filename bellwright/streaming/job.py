@@ -2,17 +2,21 @@
 
 import threading
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from bellwright.folders import Folder
 from bellwright.model import LOG_TABLES
 from bellwright.session import changed_settings
-from bellwright.sources.inputs import Inputs, stream_table
-from bellwright.workspace import cached, is_single_machine
+from bellwright.sources.inputs import FollowedFiles, Inputs, stream_table
+from bellwright.sources.outputs import Output
+from bellwright.workspace import cached, is_single_machine, temporary_staging
+
+MAX_BATCH_BYTES = 8 * 1024**3
 
 _STREAM_DEFAULTS = {
     # No record is ever too late here, so state is large and must not live on the heap.
@@ -37,31 +41,49 @@ class StreamJob(ABC):
 
     Its position is kept in ``restart``, by default a folder of that name under ``output``. A job
     made with the same locations goes on where the last one stopped or failed.
-    ``max_batch_bytes`` limits how much of each input one micro-batch takes.
+    ``max_batch_bytes`` limits how much input is worked on at once; the rest waits for its turn.
     """
 
     spark: SparkSession
     inputs: Inputs
     output: str
     restart: str | None = None
-    max_batch_bytes: int | None = None
+    max_batch_bytes: int | None = MAX_BATCH_BYTES
 
     # The input tables that are read as streams.
     followed: ClassVar[tuple[str, ...]] = tuple(LOG_TABLES.values())
     # Whether the job relies on its records arriving in order.
     needs_order: ClassVar[bool] = False
+    # A batch in which no row meets this condition is not processed.
+    is_news: ClassVar[str] = "true"
 
     def __post_init__(self) -> None:
         self.folder = Folder(self.spark, self.output)
+        self._files: dict[str, FollowedFiles] = {}
         self.open()
 
+    @classmethod
+    def run(cls, spark: SparkSession, inputs: Inputs, output: str | None, **options) -> DataFrame:
+        """Process whatever ``output`` has not had yet, and return the job's result."""
+        job = cls(spark, inputs, Output(spark, output).folder.path, **options)
+        job.catch_up()
+        return job.result()
+
     @abstractmethod
     def open(self) -> None:
         """Set up the job's stores under ``self.folder``."""
 
     @abstractmethod
-    def writer(self) -> DataStreamWriter:
-        """The query, complete but for its trigger and checkpoint."""
+    def source(self) -> DataFrame:
+        """The stream whose micro-batches are processed."""
+
+    @abstractmethod
+    def process(self, rows: DataFrame, batch: int) -> None:
+        """Store the effect of one micro-batch.
+
+        After a failure Spark presents the same rows under the same number again. All stores take
+        a number only once, so the effect is exactly once.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -69,8 +91,6 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = "0 seconds") -> StreamingQuery:
         """Run a batch at the given interval, or with None until the input at hand is used up."""
-        if self.needs_order and self.max_batch_bytes:
-            raise ValueError("a size limit would reorder this job's input; deliver less at a time")
         restart = Folder(self.spark, self.restart) if self.restart else self.folder / "restart"
         started = self.folder / "_started"
         if started.exists() and not restart.exists():
@@ -79,51 +99,42 @@ class StreamJob(ABC):
         started.create()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _starting, changed_settings(self.spark, _stream_defaults(self.spark)):
-            return self.writer().trigger(**trigger).start(checkpointLocation=restart.path)
+            writer = self.source().writeStream.outputMode("update").foreachBatch(self._on_batch)
+            return writer.trigger(**trigger).start(checkpointLocation=restart.path)
 
     def catch_up(self) -> None:
         """Process all that has arrived, then stop."""
         self.start(every=None).awaitTermination()
 
     def stream(self, table: str) -> DataFrame:
-        return stream_table(self.spark, self.inputs, table, self.max_batch_bytes)
+        """Follow a table. Its files are checked now, and new ones before each batch."""
+        self._files[table] = FollowedFiles(self.spark, self.inputs, table)
+        self._files[table].check()
+        limit = None if self.needs_order else self.max_batch_bytes
+        return stream_table(self.spark, self.inputs, table, limit)
 
     def stream_logs(self) -> dict[str, DataFrame]:
         """The followed alarm logs by source."""
         followed = {source: table for source, table in LOG_TABLES.items() if table in self.followed}
         return {source: self.stream(table) for source, table in followed.items()}
 
+    def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        for files in self._files.values():
+            files.check()
+        with temporary_staging():
+            self._take(rows, batch)
 
-class BatchwiseJob(StreamJob):
-    """A job that stores each micro-batch's effect itself.
-
-    After a failure Spark presents the same rows under the same number again. All stores take a
-    number only once, so the effect is exactly once.
-    """
-
-    # A batch in which no row meets this condition is not processed.
-    is_news: ClassVar[str] = "true"
-
-    @abstractmethod
-    def source(self) -> DataFrame:
-        """The stream whose micro-batches are processed."""
-
-    @abstractmethod
-    def process(self, rows: DataFrame, batch: int) -> None:
-        """Store the effect of one micro-batch."""
-
-    def writer(self) -> DataStreamWriter:
-        return self.source().writeStream.outputMode("update").foreachBatch(self._process_cached)
-
-    def _process_cached(self, rows: DataFrame, batch: int) -> None:
+    def _take(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             # Counting computes the whole batch, without which the state store would not commit. A
             # store that already has a replayed batch does not ask for its rows.
-            if not rows.where(self.is_news).count():
-                return
-            # Spark turns adaptive execution off for stateful streams, but the rest is batch work.
-            with changed_settings(rows.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
-                self.process(rows, batch)
+            if rows.where(self.is_news).count():
+                with self._adaptively(rows.sparkSession):
+                    self.process(rows, batch)
+
+    def _adaptively(self, session: SparkSession) -> AbstractContextManager:
+        """Spark turns adaptive execution off for stateful streams, but the rest is batch work."""
+        return changed_settings(session, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)})
 
 
 def stop_between_batches(query: StreamingQuery) -> None:

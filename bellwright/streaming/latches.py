@@ -2,40 +2,42 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellwright.functions.times import moment
-from bellwright.operators.changelog import compact
-from bellwright.operators.spans import spans, switch_records
+from bellwright.operators.changelog_join import ChangelogJoin
+from bellwright.operators.spans import spans
 from bellwright.operators.timeline import Timeline
 from bellwright.sources.inputs import Inputs
 from bellwright.sources.keyed_table import KeyedTable
-from bellwright.streaming.job import BatchwiseJob
-from bellwright.streaming.replay import replay
+from bellwright.sources.outputs import Snapshots
+from bellwright.streaming.job import MAX_BATCH_BYTES
+from bellwright.streaming.remembering import RememberingJob
 from bellwright.workspace import cached
 
 
 @dataclass
-class OverdueLatchStream(BatchwiseJob):
+class OverdueLatchStream(RememberingJob):
     """Keep ``escalations``, the latches that were not acknowledged within ``grace_minutes``.
 
     The override log must arrive in ``seq`` order. Its latest ``ts`` is the clock, so a latch
     escalates without any further record of its own. The acknowledgement then completes the
     escalation, or withdraws it if it was dated in time and merely arrived late.
+
+    Each alarm's last latch is in the state store. ``pending`` holds only the deadlines that have
+    not passed yet, and the clock as a row without a name.
     """
 
     grace_minutes: int = 30
 
     followed = ("overridden_alarms",)
+    join = ChangelogJoin(sides=("latch",), live="{}.end_seq IS NULL")
     needs_order = True
 
     def open(self) -> None:
-        self.clock = KeyedTable(self.folder / "clock", ["log"], "log STRING, now TIMESTAMP_NTZ")
-        self.last_latches = KeyedTable(
-            self.folder / "last_latches",
-            ["name"],
-            "name STRING, start_seq BIGINT, started TIMESTAMP_NTZ, end_seq BIGINT",
+        self.pending = Snapshots(
+            self.folder / "pending", "name STRING, start_seq BIGINT, started TIMESTAMP_NTZ"
         )
         self.escalations = KeyedTable(
             self.folder / "escalations",
@@ -43,43 +45,62 @@ class OverdueLatchStream(BatchwiseJob):
             "seq BIGINT, name STRING, deadline TIMESTAMP_NTZ, acknowledged_ts TIMESTAMP_NTZ",
         )
 
-    def source(self) -> DataFrame:
-        return self.stream("overridden_alarms")
+    def arrivals(self) -> DataFrame:
+        """All records, since all move the clock, but with a name only where they are latches."""
+        return self.stream("overridden_alarms").selectExpr(
+            "if(override_type = 'Latched', name, NULL) AS name",
+            "seq",
+            "ts",
+            "value IS NOT NULL AS live",
+        )
+
+    def records(self, arrivals: DataFrame) -> DataFrame:
+        """Within the stream a record only asks for its alarm's state, as a latch of its own."""
+        return _as_records(
+            arrivals.where("name IS NOT NULL").selectExpr(
+                "name", "seq AS start_seq", "ts AS started", "seq AS end_seq"
+            )
+        )
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        earlier, now = self._tick(rows, batch)
+    def answer(self, arrivals: DataFrame, earlier: DataFrame, batch: int) -> None:
+        pending = self.pending.before(batch)
+        clock = pending.where("name IS NULL").selectExpr("started AS ts", "started AS before")
+        times = arrivals.select("ts").unionByName(clock, allowMissingColumns=True)
+        before, now = map(moment, times.selectExpr("max(before)", "max(ts)").first())
         deadline = F.expr(f"started + INTERVAL '{self.grace_minutes}' MINUTE")
-        records = switch_records(rows.where("override_type = 'Latched'"))
-        # The alarms to look at are those with new records and those whose time has just run out.
-        due = self.last_latches.versions(before=batch).where(deadline.between(earlier, now))
-        names = due.where("end_seq IS NULL").select("name").union(records.select("name")).distinct()
-        with (
-            cached(self.last_latches.find(names, before=batch)) as remembered,
-            cached(_latches(records, remembered)) as latches,
-        ):
-            judged = latches.select(
-                F.col("start_seq").alias("seq"),
-                "name",
-                deadline.alias("deadline"),
-                F.col("ended").alias("acknowledged_ts"),
-                (F.coalesce("ended", now) > deadline).alias("overdue"),
-                (F.col("resumed") & (earlier > deadline)).alias("escalated"),
+
+        records = arrivals.where("name IS NOT NULL")
+        names = records.select("name").distinct()
+        remembered = earlier.where("latch_now IS NOT NULL").join(names, "name")
+        with cached(_latches(records, remembered.select("name", "latch_now.*"))) as latches:
+            waiting = pending.where("name IS NOT NULL").join(names, "name", "left_anti")
+            judged = latches.unionByName(
+                waiting.withColumn("resumed", F.lit(True)), allowMissingColumns=True
+            ).withColumn("overdue", F.coalesce("ended", now) > deadline)
+            escalated = F.col("resumed") & (before > deadline)
+            news = judged.where(
+                F.when(escalated, judged.ended.isNotNull()).otherwise(judged.overdue)
             )
-            news = judged.where("if(escalated, acknowledged_ts IS NOT NULL, overdue)")
-            self.escalations.upsert(batch, news, delete_if="NOT overdue")
-            self.last_latches.upsert(
-                batch, compact(latches.select(remembered.columns), ["name"], "start_seq")
+            news = news.withColumn("deadline", deadline).selectExpr(
+                "start_seq AS seq", "name", "deadline", "ended AS acknowledged_ts", "overdue"
             )
+            self.escalations.upsert(batch, news, delete_if="NOT overdue")
+            still_open = judged.where("ended IS NULL AND NOT overdue").select(pending.columns)
+            clock = self.spark.range(1, numPartitions=1).select(now.alias("started"))
+            self.pending.write(batch, still_open.unionByName(clock, allowMissingColumns=True))
+            self.remember(_as_records(latches), batch)
 
     def result(self) -> DataFrame:
         return self.escalations.read()
 
-    def _tick(self, rows: DataFrame, batch: int) -> list[Column]:
-        """Advance the clock, and return the log's time before the batch and after it."""
-        stored = self.clock.read(before=batch).selectExpr("now AS ts", "now AS earlier")
-        times = rows.select("ts").unionByName(stored, allowMissingColumns=True)
-        clock = times.selectExpr("'overridden' AS log", "max(earlier) AS earlier", "max(ts) AS now")
-        return [moment(time) for time in self.clock.upsert(batch, clock).drop("log").first()]
+
+def _as_records(latches: DataFrame) -> DataFrame:
+    return latches.selectExpr(
+        "name",
+        "0 AS slot",
+        "coalesce(end_seq, start_seq) AS seq",
+        "struct(start_seq, started, end_seq) AS setting",
+    )
 
 
 def _latches(records: DataFrame, remembered: DataFrame) -> DataFrame:
@@ -96,7 +117,10 @@ def _latches(records: DataFrame, remembered: DataFrame) -> DataFrame:
 
 
 def overdue_latch_stream(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Replay the override log through `OverdueLatchStream`, and return its escalations."""
-    return replay(OverdueLatchStream, spark, inputs, output, deliveries)
+    """Let `OverdueLatchStream` catch up on the override log, and return its escalations."""
+    return OverdueLatchStream.run(spark, inputs, output, max_batch_bytes=max_batch_bytes)

@@ -22,9 +22,9 @@ from bellwright.operators.alarm_state import ALARM_JOIN, REGISTERED_ALARM_JOIN,
 from bellwright.operators.notes import NOTE_JOIN, joined_notes, note_records
 from bellwright.operators.state_log import STATE_LOG_SCHEMA, flat_states, state_records
 from bellwright.sources.inputs import Inputs, read_logs
-from bellwright.sources.outputs import AppendLog, run_together
+from bellwright.sources.outputs import AppendLog, Output, run_together
+from bellwright.streaming.job import MAX_BATCH_BYTES
 from bellwright.streaming.remembering import RememberingJob
-from bellwright.streaming.replay import replay
 
 _SNAPSHOT_BATCH = -1
 
@@ -34,9 +34,11 @@ class StateStream(RememberingJob):
     """Append one record per applied change to ``state_log``; unusable ones go to ``quarantine``.
 
     With ``strict``, an unknown override type stops the job before its batch has any effect.
+    Records before ``first_seq``, which a snapshot must cover, are not read.
     """
 
     strict: bool = False
+    first_seq: int | None = None
 
     join = ALARM_JOIN
     needs_order = True
@@ -50,7 +52,8 @@ class StateStream(RememberingJob):
         self.remember(records, _SNAPSHOT_BATCH)
 
     def arrivals(self) -> DataFrame:
-        return common_log(self.stream_logs(), for_quarantine=True)
+        log = common_log(self.stream_logs(), for_quarantine=True)
+        return log if self.first_seq is None else log.where(F.col("seq") >= self.first_seq)
 
     def records(self, arrivals: DataFrame) -> DataFrame:
         return slot_records(arrivals)
@@ -62,7 +65,7 @@ class StateStream(RememberingJob):
         run_together(
             self.spark,
             lambda: self.log.append(batch, state_records(evaluations(records, start=earlier))),
-            lambda: self.quarantine.append_any(batch, rejected_records(arrivals)),
+            lambda: self.quarantine.append_new(batch, rejected_records(arrivals), "seq", "source"),
             lambda: self.remember(records, batch),
         )
 
@@ -130,19 +133,21 @@ def state_stream(
     spark: SparkSession,
     inputs: Inputs,
     output: str | None = None,
-    deliveries: int = 2,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
     restart: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Replay the three logs through `StateStream`, and return the state log that it wrote."""
-    return replay(StateStream, spark, inputs, output, deliveries, restart=restart, strict=strict)
+    """Let `StateStream` catch up on the three logs, and return the state log that it wrote."""
+    return StateStream.run(
+        spark, inputs, output, max_batch_bytes=max_batch_bytes, restart=restart, strict=strict
+    )
 
 
 def bootstrap_state_stream(
     spark: SparkSession,
     inputs: Inputs,
     output: str | None = None,
-    deliveries: int = 2,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
     since: str = "2026-03-23 00:00:00",
 ) -> DataFrame:
     """Start `StateStream` from a batch-built snapshot, so that old history is not republished.
@@ -151,27 +156,29 @@ def bootstrap_state_stream(
     """
     records = slot_records(common_log(read_logs(spark, inputs)))
     (cut,) = records.where(F.col("ts") >= moment(since)).selectExpr("min(seq)").first()
-    streamed = "false" if cut is None else f"seq >= {cut}"
-    return replay(
-        StateStream,
-        spark,
-        inputs,
-        output,
-        deliveries,
-        wanted=streamed,
-        prepare=lambda job: job.load_snapshot(records.where(f"NOT ({streamed})")),
-    )
+    folder = Output(spark, output).folder.path
+    job = StateStream(spark, inputs, folder, max_batch_bytes=max_batch_bytes, first_seq=cut)
+    if cut is not None:
+        job.load_snapshot(records.where(F.col("seq") < cut))
+        job.catch_up()
+    return job.result()
 
 
 def annunciation_stream(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Replay the three logs through `AnnunciationStream`, and return its notifications."""
-    return replay(AnnunciationStream, spark, inputs, output, deliveries)
+    """Let `AnnunciationStream` catch up on the three logs, and return its notifications."""
+    return AnnunciationStream.run(spark, inputs, output, max_batch_bytes=max_batch_bytes)
 
 
 def outer_join_chain_stream(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Replay the notes through `JoinedNotesStream`, and return the log that it wrote."""
-    return replay(JoinedNotesStream, spark, inputs, output, deliveries)
+    """Let `JoinedNotesStream` catch up on the notes, and return the log that it wrote."""
+    return JoinedNotesStream.run(spark, inputs, output, max_batch_bytes=max_batch_bytes)

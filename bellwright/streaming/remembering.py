@@ -16,14 +16,18 @@ from abc import abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bellwright.folders import WrittenFolder
+from bellwright.folders import Folder, WrittenFolder
 from bellwright.operators.changelog_join import ChangelogJoin
-from bellwright.streaming.job import BatchwiseJob
+from bellwright.sources.inputs import FOLLOWING, table_path
+from bellwright.streaming.job import StreamJob, stop_between_batches
+from bellwright.streaming.steps import Steps, step_of
+from bellwright.workspace import checkpoint, stage
 
 
-class RememberingJob(BatchwiseJob):
+class RememberingJob(StreamJob):
     """A job whose state is the summary that a `ChangelogJoin` makes of all earlier records."""
 
     join: ClassVar[ChangelogJoin]
@@ -35,6 +39,7 @@ class RememberingJob(BatchwiseJob):
         self._handover = self.folder / "handover"
         self._handed_over: dict[int, WrittenFolder] = {}
         self._sees_new_files = True
+        self._steps = Steps(self.folder / "steps")
 
     @abstractmethod
     def arrivals(self) -> DataFrame:
@@ -44,6 +49,10 @@ class RememberingJob(BatchwiseJob):
         """The arrivals in the form that the join takes."""
         return arrivals
 
+    def to_answer(self, arrivals: DataFrame) -> DataFrame:
+        """The part of the input stream that `answer` is given."""
+        return arrivals
+
     @abstractmethod
     def answer(self, arrivals: DataFrame, earlier: DataFrame, batch: int) -> None:
         """Store a batch's effect, given the ``earlier`` summary of its keys, and `remember` it."""
@@ -57,30 +66,74 @@ class RememberingJob(BatchwiseJob):
 
     def start(self, every: str | None = "0 seconds") -> StreamingQuery:
         # A run that only catches up lists its folders once, as it starts. The summaries that it
-        # writes must then be added by hand, which will do for a batch or two but not for many.
+        # writes must then be added by hand, which is cheap only for a few batches.
         self._sees_new_files = bool(every)
-        if self.max_batch_bytes and not every:
-            raise ValueError("this job takes a size limit only when it runs at an interval")
         self._handed_over = {}
         self._handover.create()
         return super().start(every)
 
+    def catch_up(self) -> None:
+        if not self._may_take_many_batches():
+            return super().catch_up()
+        query = self.start()
+        try:
+            query.processAllAvailable()
+        finally:
+            stop_between_batches(query)
+
     def source(self) -> DataFrame:
         arrivals = self.arrivals()
         records = self.records(arrivals)
-        summaries = self.spark.readStream.schema(self.join.summarize(records).schema).parquet(
-            self._handover.path, recursiveFileLookup=True
-        )
+        reader = self.spark.readStream.schema(self.join.summarize(records).schema)
+        summaries = reader.options(**FOLLOWING).parquet(self._handover.path)
         state = self.join.merge(summaries, records.select("name")).selectExpr("struct(*) AS _state")
-        return arrivals.unionByName(state, allowMissingColumns=True)
+        return self.to_answer(arrivals).unionByName(state, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        arrivals = rows.where(self.is_news).drop("_state")
+        self.answer(arrivals, self._earlier(rows, batch), self._steps.first_number(batch))
+
+    def _take(self, rows: DataFrame, batch: int) -> None:
+        if self._is_backlog() or self._steps.is_cut(batch):
+            self._take_in_steps(rows, batch)
+        else:
+            self._steps.keep_whole(batch)
+            super()._take(rows, batch)
+
+    def _take_in_steps(self, rows: DataFrame, batch: int) -> None:
+        cuts = self._steps.cuts(batch, rows.where(self.is_news), self.max_batch_bytes)
+        step = F.when(F.expr(self.is_news), step_of(cuts)).otherwise(-1)
+        rows = stage(rows.withColumn("step", step), partition_by=["step"])
+        with self._adaptively(rows.sparkSession):
+            earlier = self._earlier(rows.where("step = -1"), batch)
+            for step in range(len(cuts) + 1):
+                number = self._steps.first_number(batch) + step
+                if not self._steps.is_done(number):
+                    arrivals = rows.where(f"step = {step}").drop("_state", "step")
+                    self.answer(arrivals, earlier, number)
+                    self._steps.mark_done(number)
+                if step < len(cuts):
+                    summary = rows.sparkSession.read.parquet(f"{self._handover.path}/batch{number}")
+                    earlier = checkpoint(self.join.merge(earlier, summary))
+
+    def _earlier(self, rows: DataFrame, batch: int) -> DataFrame:
         earlier = rows.where("_state IS NOT NULL").select("_state.*")
         if self._sees_new_files:
-            # This batch may yet be replayed, and then reads its predecessor's summary again.
-            for consumed in [number for number in self._handed_over if number < batch - 1]:
+            # This batch may yet be replayed, and then reads its predecessor's summaries again.
+            needed = self._steps.first_number(batch - 1)
+            for consumed in [number for number in self._handed_over if number < needed]:
                 self._handed_over.pop(consumed).remove()
         elif self._handed_over:
             unseen = [folder.path for folder in self._handed_over.values()]
             earlier = self.join.merge(earlier, rows.sparkSession.read.parquet(*unseen))
-        self.answer(rows.where(self.is_news).drop("_state"), earlier, batch)
+        return earlier
+
+    def _is_backlog(self) -> bool:
+        """Whether more has come for an ordered job than it may work on at once."""
+        limit = self.needs_order and self.max_batch_bytes
+        return bool(limit) and sum(files.growth() for files in self._files.values()) > limit
+
+    def _may_take_many_batches(self) -> bool:
+        limit = not self.needs_order and self.max_batch_bytes
+        folders = (Folder(self.spark, table_path(self.inputs, table)) for table in self.followed)
+        return bool(limit) and any(folder.size() > limit for folder in folders)

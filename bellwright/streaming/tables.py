@@ -11,12 +11,11 @@ from bellwright.operators.criteria_tables import override_flags
 from bellwright.schemas import ddl
 from bellwright.sources.inputs import Inputs
 from bellwright.sources.keyed_table import KeyedTable
-from bellwright.streaming.job import BatchwiseJob
+from bellwright.streaming.job import MAX_BATCH_BYTES, StreamJob
 from bellwright.streaming.remembering import RememberingJob
-from bellwright.streaming.replay import replay
 
 
-class StateTableStream(BatchwiseJob):
+class StateTableStream(StreamJob):
     """Keep ``states``, the current state of every present alarm.
 
     It is the batch aggregation run as a streaming one: each task pre-aggregates, the state store
@@ -42,7 +41,7 @@ class StateTableStream(BatchwiseJob):
         return self.states.read()
 
 
-class OverrideFlagsStream(BatchwiseJob):
+class OverrideFlagsStream(StreamJob):
     """Keep ``flags``, the override flags of every alarm that ever had an override."""
 
     followed = ("overridden_alarms",)
@@ -100,21 +99,30 @@ class StateCountsStream(RememberingJob):
 
 
 def state_table_stream(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Replay the three logs through `StateTableStream`, and return its table."""
-    return replay(StateTableStream, spark, inputs, output, deliveries)
+    """Let `StateTableStream` catch up on the three logs, and return its table."""
+    return StateTableStream.run(spark, inputs, output, max_batch_bytes=max_batch_bytes)
 
 
 def override_flags_stream(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Replay the override log through `OverrideFlagsStream`, and return its table."""
-    return replay(OverrideFlagsStream, spark, inputs, output, deliveries)
+    """Let `OverrideFlagsStream` catch up on the override log, and return its table."""
+    return OverrideFlagsStream.run(spark, inputs, output, max_batch_bytes=max_batch_bytes)
 
 
 def state_counts_stream(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Replay the three logs through `StateCountsStream`, and return its board."""
-    return replay(StateCountsStream, spark, inputs, output, deliveries)
+    """Let `StateCountsStream` catch up on the three logs, and return its board."""
+    return StateCountsStream.run(spark, inputs, output, max_batch_bytes=max_batch_bytes)

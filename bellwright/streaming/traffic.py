@@ -1,7 +1,7 @@
 """Continuous measures of activation traffic.
 
 Senders' clocks can be weeks behind and every record must count, so there is no watermark. Results
-live in tables that a late record corrects, and the state store only recognizes copies; see
+live in tables that a late record corrects, and the state store recognizes copies; see
 `without_copies` for how ``forget_after`` bounds it.
 """
 
@@ -11,65 +11,79 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellwright.functions.slots import ACTIVE, DELETED
+from bellwright.operators.alarm_log import common_log, slot_records
+from bellwright.operators.changelog_join import ChangelogJoin
 from bellwright.operators.rates import burst_pieces, merge_bursts
-from bellwright.operators.registrations import current_registrations
 from bellwright.operators.spans import switch_records
-from bellwright.sources.inputs import Inputs, read_table
+from bellwright.sources.inputs import Inputs
 from bellwright.sources.keyed_table import KeyedTable
-from bellwright.streaming.job import BatchwiseJob, without_copies
-from bellwright.streaming.replay import replay
-from bellwright.workspace import cached, checkpoint
+from bellwright.sources.outputs import AppendLog
+from bellwright.streaming.job import MAX_BATCH_BYTES, StreamJob, without_copies
+from bellwright.streaming.remembering import RememberingJob
+from bellwright.workspace import cached
 
 
 @dataclass
-class ActivationRateStream(BatchwiseJob):
+class ActivationRateStream(RememberingJob):
     """Keep ``rates``, the number of activation messages per location and sliding window.
 
-    A message counts for the location that its alarm is registered in when it arrives.
+    All of an alarm's messages count for the location that it is registered in now. ``counts``
+    holds them per alarm and slide, and is read only to take them along when an alarm moves.
     """
 
     window: str = "60 minutes"
     slide: str = "15 minutes"
     forget_after: str | None = None
 
-    followed = ("active_alarms",)
+    followed = ("registered_alarms", "active_alarms")
+    join = ChangelogJoin(
+        sides=(),
+        live="true",
+        tracked={"registration": "registration", "heard": f"if(slot = {ACTIVE}, true, NULL)"},
+    )
 
     def open(self) -> None:
         schema = "location STRING, window_start TIMESTAMP_NTZ, messages BIGINT"
         self.rates = KeyedTable(self.folder / "rates", ["location", "window_start"], schema)
-        self._catalogue: DataFrame | None = None
-        self._catalogue_files: set[str] | None = None
-
-    def source(self) -> DataFrame:
-        messages = switch_records(self.stream("active_alarms")).where("live")
-        return without_copies(messages, ["seq"], self.forget_after)
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        amounts = (
-            rows.groupBy("name", F.window("ts", self.slide).start.alias("step"))
-            .count()
-            .join(self._locations(), "name", "left")
-            .groupBy("location", F.window("step", self.window, self.slide))
-            .agg(F.expr("sum(count) AS messages"))
-            .selectExpr("location", "window.start AS window_start", "messages")
+        self.counts = AppendLog(
+            self.folder / "counts", "name STRING, slide TIMESTAMP_NTZ, count BIGINT"
         )
-        self.rates.add(batch, amounts, "messages")
+
+    def arrivals(self) -> DataFrame:
+        records = slot_records(common_log(self.stream_logs(), registration=["location"]))
+        return records.where(f"slot <> {ACTIVE} OR setting > {DELETED}")
+
+    def to_answer(self, arrivals: DataFrame) -> DataFrame:
+        return without_copies(arrivals, ["slot", "seq"], self.forget_after)
+
+    def answer(self, arrivals: DataFrame, earlier: DataFrame, batch: int) -> None:
+        messages = arrivals.where(f"slot = {ACTIVE}")
+        slide = F.window("ts", self.slide).start.alias("slide")
+        self.counts.append(batch, messages.groupBy("name", slide).count())
+        with cached(self.join.advance(earlier, self.remember(arrivals, batch))) as alarms:
+            old, new = "registration_before.location", "registration_now.location"
+            counts = self.counts.read_batch(batch).join(alarms, "name")
+            counts = counts.selectExpr("slide", new, "count")
+            moved = alarms.where(f"heard_before AND {old} IS DISTINCT FROM {new}")
+            if not moved.isEmpty():
+                taken_along = self.counts.read().where(F.col("batch") < batch).join(moved, "name")
+                counts = counts.union(
+                    taken_along.selectExpr("slide", f"stack(2, {old}, -count, {new}, count)")
+                )
+            amounts = (
+                counts.groupBy("location", F.window("slide", self.window, self.slide))
+                .agg(F.expr("sum(count) AS messages"))
+                .selectExpr("location", "window.start AS window_start", "messages")
+            )
+            self.rates.add(batch, amounts, "messages")
 
     def result(self) -> DataFrame:
         return self.rates.read()
 
-    def _locations(self) -> DataFrame:
-        """Each alarm's location, worked out again only when the registration log has new files."""
-        registered = read_table(self.spark, self.inputs, "registered_alarms")
-        files = set(registered.inputFiles())
-        if files != self._catalogue_files:
-            self._catalogue = checkpoint(current_registrations(registered, "location"))
-            self._catalogue_files = files
-        return self._catalogue
-
 
 @dataclass
-class ActivationBurstsStream(BatchwiseJob):
+class ActivationBurstsStream(StreamJob):
     """Keep ``bursts``: each alarm's runs of records that are at most ``gap_seconds`` apart.
 
     Runs of fewer than ``min_records`` are stored too, because a late record may grow or join them,
@@ -115,14 +129,20 @@ class ActivationBurstsStream(BatchwiseJob):
 
 
 def activation_rate_stream(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Replay the activation log through `ActivationRateStream`, and return its windows."""
-    return replay(ActivationRateStream, spark, inputs, output, deliveries)
+    """Let `ActivationRateStream` catch up on the activation log, and return its windows."""
+    return ActivationRateStream.run(spark, inputs, output, max_batch_bytes=max_batch_bytes)
 
 
 def activation_bursts_stream(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Replay the activation log through `ActivationBurstsStream`, and return its bursts."""
-    return replay(ActivationBurstsStream, spark, inputs, output, deliveries)
+    """Let `ActivationBurstsStream` catch up on the activation log, and return its bursts."""
+    return ActivationBurstsStream.run(spark, inputs, output, max_batch_bytes=max_batch_bytes)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellwright.functions.avro import Registry
+from bellwright.model import STATES
 from bellwright.operators.alarm_state import (
     ALARM_JOIN,
     interleave,
@@ -15,22 +16,25 @@ from bellwright.operators.alarm_state import (
 from bellwright.operators.changelog import live_records
 from bellwright.operators.decoding import (
     STATE_PAYLOAD,
-    STATE_SCHEMA_ID,
-    decode_states,
     decode_wire,
-    encode_states,
     require_decodable,
     undecodable,
     wire_slot_records,
 )
+from bellwright.operators.state_codec import (
+    StateSchema,
+    decode_states,
+    encode_states,
+    with_state_schema,
+)
 from bellwright.operators.state_log import state_value
 from bellwright.schemas import TABLES, ddl
 from bellwright.sources import kafka
 from bellwright.sources.inputs import Inputs, read_table
 from bellwright.sources.outputs import AppendLog
 from bellwright.sources.registry import load_registry
+from bellwright.streaming.job import MAX_BATCH_BYTES
 from bellwright.streaming.remembering import RememberingJob
-from bellwright.streaming.replay import replay
 from bellwright.workspace import cached
 
 
@@ -41,20 +45,22 @@ class WireStateStream(RememberingJob):
     Records may arrive in any order; within a key the highest offset wins. With ``every_record``,
     each applied record is answered instead, and ``step`` orders an alarm's answers in a batch.
 
-    Undecodable records go to ``quarantine``, or stop a ``strict`` job. New value schemas are picked
-    up with the next batch; a new key schema stops the job, which then only needs a restart. With
+    Undecodable records go to ``quarantine``; unless their key is null, they stop a ``strict`` job.
+    States are published in the registry's newest schema for them. New value schemas are picked up
+    with the next batch; a new key schema stops the job, which then only needs a restart. With
     ``kafka_servers``, the input comes from the broker, and the output is sent there as well.
     """
 
     strict: bool = False
     every_record: bool = False
-    state_schema_id: str = STATE_SCHEMA_ID
     kafka_servers: str | None = None
 
     followed = ("wire_records",)
     join = ALARM_JOIN
 
     def open(self) -> None:
+        if self.kafka_servers:
+            self.followed = ()
         self.log = AppendLog(self.folder / "state_log", "step BIGINT, key BINARY, value BINARY")
         self.quarantine = AppendLog(
             self.folder / "quarantine",
@@ -63,7 +69,7 @@ class WireStateStream(RememberingJob):
 
     def arrivals(self) -> DataFrame:
         if self.kafka_servers:
-            return kafka.stream_topics(self.spark, self.kafka_servers)
+            return kafka.stream_topics(self.spark, self.kafka_servers, self.max_batch_bytes)
         return self.stream("wire_records")
 
     def records(self, arrivals: DataFrame) -> DataFrame:
@@ -74,34 +80,40 @@ class WireStateStream(RememberingJob):
 
     def answer(self, arrivals: DataFrame, earlier: DataFrame, batch: int) -> None:
         registry = self._load_registry()
+        schema = StateSchema.newest(registry)
         for schema_id, (subject, _) in registry.items():
             if subject.endswith("-key") and schema_id not in self._registry_at_start:
                 raise RuntimeError(f"restart the job to take in the new key schema {schema_id}")
         with cached(decode_wire(arrivals, registry, STATE_PAYLOAD)) as decoded:
             if self.strict:
-                require_decodable(decoded)
-            self.quarantine.append_any(batch, undecodable(decoded).distinct())
+                require_decodable(decoded.where("key_bytes IS NOT NULL"))
+            rejected = undecodable(decoded).distinct()
+            self.quarantine.append_new(batch, rejected, "log_offset", "source", "shard")
             records = wire_slot_records(decoded)
             fresh = self.remember(records, batch)
             if self.every_record:
                 with cached(interleave(records)) as timed:
-                    self._publish(interleaved_evaluations(timed, start=earlier), batch)
+                    self._publish(interleaved_evaluations(timed, start=earlier), schema, batch)
             else:
                 changes = state_changes(self.join.advance(earlier, fresh))
-                self._publish(changes.selectExpr("*", "new_state AS state", "1L AS step"), batch)
+                states = changes.selectExpr("name", "new_state AS state", "1L AS step")
+                self._publish(states, schema, batch)
 
     def result(self) -> DataFrame:
         """What a consumer of the log ends up with."""
         last = live_records(self.log.read(), ["key"], "struct(batch, step)")
-        decoded = decode_states(last.withColumn("value_hex", F.hex("value")), self.state_schema_id)
+        last = last.withColumn("value_hex", F.hex("value"))
+        decoded, _ = decode_states(last, self._load_registry())
         return decoded.selectExpr("name", "value.type AS state", "value_hex")
 
     def _load_registry(self) -> Registry:
-        return load_registry(read_table(self.spark, self.inputs, "wire_schemas"))
+        return with_state_schema(load_registry(read_table(self.spark, self.inputs, "wire_schemas")))
 
-    def _publish(self, states: DataFrame, batch: int) -> None:
+    def _publish(self, states: DataFrame, schema: StateSchema, batch: int) -> None:
         records = states.select("step", "name", state_value())
-        self.log.append(batch, encode_states(records, self.state_schema_id))
+        if set(STATES) - set(schema.states):
+            schema.require_states_of(records)
+        self.log.append(batch, encode_states(records, schema))
         if self.kafka_servers:
             kafka.publish(self.log.read_batch(batch), self.kafka_servers)
 
@@ -110,8 +122,10 @@ def wire_state_stream(
     spark: SparkSession,
     inputs: Inputs,
     output: str | None = None,
-    deliveries: int = 2,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
     strict: bool = False,
 ) -> DataFrame:
-    """Replay the binary logs through `WireStateStream`, and return the states that it published."""
-    return replay(WireStateStream, spark, inputs, output, deliveries, strict=strict)
+    """Let `WireStateStream` catch up on the binary logs, and return the published states."""
+    return WireStateStream.run(
+        spark, inputs, output, max_batch_bytes=max_batch_bytes, strict=strict
+    )

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from bellwright.folders import Folder, WrittenFolder
 
 _staged: list[WrittenFolder] = []
+_staged_in_block: ContextVar[list[WrittenFolder]] = ContextVar("staged_in_block")
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -59,7 +61,7 @@ def write_staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> WrittenFo
     """Write a working table, which stays until it or all staged tables are removed."""
     folder = WrittenFolder(rows.sparkSession, new_folder(rows.sparkSession, "stage"))
     rows.write.partitionBy(*partition_by).parquet(folder.path)
-    _staged.append(folder)
+    _staged_in_block.get(_staged).append(folder)
     return folder
 
 
@@ -77,6 +79,19 @@ def stage_counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[i
     return staged, list(observation.get.values())
 
 
+@contextmanager
+def temporary_staging() -> Iterator[None]:
+    """Remove, at the end of a block, the tables that this thread stages within it."""
+    folders = []
+    token = _staged_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def remove_staged() -> None:
     """Remove the tables that this process has staged. DataFrames built on them stop working."""
     while _staged:

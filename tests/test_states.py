@@ -18,7 +18,8 @@ from bellwright.plans.changelogs import (
 from bellwright.plans.criteria import join_overrides
 from bellwright.plans.serialized import json_state_load
 from bellwright.plans.states import effective_state, state_as_of, state_audit, state_history
-from bellwright.sources.inputs import MissingColumnError, read_table, with_paths
+from bellwright.sources.footers import MissingColumnError
+from bellwright.sources.inputs import read_table, with_paths
 from bellwright.sources.outputs import Output
 from bellwright.streaming.ordered import state_stream
 from tests.support import bag, scripted_logs, write_tables
@@ -121,6 +122,21 @@ def test_a_missing_column_is_not_read_as_deletes(spark, scripted_site, tmp_path)
         changelog_scan(spark, with_paths(scripted_site, {"active_alarms": path}))
 
 
+@pytest.mark.parametrize("good_files", [1, 6])
+def test_one_narrow_file_among_good_ones_is_found(spark, scripted_site, tmp_path, good_files):
+    path, active = str(tmp_path / "a log"), read_table(spark, scripted_site, "active_alarms")
+    inputs = with_paths(scripted_site, {"active_alarms": path})
+    active.repartition(good_files).write.parquet(path)
+    changelog_scan(spark, inputs)
+    other_fields = active.selectExpr(
+        "seq", "ts", "name", "struct(struct(1 AS level) AS msg) AS value"
+    )
+    other_fields.coalesce(1).write.parquet(str(tmp_path / "narrow"))
+    next((tmp_path / "narrow").glob("*.parquet")).rename(tmp_path / "a log" / "z[1].parquet")
+    with pytest.raises(MissingColumnError, match="z.* lacks: value.msg.kind$"):
+        changelog_scan(spark, inputs)
+
+
 def test_the_audit_is_divided_by_day(spark, scripted_site, tmp_path):
     state_audit(spark, scripted_site, str(tmp_path))
     assert Path(Output(spark, str(tmp_path)).path("audit"), "day=2026-03-02").is_dir()

@@ -64,6 +64,18 @@ def test_counters_take_each_batch_once(spark, tmp_path, monkeypatch, broadcast_b
         table.add(0, rows_of(spark, {1: 1}), "v")
 
 
+def test_finding_a_few_keys_reads_little_of_a_large_table(spark, tmp_path):
+    table = table_in(spark, tmp_path)
+    table.upsert(
+        0, spark.range(10**6, numPartitions=1).selectExpr("int(id * 7 % 1e6) AS k", "1 AS v")
+    )
+    found = table.find(rows_of(spark, {5: 0, 600_000: 0}).select("k"), before=1)
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert dict(found.collect()) == {5: 1, 600_000: 1}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
 def test_a_log_takes_each_batch_once_and_is_plain_parquet(spark, tmp_path):
     log = AppendLog(Folder(spark, str(tmp_path / "log")), "k INT, v INT")
     assert log.read().isEmpty()

@@ -1,17 +1,21 @@
 """Continuous jobs under the worst delivery that each allows, with restarts and replayed batches."""
 
+import os
 import random
+import time
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from bellwright.cli import STREAMS
+from bellwright.cli import JOBS, STREAMS
 from bellwright.operators.alarm_log import common_log, slot_records
 from bellwright.plans.publishing import list_states
-from bellwright.sources.inputs import MissingColumnError, read_logs, read_table, with_paths
+from bellwright.sources.footers import MissingColumnError
+from bellwright.sources.inputs import read_logs, read_table, with_paths
 from bellwright.streaming import results_sql
 from bellwright.streaming.archive import ArchiveStream
 from bellwright.streaming.job import stop_between_batches
@@ -58,12 +62,37 @@ def test_redeliveries_restarts_and_replays_change_nothing(spark, awkward_site, t
     inputs = with_paths(awkward_site, followed)
     for number, tables in enumerate(deliveries):
         write_tables(inbox, **tables)
-        job = job_class(spark, inputs, str(output))
-        job.catch_up()
+        # Like files from a backup, each delivery is dated a month before the last.
+        for file in inbox.glob(f"*/part-{number}.parquet"):
+            os.utime(file, (time.time() - number * 30 * 86_400,) * 2)
+        result = JOBS[name](spark, inputs, str(output))
         if number == 1:
             forget_last_commit(output)
     expected = run_sql(awkward_site, getattr(results_sql, f"{name.upper()}_SQL"))
-    assert_same_table(job.result().toArrow(), expected)
+    assert_same_table(result.toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", IN_ORDER)
+def test_a_backlog_is_worked_off_in_steps_that_survive_a_crash(
+    spark, awkward_site, tmp_path, monkeypatch, name
+):
+    job_class, sizes = STREAMS[name], []
+    answer = job_class.answer
+
+    def failing_once(job, arrivals, earlier, batch):
+        answer(job, arrivals, earlier, batch)
+        sizes.append(arrivals.count())
+        if len(sizes) == 2:
+            raise OSError("made-up outage")
+
+    monkeypatch.setattr(job_class, "answer", failing_once)
+    records = sum(read_table(spark, awkward_site, table).count() for table in job_class.followed)
+    with pytest.raises(StreamingQueryException, match="outage"):
+        JOBS[name](spark, awkward_site, str(tmp_path), max_batch_bytes=6 * records)
+    result = JOBS[name](spark, awkward_site, str(tmp_path))
+    assert len(sizes) == 4 and max(sizes) < 0.4 * records
+    expected = run_sql(awkward_site, getattr(results_sql, f"{name.upper()}_SQL"))
+    assert_same_table(result.toArrow(), expected)
 
 
 def test_a_running_stream_answers_each_delivery(spark, tmp_path):
@@ -80,6 +109,7 @@ def test_a_running_stream_answers_each_delivery(spark, tmp_path):
     finally:
         stop_between_batches(query)
     assert len(list((tmp_path / "out" / "handover").iterdir())) <= 1
+    write_tables(site, **scripted_logs({"pump": "+Latched +Snoozed"}, first_seq=10))
     write_tables(site, **scripted_logs({"pump": "-R -Latched"}, first_seq=30))
     job.catch_up()
     states = [row.state for row in job.result().orderBy("seq").collect()]
@@ -107,6 +137,17 @@ def test_a_crash_before_the_handover_loses_no_state(spark, tmp_path, monkeypatch
     )
 
 
+def test_a_batch_that_was_begun_whole_is_not_cut_by_its_replay(spark, tmp_path, monkeypatch):
+    def outage(*_):
+        raise OSError("made-up outage")
+
+    site = write_tables(tmp_path / "in", **scripted_logs({"pump": "+R +A -A"}))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+        patch.setattr(StateStream, "remember", outage)
+        state_stream(spark, site, str(tmp_path / "out"))
+    assert state_stream(spark, site, str(tmp_path / "out"), max_batch_bytes=1).count() == 3
+
+
 def test_a_batch_is_told_only_of_the_keys_in_play(spark, tmp_path, monkeypatch):
     told, answer = [], StateStream.answer
 
@@ -125,7 +166,7 @@ def test_a_batch_is_told_only_of_the_keys_in_play(spark, tmp_path, monkeypatch):
 def test_a_strict_stream_stops_before_publishing(spark, tmp_path):
     site = write_tables(tmp_path / "in", **scripted_logs({"pump": "+R +Snoozed"}))
     with pytest.raises(StreamingQueryException, match="Snoozed"):
-        state_stream(spark, site, str(tmp_path / "out"), deliveries=1, strict=True)
+        state_stream(spark, site, str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out" / "state_log").exists()
 
 
@@ -175,6 +216,7 @@ def test_escalations_appear_by_the_clock_and_are_settled_by_the_tombstone(spark,
 
     assert after(("slow", 0, True), ("delayed", 0, True), (None, 30, False)) == {}
     assert after((None, 31, False)) == {"slow": None, "delayed": None}
+    assert job.pending.before(2).where("name IS NOT NULL").isEmpty()
     assert after(("slow", 45, False), ("delayed", 30, False)) == {
         "slow": START + timedelta(minutes=45)
     }
@@ -198,11 +240,11 @@ def test_copies_are_still_caught_when_the_memory_is_bounded(spark, tmp_path):
     assert bag(job.result().select("records", "tombstones")) == Counter([(2, 1)])
 
 
-def test_a_finished_replay_keeps_no_copy_and_can_be_continued_and_listed(spark, tmp_path):
+def test_a_backfill_in_steps_can_be_continued_and_listed(spark, tmp_path):
     logs = scripted_logs({"one": "+R +Disabled", "two": "+R", "three": "+R -R"})
     site, output = write_tables(tmp_path / "in", **logs), tmp_path / "out"
-    first = bag(state_stream(spark, site, str(output), deliveries=3))
-    assert not list((output / "inbox").rglob("*.parquet"))
+    first = bag(state_stream(spark, site, str(output), max_batch_bytes=32))
+    assert len(list((output / "state_log").iterdir())) == 3
     write_tables(site, **scripted_logs({"two": "+A"}, first_seq=9))
     added = ("active", 9, START + timedelta(seconds=9), "two", "Active")
     assert bag(state_stream(spark, site, str(output))) == first + Counter([added])
@@ -217,21 +259,44 @@ def test_a_stream_refuses_files_without_a_value_column(spark, awkward_site, tmp_
         JoinedNotesStream(spark, {"alarm_notes": str(tmp_path / "in")}, str(tmp_path)).start()
 
 
+@pytest.mark.parametrize("job_class", [StateStream, ArchiveStream])
+def test_a_narrow_file_stops_a_stream_that_started_on_empty_folders(spark, tmp_path, job_class):
+    for table in job_class.followed:
+        (tmp_path / "in" / f"{table}.parquet").mkdir(parents=True)
+    job = job_class(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    query = job.start()
+    write_tables(job.inputs, active_alarms=scripted_logs({"pump": "+A"})["active_alarms"])
+    query.processAllAvailable()
+    later = write_tables(tmp_path / "later", **scripted_logs({"pump": "+A"}, first_seq=2))
+    narrow = pq.read_table(f"{later}/active_alarms.parquet").drop_columns("value")
+    pq.write_table(narrow, tmp_path / "narrow")
+    (tmp_path / "narrow").rename(tmp_path / "in" / "active_alarms.parquet" / "narrow.parquet")
+    with pytest.raises(StreamingQueryException, match="MissingColumnError.*narrow.* lacks: value"):
+        query.awaitTermination(300)
+    with pytest.raises(MissingColumnError):
+        job.catch_up()
+    assert [folder.name for folder in (tmp_path / "out").glob("*/batch=*")] == ["batch=0"]
+
+
 def test_rates_follow_an_alarm_that_moves(spark, tmp_path):
-    site = write_tables(tmp_path / "in", **scripted_logs({"pump": "+R:Hall +A"}))
+    site = write_tables(tmp_path / "in", **scripted_logs({"pump": "+R:Hall +A", "fan": "+A"}))
     job = ActivationRateStream(spark, site, str(tmp_path), window="1 hour", slide="1 hour")
     job.catch_up()
     write_tables(site, **scripted_logs({"pump": "+R:Yard +A +A"}, first_seq=5))
     job.catch_up()
-    assert bag(job.result()) == Counter([("Hall", START, 1), ("Yard", START, 2)])
+    assert bag(job.result()) == Counter([(None, START, 1), ("Yard", START, 3)])
+    write_tables(site, **scripted_logs({"pump": "-R", "fan": "+R:Hall"}, first_seq=9))
+    job.catch_up()
+    assert bag(job.result()) == Counter([("Hall", START, 1), (None, START, 3)])
 
 
-def test_only_jobs_that_take_any_order_accept_a_size_limit(spark, tmp_path):
+def test_a_size_limit_defers_files_and_drops_none(spark, tmp_path):
     for seq, step in enumerate(["+A", "-A", "+A"]):
         site = write_tables(tmp_path / "in", **scripted_logs({"pump": step}, first_seq=seq))
     job = ActivationBurstsStream(spark, site, str(tmp_path), max_batch_bytes=1, min_records=1)
     job.catch_up()
     assert job.bursts.last_batch() == 2
     assert job.result().first().records == 3
-    with pytest.raises(ValueError, match="reorder"):
-        StateStream(spark, site, str(tmp_path / "other"), max_batch_bytes=1).start()
+    board = JOBS["state_counts_stream"](spark, site, str(tmp_path / "other"), max_batch_bytes=1)
+    assert len(list((tmp_path / "other" / "board").iterdir())) == 3
+    assert bag(board) == Counter([(None, "Active", 1)])

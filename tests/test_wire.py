@@ -13,14 +13,14 @@ from pyspark.errors import StreamingQueryException
 
 from bellwright.functions.avro import decode_frames
 from bellwright.model import STATES
-from bellwright.operators.decoding import PAYLOAD, decode_states, encode_states
+from bellwright.operators.decoding import PAYLOAD
+from bellwright.operators.state_codec import StateSchema, decode_states, encode_states
 from bellwright.plans.publishing import list_states
 from bellwright.plans.serialized import decode_records, wire_state_history
 from bellwright.schemas import TABLES
 from bellwright.sources import kafka
 from bellwright.sources.inputs import stream_table
 from bellwright.sources.kafka import as_wire_records
-from bellwright.streaming.replay import replay
 from bellwright.streaming.wire import WireStateStream, wire_state_stream
 from tests.avro_by_hand import REGISTRY, TYPES, encode, enum, frame, record, registry_rows, unframe
 from tests.one_by_one import Plant
@@ -173,15 +173,29 @@ def test_a_stream_can_answer_every_record(spark, awkward_site, tmp_path, tiny_se
     history = history_by_hand(awkward_site)
     at_once = WireStateStream(spark, awkward_site, str(tmp_path / "a"), every_record=True)
     at_once.catch_up()
-    answers = decode_states(at_once.log.read()).select("name", "step", "value.type")
+    answers, _ = decode_states(at_once.log.read(), StateSchema().as_registry())
+    answers = answers.select("name", "step", "value.type")
     assert bag(answers) == Counter((name, step, state) for name, step, *_, state in history)
 
     # Batches may interleave the logs differently, but apply the same records to the same end.
-    in_parts = replay(WireStateStream, spark, awkward_site, str(tmp_path), 2, every_record=True)
+    site = write_tables(tmp_path / "in", wire_schemas=registry_rows())
+    for side in ("<=", ">"):
+        half = f"FROM wire_records QUALIFY log_offset {side} avg(log_offset) OVER ()"
+        write_tables(site, wire_records=run_sql(awkward_site, half).to_pylist())
+        in_parts = WireStateStream.run(spark, site, str(tmp_path), every_record=True)
     assert bag(in_parts) == bag(at_once.result())
     assert spark.read.parquet(str(tmp_path / "state_log")).count() == len(history)
 
 
+def test_a_lagging_source_and_a_lagging_shard_lose_nothing(spark, awkward_site, tmp_path):
+    site = write_tables(tmp_path / "in", wire_schemas=registry_rows())
+    for lagging in (False, True):
+        part = f"FROM wire_records WHERE (source = 'active' OR shard % 2 = 1) = {lagging}"
+        write_tables(site, wire_records=run_sql(awkward_site, part).to_pylist())
+        resumed = wire_state_stream(spark, site, str(tmp_path / "out"))
+    assert bag(resumed) == bag(wire_state_stream(spark, awkward_site))
+
+
 def wire_record(offset: int, value: bytes | None, name: bytes = b"pump") -> dict:
     position = {"log_offset": offset, "shard": 0, "ts": START}
     return {**position, "source": "active", "key_bytes": name, "value_bytes": value}
@@ -194,7 +208,7 @@ def test_stream_publishes_changes_and_quarantines_damage(spark, tmp_path):
     deliveries = [
         {"wire_records": [wire_record(5, on), wire_record(6, None, b"never seen")]},
         {"wire_records": [wire_record(7, b""), wire_record(4, None)]},
-        {"wire_records": [wire_record(8, None)]},
+        {"wire_records": [wire_record(8, None), wire_record(7, b"")]},
         {"wire_records": [wire_record(9, b"\0\0\0\0\x99")], "wire_schemas": registry_rows(newer)},
     ]
     job = WireStateStream(spark, site, str(tmp_path / "out"))
@@ -229,11 +243,18 @@ def test_strict_stream_stops_on_damage(spark, awkward_site):
         wire_state_stream(spark, awkward_site, strict=True)
 
 
+def test_strict_stream_only_quarantines_a_null_key(spark, tmp_path):
+    records = [wire_record(1, frame("00000002", {"msg": None})), wire_record(2, None, name=None)]
+    site = write_tables(tmp_path / "in", wire_schemas=registry_rows(), wire_records=records)
+    assert wire_state_stream(spark, site, str(tmp_path / "out"), strict=True).count() == 1
+    assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).first().log_offset == 2
+
+
 def test_states_survive_encoding_and_decoding(spark):
     rows = [(f"é{state}", (state,)) for state in STATES] + [("", None)]
     log = spark.createDataFrame(rows, "name STRING, value STRUCT<type STRING>")
     encoded = encode_states(log)
-    assert bag(decode_states(encoded)) == bag(log)
+    assert bag(decode_states(encoded, StateSchema().as_registry())[0]) == bag(log)
     registry = {"0000000F": ("state-value", record("State", type=enum("Type", sorted(STATES))))}
     for key, value in encoded.where("value IS NOT NULL").collect():
         assert "é" + unframe(value, "state-value", registry)["type"] == key.decode()
