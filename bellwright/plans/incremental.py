@@ -1,58 +1,29 @@
 """Keeping a stored state table current with periodic batch loads instead of a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bellwright.folders import Folder
 from bellwright.functions.times import week_of
 from bellwright.operators.alarm_log import common_log, slot_records
-from bellwright.operators.alarm_state import ALARM_JOIN, state_changes
+from bellwright.operators.alarm_state import ALARM_JOIN
 from bellwright.sources.inputs import Inputs, read_logs
-from bellwright.sources.keyed_table import KeyedTable
-from bellwright.sources.outputs import AppendLog, Output
+from bellwright.sources.outputs import Output
+from bellwright.sources.state_table import StateTable, fingerprint
 from bellwright.workspace import stage
 
 
-class StateTable:
-    """The ``states``, the ``changes`` that each batch made to them, and a ``memory`` of every
-    alarm's slots, which spares a batch from rereading old records.
-
-    The states are written last. Until then readers see the previous table, and an interrupted
-    batch is completed by merging it again.
-    """
-
-    def __init__(self, folder: Folder):
-        self.folder = folder
-        self.states = KeyedTable(folder / "states", ["name"], "name STRING, state STRING")
-        self.changes = AppendLog(
-            folder / "changes", "name STRING, change STRING, old_state STRING, new_state STRING"
-        )
-
-    def merge(self, batch: int, summary: DataFrame) -> None:
-        """Merge one batch, given as the `ALARM_JOIN` summary of its records, unless it is in."""
-        if self.states.has_batch(batch):
-            return
-        memory = KeyedTable(self.folder / "memory", ["name"], summary.schema)
-        earlier = memory.find(summary.select("name"), before=batch)
-        changes = state_changes(memory.upsert(batch, ALARM_JOIN.advance(earlier, summary)))
-        self.changes.append(batch, changes)
-        states = changes.selectExpr("name", "new_state AS state")
-        self.states.upsert(batch, states, delete_if="state IS NULL")
-
-
 def incremental_state_merge(
     spark: SparkSession, inputs: Inputs, output: str | None = None
 ) -> DataFrame:
     """Merge the logs into a stored state table week by week, and report what each week changed.
 
-    Weeks that ``output`` already holds are skipped, so the job is for weeks that are complete.
+    A week that ``output`` already holds is skipped, unless late records have altered it; then it
+    is loaded again. The changes of all runs are returned in the order in which they were made.
     """
     records = slot_records(common_log(read_logs(spark, inputs)))
-    batches = ALARM_JOIN.summarize(records, F.unix_date(week_of()).alias("batch"))
-    batches = stage(batches, partition_by=["batch"])
+    weeks = stage(ALARM_JOIN.summarize(records, week_of().alias("week")), partition_by=["week"])
     table = StateTable(Output(spark, output).folder)
-    for (batch,) in sorted(batches.select("batch").distinct().collect()):
-        table.merge(batch, batches.where(f"batch = {batch}").drop("batch"))
-    return table.changes.read().selectExpr(
-        "date_from_unix_date(batch) AS week_start", "* EXCEPT (batch)"
-    )
+    for week, contents in sorted(weeks.groupBy("week").agg(fingerprint(weeks)).collect()):
+        if not table.has_taken(str(week), contents):
+            table.load(str(week), contents, weeks.where(f"week = DATE '{week}'").drop("week"))
+    changes = table.changes.read().orderBy("batch", "name")
+    return changes.selectExpr("date(label) AS week_start", "* EXCEPT (label, batch)")

@@ -1,11 +1,12 @@
 """Appending to, listing and repairing the published log, and incremental loads."""
 
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from bellwright.plans.incremental import StateTable, incremental_state_merge
+from bellwright.plans.incremental import incremental_state_merge
 from bellwright.plans.publishing import (
     encode_records,
     list_states,
@@ -15,6 +16,7 @@ from bellwright.plans.publishing import (
 from bellwright.plans.states import effective_state, state_as_of
 from bellwright.sources.inputs import read_table, with_paths
 from bellwright.sources.outputs import AppendLog, Output
+from bellwright.sources.state_table import StateTable
 from tests.support import START, bag, scripted_logs, write_tables
 
 
@@ -97,3 +99,20 @@ def test_an_interrupted_merge_keeps_the_table_and_can_be_rerun(
     assert bag(table.states.read()) == final
     applied = {name: state for _, name, _, _, state in sorted(changes, key=lambda row: row[0])}
     assert Counter(item for item in applied.items() if item[1]) == final
+
+
+def test_a_merge_takes_late_records_even_after_one_dated_far_ahead(spark, tmp_path):
+    logs = scripted_logs({"pump": "+R +A", "hasty": "+A"})
+    logs["active_alarms"][-1]["ts"] += timedelta(days=3000)
+    site, output = write_tables(tmp_path / "in", **logs), str(tmp_path / "out")
+    first = incremental_state_merge(spark, site, output).collect()
+    write_tables(site, **scripted_logs({"pump": "-A", "fan": "+R"}, first_seq=9))
+    second = incremental_state_merge(spark, site, output).collect()
+    assert second[:2] == first
+    assert [row[1:] for row in second[2:]] == [
+        ("fan", "insert", None, "Normal"),
+        ("pump", "update", "Active", "Normal"),
+    ]
+    assert incremental_state_merge(spark, site, output).collect() == second
+    states = StateTable(Output(spark, output).folder).states.read()
+    assert bag(states) == bag(effective_state(spark, site).select("name", "state"))
