@@ -1,4 +1,4 @@
-"""The command line: ``run`` a job over stored tables, or ``follow`` folders with a stream.
+"""The command line: ``run`` a job, ``follow`` folders with a stream, or ``maintain`` an output.
 
 Each job's options are the parameters of its function or class.
 """
@@ -23,9 +23,11 @@ from bellwright.plans import (
     masking,
     overrides,
     publishing,
+    rollback,
     serialized,
     state_reports,
     states,
+    upkeep,
 )
 from bellwright.schemas import TABLES
 from bellwright.session import build_session
@@ -37,18 +39,24 @@ from bellwright.workspace import remove_staged
 
 _JOB_MODULES = (
     *(states, incremental, changelogs, criteria, publishing, serialized, state_reports),
-    *(overrides, activations, floods, masking, estimates, learning),
+    *(rollback, overrides, activations, floods, masking, estimates, learning),
     *(ordered, tables, wire, archive, traffic, latches),
 )
 
-JOBS = {
-    name: function
-    for module in _JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-}
+
+def _public_functions(*modules: types.ModuleType) -> dict[str, Callable]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+JOBS = _public_functions(*_JOB_MODULES)
+UPKEEP = _public_functions(upkeep)
 
 STREAMS = {
     "state_stream": ordered.StateStream,
@@ -74,9 +82,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command, job = options.pop("command"), options.pop("job")
     spark = build_session(f"bellwright {job}", options.pop("master"))
     inputs = with_paths(folder or {}, paths)
-    if command == "run":
+    if command != "follow":
         try:
-            _run(JOBS[job], spark, inputs, options)
+            _run({**JOBS, **UPKEEP}[job], spark, inputs, options)
         finally:
             remove_staged()
     else:
@@ -119,13 +127,15 @@ def _parser() -> argparse.ArgumentParser:
     for command, jobs, purpose in (
         ("run", JOBS, "run a job over stored tables"),
         ("follow", STREAMS, "run a continuous job on folders that grow"),
+        ("maintain", UPKEEP, "list, migrate or repair what other jobs have stored"),
     ):
         choices = commands.add_parser(command, help=purpose).add_subparsers(
             dest="job", required=True, metavar="JOB"
         )
         for name, job in jobs.items():
             options = choices.add_parser(name, help=_summary(job.__doc__), description=job.__doc__)
-            _add_locations(options, output_required=command == "follow")
+            output = inspect.signature(job).parameters.get("output")
+            _add_locations(options, output_required=bool(output) and output.default is output.empty)
             _add_parameters(options, job)
             if command == "follow":
                 options.add_argument(
@@ -154,6 +164,8 @@ def _add_parameters(options: argparse.ArgumentParser, job: Callable) -> None:
             continue
         kind = parameter.annotation
         settings = {"default": parameter.default, "help": "default: %(default)s"}
+        if parameter.default is parameter.empty:
+            settings = {"required": True}
         if isinstance(kind, types.UnionType):
             kind = typing.get_args(kind)[0]
         if kind is bool:

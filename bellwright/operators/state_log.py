@@ -41,7 +41,7 @@ def state_lines(states: DataFrame) -> DataFrame:
     """`visible_states` with a ``line`` such as ``N1={"type": "Normal"}``."""
     shown = """coalesce(concat('"', value.type, '"'), 'null')"""
     line = f"""concat(name, '={{"type": ', {shown}, '}}')"""
-    return states.selectExpr("name", "value.type AS state", f"{line} AS line")
+    return states.selectExpr("* EXCEPT (value)", "value.type AS state", f"{line} AS line")
 
 
 def unpublished(records: DataFrame, log: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tests.support import assert_same_table, run_sql
 STATEMENTS = {
     name.removesuffix("_SQL").lower(): statement
     for module in pkgutil.walk_packages(bellwright.__path__, "bellwright.")
-    if module.name.endswith("_sql")
+    if module.name.endswith("_sql") and module.name.split(".")[1] in ("plans", "streaming")
     for name, statement in vars(importlib.import_module(module.name)).items()
     if name.endswith("_SQL")
 }

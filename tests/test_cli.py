@@ -2,7 +2,7 @@
 
 import pytest
 
-from bellwright.cli import JOBS, STREAMS, main
+from bellwright.cli import JOBS, STREAMS, UPKEEP, main
 from bellwright.sources.outputs import Output
 from tests.support import scripted_logs, write_tables
 
@@ -36,7 +36,9 @@ def test_following_catches_up_and_resumes(spark, site, tmp_path):
     assert states == ["Normal", "Active", "Disabled", "NormalDisabled", "Normal"]
 
 
-@pytest.mark.parametrize("command, jobs", [("run", JOBS), ("follow", STREAMS)])
+@pytest.mark.parametrize(
+    "command, jobs", [("run", JOBS), ("follow", STREAMS), ("maintain", UPKEEP)]
+)
 def test_every_job_has_help(command, jobs, capsys):
     for job in ["", *jobs]:
         with pytest.raises(SystemExit) as ended:
