@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from bellwright.llm.arrays import chunks, winnow
 from bellwright.llm.corpus import identified_texts
 from bellwright.llm.count_min import CountMin
-from bellwright.llm.grouping import of_key, with_key_facts
+from bellwright.llm.grouping import spread_join
 from bellwright.llm.spans import merged_spans, with_spans
 from bellwright.llm.staging import Scratch, Staged
 from bellwright.llm.words import split_words
@@ -50,16 +50,16 @@ def remove_seen_passages(
             stretches = first_pass.stage(_stretches(texts, window_words))
             sketch = CountMin.of(stretches, "anchor", counters_per_key)
             suspects = scratch.stage(sketch.repeated(stretches.rows, spread_by="doc_id")).rows
-        suspects = scratch.stage(_with_holders(suspects, "digest")).rows
+        suspects = scratch.stage(_with_first_holder(suspects, "digest", "left")).rows
         copied = suspects.where("doc_id > first").selectExpr(
             "doc_id", "start", f"end + {window_words - 1} AS end"
         )
-        original = suspects.where("doc_id = first").drop("first", "last")
-        unsettled = _with_holders(original, "anchor").where("first < last")
+        original = suspects.where("first IS NULL OR doc_id = first").drop("first")
+        unsettled = _with_first_holder(original, "anchor")
         unsettled = scratch.stage(merged_spans(unsettled)).joined_to(texts, "doc_id")
         windows = scratch.stage(_windows(unsettled, window_words)).rows
         seen = (
-            _with_holders(windows, "digest")
+            _with_first_holder(windows, "digest")
             .where("doc_id > first")
             .selectExpr("doc_id", "start", f"start + {window_words} AS end")
         )
@@ -70,10 +70,11 @@ def remove_seen_passages(
     )
 
 
-def _with_holders(rows: DataFrame, key: str) -> DataFrame:
-    """Replace the key by the ``first`` and the ``last`` document that holds it."""
-    holders = {"first": of_key(F.min, "doc_id"), "last": of_key(F.max, "doc_id")}
-    return with_key_facts(rows, key, "doc_id", **holders).drop(key)
+def _with_first_holder(rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Replace the key by the ``first`` document that holds it, if several documents do."""
+    holders = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = holders.where("first < last").drop("last")
+    return spread_join(rows, shared, key, "doc_id", how).drop(key)
 
 
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
