@@ -79,8 +79,7 @@ class SecretModel:
     def secrets(self, text: Column) -> Column:
         """Each secret's ``kind``, ``start`` and ``end`` in code points, by start and then kind.
 
-        The rules' spans may overlap each other and the models'. A token that a rule has found
-        with the very same span is not listed again.
+        The rules and the models judge independently, so a secret may be listed under several kinds.
         """
         text = F.coalesce(text, F.lit(""))
         token = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{self.min_length},}}"
@@ -89,24 +88,19 @@ class SecretModel:
             Rule(MODEL_KIND, token),
             lambda found: self.log_likelihood_ratio(found) >= self.min_ratio,
         )
-
-        def listed(by_rules: Column) -> Column:
-            by_kind = F.array_append(by_rules, F.array_except(by_models, F.flatten(by_rules)))
-            ranked = F.transform(
-                by_kind,
-                lambda spans, rank: F.transform(
-                    spans, lambda one: F.array(one["start"], rank, one["end"])
-                ),
-            )
-            kinds = F.lit([*(rule.kind for rule in RULES), MODEL_KIND])
-            return F.transform(
-                F.sort_array(F.flatten(ranked)),
-                lambda one: F.struct(
-                    kinds[one[1]].alias("kind"), one[0].alias("start"), one[2].alias("end")
-                ),
-            )
-
-        return let(F.array(*(_matches(text, rule) for rule in RULES)), listed)
+        ranked = F.transform(
+            F.array(*(_matches(text, rule) for rule in RULES), by_models),
+            lambda spans, rank: F.transform(
+                spans, lambda one: F.array(one["start"], rank, one["end"])
+            ),
+        )
+        kinds = F.lit([*(rule.kind for rule in RULES), MODEL_KIND])
+        return F.transform(
+            F.sort_array(F.flatten(ranked)),
+            lambda one: F.struct(
+                kinds[one[1]].alias("kind"), one[0].alias("start"), one[2].alias("end")
+            ),
+        )
 
     def redacted(self, text: Column, placeholder: str = "<SECRET>") -> Column:
         """The text with a placeholder for each run of characters that belong to secrets."""

@@ -45,7 +45,10 @@ def test_secret_spans(spark, sample_site):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row[1:4] == tuple(map(listed.count, ("assign", "access", "hex")))
-        assert row.spans == listed
+        by_models = set(re.findall(r"random:(\d+:\d+)", row.spans))
+        assert re.sub(",random:[^,]*", "", row.spans) == listed
+        assert by_models >= set(re.findall(r"hex:(\d+:\d+)", listed))
+        assert by_models <= set(re.findall(r"\d+:\d+", listed))
     assert not texts
 
 
