@@ -51,7 +51,7 @@ def _by_texts(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> Callable[[int], n
 
 def _by_words(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> Callable[[int], np.ndarray]:
     vocabulary, codes, bounds = with_one_vocabulary(map(split_words, texts.chunks))
-    parts = _stems_and_marks(vocabulary).dictionary_encode()
+    parts = _stems_and_marks(tokenizer, vocabulary).dictionary_encode()
     order, ids, counts = map(np.concatenate, zip(*_encoded_words(tokenizer, parts.dictionary)))
     of_words = np.argsort(order, kind="stable")[parts.indices.to_numpy()]
     ids = ids[ranges(bounds_of(counts)[of_words], counts[of_words])]
@@ -66,13 +66,21 @@ def _by_words(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> Callable[[int], n
     return encode
 
 
-def _stems_and_marks(words: pa.Array) -> pa.Array:
+def _stems_and_marks(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     """Two strings per word: its letters in lower case, and the punctuation after them.
 
     A word of any other form stays as it is, followed by an empty string.
     """
     stems = pc.ascii_rtrim(words, string.punctuation)
-    is_plain = pc.utf8_is_alpha(stems)
+    endings = pc.utf8_slice_codeunits(stems, -1)
+    # Normalizing a letter such as İ leaves a combining mark, to which punctuation clings.
+    clean_endings = [
+        ending
+        for ending in endings.unique().to_pylist()
+        if [*_ids(tokenizer, f"{ending}.")] == [*_ids(tokenizer, f"{ending} .")]
+    ]
+    ends_cleanly = pc.is_in(endings, pa.array(clean_endings, endings.type))
+    is_plain = pc.and_(pc.utf8_is_alpha(stems), ends_cleanly)
     words = pc.if_else(is_plain, pc.ascii_lower(words), words)
     sizes = pc.binary_length(words).to_numpy()
     cuts = np.where(is_plain, pc.binary_length(stems), sizes)

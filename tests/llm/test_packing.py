@@ -50,6 +50,20 @@ def test_pieces_rebuild_every_document_and_fill_their_sequences(spark, name):
     assert sum(length < 128 for length in filled.values()) <= len(shards)
 
 
+def test_encoding_word_by_word_changes_no_id():
+    generator, tokens = random.Random(4), tokenization()
+    letters = [*"aAsStTjJ''..,!<|> \t\n1ΣİéÉǅ\u0301\u030c\xa0\x85語😀", "<|endoftext|>", "'ll"]
+    texts = [
+        "".join(generator.choices([*letters, chr(generator.randrange(0xD800))], k=30))
+        for _ in range(5000)
+    ]
+    texts += [" ".join(words(generator, 3000)).title()]
+    texts += [" ".join(f"A{chr(code)}!" for code in [*range(0x3000), *range(0xF900, 0x20000)])]
+    encode = tokens.encoder(pa.chunked_array([texts[:9], texts[9:]]))
+    plain = Tokenizer.from_str(tokens.definition).encode_batch(texts, add_special_tokens=False)
+    assert [encode(row).tolist() for row in range(len(texts))] == [[*one.ids, 2] for one in plain]
+
+
 def test_sequences_keep_to_a_subject_however_the_input_is_partitioned(spark):
     generator = random.Random(2)
     subjects = [words(generator, 40) for _ in range(8)]
