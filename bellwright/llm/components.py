@@ -20,14 +20,15 @@ def components(links: Staged) -> DataFrame:
     """Each linked ``doc_id`` with the smallest id that it reaches, as ``component_id``."""
     limit = links.rows.sparkSession.conf.get(TASK_LINKS_SETTING, None)
     if links.count <= int(limit or DEFAULT_TASK_LINKS):
-        return links.rows.coalesce(1).mapInArrow(_contract, "doc_id BIGINT, component_id BIGINT")
+        schema = "doc_id BIGINT, component_id BIGINT"
+        return links.rows.coalesce(1).mapInArrow(_least_reached, schema)
     edges = links.rows.where("doc_id <> other_id").selectExpr(
         "least(doc_id, other_id) AS name_a", "greatest(doc_id, other_id) AS name_b"
     )
     return connected_components(edges.distinct()).toDF("doc_id", "component_id")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _least_reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hook each tree under its least neighbour and flatten the trees, until no link joins two."""
     ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
     ids, ends = np.unique(ends.ravel(), return_inverse=True)

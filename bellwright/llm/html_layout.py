@@ -37,6 +37,8 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDDEN = re.compile(r"""(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden\b|.*?display:\s*none""", re.DOTALL)
+# Eight digits are beyond any character already, and Python refuses to parse thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in UNSHOWN}
 
 
@@ -69,7 +71,7 @@ class Layout:
         self._current = self.elements[0]
         self._open: Counter[str] = Counter()
         self._siblings: Counter[tuple[Element, str]] = Counter()
-        self._read(html)
+        self._read(_LONG_NUMBER.sub(r"&#\1", html))
 
     def _read(self, html: str) -> None:
         position, texts, in_link, has_plain_text = 0, [], False, False

@@ -132,15 +132,8 @@ def _page_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             styles = {element.node: element.style for element in layout.elements}
             for node, style in styles.items():
                 rows.append((site, node, xxhash.xxh3_64_intdigest(" ".join(style), 1) >> 1, 0))
-            rows += {
-                (
-                    site,
-                    block.element.node,
-                    xxhash.xxh3_64_intdigest(block.text) >> 1,
-                    len(block.text),
-                )
-                for block in layout.blocks
-            }
+            for node, text in {(block.element.node, block.text) for block in layout.blocks}:
+                rows.append((site, node, xxhash.xxh3_64_intdigest(text) >> 1, len(text)))
         columns = list(np.array(rows, np.int64).T)
         yield pa.record_batch(columns, names=["site", "node", "feature", "chars"])
 

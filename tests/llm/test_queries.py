@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from bellwright.llm import queries, queries_sql
 from bellwright.llm.corpus import read_corpus_table
 from bellwright.llm.style_tree import extract_main_text
+from tests.llm.corpora import documents
 from tests.llm.test_secret_scan import by_rules
 from tests.support import assert_same_table, bag, run_sql
 
@@ -135,3 +136,22 @@ def test_formatting_takes_one_shuffle_and_no_python(spark, sample_site, capsys):
 def test_scans_for_secrets_and_benchmarks_need_no_python(spark, sample_site, monkeypatch, query):
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-interpreter")
     assert len(query(spark, sample_site).collect()) > 0
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.secret_spans,
+        queries.near_duplicates,
+        queries.toxicity_scores,
+        queries.packed_sequences,
+        queries.benchmark_overlaps,
+        queries.repeated_bytes,
+        queries.seen_passages,
+    ],
+)
+def test_a_corpus_without_any_text_keeps_its_rows(spark, sample_site, tmp_path, query):
+    inputs = {name: f"{sample_site}/{name}.parquet" for name in ("labels", "benchmark")}
+    inputs["documents"] = str(tmp_path / "documents")
+    documents(spark, [(doc_id, None) for doc_id in range(50)]).write.parquet(inputs["documents"])
+    assert sorted(row.doc_id for row in query(spark, inputs).collect()) == list(range(50))

@@ -65,8 +65,9 @@ def test_templates_go_and_articles_stay(spark, either_plan):
         ),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><a href='", list("abcde")),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["\ufffd A"]),
     ],
-    ids=["inline", "unshown", "nested", "unclosed", "deep"],
+    ids=["inline", "unshown", "nested", "unclosed", "deep", "numbers"],
 )
 def test_blocks_of_malformed_markup(html, blocks):
     assert [block.text for block in Layout(html, 0).blocks] == blocks
