@@ -36,15 +36,18 @@ END_OF_DOCUMENT = 2
 
 
 def secret_spans(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Per document: the rules' counts, a digest of their spans, and all spans as text."""
+    """Per document: the rules' counts, a digest of their spans, and all spans as text.
+
+    ``value_spans`` lists the same spans without their labels, as redaction would cut them.
+    """
     docs = read_corpus_table(spark, inputs, "documents")
     found = find_secrets(docs, SecretModel.train(labelled_samples(docs)))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda one: one["kind"] == kind)).cast("long")
 
-    def listed(secrets: Column) -> Column:
-        items = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def listed(secrets: Column, start: str = "start") -> Column:
+        items = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
         return F.array_join(items, ",")
 
     by_rules = F.filter("secrets", lambda one: one["kind"] != MODEL_KIND)
@@ -53,6 +56,7 @@ def secret_spans(spark: SparkSession, inputs: Inputs) -> DataFrame:
         *(count(rule.kind).alias(f"n_{rule.kind}") for rule in RULES),
         F.sha2(listed(by_rules), 256).alias("base_sha256"),
         listed(found.secrets).alias("spans"),
+        listed(found.secrets, "value_start").alias("value_spans"),
     )
 
 

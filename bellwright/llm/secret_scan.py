@@ -18,7 +18,7 @@ from bellwright.llm.expressions import between_spans, indexes, let, offsets, spa
 
 
 class Rule(NamedTuple):
-    """The secret is a group at the end of a match, and counts only if it is long enough."""
+    """A match counts if its value, which is a group at its end, is long enough."""
 
     kind: str
     pattern: str
@@ -79,7 +79,9 @@ class SecretModel:
     def secrets(self, text: Column) -> Column:
         """Each secret's ``kind``, ``start`` and ``end`` in code points, by start and then kind.
 
-        The rules and the models judge independently, so a secret may be listed under several kinds.
+        A span is a whole match; ``value_start`` is where the confidential part of it begins, after
+        a label such as ``password=``. The rules and the models judge independently, so a secret
+        may be listed under several kinds.
         """
         text = F.coalesce(text, F.lit(""))
         token = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{self.min_length},}}"
@@ -91,19 +93,22 @@ class SecretModel:
         ranked = F.transform(
             F.array(*(_matches(text, rule) for rule in RULES), by_models),
             lambda spans, rank: F.transform(
-                spans, lambda one: F.array(one["start"], rank, one["end"])
+                spans, lambda one: F.array(one["start"], rank, one["end"], one["value_start"])
             ),
         )
         kinds = F.lit([*(rule.kind for rule in RULES), MODEL_KIND])
         return F.transform(
             F.sort_array(F.flatten(ranked)),
             lambda one: F.struct(
-                kinds[one[1]].alias("kind"), one[0].alias("start"), one[2].alias("end")
+                kinds[one[1]].alias("kind"),
+                one[0].alias("start"),
+                one[2].alias("end"),
+                one[3].alias("value_start"),
             ),
         )
 
     def redacted(self, text: Column, placeholder: str = "<SECRET>") -> Column:
-        """The text with a placeholder for each run of characters that belong to secrets."""
+        """The text with a placeholder for each run of secret values. Their labels stay."""
         rewritten = let(
             let(self.secrets(text), _union),
             lambda runs: F.array_join(between_spans(text, runs), placeholder),
@@ -180,14 +185,18 @@ def _matches(text: Column, rule: Rule, accepts=lambda secret: F.lit(True)) -> Co
     def counts(secret: Column) -> Column:
         return (F.length(secret) >= rule.min_length) & accepts(secret)
 
+    def placed(found: Column, end: Column) -> Column:
+        whole = span(end - F.length(found["match"]), end)
+        return whole.withField("value_start", end - F.length(found["value"]))
+
     def located(secrets: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0) if rule.group else secrets
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(secrets))
         advances = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         spans = F.zip_with(
-            secrets,
+            F.arrays_zip(matches.alias("match"), secrets.alias("value")),
             F.slice(offsets(advances), 2, F.size(secrets)),
-            lambda secret, end: F.when(counts(secret), span(end - F.length(secret), end)),
+            lambda found, end: F.when(counts(found["value"]), placed(found, end)),
         )
         return F.when(F.exists(secrets, counts), F.array_compact(spans)).otherwise(F.array())
 
@@ -195,7 +204,7 @@ def _matches(text: Column, rule: Rule, accepts=lambda secret: F.lit(True)) -> Co
 
 
 def _union(spans: Column) -> Column:
-    """The maximal runs that spans cover. With starts and ends sorted apart, gaps show locally."""
+    """The maximal runs that values cover. With starts and ends sorted apart, gaps show locally."""
 
     def runs(pairs: Column) -> Column:
         def gap_before(index: Column) -> Column:
@@ -208,7 +217,8 @@ def _union(spans: Column) -> Column:
             lambda first, last: span(first["start"], last["end"]),
         )
 
-    return let(F.zip_with(F.sort_array(spans["start"]), F.sort_array(spans["end"]), span), runs)
+    starts, ends = F.sort_array(spans["value_start"]), F.sort_array(spans["end"])
+    return let(F.zip_with(starts, ends, span), runs)
 
 
 def _steps(token: Column) -> Column:

@@ -42,14 +42,18 @@ def test_results_equal_their_sql(spark, sample_site, query, sql):
 def test_secret_spans(spark, sample_site):
     texts = stored(sample_site, "documents", "doc_id", "text")
     for row in queries.secret_spans(spark, sample_site).collect():
-        found = by_rules(texts.pop(row.doc_id))
+        text = texts.pop(row.doc_id)
+        found, values = by_rules(text), by_rules(text, assigned_group=2)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row[1:4] == tuple(map(listed.count, ("assign", "access", "hex")))
         by_models = set(re.findall(r"random:(\d+:\d+)", row.spans))
         assert re.sub(",random:[^,]*", "", row.spans) == listed
         assert by_models >= set(re.findall(r"hex:(\d+:\d+)", listed))
-        assert by_models <= set(re.findall(r"\d+:\d+", listed))
+        assert by_models <= {f"{start}:{end}" for _, start, end in values}
+        assert sorted(re.findall(r"(?:assign|access|hex):[\d:]+", row.value_spans)) == sorted(
+            f"{kind}:{start}:{end}" for kind, start, end in values
+        )
     assert not texts
 
 

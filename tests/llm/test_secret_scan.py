@@ -20,10 +20,10 @@ def model(spark, sample_site):
     )
 
 
-def by_rules(text: str) -> list[tuple]:
+def by_rules(text: str, assigned_group: int = 0) -> list[tuple]:
     found = [
         *(
-            (m.start(2), 0, m.end(2))
+            (m.start(assigned_group), 0, m.end())
             for m in re.finditer(ASSIGNMENT, text, re.I | re.A)
             if m[2][7:]
         ),
@@ -41,7 +41,11 @@ def test_rules_equal_plain_regular_expressions(spark, model):
     found = dict(find_secrets(documents(spark, list(enumerate(texts))), model).collect())
     assert len(by_rules(texts[-1])) > 512
     for doc_id, text in enumerate(texts):
-        assert [tuple(one) for one in found[doc_id] if one.kind != "random"] == by_rules(text)
+        matched = [one for one in found[doc_id] if one.kind != "random"]
+        assert [(one.kind, one.start, one.end) for one in matched] == by_rules(text)
+        assert sorted((one.kind, one.value_start, one.end) for one in matched) == sorted(
+            by_rules(text, assigned_group=2)
+        )
         assert [one.start for one in found[doc_id]] == sorted(one.start for one in found[doc_id])
 
 
@@ -71,7 +75,7 @@ def test_what_is_random_is_learned_from_the_labels(spark):
     rows = [("ab" * 10, True), ("xy" * 10, False)] * 50 + [(None, True), ("", False), ("é", None)]
     model = SecretModel.train(spark.createDataFrame(rows, "sample STRING, is_random BOOLEAN"))
     (row,) = find_secrets(documents(spark, [(1, "xy" * 9 + " " + "ab" * 9)]), model).collect()
-    assert row.secrets == [("random", 19, 37)]
+    assert row.secrets == [("random", 19, 37, 19)]
 
 
 def test_redaction_replaces_overlapping_secrets_once_and_nothing_else(spark, model):
