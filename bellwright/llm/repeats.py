@@ -22,7 +22,7 @@ from bellwright.llm.arrays import chunks, run_bounds, winnow
 from bellwright.llm.corpus import identified_texts
 from bellwright.llm.expressions import between_spans, let
 from bellwright.llm.grouping import of_key, spread_join, with_key_facts
-from bellwright.llm.spans import merged_spans, with_spans
+from bellwright.llm.spans import merged_spans, with_runs, with_spans
 from bellwright.llm.staging import Scratch, Staged
 from bellwright.llm.suffix_array import Repeat, maximal_repeats
 
@@ -35,14 +35,16 @@ Report = Callable[[list[Piece], Iterator[Repeat]], Iterator[tuple[int, int, int,
 def repeat_groups(docs: DataFrame, min_bytes: int = 400, bucket_pieces: int = 2000) -> DataFrame:
     """Every occurrence of every maximal repeat: ``repeat``, ``length``, ``doc_id`` and ``start``.
 
-    ``repeat`` is a digest of the repeated bytes, of which there are at least ``min_bytes``. A
-    repeat that runs over several anchors is reported as a chain of overlapping ones. Inputs and
+    ``repeat`` identifies the repeated bytes, of which there are at least ``min_bytes``. A passage
+    is one repeat however long it is, as far as the same places hold it. Where it runs through a
+    piece that more places hold, it is reported as a chain of overlapping repeats, each with all its
+    occurrences: spelling out every nested one would take n³ rows for n near copies. Inputs and
     parameters are as for `remove_repeats`.
     """
     with Scratch() as scratch:
         search = _Search(min_bytes, bucket_pieces, _every_occurrence, scratch)
-        found = search.repeats_in_documents(identified_texts(docs))
-        return Staged.of(found.select("repeat", "length", "doc_id", "start")).rows
+        parts = scratch.stage(search.repeats_in_documents(identified_texts(docs))).rows
+        return Staged.of(_stitched(parts, scratch)).rows
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_pieces: int = 2000) -> DataFrame:
@@ -198,6 +200,33 @@ def _scan(pieces: DataFrame, min_bytes: int, report: Report) -> DataFrame:
     )
 
 
+def _stitched(parts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Merge overlapping repeats that have the same occurrences, under the name of the first.
+
+    A repeat's ``shape`` is a hash of where it occurs, relative to its first occurrence. Repeats of
+    one shape first occur in the same document, whose length thus bounds their number.
+    """
+    firsts = parts.groupBy("repeat").agg(F.expr("min(struct(doc_id, start)).start AS first"))
+    halves = (f"bit_xor(xxhash64({seed}, doc_id, start - first))" for seed in range(2))
+    shapes = (
+        spread_join(parts, firsts, "repeat", along="doc_id")
+        .groupBy("repeat", "first", F.expr("first + length AS end"))
+        .agg(F.expr(f"array({', '.join(halves)}) AS shape"))
+        .withColumnRenamed("first", "start")
+    )
+    chains = scratch.stage(
+        with_runs(shapes, "shape")
+        .groupBy("shape", "run")
+        .agg(
+            F.expr("min_by(repeat, struct(start, end)) AS repeat"),
+            F.expr("max(end) - min(start) AS length"),
+        )
+        .select("repeat", "length")
+    )
+    whole = chains.joined_to(parts.drop("length"), "repeat", spread_by="doc_id")
+    return whole.select("repeat", "length", "doc_id", "start")
+
+
 def _every_occurrence(pieces: list[Piece], repeats: Iterator[Repeat]) -> Iterator[tuple]:
     for left, right, members in repeats:
         data, anchor = pieces[members[0]]

@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from bellwright.llm.staging import Staged
 
 
+def with_runs(spans: DataFrame, key: str) -> DataFrame:
+    """Give the spans of a key that overlap or touch, also through others, the same ``run``."""
+    in_order = Window.partitionBy(key).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.col("start") > reached)
+    return opened.withColumn("run", F.count_if("opens").over(in_order)).drop("opens")
+
+
 def merged_spans(spans: DataFrame) -> DataFrame:
     """From rows of ``doc_id``, ``start`` and ``end``: the maximal runs, in order, as ``spans``."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("opens", F.col("start") > reached)
-        .withColumn("run", F.count_if("opens").over(in_order))
+        with_runs(spans, "doc_id")
         .groupBy("doc_id", "run")
         .agg(F.expr("bigint(min(start)) AS start"), F.expr("bigint(max(end)) AS end"))
         .groupBy("doc_id")

@@ -70,6 +70,20 @@ def test_groups_list_all_occurrences_and_cover_all_repeats(spark):
         ]
 
 
+def test_a_long_passage_is_one_group_with_all_its_occurrences(spark, either_plan):
+    generator = random.Random(2)
+    passage, copied = ("".join(generator.choices("abcdefgh", k=size)) for size in (3000, 900))
+    texts = [f"1{passage}2", f"333{passage}4{passage}", passage, copied, copied, "no repeat"]
+    docs, _ = with_odd_rows(spark, texts)
+    groups = defaultdict(list)
+    for repeat, length, doc_id, start in repeat_groups(docs, min_bytes=40).collect():
+        groups[repeat, length].append((doc_id, start))
+    assert sorted((length, sorted(places)) for (_, length), places in groups.items()) == [
+        (900, [(3, 0), (4, 0)]),
+        (3000, [(0, 1), (1, 3), (1, 3004), (2, 0)]),
+    ]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(*[st.text("ab", max_size=4)] * 2), min_size=1, max_size=7))
 def test_the_scan_finds_exactly_the_repeats_that_cannot_be_extended(halves):
@@ -96,3 +110,4 @@ def test_the_scan_finds_exactly_the_repeats_that_cannot_be_extended(halves):
 
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+    assert repeat_groups(documents(spark, [])).count() == 0
