@@ -8,10 +8,10 @@ so a chattering alarm weighs no more in a join than the number of periods.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bellwright.functions.times import micros, period_number, period_start
+from bellwright.functions.times import period_number, period_start
 from bellwright.operators.components import connected_components
 from bellwright.operators.hot_keys import SEGMENT
-from bellwright.operators.overlaps import in_crowds, meetings, overlapping_pairs
+from bellwright.operators.overlaps import overlapping_pairs
 from bellwright.operators.timeline import Timeline, spread_lookup
 from bellwright.workspace import stage
 
@@ -120,69 +120,6 @@ def similar_groups(minutes: DataFrame, min_together: int, min_similarity: float)
     )
 
 
-def precedences(
-    onsets: DataFrame, catalogue: DataFrame, max_lag_seconds: int, min_leads: int
-) -> DataFrame:
-    """For each alarm without a mask, the ``forerunner`` alarms that lead ``min_leads`` onsets.
-
-    Another alarm of the screen ``leads`` an onset if it has one up to ``max_lag_seconds`` before,
-    and is ``together`` with it if it has one that near on either side. Times count to the
-    millisecond. ``confidence`` is the share of the alarm's onsets that are led, and ``lift`` how
-    many times more often the two are together than independent alarms would be.
-    """
-    lag = 1000 * max_lag_seconds
-    slots = stage(
-        onsets.select("name", micros("ts").alias("time"))
-        .groupBy("name", F.expr(f"time div {1000 * lag} AS slot"))
-        .agg(F.expr("collect_set(time div 1000) AS times"))
-        .join(catalogue.where("screenpath IS NOT NULL"), "name")
-        .selectExpr("*", "sum(size(times)) OVER (PARTITION BY name) AS onsets")
-    )
-    span = slots.selectExpr("double(max(slot) - min(slot) + 1)").scalar()
-    slots = slots.where(F.col("onsets") >= min_leads)
-    # Slots are as long as the greatest lag, so an onset need only meet those of three slots.
-    hosts = stage(
-        slots.selectExpr("*", "explode(sequence(slot - 1, slot + 1)) AS near")
-        .groupBy(
-            F.expr("struct(screenpath, near AS slot) AS element"),
-            F.expr("struct(name, onsets) AS host"),
-        )
-        .agg(F.expr("flatten(collect_list(times)) AS others"))
-    )
-    crowds = stage(hosts.groupBy("element").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-    visitors = slots.where("maskedby IS NULL").selectExpr(
-        "*", "struct(screenpath, slot) AS element"
-    )
-    gaps = "transform(times, time -> time - array_max(filter(others, other -> other < time)))"
-    return (
-        meetings(in_crowds(visitors, crowds, "name"), in_crowds(hosts, crowds, "host"))
-        .where("name <> host.name")
-        .selectExpr(
-            "*",
-            f"filter({gaps}, gap -> gap <= {lag}) AS lags",
-            f"filter(times, time -> exists(others, other -> abs(other - time) <= {lag})) AS met",
-        )
-        .groupBy("name", "screenpath", "onsets", "host")
-        .agg(
-            F.expr("sum(size(met)) AS together"),
-            F.expr("sum(size(lags)) AS leads"),
-            F.expr("sum(aggregate(lags, 0L, (total, gap) -> total + gap)) AS lagged"),
-        )
-        .where(F.col("leads") >= max(min_leads, 1))
-        .withColumn("span", span)
-        .selectExpr(
-            "name",
-            "host.name AS forerunner",
-            "screenpath",
-            "together",
-            "leads",
-            "leads / onsets AS confidence",
-            "together * span / 2 / onsets / host.onsets AS lift",
-            "lagged / leads / 1000 AS mean_lag_s",
-        )
-    )
-
-
 def _with_both(pairs: DataFrame, alarms: DataFrame) -> DataFrame:
     """Add the rows of a pair's two alarms as the structs ``a`` and ``b``."""
     for side in "ab":

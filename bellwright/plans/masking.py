@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bellwright.operators.chains import descendant_counts, farthest_mark, find_cycles, last_flagged
 from bellwright.operators.changelog import compact
-from bellwright.operators.coincidence import precedences
+from bellwright.operators.forerunners import Evidence, best_forerunners
 from bellwright.operators.registrations import current_registrations
 from bellwright.operators.spans import edges, onsets, switch_records, switches
 from bellwright.operators.timeline import Timeline, last_before
@@ -105,10 +105,8 @@ def mask_suggestions(
         )
     )
     started = onsets(read_table(spark, inputs, "active_alarms"))
-    candidates = precedences(started, catalogue, max_lag_seconds, min_leads).where(
-        f"leads >= {min_lead_share} * together AND lift >= {min_lift}"
-    )
-    proposals = stage(compact(candidates, ["name"], "struct(leads, -mean_lag_s, forerunner)"))
+    evidence = Evidence(max_lag_seconds, min_leads, min_lead_share, min_lift)
+    proposals = stage(best_forerunners(started, catalogue, evidence))
 
     links = catalogue.join(proposals, "name", "left").selectExpr(
         "name", "coalesce(maskedby, forerunner) AS parent"
