@@ -6,12 +6,11 @@ Each job's options are the parameters of its function or class.
 import argparse
 import inspect
 import signal
-import types
-import typing
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from bellwright.options import add_parameters, public_functions, summary
 from bellwright.plans import (
     activations,
     changelogs,
@@ -44,19 +43,8 @@ _JOB_MODULES = (
 )
 
 
-def _public_functions(*modules: types.ModuleType) -> dict[str, Callable]:
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-    }
-
-
-JOBS = _public_functions(*_JOB_MODULES)
-UPKEEP = _public_functions(upkeep)
+JOBS = public_functions(*_JOB_MODULES)
+UPKEEP = public_functions(upkeep)
 
 STREAMS = {
     "state_stream": ordered.StateStream,
@@ -122,7 +110,7 @@ def _follow(job: StreamJob, every: str | None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="bellwright", description=_summary(__doc__))
+    parser = argparse.ArgumentParser(prog="bellwright", description=summary(__doc__))
     commands = parser.add_subparsers(dest="command", required=True)
     for command, jobs, purpose in (
         ("run", JOBS, "run a job over stored tables"),
@@ -133,10 +121,10 @@ def _parser() -> argparse.ArgumentParser:
             dest="job", required=True, metavar="JOB"
         )
         for name, job in jobs.items():
-            options = choices.add_parser(name, help=_summary(job.__doc__), description=job.__doc__)
+            options = choices.add_parser(name, help=summary(job.__doc__), description=job.__doc__)
             output = inspect.signature(job).parameters.get("output")
             _add_locations(options, output_required=bool(output) and output.default is output.empty)
-            _add_parameters(options, job)
+            add_parameters(options, job)
             if command == "follow":
                 options.add_argument(
                     "--every", help="batch interval, such as '10 seconds'; else catch up and stop"
@@ -158,31 +146,8 @@ def _add_locations(options: argparse.ArgumentParser, output_required: bool) -> N
     options.add_argument("--master", help="Spark master; leave it out under spark-submit")
 
 
-def _add_parameters(options: argparse.ArgumentParser, job: Callable) -> None:
-    for name, parameter in inspect.signature(job).parameters.items():
-        if name in ("spark", "inputs", "output"):
-            continue
-        kind = parameter.annotation
-        settings = {"default": parameter.default, "help": "default: %(default)s"}
-        if parameter.default is parameter.empty:
-            settings = {"required": True}
-        if isinstance(kind, types.UnionType):
-            kind = typing.get_args(kind)[0]
-        if kind is bool:
-            settings["action"] = argparse.BooleanOptionalAction
-        elif typing.get_origin(kind) is Sequence:
-            settings |= {"type": typing.get_args(kind)[0], "nargs": "+"}
-        else:
-            settings["type"] = kind
-        options.add_argument(f"--{name.replace('_', '-')}", **settings)
-
-
 def _table_location(text: str) -> tuple[str, str]:
     table, _, path = text.partition("=")
     if table not in TABLES or not path:
         raise argparse.ArgumentTypeError(f"expected NAME=PATH with NAME among {', '.join(TABLES)}")
     return table, path
-
-
-def _summary(docstring: str) -> str:
-    return docstring.splitlines()[0].replace("`", "")
