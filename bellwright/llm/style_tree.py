@@ -5,7 +5,8 @@ template repeats, so what matters is what varies. A node's *presentation* import
 of the sequences of children that it has across pages. Its *content* importance is one less the
 entropy with which its texts spread over pages.
 
-The tree is learned by aggregating hashes, and then joined to the pages; no task sees a whole site.
+The tree is learned by aggregating hashes, and each page is joined to just its own nodes, so no task
+sees a whole site. Pages with the same set of nodes have the same *shape*, and share that lookup.
 """
 
 from collections import Counter, defaultdict
@@ -27,10 +28,6 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]+)"
 # A branch's importance is this share, to the power of its number of styles, that of its parts.
 _ATTENUATION = 0.9
 
-# A node is part of the template if so many of the site's pages have it. That bounds a site's tree
-# at a hundred times its mean page, and leaves rarer nodes to count as fully important.
-_MIN_PAGE_SHARE = 0.01
-
 # The share of a branch's importance that makes one of its children the way to the article,
 # and the share that is enough for a child with the headline.
 _MAIN_SHARE = 2 / 3
@@ -54,8 +51,8 @@ def extract_main_text(
     A page loses the nodes whose content importance is under ``min_importance``, and the minor
     branches beside the one that holds most importance. Elements that call themselves menus,
     adverts, comments and the like have none, since they may well vary, and nor have lists of
-    links. A node is judged only if ``min_pages`` pages have it. Blocks are joined by a line feed,
-    with references decoded and white space collapsed.
+    links. A node is judged if ``min_pages`` pages have it, however large their site. Blocks are
+    joined by a line feed, with references decoded and white space collapsed.
 
     Every row gets a result from its whole page, also if its id is null or repeated. Null or empty
     html gives an empty text. Pages without a host are judged each by itself, and a site whose
@@ -69,32 +66,41 @@ def extract_main_text(
         F.when(host != "", F.xxhash64(host)).otherwise(0).alias("site"),
     )
     with Scratch() as scratch:
-        trees = Staged.of(_site_trees(pages.where("site <> 0"), min_pages, scratch))
+        trees = Staged.of(_shape_trees(pages.where("site <> 0"), min_pages, scratch))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):
             known, texts = {}, []
-            sites, htmls = chunk["site"].to_pylist(), chunk["html"].to_pylist()
-            for row, (site, html) in enumerate(zip(sites, htmls)):
-                if site not in known:
+            columns = chunk.select(["site", "shape", "html", "site_content"]).to_pydict().values()
+            for row, (site, shape, html, site_content) in enumerate(zip(*columns)):
+                if shape not in known:
                     nodes = chunk["tree"][row].as_py() or []
-                    known[site] = {node.pop("node"): Node(**node) for node in nodes}
-                blocks = _main_blocks(Layout(html, site), known[site], min_importance)
+                    known[shape] = {node.pop("node"): Node(**node) for node in nodes}
+                all_copies = site_content is None or site_content < min_importance
+                blocks = _main_blocks(Layout(html, site), known[shape], min_importance, all_copies)
                 texts.append("\n".join(block.text for block in blocks))
             yield chunk.select(["page_id", "url"]).append_column(
                 "text", pa.array(texts, pa.string())
             )
 
+    shaped = pages.mapInArrow(_with_shapes, pages.withColumn("shape", F.col("site")).schema)
     schema = pages.select("page_id", "url").schema.add("text", "string")
-    return trees.joined_to(pages, "site", "left", spread_by="page_id").mapInArrow(extract, schema)
+    return trees.joined_to(shaped, "shape", "left", spread_by="page_id").mapInArrow(extract, schema)
+
 
+def _shape_trees(pages: DataFrame, min_pages: int, scratch: Scratch) -> DataFrame:
+    """Each shape's part of its site's ``tree``, as an array of ``node`` and the fields of `Node`.
 
-def _site_trees(pages: DataFrame, min_pages: int, scratch: Scratch) -> DataFrame:
-    """Each site's ``tree``, as an array of ``node`` and the fields of `Node`."""
-    schema = "site BIGINT, node BIGINT, feature BIGINT, chars BIGINT"
+    ``site_content`` is the content importance of the site's node with the most text. If even that
+    repeats, the site's pages are all copies.
+    """
+    schema = (
+        "site BIGINT, shape BIGINT,"
+        " features ARRAY<STRUCT<node: BIGINT, feature: BIGINT, chars: BIGINT>>"
+    )
+    parsed = scratch.stage(pages.select("site", "html").mapInArrow(_page_features, schema)).rows
     nodes = scratch.stage(
-        pages.select("site", "html")
-        .mapInArrow(_page_features, schema)
+        parsed.select("site", F.inline("features"))
         .groupBy("site", "node", "feature")
         .agg(F.count("*").alias("seen"), F.sum("chars").alias("chars"))
         .groupBy("site", "node")
@@ -106,39 +112,60 @@ def _site_trees(pages: DataFrame, min_pages: int, scratch: Scratch) -> DataFrame
             F.expr("sum(chars * ln(seen)) AS text_spread"),
         )
         .where(F.col("pages") >= max(min_pages, 2))
-    ).rows
-    sites = scratch.stage(nodes.where("node = site").selectExpr("site", "pages AS site_pages"))
-    node = """struct(
-        node,
-        styles,
-        1 - style_spread / (pages * ln(pages)) AS presentation,
-        1 - text_spread / (greatest(chars, 1) * ln(pages)) AS content,
-        chars / pages AS chars
-    )"""
-    return (
-        sites.joined_to(nodes, "site", spread_by="node")
-        .where(f"pages >= {_MIN_PAGE_SHARE} * site_pages")
-        .groupBy("site")
-        .agg(F.expr(f"collect_list({node}) AS tree"))
+        .selectExpr(
+            "site",
+            "node",
+            "styles",
+            "1 - style_spread / (pages * ln(pages)) AS presentation",
+            "1 - text_spread / (greatest(chars, 1) * ln(pages)) AS content",
+            "chars / pages AS chars",
+        )
+    )
+    fullest = F.expr("max(struct(chars, content)).content AS site_content")
+    sites = scratch.stage(nodes.rows.groupBy("site").agg(fullest))
+    wanted = scratch.stage(parsed.selectExpr("shape", "explode(features.node) AS node").distinct())
+    # A node's hash covers its whole path, which starts at the site, so it is key enough.
+    trees = scratch.stage(
+        nodes.joined_to(wanted.rows, "node", spread_by="shape")
+        .groupBy("site", "shape")
+        .agg(F.collect_list(F.struct("node", *Node._fields)).alias("tree"))
     )
+    return sites.joined_to(trees.rows, "site", spread_by="shape").drop("site")
 
 
 def _page_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of each page: its style, which has no ``chars``, and its distinct texts."""
+    """Each page's shape and, per node, its style, which has no ``chars``, and distinct texts."""
     for chunk in chunks(batches, "html"):
-        rows = []
+        shapes, rows, bounds = [], [], [0]
         for site, html in zip(chunk["site"].to_pylist(), chunk["html"].to_pylist()):
             layout = Layout(html, site)
             styles = {element.node: element.style for element in layout.elements}
             for node, style in styles.items():
-                rows.append((site, node, xxhash.xxh3_64_intdigest(" ".join(style), 1) >> 1, 0))
+                rows.append((node, xxhash.xxh3_64_intdigest(" ".join(style), 1) >> 1, 0))
             for node, text in {(block.element.node, block.text) for block in layout.blocks}:
-                rows.append((site, node, xxhash.xxh3_64_intdigest(text) >> 1, len(text)))
+                rows.append((node, xxhash.xxh3_64_intdigest(text) >> 1, len(text)))
+            shapes.append(_shape(layout))
+            bounds.append(len(rows))
         columns = list(np.array(rows, np.int64).T)
-        yield pa.record_batch(columns, names=["site", "node", "feature", "chars"])
+        flat = pa.StructArray.from_arrays(columns, ["node", "feature", "chars"])
+        features = pa.ListArray.from_arrays(bounds, flat)
+        yield pa.record_batch({"site": chunk["site"], "shape": shapes, "features": features})
+
+
+def _with_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "html"):
+        layouts = map(Layout, chunk["html"].to_pylist(), chunk["site"].to_pylist())
+        yield chunk.append_column("shape", pa.array(map(_shape, layouts), pa.int64()))
+
+
+def _shape(layout: Layout) -> int:
+    nodes = sorted({element.node for element in layout.elements})
+    return xxhash.xxh3_64_intdigest(np.array(nodes, "<i8").tobytes()) >> 1
 
 
-def _main_blocks(layout: Layout, tree: dict[int, Node], min_importance: float) -> list[Block]:
+def _main_blocks(
+    layout: Layout, tree: dict[int, Node], min_importance: float, all_copies: bool
+) -> list[Block]:
     furniture, running_text = _declared(layout.elements)
     blocks = [
         block
@@ -161,12 +188,7 @@ def _main_blocks(layout: Layout, tree: dict[int, Node], min_importance: float) -
             if element.node in tree and tree[element.node].content < min_importance
         }
         return _main_branch(layout.elements, varying, tree)
-    return _main_branch(layout.elements, blocks, {}) if _is_all_copies(tree, min_importance) else []
-
-
-def _is_all_copies(tree: dict[int, Node], min_importance: float) -> bool:
-    """Whether most of a site's text repeats even in the node that has the most of it."""
-    return not tree or max(tree.values(), key=lambda node: node.chars).content < min_importance
+    return _main_branch(layout.elements, blocks, {}) if all_copies else []
 
 
 def _declared(elements: list[Element]) -> tuple[set[Element], set[Element]]:

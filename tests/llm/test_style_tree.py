@@ -54,6 +54,25 @@ def test_templates_go_and_articles_stay(spark, either_plan):
     assert [row.text for row in extracted] == [article for _, _, article in listed]
 
 
+def test_a_rare_layout_of_a_large_host_loses_its_template(spark, either_plan):
+    generator = random.Random(3)
+    common = "<div class=g><h1>{title}</h1>{paragraphs}</div><div class=h>Example News</div>"
+    pages = [page(generator, UNLABELLED) for _ in range(6)]
+    pages += [page(generator, common) for _ in range(900)]
+    rows = [(page_id, "https://hot.example/", html) for page_id, (html, _) in enumerate(pages)]
+    extracted = sorted(extract_main_text(table(spark, rows, SCHEMA)).collect())
+    assert [row.text for row in extracted] == [article for _, article in pages]
+
+
+def test_a_page_with_only_the_template_is_not_taken_for_a_copy(spark):
+    generator, frame = random.Random(4), "<div class=a>Example News</div>"
+    template = frame + "<div class=b><h1>{title}</h1>{paragraphs}</div>"
+    pages = [(frame, ""), *(page(generator, template) for _ in range(8))]
+    rows = [(page_id, "https://a.example/", html) for page_id, (html, _) in enumerate(pages)]
+    extracted = sorted(extract_main_text(table(spark, rows, SCHEMA)).collect())
+    assert [row.text for row in extracted] == [article for _, article in pages]
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
