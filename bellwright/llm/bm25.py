@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from bellwright.llm.arrays import chunks, counted, ranges
+from bellwright.llm.arrays import chunks, counted, ranges, run_bounds
 from bellwright.llm.words import hashed_terms
 
 TERM_BITS = 20
@@ -47,6 +47,18 @@ class Weighting:
         return (counts * (self.k1 + 1) / (counts + damping)).astype(np.float32)
 
 
+def key_terms(texts: pa.Array | pa.ChunkedArray, weighting: Weighting) -> np.ndarray:
+    """Each text's most telling term, the greatest of equals, or -1 if it has no terms."""
+    keys = np.full(len(texts), -1, np.int32)
+    for rows, terms, counts in term_counts(texts):
+        telling = weighting.idf[terms] * weighting.weights(rows, counts)
+        # Floats that are not negative are in the same order as their bits.
+        ranked = telling.view(np.int32).astype(np.int64) << TERM_BITS | terms
+        starts = run_bounds(rows)[:-1]
+        keys[rows[starts]] = np.maximum.reduceat(ranked, starts) & (TERMS - 1)
+    return keys
+
+
 class ShardIndex:
     """The inverted index of some texts, which are known by their row numbers."""
 

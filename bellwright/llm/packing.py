@@ -1,6 +1,7 @@
 """Packing documents into training sequences so that related ones share a window.
 
-A first pass counts terms over the whole corpus. The texts are then shuffled once, into shards of
+A first pass counts terms over the whole corpus, and a second finds each document's key term: the
+most telling one that others have too. The texts are then shuffled by that term into shards of
 bounded size, and each shard builds a BM25 index. A sequence starts with a seed document and is
 filled with the seed's best neighbours among the shard's unused documents. The last one is cut to
 fit and its rest seeds the next sequence, so only a shard's last sequence has any room left.
@@ -8,6 +9,7 @@ fit and its rest seeds the next sequence, so only a shard's last sequence has an
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from itertools import batched, groupby, pairwise
 
 import numpy as np
@@ -16,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellwright.llm.arrays import bounds_of, chunks, run_bounds
-from bellwright.llm.bm25 import TERMS, ShardIndex, Weighting, term_counts
+from bellwright.llm.bm25 import TERMS, ShardIndex, Weighting, key_terms, term_counts
 from bellwright.llm.corpus import one_row_per_id
+from bellwright.llm.staging import Scratch, Staged
 from bellwright.llm.tokens import Tokenization
+from bellwright.operators.timeline import Timeline, running_sum
 
 PIECES = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT,"
@@ -45,7 +49,8 @@ def pack_documents(
     A piece holds ``length`` of the document's ``doc_tokens`` ids from ``start`` on, as
     little-endian 32-bit numbers in ``ids``, and lies at ``offset`` in its sequence. Every id is in
     exactly one piece. A seed's query is its ``query_terms`` most telling terms. Documents with
-    the same ``topic``, such as a language, share shards, and a large topic takes several. The
+    the same ``topic``, such as a language, share shards. A large topic takes several, and its
+    documents with the same key term stay together. A seed searches only its own shard. The
     result does not depend on how the input is partitioned.
 
     A null or empty text is just the end id, and a long one fills as many sequences as it needs.
@@ -60,7 +65,7 @@ def pack_documents(
                 F.xxhash64(F.lit(0) if topic is None else topic), F.lit(_TOPIC_BINS)
             ).alias("bin"),
         )
-    )
+    ).withColumn("bytes", F.expr(f"{_BYTES_PER_DOCUMENT}L + octet_length(text)"))
     counts = _corpus_counts(texts)
     # Tasks carry the weighting, which has a fixed size: one number for each of the hashed terms.
     weighting = Weighting.of(counts["holders"], *counts["totals"])
@@ -93,7 +98,9 @@ def pack_documents(
                 }
             )
 
-    sharded = texts.select("doc_id", "text", _shard(counts["bytes"], shard_bytes).alias("shard"))
+    of_shared_terms = replace(weighting, idf=weighting.idf * (counts["holders"] > 1))
+    shards = _shards(texts, of_shared_terms, counts["bytes"], shard_bytes)
+    sharded = shards.joined_to(texts.select("doc_id", "text"), "doc_id", "left")
     in_order = sharded.repartition("shard").sortWithinPartitions("shard", "doc_id")
     return in_order.mapInArrow(pack_shards, PIECES)
 
@@ -125,14 +132,29 @@ def _fill(
             start, place = start + len(piece), place + len(piece)
 
 
-def _shard(bin_bytes: np.ndarray, shard_bytes: int) -> Column:
-    """Lay the topics side by side, scatter each one's documents over its width, and cut evenly."""
+def _shards(
+    texts: DataFrame, weighting: Weighting, bin_bytes: np.ndarray, shard_bytes: int
+) -> Staged:
+    """Each ``doc_id``'s ``shard``: line the documents up by topic and key term, and cut evenly.
+
+    The cuts go by size alone, so a term that is the key of many documents takes several shards.
+    """
+
+    def find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = pa.array(key_terms(batch["text"], weighting))
+            yield batch.select(["doc_id", "bin", "bytes"]).append_column("term", terms)
+
     total = max(1, int(bin_bytes.sum()))
     shards = -(-total // shard_bytes)
     edges = F.from_json(F.lit(str(bounds_of(bin_bytes).tolist())), "array<bigint>")
-    start, end = edges[F.col("bin")], edges[F.col("bin") + 1]
-    place = start + F.pmod(F.xxhash64("doc_id"), F.greatest(end - start, F.lit(1)))
-    return F.floor(place / total * shards)
+    # A document goes where its middle lies, so that a very long one does not join a full shard.
+    place = edges[F.col("bin")] + F.col("end") - F.col("bytes") / 2
+    schema = "doc_id BIGINT, bin BIGINT, bytes BIGINT, term INT"
+    with Scratch() as scratch:
+        keys = scratch.stage(texts.mapInArrow(find_keys, schema)).rows
+        line = Timeline.of(keys, ["bin"], ["term", "doc_id"]).running(end=running_sum("bytes"))
+        return Staged.of(line.rows.select("doc_id", F.floor(place / total * shards).alias("shard")))
 
 
 def _corpus_counts(texts: DataFrame) -> dict[str, np.ndarray]:
@@ -163,9 +185,7 @@ def _corpus_counts(texts: DataFrame) -> dict[str, np.ndarray]:
         yield from _as_batches(sums)
 
     schema = "name STRING, first BIGINT, counts BINARY"
-    weighed = texts.selectExpr(
-        "text", "bin", f"{_BYTES_PER_DOCUMENT}L + octet_length(text) AS bytes"
-    )
+    weighed = texts.select("text", "bin", "bytes")
     parts = weighed.mapInArrow(count, schema).repartition(
         "name", "first"
     ).mapInArrow(add_up, schema)

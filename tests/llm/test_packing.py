@@ -80,6 +80,31 @@ def test_sequences_keep_to_a_subject_however_the_input_is_partitioned(spark):
     assert np.mean([len(found) for found in subjects_of.values()]) < 1.4
 
 
+def test_related_documents_meet_although_there_are_many_shards(spark):
+    generator = random.Random(5)
+    texts = [
+        " ".join([f"subject{n % 100}"] * 3 + generator.choices(["the", "of", "and"], k=10))
+        for n in range(400)
+    ]
+    docs = documents(spark, list(enumerate(texts)))
+    pieces, again = (
+        sorted(pack_documents(rows, tokenization(), window=256, shard_bytes=8000).collect())
+        for rows in (docs, docs.repartition(7))
+    )
+    placed = {(piece.doc_id % 100, piece.sequence_id >> 32) for piece in pieces}
+    shards = {shard for _, shard in placed}
+    assert pieces == again and len(shards) > 10
+    # Only a cut between two shards may part a subject.
+    assert len(placed) < 100 + len(shards)
+
+
+def test_a_hot_key_term_is_split_into_even_shards(spark, either_plan):
+    docs = documents(spark, [(n, "the same few words") for n in range(300)])
+    pieces = pack_documents(docs, tokenization(), shard_bytes=8000).collect()
+    sizes = Counter(piece.sequence_id >> 32 for piece in pieces).values()
+    assert sum(sizes) == 300 and len(sizes) > 10 and max(sizes) - min(sizes) <= 1
+
+
 def test_scores_follow_the_bm25_formula():
     generator = random.Random(3)
     texts = [words(generator, generator.randint(0, 50)) for _ in range(60)]
