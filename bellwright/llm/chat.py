@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellwright.llm.expressions import indexes, let, offsets, span
-from bellwright.operators.timeline import Timeline, running_sum
+from bellwright.operators.timeline import Timeline, last_before, next_value, running_sum
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,7 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = 1000,
+    self_contained: bool = True,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -80,6 +81,9 @@ def format_conversations(
     ``turns_per_part`` turns continues in parts 1, 2, ..., each a well-formed text, so that no
     task has to hold all of it. Texts are never cut.
 
+    To be well-formed, a part closes its last block and opens its first. Unless ``self_contained``,
+    a block runs on from part to part instead, and the parts add up to the text of the whole.
+
     Every row is a turn, repeated ones too. Turns are ordered by ``turn`` with nulls last, and ties
     by role and text. A null role or text is empty. Rows without ``conv_id`` are left out, other
     columns are ignored, and an empty table gives an empty result.
@@ -91,10 +95,16 @@ def format_conversations(
         "coalesce(string(text), '') AS text",
     )
     timeline = Timeline.of(rows, ["conv_id"], ["turn", "role", "text"])
+    beside = {} if self_contained else {"before": last_before("role"), "after": next_value("role")}
+    joins = (
+        F.expr(f"role <=> {side}" if beside else "false").alias(f"joins_{side}")
+        for side in ("before", "after")
+    )
+    turn = F.struct("number", "role", "text", *joins)
     parts = (
-        timeline.running(number=running_sum("1"))
+        timeline.running(number=running_sum("1"), **beside)
         .rows.groupBy("conv_id", F.expr(f"(number - 1) div {turns_per_part} AS part"))
-        .agg(F.sort_array(F.collect_list(F.struct("number", "role", "text"))).alias("turns"))
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
     formatted = let(_segments(F.col("turns"), template, loss_roles), _text_and_mask)
     return parts.select("conv_id", "part", F.inline(F.array(formatted)))
@@ -125,6 +135,7 @@ def _segments(turns: Column, template: ChatTemplate, loss_roles: Sequence[str])
         def said(index: Column) -> Column:
             text = template.escape(turns[index]["text"])
             mark = F.when(index + 1 < block["end"], template.between_turns)
+            mark = mark.when(turns[index]["joins_after"], "")
             return F.array(
                 F.struct(text.alias("text"), role.isin(*loss_roles).alias("loss")),
                 markup(mark.otherwise(template.closing + "\n")),
@@ -132,7 +143,8 @@ def _segments(turns: Column, template: ChatTemplate, loss_roles: Sequence[str])
 
         header = markup(F.lit(template.opening), template.escape(role), F.lit(template.after_role))
         body = F.flatten(F.transform(F.sequence(block["start"], block["end"] - 1), said))
-        return F.concat(F.array(header), body)
+        lead = F.when(turns[block["start"]]["joins_before"], markup(F.lit(template.between_turns)))
+        return F.concat(F.array(lead.otherwise(header)), body)
 
     return F.flatten(F.transform(_blocks(turns), of_block))
 

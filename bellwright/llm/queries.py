@@ -112,10 +112,10 @@ def conversation_digests(turns: DataFrame, **options: int) -> DataFrame:
     A digest runs over a whole conversation, so here, unlike in formatting, its parts meet in a row.
     """
     template = ChatTemplate()
-    parts = format_conversations(turns, template, **options)
+    parts = format_conversations(turns, template, self_contained=False, **options)
     read_back = F.struct(
         "part",
-        template.turns_of(parts.text).alias("turns"),
+        "text",
         F.array_join(template.texts_under(parts.text, parts.loss_spans), "").alias("loss"),
     )
     return (
@@ -124,7 +124,8 @@ def conversation_digests(turns: DataFrame, **options: int) -> DataFrame:
             F.sort_array(F.collect_list(read_back)).alias("parts"),
             F.sum(F.length("text")).alias("formatted_chars"),
         )
-        .selectExpr("*", "flatten(parts.turns) AS turns", "array_join(parts.loss, '') AS loss")
+        .withColumn("turns", template.turns_of(F.array_join("parts.text", "")))
+        .withColumn("loss", F.array_join("parts.loss", ""))
         .selectExpr(
             "conv_id",
             "bigint(size(turns)) AS n_turns",

@@ -75,6 +75,18 @@ def test_digests_span_all_parts(spark):
         assert row.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
 
 
+def test_a_block_runs_on_across_parts(spark, either_plan):
+    roles = ["user"] * 5 + ["assistant"] * 13 + ["user"] * 3 + [None] * 9
+    turns = table(spark, [(1, n, role, f"t{n}") for n, role in enumerate(roles)], SCHEMA)
+    (whole,) = format_conversations(turns).collect()
+    (digest,) = conversation_digests(turns, turns_per_part=3).collect()
+    assert digest.formatted_chars == len(whole.text)
+    parts = sorted(format_conversations(turns, turns_per_part=3, self_contained=False).collect())
+    assert len(parts) == 10 and "".join(part.text for part in parts) == whole.text
+    masked = [part.text[start:end] for part in parts for start, end in part.loss_spans]
+    assert masked == [f"t{n}" for n in range(5, 18)]
+
+
 def test_marks_that_could_not_be_escaped_are_refused():
     with pytest.raises(ValueError, match="marks"):
         ChatTemplate(opening="### ")
