@@ -8,29 +8,45 @@ from pyspark.sql import DataFrame
 
 from bellwright.llm.staging import Staged
 from bellwright.operators.components import connected_components
+from bellwright.workspace import stage
 
 LINKS = "doc_id BIGINT, other_id BIGINT"
 
-# So many links fit in the memory of one task, which saves the passes of the distributed way.
+# A task shrinks about so many links at a time, which bounds its memory.
 TASK_LINKS_SETTING = "spark.bellwright.taskLinks"
 DEFAULT_TASK_LINKS = 1_000_000
 
 
 def components(links: Staged) -> DataFrame:
-    """Each linked ``doc_id`` with the smallest id that it reaches, as ``component_id``."""
-    limit = links.rows.sparkSession.conf.get(TASK_LINKS_SETTING, None)
-    if links.count <= int(limit or DEFAULT_TASK_LINKS):
-        schema = "doc_id BIGINT, component_id BIGINT"
-        return links.rows.coalesce(1).mapInArrow(_least_reached, schema)
-    edges = links.rows.where("doc_id <> other_id").selectExpr(
-        "least(doc_id, other_id) AS name_a", "greatest(doc_id, other_id) AS name_b"
+    """Each ``doc_id`` linked to another, with the smallest id that it reaches as ``component_id``.
+
+    Each task first shrinks its own links to stars, which saves passes of the distributed search.
+    """
+    limit = int(links.rows.sparkSession.conf.get(TASK_LINKS_SETTING, None) or DEFAULT_TASK_LINKS)
+    stars = links.rows.mapInArrow(
+        lambda batches: map(_least_reached, _portions(batches, limit)),
+        "doc_id BIGINT, component_id BIGINT",
     )
-    return connected_components(edges.distinct()).toDF("doc_id", "component_id")
+    edges = stars.selectExpr("component_id AS name_a", "doc_id AS name_b").where("name_a < name_b")
+    return connected_components(stage(edges.distinct())).toDF("doc_id", "component_id")
 
 
-def _least_reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[pa.RecordBatch]]:
+    """All batches, in lists that end as soon as they have so many rows."""
+    portion, held = [], 0
+    for batch in batches:
+        portion.append(batch)
+        held += len(batch)
+        if held >= rows:
+            yield portion
+            portion, held = [], 0
+    if held:
+        yield portion
+
+
+def _least_reached(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Hook each tree under its least neighbour and flatten the trees, until no link joins two."""
-    ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+    ends = np.hstack([np.stack(batch.columns) for batch in batches])
     ids, ends = np.unique(ends.ravel(), return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(ids))
     while ends.size:
@@ -39,4 +55,4 @@ def _least_reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             roots = higher
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"doc_id": ids, "component_id": ids[roots]})
+    return pa.record_batch({"doc_id": ids, "component_id": ids[roots]})
