@@ -58,8 +58,9 @@ def merge_bursts(known: DataFrame, pieces: DataFrame, gap_seconds: int) -> DataF
     A known burst that now belongs to an earlier one is returned as ``superseded``. The window over
     an alarm sees at most two rows per period, whatever the number of its records.
     """
-    parts = known.selectExpr("*", "true AS known").unionByName(
-        pieces.selectExpr("*", "false AS known")
+    # A union runs with the settings of its first side, and those of the pieces suit their number.
+    parts = pieces.selectExpr("*", "false AS known").unionByName(
+        known.selectExpr("*", "true AS known")
     )
     in_order = "PARTITION BY name ORDER BY burst_start"
     reached = f"max(burst_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -104,7 +104,7 @@ class RememberingJob(StreamJob):
         cuts = self._steps.cuts(batch, rows.where(self.is_news), self.max_batch_bytes)
         step = F.when(F.expr(self.is_news), step_of(cuts)).otherwise(-1)
         rows = stage(rows.withColumn("step", step), partition_by=["step"])
-        with self._adaptively(rows.sparkSession):
+        with self._adaptively(rows.sparkSession, rows.count() // (len(cuts) + 1)):
             earlier = self._earlier(rows.where("step = -1"), batch)
             for step in range(len(cuts) + 1):
                 number = self._steps.first_number(batch) + step
