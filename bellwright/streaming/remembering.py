@@ -23,6 +23,7 @@ from bellwright.folders import Folder, WrittenFolder
 from bellwright.operators.changelog_join import ChangelogJoin
 from bellwright.sources.inputs import FOLLOWING, table_path
 from bellwright.streaming.job import StreamJob, stop_between_batches
+from bellwright.streaming.sizing import in_small_splits
 from bellwright.streaming.steps import Steps, step_of
 from bellwright.workspace import checkpoint, stage
 
@@ -84,8 +85,11 @@ class RememberingJob(StreamJob):
     def source(self) -> DataFrame:
         arrivals = self.arrivals()
         records = self.records(arrivals)
-        reader = self.spark.readStream.schema(self.join.summarize(records).schema)
-        summaries = reader.options(**FOLLOWING).parquet(self._handover.path)
+        schema, path = self.join.summarize(records).schema, self._handover.path
+        summaries = in_small_splits(
+            self.spark,
+            lambda session: session.readStream.schema(schema).options(**FOLLOWING).parquet(path),
+        )
         state = self.join.merge(summaries, records.select("name")).selectExpr("struct(*) AS _state")
         return self.to_answer(arrivals).unionByName(state, allowMissingColumns=True)
 

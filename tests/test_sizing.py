@@ -4,8 +4,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from bellwright.session import changed_settings
+from bellwright.session import build_session, changed_settings
+from bellwright.streaming.tables import StateCountsStream
 from bellwright.streaming.traffic import activation_bursts_stream
 from tests.support import bag, scripted_logs, write_tables
 
@@ -39,3 +41,22 @@ def test_no_task_gets_more_bursts_as_the_backlog_grows(spark, tmp_path, files):
     per_task = [pq.read_metadata(file).num_rows for file in tmp_path.glob("bursts/*/*.parquet")]
     assert max(per_task) <= 2 * ALARMS_PER_FILE
     assert len(list(tmp_path.glob("restart/state/0/[0-9]*"))) > files / 3
+
+
+def test_a_backlog_is_scanned_in_small_splits_without_changing_the_session(spark, tmp_path):
+    per_task, split_sizes = [], {spark.conf.get("spark.sql.files.maxPartitionBytes")}
+
+    class Watched(StateCountsStream):
+        def answer(self, arrivals, earlier, batch):
+            sizes = arrivals.groupBy(F.spark_partition_id()).count().collect()
+            per_task.extend(row["count"] for row in sizes)
+            split_sizes.add(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+            super().answer(arrivals, earlier, batch)
+
+    # Asking again for a running session leaves it with a setting that cannot be copied.
+    build_session(settings={"spark.task.maxFailures": "4"})
+    with changed_settings(spark, AS_IF_HUGE):
+        board = Watched.run(spark, backlog(tmp_path / "in", 4), str(tmp_path))
+    assert bag(board) == Counter([("Hall", "Active", 4 * ALARMS_PER_FILE)])
+    assert sum(per_task) == 4 * RECORDS_PER_FILE and max(per_task) <= RECORDS_PER_FILE
+    assert len(split_sizes) == 1
