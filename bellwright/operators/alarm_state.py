@@ -1,6 +1,7 @@
 """The state of every alarm, now or after each change, from records in slot form."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from bellwright.functions.slots import (
     alarm_state,
 )
 from bellwright.operators.changelog_join import ARRIVAL_ORDER, ChangelogJoin
-from bellwright.operators.timeline import Timeline, next_value, running_max, running_sum
+from bellwright.operators.timeline import Timeline, key_total, next_value, running_max, running_sum
 
 # The nine slots joined on the alarm's name. `overridden` outlives the alarm's last override.
 ALARM_JOIN = ChangelogJoin(
@@ -108,17 +109,24 @@ def state_periods(history: Timeline) -> DataFrame:
     Time is the alarm's greatest ``ts`` so far, so a late record never turns it back and the
     periods of an alarm never overlap. ``valid_to`` is null for the period still in force.
     """
-    rows = history.running(
-        clock=running_max("ts"),
-        next_ts=next_value("ts"),
-        interval_no=running_sum(f"if(state IS NOT NULL AND {_CHANGED}, 1, 0)"),
-    ).rows
-    return (
-        rows.where("state IS NOT NULL")
-        .groupBy("name", "interval_no", "state")
-        .agg(
-            F.expr("min(clock) AS valid_from"),
-            F.expr("if(any(next_ts IS NULL), NULL, max(greatest(clock, next_ts))) AS valid_to"),
-            F.expr("count(*) AS records"),
-        )
+    narrow = history.select("ts", "state", F.expr(f"{_CHANGED} AS changed"))
+    return reduce(DataFrame.union, map(_periods, narrow.parts()))
+
+
+def _periods(history: Timeline) -> DataFrame:
+    """A run is told by its first row and that of the next run, so no rows need to be grouped."""
+    firsts = history.running(
+        valid_from=running_max("ts"),
+        interval_no=running_sum("if(state IS NOT NULL AND changed, 1, 0)"),
+        place=running_sum("1"),
+        places=key_total("1"),
+    ).where("changed OR place = 1")
+    runs = firsts.running(valid_to=next_value("valid_from"), next_place=next_value("place")).rows
+    return runs.where("state IS NOT NULL").selectExpr(
+        "name",
+        "interval_no",
+        "state",
+        "valid_from",
+        "valid_to",
+        "coalesce(next_place, places + 1) - place AS records",
     )

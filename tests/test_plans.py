@@ -7,12 +7,14 @@ from contextlib import redirect_stdout
 import pytest
 
 from bellwright.cli import JOBS
-from bellwright.operators import chains
+from bellwright.operators import chains, timeline
 from bellwright.operators.alarm_log import common_log, slot_records
 from bellwright.operators.alarm_state import current_states, evaluations, state_periods
+from bellwright.operators.hot_keys import SEGMENT_ROWS_SETTING
 from bellwright.session import changed_settings
 from bellwright.sources.inputs import read_logs
 from bellwright.workspace import stage
+from tests.support import bag
 
 
 def plan_of(rows, mode: str = "simple") -> str:
@@ -46,6 +48,16 @@ def test_without_hot_keys_all_windows_share_one_shuffle_and_sort(records):
     assert plan.count("Sort ") == 1
 
 
+def test_periods_stage_no_slots_and_do_not_regroup_records(spark, records, monkeypatch):
+    expected, staged = bag(state_periods(evaluations(records))), []
+    monkeypatch.setattr(timeline, "stage", lambda rows: staged.append(rows) or stage(rows))
+    with changed_settings(spark, {SEGMENT_ROWS_SETTING: "5"}):
+        periods = state_periods(evaluations(records))
+    assert staged and not any("active_now" in rows.columns for rows in staged)
+    assert not re.search("hashpartitioning.*interval_no", plan_of(periods))
+    assert bag(periods) == expected
+
+
 def test_with_hot_keys_records_are_shuffled_by_segment(records, tiny_segments):
     plan = plan_of(evaluations(records).rows)
     (shuffle,) = re.findall(r"hashpartitioning\((.*)\), REPARTITION_BY_COL", plan)
