@@ -8,6 +8,9 @@ onset is first matched with the one just before it, which bounds what any foreru
   Only that pair is measured.
 
 Just the alarms that this leaves open are compared with all that start near them.
+
+The search shuffles the onsets several times, so it keeps them small: alarms and screens go by
+numbers, and ``times`` are the milliseconds since the start of their ``slot``.
 """
 
 from dataclasses import dataclass
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from bellwright.functions.times import micros
 from bellwright.operators.changelog import compact
 from bellwright.operators.overlaps import in_crowds, meetings
-from bellwright.operators.timeline import Timeline, last_before
+from bellwright.operators.timeline import Timeline, last_before, spread_lookup
 from bellwright.workspace import stage, stage_counting
 
 
@@ -55,66 +58,118 @@ def best_forerunners(onsets: DataFrame, catalogue: DataFrame, evidence: Evidence
     Ties go to the shorter ``mean_lag_s``, and then to the greater name. ``confidence`` is the share
     of the alarm's onsets that are led. The catalogue has ``screenpath`` and ``maskedby`` by name.
     """
+    alarms = _numbered(catalogue)
     slots = stage(
         onsets.select("name", micros("ts").alias("time"))
         .groupBy("name", F.expr(f"time div {1000 * evidence.max_lag_ms} AS slot"))
-        .agg(F.expr("collect_set(time div 1000) AS times"))
-        .join(catalogue.where("screenpath IS NOT NULL"), "name")
-        .selectExpr("*", "sum(size(times)) OVER (PARTITION BY name) AS onsets")
+        .agg(F.expr(f"collect_set(time div 1000 % {evidence.max_lag_ms}) AS times"))
+        .join(alarms, "name")
+        .selectExpr(
+            "number AS alarm",
+            "screen",
+            "unmasked",
+            "slot",
+            "times",
+            "sum(size(times)) OVER (PARTITION BY name) AS onsets",
+        )
     )
     span = F.lit(slots.selectExpr("double(max(slot) - min(slot) + 1)").first()[0]).cast("double")
-    slots = slots.where(F.col("onsets") >= evidence.min_leads)
-    # Slots are as long as the greatest lag, so an onset need only meet those of three slots.
-    hosts = stage(
-        slots.selectExpr("*", "explode(sequence(slot - 1, slot + 1)) AS near")
-        .groupBy(
-            F.expr("struct(screenpath, near AS slot) AS element"),
-            F.expr("struct(name, onsets) AS host"),
-        )
-        .agg(F.expr("flatten(collect_list(times)) AS others"))
+    best = _best_hosts(slots.where(F.col("onsets") >= evidence.min_leads), span, evidence)
+    return (
+        best.join(alarms.selectExpr("number AS host", "name AS forerunner"), "host")
+        .join(alarms.selectExpr("number AS alarm", "name", "screenpath"), "alarm")
+        .select("name", "forerunner", "screenpath", *best.drop("alarm", "host").columns)
     )
-    followers = slots.join(_followers(slots, evidence), "name")
-    followers = stage(followers.selectExpr("*", "struct(screenpath, slot) AS element"))
 
-    with_nearest = (
-        Timeline.of(followers.where("nearest IS NOT NULL"), ["element", "nearest"], ["name"])
-        .lookup(hosts.selectExpr("*", "host.name AS nearest"))
-        .rows
+
+def _numbered(catalogue: DataFrame) -> DataFrame:
+    """The alarms on screens, with a ``number`` that sorts as their names do, and a ``screen``."""
+    alarms = stage(
+        catalogue.where("screenpath IS NOT NULL")
+        .selectExpr("name", "screenpath", "maskedby IS NULL AS unmasked")
+        .orderBy("name")
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    screens = alarms.groupBy("screenpath").agg(F.min("number").alias("screen"))
+    return stage(alarms.join(screens, "screenpath"))
+
+
+def _best_hosts(slots: DataFrame, span: Column, evidence: Evidence) -> DataFrame:
+    """Each ``alarm``'s best forerunner as its ``host``, with the measures of the pair."""
+    followers = stage(slots.join(_followers(slots, evidence), "alarm").drop("unmasked"))
+    with_nearest = followers.where("nearest IS NOT NULL").selectExpr(
+        "alarm", "onsets", "times", "struct(nearest AS owner, slot) AS element"
+    )
+    with_nearest = spread_lookup(
+        with_nearest, _hosts(slots, "alarm", with_nearest, evidence), "element", along="alarm"
     )
     settled = stage(_measured(with_nearest, span, evidence))
-    unsettled, (pending,) = stage_counting(followers.join(settled, "name", "left_anti"), "true")
+    unsettled, (pending,) = stage_counting(
+        followers.join(settled, "alarm", "left_anti").selectExpr(
+            "alarm", "onsets", "times", "struct(screen AS owner, slot) AS element"
+        ),
+        "true",
+    )
     if not pending:
         return settled
-    crowds = stage(
-        hosts.groupBy("element")
-        .agg(F.count("*").alias("crowd"))
-        .where("crowd > 1")
-        .join(unsettled.select("element").distinct(), "element")
-    )
-    with_all = meetings(in_crowds(unsettled, crowds, "name"), in_crowds(hosts, crowds, "host"))
+    hosts = stage(_hosts(slots, "screen", unsettled, evidence))
+    crowds = stage(hosts.groupBy("element").agg(F.count("*").alias("crowd")).where("crowd > 1"))
+    with_all = meetings(in_crowds(unsettled, crowds, "alarm"), in_crowds(hosts, crowds, "host"))
     candidates = _measured(with_all, span, evidence)
-    return settled.union(compact(candidates, ["name"], "struct(leads, -mean_lag_s, forerunner)"))
+    return settled.union(compact(candidates, ["alarm"], "struct(leads, -mean_lag_s, host)"))
+
+
+def _hosts(slots: DataFrame, owner: str, visitors: DataFrame, evidence: Evidence) -> DataFrame:
+    """Per ``element`` of the visitors, each ``host`` near it, with its onsets as ``others``.
+
+    An element is a slot of one ``owner``, an alarm or a screen. Slots are as long as the greatest
+    lag, so an onset need only meet those of three slots. Only the slots that have a visitor near
+    are copied, and their times then count from the start of the visitor's slot.
+    """
+    wanted = (
+        visitors.selectExpr("element.*", "explode(sequence(-1, 1)) AS step")
+        .groupBy(F.expr("struct(owner, slot + step AS slot) AS element"))
+        .agg(F.expr("bit_or(shiftleft(1, step + 1)) AS steps"))
+    )
+    offered = slots.selectExpr(
+        f"struct({owner} AS owner, slot) AS element", "alarm AS host", "onsets", "times"
+    )
+    shifted = f"transform(times, time -> time + step * {evidence.max_lag_ms}L)"
+    return (
+        spread_lookup(offered, wanted, "element", along="host")
+        .where("steps IS NOT NULL")
+        .selectExpr("*", "explode(sequence(-1, 1)) AS step")
+        .where("bit_get(steps, step + 1) = 1")
+        .groupBy(
+            F.expr("struct(element.owner, element.slot - step AS slot) AS element"),
+            "host",
+            F.expr("onsets AS host_onsets"),
+        )
+        .agg(F.expr(f"flatten(collect_list({shifted})) AS others"))
+    )
 
 
 def _followers(slots: DataFrame, evidence: Evidence) -> DataFrame:
     """The unmasked alarms that may have a forerunner, and the ``nearest`` if it is always one."""
-    starts = slots.selectExpr("screenpath", "name", "maskedby", "explode(times) AS time")
+    starts = slots.selectExpr("*", "explode(times) AS within").selectExpr(
+        "screen", "alarm", "unmasked", f"slot * {evidence.max_lag_ms} + within AS time"
+    )
     # An instant sorts after the onsets at it, so that they see only earlier ones.
-    instants = starts.groupBy("screenpath", "time").agg(F.max("name").alias("name"))
-    unmasked = starts.where("maskedby IS NULL").select(*instants.columns)
+    instants = starts.groupBy("screen", "time").agg(F.max("alarm").alias("alarm"))
+    unmasked = starts.where("unmasked").select(*instants.columns)
     events = unmasked.selectExpr("*", "false AS is_instant").union(instants.selectExpr("*", "true"))
     return (
-        Timeline.of(stage(events), ["screenpath"], ["time", "is_instant", "name"])
-        .running(previous=last_before("if(is_instant, struct(time, name), NULL)", by="time"))
+        Timeline.of(stage(events), ["screen"], ["time", "is_instant", "alarm"])
+        .running(previous=last_before("if(is_instant, struct(time, alarm), NULL)", by="time"))
         .rows.where(f"NOT is_instant AND time - previous.time <= {evidence.max_lag_ms}")
-        .groupBy("name")
+        .groupBy("alarm")
         .agg(
             F.expr("count(*) AS leads"),
-            F.expr("min(previous.name) AS least"),
-            F.expr("max(previous.name) AS greatest"),
+            F.expr("min(previous.alarm) AS least"),
+            F.expr("max(previous.alarm) AS greatest"),
         )
         .where(evidence.enough_leads)
-        .selectExpr("name", "if(least = greatest, least, NULL) AS nearest")
+        .selectExpr("alarm", "if(least = greatest, least, NULL) AS nearest")
     )
 
 
@@ -123,13 +178,13 @@ def _measured(pairs: DataFrame, span: Column, evidence: Evidence) -> DataFrame:
     lag = evidence.max_lag_ms
     gaps = "transform(times, time -> time - array_max(filter(others, other -> other < time)))"
     return (
-        pairs.where("name <> host.name")
+        pairs.where("alarm <> host")
         .selectExpr(
             "*",
             f"filter({gaps}, gap -> gap <= {lag}) AS lags",
             f"filter(times, time -> exists(others, other -> abs(other - time) <= {lag})) AS met",
         )
-        .groupBy("name", "screenpath", "onsets", "host")
+        .groupBy("alarm", "onsets", "host", "host_onsets")
         .agg(
             F.expr("sum(size(met)) AS together"),
             F.expr("sum(size(lags)) AS leads"),
@@ -138,13 +193,12 @@ def _measured(pairs: DataFrame, span: Column, evidence: Evidence) -> DataFrame:
         .where(evidence.enough_leads)
         .withColumn("span", span)
         .selectExpr(
-            "name",
-            "host.name AS forerunner",
-            "screenpath",
+            "alarm",
+            "host",
             "together",
             "leads",
             "leads / onsets AS confidence",
-            "together * span / 2 / onsets / host.onsets AS lift",
+            "together * span / 2 / onsets / host_onsets AS lift",
             "lagged / leads / 1000 AS mean_lag_s",
         )
         .where(evidence.convincing)

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 
+from bellwright.operators import forerunners
 from bellwright.operators.forerunners import Evidence, best_forerunners
 from bellwright.operators.hot_keys import SEGMENT_ROWS_SETTING
 from bellwright.session import changed_settings
@@ -75,3 +76,22 @@ def test_a_huge_screen_that_floods_in_order_is_not_paired(spark, delay_ms, forer
     found = best_forerunners(onsets, catalogue, EVIDENCE)
     right = f"count_if(bigint(forerunner) = {forerunner} AND leads = 3)"
     assert found.selectExpr("count(*)", right).first() == (proposals, proposals)
+
+
+def test_onsets_that_no_follower_is_near_are_not_copied(spark, monkeypatch):
+    cascade = [(name, 1000 * trip + lag) for trip in range(3) for lag, name in enumerate("abc")]
+    # The one just before "d" varies, so it is compared with all that start near it.
+    cascade += [("d", 1), ("d", 1002), ("d", 2003)]
+    lonely = [("lonely", 10_000 + 1000 * trip) for trip in range(500)]
+    onsets = spark.createDataFrame(
+        [(name, START + timedelta(seconds=t)) for name, t in cascade + lonely],
+        "name STRING, ts TIMESTAMP_NTZ",
+    )
+    catalogue = onsets.selectExpr(
+        "name", "'/' AS screenpath", "if(name = 'lonely', 'a', NULL) AS maskedby"
+    ).distinct()
+    staged, stage = [], forerunners.stage
+    monkeypatch.setattr(forerunners, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    found = best_forerunners(onsets, catalogue, EVIDENCE).select("name", "forerunner")
+    assert bag(found) == Counter([("b", "a"), ("c", "b"), ("d", "a")])
+    assert max(rows.count() for rows in staged) <= len(lonely) + 3 * len(cascade)
